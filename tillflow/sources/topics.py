@@ -12,6 +12,8 @@ from tillflow.functions.measures import floor_divide
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.tables import MESSAGE_SCHEMA, read_parquet, stream_parquet
 
+KAFKA_FORMAT = "kafka"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -75,11 +77,11 @@ class KafkaTopic:
     options: tuple[tuple[str, str], ...] = ()
 
     def read(self) -> DataFrame:
-        return _from_kafka(self.spark.read.format("kafka").options(**self._options(), subscribe=self.name).load())
+        return _from_kafka(self.spark.read.format(KAFKA_FORMAT).options(**self._options(), subscribe=self.name).load())
 
     def stream(self, progress_dir: str, from_latest: bool = False, max_files: int | None = None) -> DataFrame:
         """The messages as a stream. Spark applies the starting position on the first start only."""
-        reader = self.spark.readStream.format("kafka").options(**self._options(), subscribe=self.name)
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self._options(), subscribe=self.name)
         return _from_kafka(reader.option("startingOffsets", "latest" if from_latest else "earliest").load())
 
     def publish(self, messages: DataFrame, batch_id: int, progress_dir: str) -> None:
@@ -90,7 +92,7 @@ class KafkaTopic:
         """
         if batch_id >= self.next_batch_id(progress_dir):
             values = messages.select(F.col("payload").cast("binary").alias("value"))
-            values.write.format("kafka").options(**self._options(), topic=self.name).mode("append").save()
+            values.write.format(KAFKA_FORMAT).options(**self._options(), topic=self.name).mode("append").save()
             files.touch(self.spark, f"{progress_dir}/_sent/batch_id={batch_id}")
 
     def next_batch_id(self, progress_dir: str) -> int:

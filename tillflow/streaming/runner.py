@@ -111,15 +111,15 @@ class StreamJob:
             )
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # The projection sheds the sort order of an aggregate's batch, which Spark 4.1 fails to cache.
-            rows = batch.toDF(*batch.columns).persist()
+            # Renaming sheds the stale sort order of an aggregate's batch, which Spark 4.1 fails to cache.
+            cached = batch.toDF(*(f"_{name}" for name in batch.columns)).persist()
             try:
                 # Spark saves a batch's state only if all its rows are read, even when `write` skips a repeat.
-                rows.count()
+                cached.count()
                 with scratch_scope(self.spark):
-                    write(rows, batch_id)
+                    write(cached.toDF(*batch.columns), batch_id)
             finally:
-                rows.unpersist()
+                cached.unpersist()
 
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**self.pace.trigger())
         with _stream_settings(self.spark):
