@@ -99,7 +99,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     person = {"customer_name": NAMES, "address": TEXTS, "age": [17, 18, 29, 30, 59, 70, 71], "gender": ["Other", ""]}
 
     def iso_text() -> str:
-        return make.choice([make.time().isoformat() + zone for zone in ("", "", "Z", "+05:30")] + ["2025-02-30T10:15:00"])
+        valid = [make.time().isoformat() + zone for zone in ("", "", "Z", "+05:30")]
+        return make.choice([*valid, "2025-02-30T10:15:00"])
 
     customers = [
         {"doc_id": 100 - position, "customer_id": customer_id}
@@ -167,9 +168,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         )
         for number in range(300)
     ]
+    levels = ["ERROR", "ERROR", "INFO", "INFO", "WARNING", "error"]
     logs = [
-        {"log_id": f"log-{number}"}
-        | make.row(event_time=make.time, log_level=["ERROR", "ERROR", "INFO", "INFO", "WARNING", "error"], message=TEXTS)
+        {"log_id": f"log-{number}"} | make.row(event_time=make.time, log_level=levels, message=TEXTS)
         for number in range(700)
     ]
     return {

@@ -1,31 +1,14 @@
 import os
-import time
 
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import make_shop, settings
-from tillflow.session import build_session
+from tests.support import make_shop, settings, start_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """Python sees UTC, while the session has a zone with daylight saving, on which no result may depend."""
-    os.environ["TZ"] = "UTC"
-    time.tzset()
-    session = build_session(
-        "tillflow tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session()
 
 
 @pytest.fixture

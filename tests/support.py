@@ -1,6 +1,8 @@
 """Build small shops on disk, and compare results with their SQL definitions."""
 
+import os
 import re
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -12,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import files, sql
+from tillflow.session import build_session
 from tillflow.sources.tables import ALL_TABLES
 
 _ARROW_TYPES = {
@@ -34,6 +37,28 @@ _PARTLY_DEFINED = {
 }
 
 
+def start_session() -> SparkSession:
+    """Python sees UTC, while the session has a zone with daylight saving, on which no result may depend."""
+    os.environ["TZ"] = "UTC"
+    time.tzset()
+    session = build_session(
+        "tillflow tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.ui.showConsoleProgress": "false",
+            # These three only shorten the run.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     columns = re.findall(r"(\w+) (\w+)(?:\((\d+),(\d+)\))?", ddl)
     return pa.schema(
@@ -44,8 +69,8 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A DataFrame of the rows, in which times without a zone mean UTC."""
-    fields = [f.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(f.type) else f for f in _arrow_schema(ddl)]
-    schema = pa.schema(fields)
+    instant = pa.timestamp("us", "UTC")
+    schema = pa.schema(f.with_type(instant) if pa.types.is_timestamp(f.type) else f for f in _arrow_schema(ddl))
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
@@ -56,7 +81,10 @@ def deliver(data_dir: str | Path, **tables: list[dict]) -> None:
         folder = Path(schemas[name].path(str(data_dir)))
         folder.mkdir(parents=True, exist_ok=True)
         file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(schemas[name].schema)), file)
+        # Spark ignores the hidden name, so a running stream never sees half a file.
+        unfinished = folder / "_unfinished"
+        pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(schemas[name].schema)), unfinished)
+        unfinished.rename(file)
 
 
 def make_shop(folder: Path, **tables: list[dict]) -> str:

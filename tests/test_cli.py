@@ -28,7 +28,10 @@ def test_a_consumer_takes_its_own_locations(spark, awkward_shop, empty_shop, tmp
     assert (tmp_path / "offsets" / "product_views" / "commits" / "0").exists()
 
 
-@pytest.mark.parametrize(("arguments", "status"), [(["--help"], 0), (["revenue_trend", "--data-dir=x", "--every=1"], 2)])
+@pytest.mark.parametrize(
+    ("arguments", "status"),
+    [(["--help"], 0), (["revenue_trend", "--data-dir=x", "--every=1"], 2), (["import_collections"], 2)],
+)
 def test_usage(arguments, status):
     with pytest.raises(SystemExit) as stopped:
         cli.main(arguments)

@@ -1,35 +1,64 @@
-"""What is handed to the Kafka and MongoDB connectors, observed through file-backed stand-ins for them."""
+"""What is handed to the Kafka and MongoDB connectors, observed through file-backed stand-ins for them.
 
-import json
-from datetime import datetime
+All addresses here are made up for the tests.
+"""
+
+import pickle
+import uuid
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
-
-from tests.support import make_shop
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
+
+from tests.support import assert_rows, make_shop
+from tillflow.jobs.exports import publish_kpi_tables
+from tillflow.jobs.imports import import_collections
 from tillflow.jobs.publishing import publish_product_views
 from tillflow.sinks.stores import open_store
+from tillflow.sinks.versions import VersionedFolder
 from tillflow.sources import topics
-from tillflow.streaming.ingest import VIEW_FEED, start_consumer
+from tillflow.sources.feeds import VIEW_FEED
+from tillflow.sources.tables import CUSTOMERS, PRODUCTS, VIEWS
+from tillflow.streaming.ingest import start_consumer
 from tillflow.streaming.runner import CATCH_UP, StreamJob
 
+DATABASE = "mongodb://store.example/shop"
+
+
+def register_stand_in(spark, format_name: str, folder: Path, collections: dict[str, list[dict]] | None = None):
+    """Register a format that keeps what is written to it, streams that back, and serves `collections` to readers.
 
-def register_stand_in(spark, format_name: str, log: Path) -> None:
-    """A format that appends each written row, with the writer's options, to `log` and streams its values back."""
+    Returns a function that lists the (writer's options, row) pairs written so far.
+    """
+    folder.mkdir()
+
+    def written() -> list[tuple[dict, dict]]:
+        return [entry for file in sorted(folder.iterdir()) for entry in pickle.loads(file.read_bytes())]
 
     class Writer(DataSourceWriter):
         def __init__(self, options):
             self.options = dict(options)
 
         def write(self, rows):
-            for row in rows:
-                entry = {"row": row.asDict(), "options": self.options}
-                with log.open("a") as file:
-                    print(json.dumps(entry, default=lambda v: str(v) if isinstance(v, datetime) else v.decode()), file=file)
+            (folder / uuid.uuid4().hex).write_bytes(pickle.dumps([(self.options, row.asDict()) for row in rows]))
             return WriterCommitMessage()
 
-    class Reader(SimpleDataSourceStreamReader):
+    class CollectionReader(DataSourceReader):
+        def __init__(self, options, schema):
+            self.rows = [tuple(map(document.get, schema.names)) for document in collections[options["collection"]]]
+
+        def read(self, partition):
+            return iter(self.rows)
+
+    class TopicReader(SimpleDataSourceStreamReader):
         def __init__(self, options):
             self.topic = options["subscribe"]
             assert options["startingOffsets"] == "earliest"
@@ -38,7 +67,7 @@ def register_stand_in(spark, format_name: str, log: Path) -> None:
             return {"offset": 0}
 
         def read(self, start):
-            values = [json.loads(line)["row"]["value"].encode() for line in log.read_text().splitlines()]
+            values = [row["value"] for _, row in written()]
             records = [(None, value, self.topic, 3, offset, datetime.now()) for offset, value in enumerate(values)]
             return iter(records[start["offset"] :]), {"offset": len(records)}
 
@@ -53,47 +82,74 @@ def register_stand_in(spark, format_name: str, log: Path) -> None:
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def reader(self, schema):
+            return CollectionReader(self.options, schema)
+
         def simpleStreamReader(self, schema):
-            return Reader(self.options)
+            return TopicReader(self.options)
 
     spark.dataSource.register(StandIn)
+    return written
 
 
 def test_a_view_travels_through_kafka_into_a_collection(spark, tmp_path, output_dir, monkeypatch):
-    sent, stored = tmp_path / "sent.jsonl", tmp_path / "stored.jsonl"
     monkeypatch.setattr(topics, "KAFKA_FORMAT", "kafka_stand_in")
-    register_stand_in(spark, "kafka_stand_in", sent)
-    register_stand_in(spark, "mongodb", stored)
+    sent = register_stand_in(spark, "kafka_stand_in", tmp_path / "sent")
+    stored = register_stand_in(spark, "mongodb", tmp_path / "stored")
     shop = make_shop(
         tmp_path,
         shop_customers=[{"doc_id": 1, "customer_id": 4, "customer_name": "Ann Lee"}],
         shop_products=[{"doc_id": 1, "product_id": 7}],
         raw_views=[{"request_id": 1, "customer_id": 4, "product_id": 7, "event_time": datetime(2025, 2, 1)}],
     )
-    # Both addresses are made up for the test.
     topic = "kafka://one.example:9092,two.example:9092/views?failOnDataLoss=false"
-    collection = "mongodb://store.example/shop.views?w=majority"
 
     for _ in range(2):
         publish_product_views(spark, shop, f"{output_dir}/producer", topic)
     with StreamJob(spark, f"{output_dir}/consumer", CATCH_UP) as job:
-        start_consumer(job, VIEW_FEED, topic, collection)
+        start_consumer(job, VIEW_FEED, topics.open_topic(spark, topic), f"{DATABASE}.views?w=majority")
 
-    [message], [document] = ([json.loads(line) for line in log.read_text().splitlines()] for log in (sent, stored))
-    assert message["options"] == {
+    [(send_options, _)], [(store_options, document)] = sent(), stored()
+    assert send_options == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "failondataloss": "false",
         "topic": "views",
     }
-    assert document["options"] == {
-        "connection.uri": "mongodb://store.example/shop?w=majority",
+    assert store_options == {
+        "connection.uri": f"{DATABASE}?w=majority",
         "database": "shop",
         "collection": "views",
         "operationtype": "replace",
     }
-    assert document["row"].items() >= {"_id": 3, "view_id": 1, "cname": "Ann Lee", "msg_partition": 3}.items()
+    assert document.items() >= {"_id": 3, "view_id": 1, "cname": "Ann Lee", "msg_partition": 3}.items()
+
+
+def test_kpi_tables_are_pushed_under_their_keys(spark, tmp_path, output_dir):
+    stored = register_stand_in(spark, "mongodb", tmp_path / "stored")
+    shop = make_shop(tmp_path, product_views=[{"customer_id": 4, "product_id": 7, "event_time": datetime(2024, 5, 6)}])
+    publish_kpi_tables(spark, shop, output_dir, DATABASE)
+    pushed = {options["collection"]: (row["_id"], row["view_count"]) for options, row in stored()}
+    assert pushed == {"kpis_by_day": (date(2024, 5, 6), 1), "kpis_by_product": (7, 1), "kpis_by_customer": (4, 1)}
+
+
+def test_collections_become_typed_tables_in_the_order_of_insertion(spark, tmp_path, output_dir):
+    collections = {
+        "customers": [{"_id": "a1", "customer_id": 4, "location": "1 Kiln Row", "account_created": "2024-01-02"}],
+        "products": [{"_id": "b1", "product_id": 7, "name": "Lamp", "price": 10.1, "rating": 4.3}],
+        "transactions": [],
+        "product_views": [{"_id": "c2", "view_id": "10", "price": "10.1"}, {"_id": "c1", "view_id": "9", "price": "?"}],
+    }
+    register_stand_in(spark, "mongodb", tmp_path / "stored", collections)
+    counters = import_collections(spark, DATABASE, output_dir).select("source_table", "last_id")
+    last_ids = {"shop_customers": 4, "shop_products": 7, "shop_transactions": 0, "product_views": 10}
+    assert_rows(counters, last_ids.items())
+
+    shop = VersionedFolder(spark, output_dir).current()
+    assert_rows(CUSTOMERS.read(spark, shop).select("address", "account_created"), [("1 Kiln Row", date(2024, 1, 2))])
+    assert_rows(PRODUCTS.read(spark, shop), [(1, 7, "Lamp", None, Decimal("10.10"), None, Decimal("4.3"))])
+    assert_rows(VIEWS.read(spark, shop).select("doc_id", "view_id", "price"), [(1, 9, None), (2, 10, Decimal("10.10"))])
 
 
 def test_a_collection_must_be_named(spark):
     with pytest.raises(ValueError, match="collection"):
-        open_store(spark, "mongodb://store.example/shop")
+        open_store(spark, DATABASE)

@@ -66,7 +66,8 @@ def test_communities_recover_planted_shelves_despite_a_hub_and_a_crawler(spark,
         {"customer_id": customer, "product_id": product, "event_time": datetime(2024, 1, 1) + timedelta(minutes=step)}
         for step, (customer, product) in enumerate(visits)
     ]
-    found = {row.product_id: row for row in reports.product_communities(spark, make_shop(tmp_path, product_views=views)).collect()}
+    communities = reports.product_communities(spark, make_shop(tmp_path, product_views=views))
+    found = {row.product_id: row for row in communities.collect()}
 
     assert all(found[product].community_id == shelf[0] for shelf in shelves for product in shelf)
     assert tuple(found[loner]) == (loner, loner, 1, None)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, assert_rows, deliver, dying_before, frame, make_shop, sql_rows
-from tillflow.jobs import catch_up, daily_sales, exports, master_data, publishing, repairs
+from tillflow.jobs import archives, catch_up, daily_sales, exports, master_data, publishing, repairs
+from tillflow.sinks import ReadBackError
+from tillflow.sinks.csv_files import CSV_DIALECT, write_checked_csv
 from tillflow.sinks.versions import VersionedFolder
 from tillflow.sources.messages import TRANSACTION_FORMAT, VIEW_FORMAT
-from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, VIEWS
 from tillflow.sources.topics import FolderTopic
 
 
@@ -130,24 +132,31 @@ def test_kpi_tables_are_replaced_together_or_not_at_all(spark, tmp_path, output_
 def test_archiving_one_month_again_leaves_the_others_alone(spark, tmp_path, output_dir):
     views = [{"event_time": time} for time in (datetime(2024, 1, 31, 23), datetime(2024, 2, 1), None)]
     shop = make_shop(tmp_path, product_views=views)
-    exports.archive_views_by_month(spark, shop, output_dir)
-    january = set(Path(output_dir, "views", "event_month=2024-01-01").iterdir())
+    archives.archive_views_by_month(spark, shop, output_dir)
+    january = set(Path(VIEWS.path(output_dir), "event_month=2024-01-01").iterdir())
 
     deliver(shop, product_views=views)
-    manifest = exports.archive_views_by_month(spark, shop, output_dir, months=[date(2024, 2, 1)])
+    manifest = archives.archive_views_by_month(spark, shop, output_dir, months=[date(2024, 2, 1)])
     assert_rows(manifest.select("event_month", "row_count"), [(date(2024, 1, 1), 1), (date(2024, 2, 1), 2), (None, 1)])
-    assert set(Path(output_dir, "views", "event_month=2024-01-01").iterdir()) == january
+    assert set(Path(VIEWS.path(output_dir), "event_month=2024-01-01").iterdir()) == january
+    assert VIEWS.read(spark, output_dir).count() == 4
+
+
+@pytest.mark.parametrize("job", [archives.archive_views_by_month, master_data.register_customers])
+def test_a_table_is_never_copied_into_itself(spark, empty_shop, job):
+    with pytest.raises(ValueError, match="into itself"):
+        job(spark, empty_shop, f"file://{empty_shop}/")
 
 
 def test_csv_keeps_any_text(spark, output_dir):
     texts = [None, *("".join(letters) for size in range(4) for letters in product('",\\\n\r \0\ufeffN', repeat=size))]
     rows = [(number, text, text) for number, text in enumerate(texts)]
-    assert_rows(exports.write_checked_csv(frame(spark, rows, "id int, inner string, last string"), output_dir), rows)
+    assert_rows(write_checked_csv(frame(spark, rows, "id int, inner string, last string"), output_dir), rows)
 
 
 def test_an_extract_that_reads_back_changed_is_not_published(spark, awkward_shop, output_dir, monkeypatch):
-    monkeypatch.setitem(exports.CSV_DIALECT, "ignoreLeadingWhiteSpace", True)
-    with pytest.raises(exports.ReadBackError):
+    monkeypatch.setitem(CSV_DIALECT, "ignoreLeadingWhiteSpace", True)
+    with pytest.raises(ReadBackError):
         exports.export_sales_extract(spark, awkward_shop, output_dir)
     with pytest.raises(FileNotFoundError):
         VersionedFolder(spark, output_dir).current()

@@ -39,7 +39,8 @@ def pairwise_auc(rows, score: str, outcome: str) -> float | None:
 
 def test_recommendations(spark, shop, sample_shop, output_dir):
     owned, bought_next = defaultdict(set), defaultdict(set)
-    for customer, product, earlier in sql_rows(f"SELECT customer_id, product_id, date_time < '2024-10-01' {SALES}", shop):
+    sales = sql_rows(f"SELECT customer_id, product_id, date_time < '2024-10-01' {SALES}", shop)
+    for customer, product, earlier in sales:
         if None not in (customer, product, earlier):
             (owned if earlier else bought_next)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
@@ -63,7 +64,7 @@ def test_recommendations(spark, shop, sample_shop, output_dir):
     assert shop != sample_shop or hits["model"] > 1.2 * hits["best_sellers"]
 
 
-def test_segments(spark, shop, sample_shop, output_dir):
+def test_segments(spark, shop, output_dir):
     result = customer_clusters(spark, shop, output_dir)
     activity = f"""SELECT customer_id, count(*) - count(status), count(status), coalesce(sum(price * quantity), 0)
         FROM ({SALES} UNION ALL BY NAME FROM product_views) WHERE customer_id IS NOT NULL GROUP BY ALL"""
@@ -93,7 +94,8 @@ def test_cancellation(spark, shop, sample_shop, output_dir):
     assert all(0 <= row.cancel_probability <= 1 for row in rows)
     assert quality["model"].area_under_roc == pytest.approx(pairwise_auc(rows, "cancel_probability", "canceled"))
     if shop == sample_shop:
-        [(past_rate,)] = sql_rows(f"SELECT avg(({outcome})::INT) FROM shop_transactions WHERE date_time < '2024-10-01'", shop)
+        earlier = f"SELECT avg(({outcome})::INT) FROM shop_transactions WHERE date_time < '2024-10-01'"
+        [(past_rate,)] = sql_rows(earlier, shop)
         assert np.mean([row.cancel_probability for row in rows]) == pytest.approx(past_rate, abs=0.02)
         assert quality["model"].area_under_roc > quality["payment_method_rate"].area_under_roc
 

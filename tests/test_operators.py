@@ -109,6 +109,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, many_p
     assert largest_share(result) < 0.25
 
 
+def test_a_hot_key_finds_its_row_under_another_integer_type(spark, many_partitions):
+    facts = spark.range(600).withColumn("key", F.lit(7).cast("int"))
+    table = frame(spark, [(7, "found"), (2**40, "too wide")], "key bigint, name string")
+    assert_rows(lookup(facts, table, ["key"]).groupBy("name").count(), [("found", 600)])
+
+
 def test_a_small_lookup_is_broadcast(spark):
     assert fits_broadcast(spark.range(400))
     assert not fits_broadcast(spark.range(10**9))

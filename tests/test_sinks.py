@@ -7,8 +7,9 @@ from urllib.parse import urlsplit
 import pytest
 
 from tests.support import Interrupted, assert_rows, dying_before, frame
-from tillflow.session import checkpoint, scratch_scope, shared_folder
+from tillflow.scratch import checkpoint, scratch_scope, shared_folder
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.keyed import KeyedTable
 from tillflow.sinks.upserts import UpsertTable, add_by, replace_by
 from tillflow.sinks.versions import VersionedFolder
 
@@ -55,6 +56,33 @@ def test_unchanged_rows_survive_a_death_in_mid_swap(spark, output_dir):
     assert_rows(table.read(), [("a", 1, 0), (None, 2, 0)])
 
 
+def test_an_interrupted_first_batch_is_not_added_to_itself(spark, output_dir):
+    table, increments = UpsertTable(spark, output_dir, COUNTS, "part"), frame(spark, [("a", 1, 0)], COUNTS)
+    with dying_before("_applied"):
+        table.merge(increments, 0, add_by(["key", "part"]))
+    assert_rows(table.read(), [])
+
+    table.merge(increments, 0, add_by(["key", "part"]))
+    assert_rows(table.read(), [("a", 1, 0)])
+
+
+def test_a_keyed_table_writes_only_changes_and_folds_them_into_snapshots(spark, output_dir):
+    table, expected = KeyedTable(spark, output_dir, "key", snapshot_every=3), {}
+    batches = [{"a": 1, "b": 1}, {"a": 2}, {"a": None, "c": 3}, {}, {"b": 5}]
+    for batch_id, changes in enumerate(batches):
+        rows = frame(spark, changes.items(), "key string, count bigint")
+        if batch_id == 3:
+            with dying_before("snapshots/batch_id=3"):
+                table.upsert(rows, batch_id)
+            assert_rows(table.read(), expected.items())
+        table.upsert(rows, batch_id)
+        expected |= changes
+        assert_rows(table.read(), expected.items())
+
+    folders_read = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+    assert folders_read == {"snapshots/batch_id=3", "changes/batch_id=4"}
+
+
 def test_a_failed_version_never_becomes_current(spark, output_dir):
     published = VersionedFolder(spark, output_dir)
     with pytest.raises(FileNotFoundError):

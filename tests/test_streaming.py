@@ -13,8 +13,9 @@ from tests.support import assert_as_defined, assert_rows, deliver, forget_last_b
 from tillflow import reports
 from tillflow.commands import STREAMS
 from tillflow.sinks.batches import BatchTable
-from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, reminders, windows
-from tillflow.streaming.runner import Pace
+from tillflow.sources.feeds import VIEW_FEED
+from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, windows
+from tillflow.streaming.runner import Pace, StreamJob
 
 NOON = datetime(2024, 5, 6, 12)
 
@@ -37,6 +38,7 @@ COMPLEMENTS = {
     "ingest_transactions": ("shop_transactions_quarantine", "FROM transaction_messages"),
     "ingest_product_views": ("product_views_quarantine", "FROM view_messages"),
     "ingest_interactions": ("user_interactions_quarantine", "SELECT DISTINCT interaction_id FROM user_interactions"),
+    "ingest_system_logs": ("system_logs_quarantine", "SELECT DISTINCT log_id FROM system_logs"),
     "stream_late_views": ("passed_views", "FROM product_views"),
 }
 
@@ -50,6 +52,10 @@ def view(happened: datetime, arrived: datetime | None = None, customer_id: int =
     return {"doc_id": doc_id, "customer_id": customer_id, "category": "Books", "view_duration": 1, **times}
 
 
+def third_of(rows: list[dict], third: int) -> list[dict]:
+    return rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3]
+
+
 def purchase_message(offset: int, partition: int = 0) -> dict:
     ids = {"transaction_id": offset, "customer_id": 1, "product_id": 1}
     fields = {**ids, "pname": "Lamp", "price": 2.5, "quantity": 2, "date_time": NOON.isoformat(), "status": "completed"}
@@ -60,10 +66,10 @@ def purchase_message(offset: int, partition: int = 0) -> dict:
 @pytest.mark.parametrize("command", list(filter(is_defined, STREAMS)), ids=lambda command: command.__name__)
 def test_input_in_instalments_with_a_crash_in_between(spark, as_if_large, tmp_path, output_dir, command):
     tables = awkward_tables()
-    catalog = {name: tables.pop(name) for name in ("shop_products", "product_feed")}
+    catalog = {name: tables.pop(name) for name in ("shop_customers", "shop_products", "product_feed")}
     shop = make_shop(tmp_path, **catalog)
     for third in range(3):
-        deliver(shop, **{name: rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3] for name, rows in tables.items()})
+        deliver(shop, **{name: third_of(rows, third) for name, rows in tables.items()})
         if third == 2:
             forget_last_batches(output_dir)
         result = command(spark, shop, output_dir)
@@ -99,7 +105,8 @@ def test_sessions_are_bridged_and_end_to_the_microsecond(spark, tmp_path, output
 def test_rows_that_arrive_together_do_not_make_each_other_late_across_batches(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path, product_views=[view(at(0), doc_id=1), view(at(200), doc_id=2)])
     lateness.stream_late_views(spark, shop, output_dir)
-    deliver(shop, product_views=[view(at(0), at(200), doc_id=3), view(at(-61), at(200), doc_id=4), view(at(0), at(201), doc_id=5)])
+    together = [view(at(0), at(200), doc_id=3), view(at(-61), at(200), doc_id=4)]
+    deliver(shop, product_views=[*together, view(at(0), at(201), doc_id=5)])
     late = lateness.stream_late_views(spark, shop, output_dir)
     assert_rows(late.select("doc_id", "newest_seen"), [(4, at(0)), (5, at(200))])
 
@@ -138,7 +145,7 @@ def test_catalogue_changes_reach_new_views_but_not_a_repeated_batch(spark, tmp_p
     forget_last_batches(output_dir)
     deliver(
         shop,
-        product_feed=[{"feed_id": 5, "product_id": 1, "price": Decimal("8.125"), "feed_time": NOON - timedelta(days=1)}],
+        product_feed=[{"feed_id": 5, "product_id": 1, "price": Decimal("8.125"), "feed_time": at(-24 * 60)}],
         raw_views=[{"request_id": 2, "product_id": 1, "received_time": NOON}],
     )
     enriched = enrich.stream_enrich_with_refresh(spark, shop, output_dir).select("request_id", "origin", "price")
@@ -164,6 +171,25 @@ def test_reports_read_the_store_that_ingestion_fills(spark, tmp_path, output_dir
     assert spark.read.parquet(f"{output_dir}/shop_transactions.parquet").select("doc_id").distinct().count() == 2
 
 
+def test_a_running_producer_sees_new_products_and_its_consumer_stores_them(spark, tmp_path, output_dir):
+    def request(request_id: int) -> dict:
+        return {"request_id": request_id, "customer_id": 1, "product_id": 7, "event_time": NOON}
+
+    shop = make_shop(tmp_path, shop_customers=[{"doc_id": 1, "customer_id": 1}], raw_views=[request(1)])
+    with StreamJob(spark, output_dir, Pace(every="100 milliseconds")) as job:
+        producer = relay.start_producer(job, VIEW_FEED, shop)
+        [producing] = spark.streams.active
+        consumer = ingest.start_consumer(job, VIEW_FEED, producer.topic)
+        producing.processAllAvailable()
+        deliver(shop, shop_products=[{"doc_id": 1, "product_id": 7, "product_name": "Lamp"}])
+        deliver(shop, raw_views=[request(1), request(2)])
+        producing.processAllAvailable()
+        consumer.query.processAllAvailable()
+        job.stop()
+    assert_rows(producer.ledger.quarantine.read().select("request_id", "reason"), [(1, "unknown_product")])
+    assert_rows(consumer.store.read().select("view_id", "pname"), [(1, "Lamp")])
+
+
 def test_a_store_is_not_continued_without_its_progress(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path, transaction_messages=[purchase_message(1)])
     ingest.ingest_transactions(spark, shop, output_dir)
@@ -173,10 +199,12 @@ def test_a_store_is_not_continued_without_its_progress(spark, tmp_path, output_d
 
 def test_the_progress_report_follows_the_backlog_down(spark, tmp_path, output_dir):
     shop = str(tmp_path)
-    deliver(shop, view_messages=[], transaction_messages=[purchase_message(1), purchase_message(2) | {"msg_value": b""}])
+    empty = purchase_message(2) | {"msg_value": b""}
+    deliver(shop, view_messages=[], transaction_messages=[purchase_message(1), empty])
     deliver(shop, transaction_messages=[purchase_message(offset) for offset in (3, 4, 5)])
     report = monitoring.stream_progress_report(spark, shop, output_dir, Pace(max_files=1))
-    figures = report.where("consumer = 'shop_transactions'").select("state", "message_count", "rejected_count", "backlog")
+    purchases = report.where("consumer = 'shop_transactions'")
+    figures = purchases.select("state", "message_count", "rejected_count", "backlog")
     assert_rows(figures, [("running", 2, 1, 3), ("running", 3, 0, 0), ("stopped", None, None, None)])
 
 

@@ -14,13 +14,16 @@ _TOPIC = "a folder or kafka://host:port/topic"
 
 # Options that a command gets if its function has a parameter of that name.
 _OPTIONS = {
+    "data_dir": {"help": "the folder that holds the shop's tables"},
     "topic": {"help": f"the topic: {_TOPIC}"},
     "purchase_topic": {"help": f"the purchase topic: {_TOPIC}"},
     "view_topic": {"help": f"the view topic: {_TOPIC}"},
     "store": {"help": "the event store: a folder or mongodb://host/database.collection"},
+    "database": {"help": "a MongoDB database: mongodb://host/database"},
     "progress_dir": {"help": "where the stream saves its progress"},
     "from_latest": {"action": "store_true", "help": "on the first start, skip what the topic already holds"},
     "cutoff": {"type": date.fromisoformat, "help": "learn only from the days before this one"},
+    "as_of": {"type": date.fromisoformat, "help": "the day on which account ages are taken"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "the first days of the months to rewrite"},
     "count": {"type": int, "help": "how many products or segments"},
 }
@@ -50,21 +53,19 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
         summary = description.splitlines()[0].replace("%", "%%")
-        _add_options(
-            subcommands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS),
-            command,
-        )
+        usage = subcommands.add_parser(name, help=summary, description=description, argument_default=argparse.SUPPRESS)
+        _add_options(usage, command)
     return parser
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     parameters = inspect.signature(command).parameters
-    parser.add_argument("--data-dir", required=True, help="the folder that holds the shop's tables")
+    for name, settings in _OPTIONS.items():
+        if name in parameters:
+            required = parameters[name].default is inspect.Parameter.empty
+            parser.add_argument(f"--{name.replace('_', '-')}", required=required, **settings)
     parser.add_argument("--output-dir", help="where to keep the results; without it this is a trial run")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     if "pace" in parameters:
         parser.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "30 seconds"')
         parser.add_argument("--max-files", type=int, help="the most input files to take into one batch")
-    for name, settings in _OPTIONS.items():
-        if name in parameters:
-            parser.add_argument(f"--{name.replace('_', '-')}", **settings)

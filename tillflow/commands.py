@@ -1,4 +1,4 @@
-"""Everything that can be run by name. Each command takes a session and the folder of the shop's tables."""
+"""Everything that can be run by name. Each command takes a session and the location of its input."""
 
 import inspect
 from collections.abc import Callable
@@ -6,9 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillflow import reports
-from tillflow.jobs import catch_up, daily_sales, exports, master_data, publishing, repairs
+from tillflow.jobs import archives, catch_up, daily_sales, exports, imports, master_data, publishing, repairs
 from tillflow.models import cancellation, churn, forecast, recommendations, segments
-from tillflow.streaming import dashboards, dedup, enrich, ingest, lateness, monitoring, reminders, windows
+from tillflow.streaming import dashboards, dedup, enrich, ingest, lateness, monitoring, relay, reminders, windows
 
 Command = Callable[..., DataFrame]
 
@@ -30,15 +30,18 @@ JOBS = (
     daily_sales.upsert_daily_sales,
     exports.publish_kpi_tables,
     exports.export_sales_extract,
-    exports.archive_views_by_month,
     exports.approx_reach_rollup,
+    archives.archive_views_by_month,
+    archives.archive_transactions_by_month,
 )
 
 STREAMS = (
     ingest.ingest_transactions,
     ingest.ingest_product_views,
     ingest.ingest_interactions,
+    ingest.ingest_system_logs,
     ingest.tail_topic,
+    relay.requests_to_stores,
     monitoring.stream_progress_report,
     dashboards.topics_to_live_kpis,
     dashboards.stream_top_products,
@@ -62,4 +65,7 @@ MODELS = (
     forecast.forecast_category_sales,
 )
 
-COMMANDS: dict[str, Command] = {command.__name__: command for command in (*STREAMS, *JOBS, *REPORTS, *MODELS)}
+# These read a folder of the shop's tables; the import makes such a folder.
+TABLE_COMMANDS = (*STREAMS, *JOBS, *REPORTS, *MODELS)
+
+COMMANDS: dict[str, Command] = {command.__name__: command for command in (imports.import_collections, *TABLE_COMMANDS)}

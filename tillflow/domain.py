@@ -9,6 +9,10 @@ PENDING = "pending"
 CANCELED = "canceled"
 STATUSES = (COMPLETED, PENDING, CANCELED)
 
+# Id counters restart, so it takes more than its id to tell one event from another.
+PURCHASE_IDENTITY = ("transaction_id", "date_time")
+VIEW_IDENTITY = ("view_id", "event_time", "customer_id", "product_id")
+
 # Ways to pay.
 PAYMENT_METHODS = ("credit card", "PayPal", "bank transfer")
 
@@ -30,3 +34,4 @@ INTERACTION_TYPES = (WISHLIST_ADDITION, REVIEW, RATING)
 INFO = "INFO"
 WARNING = "WARNING"
 ERROR = "ERROR"
+LOG_LEVELS = (INFO, WARNING, ERROR)

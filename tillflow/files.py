@@ -22,12 +22,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name one place, although one may be relative or lack the file system's name."""
+    (file_system, location), (other_system, other_location) = _resolve(spark, path), _resolve(spark, other)
+    return file_system.makeQualified(location).equals(other_system.makeQualified(other_location))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is either there or not, which makes it a safe commit marker."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers n, ascending, for which `folder` has an entry named `prefix` followed by n."""
     file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")

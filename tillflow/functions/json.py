@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import PRICE
+from tillflow.functions.times import iso_time_text
 
 END_MARK = "_end_mark"
 
@@ -17,12 +18,10 @@ _STRICT = {
 _INTEGER = r"\A-?\d+\z"
 _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_PRINTABLE = "[ -~]"
 
-# Characters that JSON text carries as they are: space to tilde, less the quote and the backslash.
-_PLAIN = r"[ !#-\[\]-~]"
-
-# JSON's two-character escapes.
-_SHORT_ESCAPES = {'"': r"\"", "\\": r"\\", "\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+# JSON's two-character escapes of control characters.
+_SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
 
 def utf8_text(payload: Column) -> Column:
@@ -51,11 +50,14 @@ def _end_mark(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def integer_value(value: Column, sql_type: str, quotable: bool) -> Column:
-    """The variant as `sql_type`, if it is a JSON integer that fits or, when `quotable`, one in quotes."""
-    digits = value.cast("string")
-    kinds = ["BIGINT", "STRING"] if quotable else ["BIGINT"]
-    return F.when(F.schema_of_variant(value).isin(kinds) & digits.rlike(_INTEGER), digits.try_cast(sql_type))
+def bare_integer(value: Column, sql_type: str) -> Column:
+    """The variant as `sql_type`, if it is a JSON integer that fits and has no quotes."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
+
+
+def quotable_integer(token: Column, sql_type: str) -> Column:
+    """A value that was parsed as a string, as `sql_type`, if it is an integer that fits, with or without quotes."""
+    return F.when(token.rlike(_INTEGER), token.try_cast(sql_type))
 
 
 def price_value(value: Column) -> Column:
@@ -87,18 +89,18 @@ def tagged_type(value: Column) -> Column:
 
 
 def string_token(text: Column) -> Column:
-    """The text as a quoted JSON string of printable ASCII only."""
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s){_PLAIN}+|."), 0)
-    escaped = F.array_join(F.transform(pieces, _escape), "")
-    return F.concat(F.lit('"'), F.when(text.rlike(rf"\A{_PLAIN}*+\z"), text).otherwise(escaped), F.lit('"'))
+    """The text in quotes, with its own quotes and backslashes escaped. `printable_ascii` escapes the rest."""
+    for character in ("\\", '"'):
+        text = F.replace(text, F.lit(character), F.lit(f"\\{character}"))
+    return F.concat(F.lit('"'), text, F.lit('"'))
 
 
-def _escape(piece: Column) -> Column:
-    escaped = F.when(piece.rlike(_PLAIN), piece)
-    for character, short_form in _SHORT_ESCAPES.items():
-        escaped = escaped.when(piece == character, short_form)
-    code_units = F.translate(F.hex(F.encode(piece, "UTF-16BE")), "ABCDEF", "abcdef")
-    return escaped.otherwise(F.regexp_replace(code_units, "(....)", r"\\u$1"))
+def integer_token(number: Column) -> Column:
+    return number.cast("string")
+
+
+def time_token(time: Column) -> Column:
+    return F.concat(F.lit('"'), iso_time_text(time), F.lit('"'))
 
 
 def price_token(price: Column) -> Column:
@@ -110,3 +112,18 @@ def object_text(tokens: Mapping[str, Column]) -> Column:
     """A JSON object of already encoded values, with one space after each comma and colon."""
     members = [F.concat(F.lit(f'"{key}": '), F.coalesce(token, F.lit("null"))) for key, token in tokens.items()]
     return F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
+
+
+def printable_ascii(text: Column) -> Column:
+    """One line of JSON text, with every character outside space to tilde written as an escape."""
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_PRINTABLE}+|\P{{ASCII}}+|."), 0)
+    return F.when(text.rlike(rf"\A{_PRINTABLE}*+\z"), text).otherwise(F.array_join(F.transform(pieces, _escape), ""))
+
+
+def _escape(piece: Column) -> Column:
+    """A run of printable characters, a run of characters beyond ASCII, or one control character."""
+    escaped = F.when(F.ascii(piece).between(ord(" "), ord("~")), piece)
+    for character, short_form in _SHORT_ESCAPES.items():
+        escaped = escaped.when(piece == character, short_form)
+    code_units = F.translate(F.hex(F.encode(piece, "UTF-16BE")), "ABCDEF", "abcdef")
+    return escaped.otherwise(F.regexp_replace(code_units, "(....)", r"\\u$1"))

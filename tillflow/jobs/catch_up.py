@@ -3,24 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.domain import PURCHASE_IDENTITY
 from tillflow.functions.validation import accepted, present
 from tillflow.operators.unions import stack_tables
-from tillflow.session import checkpoint, output_folder
+from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.versions import VersionedFolder
-from tillflow.sources.messages import TRANSACTION_FORMAT, VIEW_FORMAT, rejects
-from tillflow.sources.tables import TRANSACTION_MESSAGES, TRANSACTIONS, VIEW_MESSAGES
-
-# Counters restart, so an id names a purchase only together with its time.
-PURCHASE_IDENTITY = ("transaction_id", "date_time")
+from tillflow.sources.feeds import FEEDS
+from tillflow.sources.messages import TRANSACTION_FORMAT, rejects, shed_payloads
+from tillflow.sources.tables import TRANSACTION_MESSAGES, TRANSACTIONS
 
 
 def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish both topics' unstorable messages with their original bytes, and list why each was rejected."""
-    formats = {TRANSACTION_MESSAGES: TRANSACTION_FORMAT, VIEW_MESSAGES: VIEW_FORMAT}
-    rejected = stack_tables(
-        {table.name: rejects(wire.decode(table.read(spark, data_dir))) for table, wire in formats.items()}
-    )
+    decoded = {feed.messages.name: feed.message_format.decode(feed.messages.read(spark, data_dir)) for feed in FEEDS}
+    rejected = stack_tables({name: rejects(messages) for name, messages in decoded.items()})
     quarantine = VersionedFolder(spark, output_folder(spark, output_dir)).publish(rejected)
     size = F.zeroifnull(F.length("msg_value")).alias("payload_bytes")
     return quarantine.select("source_table", "msg_partition", "msg_offset", "reason", "bad_fields", size)
@@ -29,11 +26,12 @@ def rejected_messages(spark: SparkSession, data_dir: str, output_dir: str | None
 def missing_purchases(decoded: DataFrame, stored: DataFrame) -> DataFrame:
     """The purchases among accepted messages that `stored` lacks, each from its earliest message."""
     sent = F.struct("msg_time", "msg_partition", "msg_offset")
+    known = stored.where(present(*PURCHASE_IDENTITY)).select(*PURCHASE_IDENTITY).distinct()
     return (
         decoded.where(accepted())
         .groupBy(*PURCHASE_IDENTITY)
         .agg(F.min_by(F.struct(*TRANSACTION_FORMAT.columns), sent).alias("earliest"))
-        .join(stored.where(present(*PURCHASE_IDENTITY)).select(*PURCHASE_IDENTITY).distinct(), list(PURCHASE_IDENTITY), "anti")
+        .join(known, list(PURCHASE_IDENTITY), "anti")
         .select("earliest.*")
     )
 
@@ -44,7 +42,7 @@ def merge_new_transactions(spark: SparkSession, data_dir: str, output_dir: str |
     store = BatchTable(spark, f"{folder}/transactions")
     store.append(TRANSACTIONS.read(spark, data_dir).withColumn("origin", F.lit("stored")), 0)
 
-    decoded = checkpoint(TRANSACTION_FORMAT.decode(TRANSACTION_MESSAGES.read(spark, data_dir)))
+    decoded = checkpoint(shed_payloads(TRANSACTION_FORMAT.decode(TRANSACTION_MESSAGES.read(spark, data_dir))))
     VersionedFolder(spark, f"{folder}/quarantine").publish(rejects(decoded))
     store.append_next(
         missing_purchases(decoded, store.read()).select(

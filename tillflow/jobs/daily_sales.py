@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import is_sale, sales_measures
 from tillflow.functions.times import utc_day, utc_quarter
 from tillflow.functions.validation import present
-from tillflow.session import checkpoint, output_folder
+from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.upserts import UpsertTable, add_by
 from tillflow.sources.tables import TRANSACTIONS
 

@@ -1,43 +1,48 @@
-"""Tables and files for BI tools and for long-term keeping."""
-
-import uuid
-from collections.abc import Sequence
-from datetime import date
+"""Tables and files for BI tools. Each run publishes a new version, and a failed run leaves the last one current."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillflow.functions.measures import MONEY, activity_measures, amount, total
-from tillflow.functions.times import utc_day, utc_month
+from tillflow.functions.measures import MONEY, activity_measures, amount
+from tillflow.functions.times import utc_day
 from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match
 from tillflow.operators.unions import stack
 from tillflow.plans.estimates.sketches import daily_audiences, reach_by_period
-from tillflow.session import checkpoint, output_folder
-from tillflow.sinks.versions import VersionedFolder
+from tillflow.scratch import checkpoint, output_folder
+from tillflow.sinks.csv_files import write_checked_csv
+from tillflow.sinks.stores import DocumentCollection
+from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, VIEWS
 
 # The dashboard's tables, and the key column of each.
 KPI_SUBJECTS = {"day": "event_day", "product": "product_id", "customer": "customer_id"}
 
-# RFC 4180 quoting, with nothing trimmed. Null is an empty field, and empty text a pair of quotes.
-CSV_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
 
+def publish_kpi_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Rebuild the dashboard's day, product and customer tables and publish all three together.
+
+    Given a MongoDB `database`, each table is then also pushed to its collection, such as `kpis_by_day`.
+    """
+    kpis = checkpoint(kpis_by_subject(TRANSACTIONS.read(spark, data_dir), VIEWS.read(spark, data_dir)))
+    measures = [name for name in kpis.columns if name not in KPI_SUBJECTS.values()]
+    with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
+        tables = {
+            subject: write_table(kpis.where(present(key)).select(key, *measures), f"{version}/{subject}")
+            for subject, key in KPI_SUBJECTS.items()
+        }
+    if database:
+        for subject, key in KPI_SUBJECTS.items():
+            DocumentCollection(spark, database, f"kpis_by_{subject}").upsert(tables[subject], key)
+
+    def labelled(subject: str) -> DataFrame:
+        key = F.col(KPI_SUBJECTS[subject]).cast("string")
+        return tables[subject].select(F.lit(subject).alias("subject"), key.alias("subject_key"), *measures)
 
-class ReadBackError(RuntimeError):
-    """What a job wrote does not read back as what it meant to write."""
+    return stack(*map(labelled, KPI_SUBJECTS))
 
 
 def kpis_by_subject(transactions: DataFrame, views: DataFrame) -> DataFrame:
@@ -45,26 +50,19 @@ def kpis_by_subject(transactions: DataFrame, views: DataFrame) -> DataFrame:
 
     Each row has a value in one of the three key columns at most.
     """
-    purchases = _without_replays(transactions).withColumns({"event_day": utc_day("date_time"), "is_view": F.lit(False)})
-    seen = _without_replays(views).withColumns({"event_day": utc_day("event_time"), "is_view": F.lit(True)})
+    events = stack(
+        _without_replays(transactions).withColumns({"event_day": utc_day("date_time"), "is_view": F.lit(False)}),
+        _without_replays(views).withColumns({"event_day": utc_day("event_time"), "is_view": F.lit(True)}),
+    )
     keys = list(KPI_SUBJECTS.values())
-    return stack(purchases, seen).groupingSets([[key] for key in keys], *keys).agg(*activity_measures())
+    return events.groupingSets([[key] for key in keys], *keys).agg(*activity_measures())
 
 
-def publish_kpi_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the dashboard's day, product and customer tables and publish all three together."""
-    kpis = checkpoint(kpis_by_subject(TRANSACTIONS.read(spark, data_dir), VIEWS.read(spark, data_dir)))
-    measures = [name for name in kpis.columns if name not in KPI_SUBJECTS.values()]
-    published = VersionedFolder(spark, output_folder(spark, output_dir))
-    with published.new_version() as version:
-        for subject, key in KPI_SUBJECTS.items():
-            kpis.where(present(key)).select(key, *measures).write.parquet(f"{version}/{subject}")
-
-    def read_back(subject: str, key: str) -> DataFrame:
-        table = spark.read.parquet(f"{version}/{subject}")
-        return table.select(F.lit(subject).alias("subject"), F.col(key).cast("string").alias("subject_key"), *measures)
-
-    return stack(*(read_back(subject, key) for subject, key in KPI_SUBJECTS.items()))
+def export_sales_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the wide purchase extract as UTF-8 CSV, and publish it only if it reads back unchanged."""
+    extract = sales_extract(*(table.read(spark, data_dir) for table in (TRANSACTIONS, CUSTOMERS, PRODUCTS)))
+    with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
+        return write_checked_csv(extract, version)
 
 
 def sales_extract(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -78,64 +76,6 @@ def sales_extract(transactions: DataFrame, customers: DataFrame, products: DataF
     )
 
 
-def export_sales_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the wide purchase extract as CSV, and publish it only if it reads back unchanged."""
-    extract = sales_extract(*(table.read(spark, data_dir) for table in (TRANSACTIONS, CUSTOMERS, PRODUCTS)))
-    with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        return write_checked_csv(extract, version)
-
-
-def write_checked_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write CSV files and return them as read back; raise if the row count or a checksum differs."""
-    rows = checkpoint(rows)
-    rows.write.options(**CSV_DIALECT).csv(folder)
-    read_back = read_csv(rows.sparkSession, folder, rows.schema)
-    if _fingerprint(read_back) != _fingerprint(rows):
-        raise ReadBackError(f"the CSV files in {folder} differ from the rows written to them")
-    return read_back
-
-
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    # Spark reads both an empty field and `nullValue` as null, so that has to be text that no field holds.
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.schema(schema).csv(folder)
-
-
-def archive_views_by_month(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[date] = ()
-) -> DataFrame:
-    """Write the views into one folder per event month, check them, and return a manifest of the archive.
-
-    Each folder written replaces its predecessor. Give the first days of `months` to rewrite only those.
-    """
-    path = f"{output_folder(spark, output_dir)}/views"
-    chosen = F.col("event_month").isin(*months) if months else F.lit(True)
-    views = VIEWS.read(spark, data_dir).withColumn("event_month", utc_month("event_time")).where(chosen)
-    # Ranges of time give equal tasks however large a month is, and files whose statistics prune well.
-    clustered = views.repartitionByRange("event_time", "doc_id").sortWithinPartitions("event_month", "event_time")
-    writer = clustered.write.partitionBy("event_month").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
-
-    manifest = checkpoint(
-        spark.read.schema(views.schema)
-        .parquet(path)
-        .groupBy("event_month")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("product_id").alias("product_count"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-            total("view_duration").alias("view_seconds"),
-        )
-    )
-    # One row per month on either side.
-    expected = dict(views.groupBy("event_month").count().collect())
-    archived = dict(manifest.where(chosen).select("event_month", "row_count").collect())
-    if wrong := [month for month, count in expected.items() if archived.get(month) != count]:
-        raise ReadBackError(f"the archive in {path} has the wrong number of rows for {wrong}")
-    return manifest
-
-
 def approx_reach_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a small audience sketch per day and category, and estimate longer periods' reach from these."""
     audiences = daily_audiences(VIEWS.read(spark, data_dir))
@@ -144,9 +84,3 @@ def approx_reach_rollup(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def _without_replays(documents: DataFrame) -> DataFrame:
     return documents.drop("doc_id", "processing_time").distinct()
-
-
-def _fingerprint(rows: DataFrame) -> tuple:
-    """The row count and an order-free checksum. Hashing skips nulls, so their positions are hashed too."""
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first())

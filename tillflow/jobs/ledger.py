@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.validation import accepted
 from tillflow.operators.ordered import number_rows
-from tillflow.session import checkpoint
+from tillflow.operators.unions import stack
 from tillflow.sinks.batches import BatchTable
 
 
@@ -30,23 +30,29 @@ class Ledger:
 
     def unseen(self, requests: DataFrame) -> DataFrame:
         """The requests that no earlier run has handled, each once. Requests that share a key are copies."""
-        fresh = requests.distinct()
-        for handled in (self.issued, self.quarantine):
-            if handled.next_batch_id():
-                fresh = fresh.join(handled.read(), self.key, "anti")
-        return fresh
+        handled = [table.read().select(self.key) for table in (self.issued, self.quarantine) if table.next_batch_id()]
+        if not handled:
+            return requests.distinct()
+        # The ledger's files are sorted by key, so for recent requests this bound skips nearly all of them.
+        lowest = requests.agg(F.min(self.key)).first()[0]
+        return requests.distinct().join(stack(*handled).where(F.col(self.key) >= lowest), self.key, "anti")
 
     def record(self, checked: DataFrame, last_used: Mapping[str, int]) -> None:
         """Quarantine the requests that have a `reason`, and number the others in the order of their key.
 
         `last_used` names the id columns to fill, each with the last value in use outside this ledger.
         """
-        checked = checkpoint(checked)
-        self.quarantine.append_next(checked.where(~accepted()))
-
-        if self.issued.next_batch_id():
-            last_issued = last_ids(self.issued.read(), *last_used)
-            last_used = {name: max(last, last_issued[name]) for name, last in last_used.items()}
-        numbered = number_rows(checked.where(accepted()), [self.key], "_number")
-        ids = {name: F.col("_number") + last for name, last in last_used.items()}
-        self.issued.append_next(numbered.withColumns(ids).drop("_number", "reason"))
+        # Rejected requests sort last, where they use up no number, so one pass serves both tables.
+        numbered = number_rows(checked, [~accepted(), self.key], "_number")
+        self.quarantine.append_next(numbered.where(~accepted()).drop("_number"))
+        ids = {name: F.col("_number") + last for name, last in self._raised(last_used).items()}
+        self.issued.append_next(numbered.where(accepted()).withColumns(ids).drop("_number", "reason"))
+
+    def _raised(self, last_used: Mapping[str, int]) -> Mapping[str, int]:
+        """`last_used`, raised to the last ids that this ledger has issued. These are in its newest batch."""
+        batch_count = self.issued.next_batch_id()
+        if batch_count == 0:
+            return last_used
+        newest = self.issued.read_batch(batch_count - 1)
+        greatest = [F.greatest(F.max(name), F.lit(last)).alias(name) for name, last in last_used.items()]
+        return newest.agg(*greatest).first().asDict()

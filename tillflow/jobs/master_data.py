@@ -12,7 +12,7 @@ from tillflow.functions.validation import accepted, first_failure, present
 from tillflow.jobs.ledger import Ledger, last_ids
 from tillflow.operators.ranking import first_match
 from tillflow.plans.products.catalog import PRODUCT_ATTRIBUTES
-from tillflow.session import output_folder
+from tillflow.scratch import output_folder
 from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.versions import VersionedFolder
 from tillflow.sources.tables import CUSTOMERS, PRODUCT_FEED, PRODUCTS, SIGNUPS
@@ -25,11 +25,12 @@ def register_customers(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     folder = output_folder(spark, output_dir)
     customers = CUSTOMERS.read(spark, data_dir)
+    copy = BatchTable(spark, CUSTOMERS.copy_path(spark, data_dir, folder))
     ledger = Ledger(spark, folder, "signup_id")
     reason = first_failure(missing_name=present("customer_name"), one_word_name=F.col("customer_name").contains(" "))
     signups = ledger.unseen(SIGNUPS.read(spark, data_dir))
     ledger.record(signups.withColumn("reason", reason), last_ids(customers, "customer_id", "doc_id"))
-    _append_issued(BatchTable(spark, CUSTOMERS.path(folder)), customers, ledger, _new_customers)
+    _append_issued(copy, customers, ledger, _new_customers)
     return _new_customers(ledger.issued.read()).drop("doc_id")
 
 
@@ -37,11 +38,12 @@ def register_products(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give each new product in the feed the next product id, tidy it and append it to the product table."""
     folder = output_folder(spark, output_dir)
     products = PRODUCTS.read(spark, data_dir)
+    copy = BatchTable(spark, PRODUCTS.copy_path(spark, data_dir, folder))
     ledger = Ledger(spark, folder, "feed_id")
     reason = first_failure(missing_name=present("product_name"), **_feed_requirements())
     entries = ledger.unseen(PRODUCT_FEED.read(spark, data_dir).where(F.isnull("product_id")))
     ledger.record(entries.withColumn("reason", reason), last_ids(products, "product_id", "doc_id"))
-    _append_issued(BatchTable(spark, PRODUCTS.path(folder)), products, ledger, _new_products)
+    _append_issued(copy, products, ledger, _new_products)
     return _new_products(ledger.issued.read()).drop("doc_id")
 
 

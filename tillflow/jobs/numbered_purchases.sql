@@ -1,17 +1,10 @@
 -- What publish_transactions sends, less the payload text.
-WITH requests AS (
-    SELECT DISTINCT * REPLACE (
-        TRY_CAST(regexp_extract(trim(customer_id, ' '), '^[0-9]+$') AS BIGINT) AS customer_id,
-        CASE WHEN regexp_full_match(date_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
-             THEN TRY_CAST(date_time AS TIMESTAMP)
-             WHEN regexp_full_match(date_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-             THEN make_timestamp(epoch_us(TRY_CAST(date_time AS TIMESTAMPTZ))) END AS date_time)
-    FROM raw_purchases
-)
 SELECT request_id,
        (SELECT coalesce(max(transaction_id), 0) FROM shop_transactions) + row_number() OVER (ORDER BY request_id)
            AS transaction_id,
        customer_id, product_id, product_name AS pname, category, price, supplier, quantity, date_time, status,
        payment_method, country, coalesce(region, '') AS region
-FROM requests JOIN (${first_products}) USING (product_id) LEFT JOIN (${country_regions}) USING (country)
+FROM (${typed_purchase_requests})
+JOIN (${first_products}) USING (product_id)
+LEFT JOIN (${country_regions}) USING (country)
 WHERE customer_id IS NOT NULL AND date_time IS NOT NULL

@@ -12,15 +12,83 @@ from tillflow.functions.validation import first_failure, present
 from tillflow.jobs.ledger import Ledger, last_ids
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match
-from tillflow.session import output_folder
-from tillflow.sinks.batches import BatchTable
-from tillflow.sources.messages import TRANSACTION_FORMAT, VIEW_FORMAT, MessageFormat
-from tillflow.sources.tables import CUSTOMERS, PRODUCTS, RAW_PURCHASES, RAW_VIEWS, TRANSACTIONS, VIEWS
+from tillflow.scratch import output_folder
+from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
+from tillflow.sources.tables import CUSTOMERS, PRODUCTS, RAW_PURCHASES, RAW_VIEWS
 from tillflow.sources.topics import open_topic
 
-# Names of the two topics.
-TRANSACTION_TOPIC = "transactions"
-VIEW_TOPIC = "product_views"
+
+def publish_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Complete, number and publish the raw purchases that are new.
+
+    Each gets its product's details, its region and the next transaction id, in the order of `request_id`.
+    One with an unreadable customer id or time, or an unknown product, is quarantined with the reason.
+    """
+    producer = Producer(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir), topic)
+    producer.publish(RAW_PURCHASES.read(spark, data_dir))
+    return producer.published()
+
+
+def publish_product_views(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Complete, number and publish the raw views that are new.
+
+    Each gets its customer's name, its product's details and the next view id, in the order of `request_id`.
+    One with an unknown customer or product, or without a time, is quarantined with the reason.
+    """
+    producer = Producer(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir), topic)
+    producer.publish(RAW_VIEWS.read(spark, data_dir))
+    return producer.published()
+
+
+def replay_transactions_to_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Publish every stored purchase that has an id again, once per `output_dir`, for a consumer to catch up."""
+    return _replay(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir), topic)
+
+
+def replay_views_to_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+) -> DataFrame:
+    """Publish every stored view that has an id again, once per `output_dir`, for a consumer to catch up."""
+    return _replay(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir), topic)
+
+
+class Producer:
+    """Publishes one feed's requests under ids that continue the store's counter. Its ledger is in `folder`."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, data_dir: str, folder: str, topic: str | None = None):
+        self.feed = feed
+        self.ledger = Ledger(spark, folder, "request_id")
+        self.topic = open_topic(spark, topic or f"{folder}/{feed.topic_name}")
+        self._spark = spark
+        self._data_dir = data_dir
+        self._folder = folder
+        self._last_stored = last_ids(feed.documents.read(spark, data_dir), feed.counter)
+
+    def publish(self, requests: DataFrame) -> None:
+        """Handle the requests that are new, and send every batch of the ledger that the topic has not had."""
+        self.ledger.record(self._check(self.ledger.unseen(requests)), self._last_stored)
+        issued = self.ledger.issued
+        for batch_id in range(self.topic.next_batch_id(self._folder), issued.next_batch_id()):
+            messages = _messages(issued.read_batch(batch_id), self.feed, self.feed.counter)
+            self.topic.publish(messages, batch_id, self._folder)
+
+    def published(self) -> DataFrame:
+        """Every request accepted so far, with its message's fields and `payload`."""
+        message_format = self.feed.message_format
+        return message_format.encode(self.ledger.issued.read().select("request_id", *message_format.columns))
+
+    def _check(self, requests: DataFrame) -> DataFrame:
+        """The master data is read afresh each time, so a producer that keeps running sees its changes."""
+        products = PRODUCTS.read(self._spark, self._data_dir)
+        if self.feed is PURCHASE_FEED:
+            return check_purchases(requests, products)
+        return check_views(requests, CUSTOMERS.read(self._spark, self._data_dir), products)
 
 
 def check_purchases(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,71 +122,17 @@ def check_views(requests: DataFrame, customers: DataFrame, products: DataFrame)
     return _with_product(lookup(requests, names, ["customer_id"]), products).withColumn("reason", reason)
 
 
-def publish_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
-) -> DataFrame:
-    """Number the raw purchases that are new, continuing the store's counter, and publish them."""
-    folder = output_folder(spark, output_dir)
-    ledger = Ledger(spark, folder, "request_id")
-    checked = check_purchases(ledger.unseen(RAW_PURCHASES.read(spark, data_dir)), PRODUCTS.read(spark, data_dir))
-    ledger.record(checked, last_ids(TRANSACTIONS.read(spark, data_dir), "transaction_id"))
-    _send(ledger.issued, TRANSACTION_FORMAT, "transaction_id", topic or f"{folder}/{TRANSACTION_TOPIC}", folder)
-    return _with_payload(ledger.issued.read(), TRANSACTION_FORMAT)
-
-
-def publish_product_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
-) -> DataFrame:
-    """Number the raw views that are new, continuing the store's counter, and publish them."""
-    folder = output_folder(spark, output_dir)
-    ledger = Ledger(spark, folder, "request_id")
-    requests = ledger.unseen(RAW_VIEWS.read(spark, data_dir))
-    checked = check_views(requests, CUSTOMERS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
-    ledger.record(checked, last_ids(VIEWS.read(spark, data_dir), "view_id"))
-    _send(ledger.issued, VIEW_FORMAT, "view_id", topic or f"{folder}/{VIEW_TOPIC}", folder)
-    return _with_payload(ledger.issued.read(), VIEW_FORMAT)
-
-
-def replay_transactions_to_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
-) -> DataFrame:
-    """Publish every stored purchase that has an id again, once per `output_dir`, for a consumer to catch up."""
-    folder = output_folder(spark, output_dir)
-    stored = TRANSACTIONS.read(spark, data_dir).where(present("transaction_id"))
-    return _replay(stored, TRANSACTION_FORMAT, topic or f"{folder}/{TRANSACTION_TOPIC}", folder)
-
-
-def replay_views_to_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
-) -> DataFrame:
-    """Publish every stored view that has an id again, once per `output_dir`, for a consumer to catch up."""
-    folder = output_folder(spark, output_dir)
-    stored = VIEWS.read(spark, data_dir).where(present("view_id"))
-    return _replay(stored, VIEW_FORMAT, topic or f"{folder}/{VIEW_TOPIC}", folder)
-
-
 def _with_product(requests: DataFrame, products: DataFrame) -> DataFrame:
     catalog = first_match(products, "product_id", "doc_id", "product_name", "category", "price", "supplier")
     renamed = catalog.withColumnsRenamed({"doc_id": "product_doc_id", "product_name": "pname"})
     return lookup(requests, renamed, ["product_id"])
 
 
-def _with_payload(issued: DataFrame, message_format: MessageFormat) -> DataFrame:
-    return issued.select("request_id", *message_format.columns, message_format.payload().alias("payload"))
-
-
-def _send(issued: BatchTable, message_format: MessageFormat, sequence: str, location: str, folder: str) -> None:
-    """Publish the ledger's batches that the topic has not had yet."""
-    topic = open_topic(issued.spark, location)
-    for batch_id in range(topic.next_batch_id(folder), issued.next_batch_id()):
-        topic.publish(_messages(issued.read_batch(batch_id), message_format, sequence), batch_id, folder)
-
-
-def _replay(stored: DataFrame, message_format: MessageFormat, location: str, folder: str) -> DataFrame:
-    messages = _messages(stored, message_format, "doc_id")
-    open_topic(stored.sparkSession, location).publish(messages, 0, folder)
+def _replay(spark: SparkSession, feed: Feed, data_dir: str, folder: str, topic: str | None) -> DataFrame:
+    messages = _messages(feed.documents.read(spark, data_dir).where(present(feed.counter)), feed, "doc_id")
+    open_topic(spark, topic or f"{folder}/{feed.topic_name}").publish(messages, 0, folder)
     return messages.withColumnRenamed("sequence", "doc_id")
 
 
-def _messages(events: DataFrame, message_format: MessageFormat, sequence: str) -> DataFrame:
-    return events.select(F.col(sequence).alias("sequence"), message_format.payload().alias("payload"))
+def _messages(events: DataFrame, feed: Feed, sequence: str) -> DataFrame:
+    return feed.message_format.encode(events).select(F.col(sequence).alias("sequence"), "payload")

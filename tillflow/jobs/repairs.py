@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.domain import VIEW_IDENTITY
 from tillflow.functions.validation import present
 from tillflow.jobs.ledger import last_ids
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import as_of_join, number_rows
 from tillflow.operators.ranking import first_match, rows_differ
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint, output_folder, scratch_table
+from tillflow.scratch import checkpoint, output_folder, scratch_table
 from tillflow.sinks.versions import VersionedFolder
 from tillflow.sources.messages import TRANSACTION_FORMAT
 from tillflow.sources.tables import PRODUCTS, TRANSACTIONS, VIEWS
@@ -53,25 +54,24 @@ def view_id_mapping(views: DataFrame) -> DataFrame:
     """A unique `new_view_id` for each distinct view event.
 
     Of the events that share an id, the one stored first keeps it. The others are numbered on from the
-    greatest id in the table, in the order in which they were stored.
+    greatest id in the table, in the order in which they were stored. Only the rows of ids that repeat have to
+    be told apart into events.
     """
-    events = checkpoint(
-        views.where(present("view_id"))
-        .groupBy("view_id", "customer_id", "product_id", "event_time")
+    identified = views.where(present("view_id")).select("doc_id", *VIEW_IDENTITY)
+    owners = checkpoint(identified.groupBy("view_id").agg(F.min("doc_id").alias("owner"), F.count("*").alias("rows")))
+    repeated = scratch_table(owners.where(F.col("rows") > 1))
+    displaced = (
+        lookup(identified, repeated, ["view_id"], "inner")
+        .groupBy(*VIEW_IDENTITY, "owner")
         .agg(F.min("doc_id").alias("doc_id"))
+        .where(F.col("doc_id") != F.col("owner"))
         .select("doc_id", "view_id")
     )
-    contested = (
-        events.groupBy("view_id")
-        .agg(F.min("doc_id").alias("owner"), F.count("*").alias("events"))
-        .where(F.col("events") > 1)
-    )
-    displaced = lookup(events, contested, ["view_id"], "inner").where(F.col("doc_id") != F.col("owner"))
-    numbered = number_rows(displaced.select("doc_id"), ["doc_id"], "number")
-    return events.join(numbered, "doc_id", "left").select(
+    events = stack(owners.withColumnRenamed("owner", "doc_id"), number_rows(displaced, ["doc_id"], "number"))
+    return events.select(
         "doc_id",
         F.col("view_id").alias("old_view_id"),
-        F.coalesce(F.col("number") + last_ids(events, "view_id")["view_id"], "view_id").alias("new_view_id"),
+        F.coalesce(F.col("number") + last_ids(owners, "view_id")["view_id"], "view_id").alias("new_view_id"),
         present("number").alias("reissued"),
     )
 

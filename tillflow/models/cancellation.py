@@ -10,7 +10,7 @@ from tillflow.functions.times import midnight
 from tillflow.functions.validation import present
 from tillflow.models.classification import area_under_roc, train_classifier, with_probability
 from tillflow.operators.joins import lookup
-from tillflow.session import output_folder
+from tillflow.scratch import output_folder
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS
 

@@ -10,7 +10,7 @@ from tillflow.functions.times import utc_day
 from tillflow.functions.validation import present
 from tillflow.models.classification import area_under_roc, train_classifier, with_probability
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint, output_folder
+from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import is_sale, total
 from tillflow.functions.times import utc_day
 from tillflow.functions.validation import present
-from tillflow.session import checkpoint, output_folder
+from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS
 
@@ -32,13 +32,14 @@ def fit_weekly_model(daily: DataFrame, cutoff: date) -> DataFrame:
     earlier = daily.where(F.col("sale_day") < cutoff)
     # Seven rows.
     pattern = F.broadcast(_weekday_pattern(earlier.where(F.col("sale_day") >= cutoff - timedelta(PATTERN_DAYS))))
-    recent = _on_every_day(earlier, earlier, cutoff - timedelta(LEVEL_DAYS), LEVEL_DAYS).join(pattern, "weekday", "left")
+    recent = _on_every_day(earlier, earlier, cutoff - timedelta(LEVEL_DAYS), LEVEL_DAYS)
     level = F.median(F.try_divide("units", "factor")).over(Window.partitionBy("category"))
-    in_baseline = F.col("sale_day") >= cutoff - timedelta(BASELINE_DAYS)
+    last_weeks_units = F.when(F.col("sale_day") >= cutoff - timedelta(BASELINE_DAYS), F.col("units"))
     return (
-        recent.withColumn("fitted", F.greatest(level * F.col("factor"), F.lit(0.0)))
+        recent.join(pattern, "weekday", "left")
+        .withColumn("fitted", F.greatest(level * F.col("factor"), F.lit(0.0)))
         .groupBy("category", "weekday")
-        .agg(F.max("fitted").alias("forecast_units"), F.avg(F.when(in_baseline, F.col("units"))).alias("baseline_units"))
+        .agg(F.max("fitted").alias("forecast_units"), F.avg(last_weeks_units).alias("baseline_units"))
     )
 
 

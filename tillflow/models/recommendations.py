@@ -17,7 +17,7 @@ from tillflow.operators.ordered import number_rows
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.unions import stack
 from tillflow.plans.graphs.paths import product_links, product_steps, views_and_sales
-from tillflow.session import output_folder, scratch_table
+from tillflow.scratch import checkpoint, output_folder, scratch_table
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 
@@ -43,14 +43,15 @@ def learn_rules(steps: DataFrame) -> DataFrame:
     )
 
 
-def personal_evidence(steps: DataFrame, rules: DataFrame) -> DataFrame:
-    """The personal terms of the score, as rows of customer, product and `evidence` to be added up."""
+def personal_evidence(steps: DataFrame, rules: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The personal terms of the `buyers`' scores, as rows of customer, product and `evidence` to be added up."""
     contacts = scratch_table(steps.groupBy("customer_id", F.col("target").alias("source")).count())
-    totals = contacts.groupBy("customer_id").agg(F.sum("count").alias("all_count"))
-    interests = lookup(contacts, totals, ["customer_id"]).withColumn("interest", ratio("count", "all_count"))
-    interest = F.col("interest")
+    totals = contacts.groupBy("customer_id").agg(F.sum("count").alias("all_count")).join(buyers, "customer_id", "semi")
+    interests = lookup(contacts, scratch_table(totals), ["customer_id"], "inner")
+    interest = ratio("count", "all_count")
     own = interests.select("customer_id", "source", interest * OWN_INTEREST_WEIGHT)
-    implied = lookup(interests, rules, ["source"], "inner").select("customer_id", "target", interest * F.col("confidence"))
+    followed = lookup(interests, rules, ["source"], "inner")
+    implied = followed.select("customer_id", "target", interest * F.col("confidence"))
     return own.union(implied).toDF(*_PAIR, "evidence")
 
 
@@ -77,7 +78,7 @@ def recommend(evidence: DataFrame, popular: DataFrame, owned: DataFrame, ranking
     choices. Scoring these and the products with evidence therefore finds the exact best.
     """
     candidates = (
-        stack(lookup(evidence, popular.where(F.col("place") == 1).select("customer_id"), ["customer_id"], "semi"), popular)
+        stack(evidence, popular)
         .groupBy(*_PAIR)
         .agg(F.zeroifnull(F.sum("evidence")).alias("evidence"))
         .join(owned, _PAIR, "anti")
@@ -89,6 +90,13 @@ def recommend(evidence: DataFrame, popular: DataFrame, owned: DataFrame, ranking
     return best.select("customer_id", "place", "product_id", "score")
 
 
+def new_purchases(later_sales: DataFrame, owned: DataFrame, ranking: DataFrame) -> DataFrame:
+    """What a list could have foreseen: earlier buyers buying a product that had sold, but not to them."""
+    new = checkpoint(later_sales.select(*_PAIR).distinct().join(owned, _PAIR, "anti"))
+    of_known_products = lookup(new, ranking, ["product_id"], "semi")
+    return lookup(of_known_products, owned.select("customer_id").distinct(), ["customer_id"], "semi")
+
+
 def hit_rates(lists: dict[str, DataFrame], bought_next: DataFrame) -> DataFrame:
     """Per method, the customers of `bought_next` whose list held a product that they went on to buy."""
 
@@ -119,11 +127,9 @@ def recommend_products(
 
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
         rules = write_table(learn_rules(steps), f"{version}/rules")
-        chosen = recommend(personal_evidence(steps, rules), popular, owned, ranking, count)
-        recommendations = write_table(chosen, f"{version}/recommendations")
+        evidence = personal_evidence(steps, rules, owned.select("customer_id").distinct())
+        recommendations = write_table(recommend(evidence, popular, owned, ranking, count), f"{version}/recommendations")
 
-        later = sales.where(F.col("date_time") >= midnight(cutoff)).select(*_PAIR).distinct().join(owned, _PAIR, "anti")
-        buyers = owned.select("customer_id").distinct()
-        reachable = lookup(lookup(later, ranking, ["product_id"], "semi"), buyers, ["customer_id"], "semi")
-        write_table(hit_rates({"model": recommendations, "best_sellers": popular}, reachable), f"{version}/quality")
+        bought_next = new_purchases(sales.where(F.col("date_time") >= midnight(cutoff)), owned, ranking)
+        write_table(hit_rates({"model": recommendations, "best_sellers": popular}, bought_next), f"{version}/quality")
     return recommendations

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import amount, is_sale, money_total
 from tillflow.functions.validation import present
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint, output_folder
+from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 
@@ -47,9 +47,9 @@ def customer_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Publishes `customers`, and `segments` with each one's size, centre and mean measures.
     """
-    assigned = assign_segments(customer_activity(VIEWS.read(spark, data_dir), TRANSACTIONS.read(spark, data_dir)), count)
+    activity = customer_activity(VIEWS.read(spark, data_dir), TRANSACTIONS.read(spark, data_dir))
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        customers = write_table(assigned, f"{version}/customers")
+        customers = write_table(assign_segments(activity, count), f"{version}/customers")
         segments = customers.groupBy("segment").agg(
             F.count("*").alias("customer_count"),
             F.array(*(F.avg(F.col("position")[axis]) for axis in range(len(MEASURES)))).alias("centre"),

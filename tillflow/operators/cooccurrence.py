@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint, keep_and_measure, scratch_table
 
 # A group of more items is large. What the filter leaves of it is compared in tiles of about this many items.
 TILE_SIZE = 100
@@ -54,13 +54,13 @@ class _Split:
     @classmethod
     def of(cls, members: DataFrame, min_shared: int, tile_size: int) -> "_Split":
         sizes = members.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-        sized = checkpoint(lookup(members, sizes, ["group"], "inner"))
         is_large = F.col("size") > tile_size
-        if sized.where(is_large).isEmpty():
+        sized, found = keep_and_measure(lookup(members, sizes, ["group"], "inner"), large=F.count_if(is_large))
+        if not found["large"]:
             return cls(sized.withColumn("set_aside", F.lit(False)), tile_size, has_large_groups=False)
 
         largest = top_per_group(sized.where(is_large), ["item"], [F.desc("size"), "group"], min_shared - 1)
-        large = checkpoint(sized.where(is_large).join(largest.drop("size"), ["group", "item"], "left"))
+        large = scratch_table(sized.where(is_large).join(largest.drop("size"), ["group", "item"], "left"))
         marked = sized.where(~is_large).unionByName(large, allowMissingColumns=True)
         return cls(marked.withColumn("set_aside", F.isnotnull("place")), tile_size, has_large_groups=True)
 

@@ -1,27 +1,30 @@
 """Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.validation import present
+from tillflow.scratch import keep_and_measure
 from tillflow.session import shuffle_partitions
 
 # A hot key is cut into pieces of a quarter partition, so that two pieces meeting in one task do no harm.
 _PIECES_PER_PARTITION = 4
 
+# Load is measured per hash bucket of keys. With this many buckets, salting enlarges the table by an eighth at most.
+_BUCKETS_PER_PIECE = 16
+
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join each fact with the one or few rows that `table` has for its keys. `how` is left, inner or semi.
 
-    The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`. Beyond that both sides are
-    shuffled, with the facts of each hot key salted over several tasks. The salt is a hash of the whole fact,
-    so facts should carry an id or be aggregated already.
+    The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`; beyond that this is a
+    `salted_join`.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
-    return _salted_join(facts, table, list(keys), how)
+    return salted_join(facts, table, keys, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,19 +33,29 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join in which the facts of each hot key, the null key included, are spread over several tasks.
+
+    The salt is a hash of the whole fact, so facts should carry an id or be aggregated already. Their keys are
+    read once beforehand and counted per hash bucket, which takes a shuffle of fixed size.
+    """
     piece_count = shuffle_partitions(facts.sparkSession) * _PIECES_PER_PARTITION
-    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    # Fewer than piece_count keys can each fill more than one piece, which bounds this broadcast.
-    hot_keys = F.broadcast(
-        counts.select(*keys, F.ceil(share * piece_count).alias("_pieces")).where(F.col("_pieces") > 1)
-    )
+    # Equal values of different types hash differently, so both sides hash the keys as the facts have them.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
+    bucket = F.pmod(key_hash, F.lit(piece_count * _BUCKETS_PER_PIECE)).alias("_bucket")
+    loads, load = keep_and_measure(facts.groupBy(bucket).count(), total=F.sum("count"), greatest=F.max("count"))
+    piece_size = ceil((load["total"] or 0) / piece_count)
+    if (load["greatest"] or 0) <= piece_size:
+        return facts.join(table, list(keys), how)
+
+    # Fewer than piece_count buckets can each fill more than one piece, which bounds this broadcast.
+    hot = loads.where(F.col("count") > piece_size)
+    hot_buckets = F.broadcast(hot.select("_bucket", F.ceil(F.col("count") / piece_size).alias("_pieces")))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.select("*", bucket).join(hot_buckets, "_bucket", "left").select(*rows.columns, salt.alias("_salt"))
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    # Facts with a null key match nothing, so they may go to any task.
-    salt = F.pmod(F.xxhash64(*facts.columns), F.when(present(*keys), pieces).otherwise(piece_count))
-    salted = facts.join(hot_keys, keys, "left").select(*facts.columns, salt.alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    copies = table.join(hot_keys, keys, "left").select(*table.columns, every_salt.alias("_salt"))
+    salted = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), pieces))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions import ColumnOrName, as_column
 from tillflow.functions.validation import present
-from tillflow.operators.joins import lookup
-from tillflow.session import checkpoint, shuffle_partitions
+from tillflow.operators.unions import stack
+from tillflow.scratch import checkpoint
+from tillflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,18 @@ def accumulate(
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in column `name`. A unique `order` makes the result repeatable."""
-    return accumulate(rows, [], order, **{name: sum_before(F.lit(1))}).withColumn(name, F.col(name) + 1)
+    """Number all rows from 1, without gaps, in column `name`. A unique `order` makes the result repeatable.
+
+    Each slice of the sorted rows counts for itself, and is then shifted by the sizes of the slices before it.
+    """
+    counted = checkpoint(
+        rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    )
+    slices = counted.groupBy("_slice").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_slice")) - F.col("last")
+    # There is one shift per shuffle partition, whatever the size of the data.
+    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
+    return counted.join(shifts, "_slice").select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def as_of_join(
@@ -117,16 +128,24 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group of n values, the one at position ceil(q * n) for each named quantile q.
 
-    `histogram` has one row per group and distinct `value`, with its `frequency`. `others` are further
+    `histogram` has one row per group and distinct non-null `value`, with its `frequency`. `others` are further
     aggregates over these rows, returned ahead of the quantiles.
     """
-    ranked = accumulate(histogram, keys, ["value"], _below=sum_before("frequency"))
-    # As a struct, a group with null keys still finds its size.
-    ranked = ranked.withColumn("_group", F.struct(*keys))
-    sizes = ranked.groupBy("_group").agg(F.sum("frequency").alias("_size"))
+    # Having no value, a group's total sorts first and is handed down the order, which saves a skewed join.
+    totals = histogram.groupBy(*keys).agg(F.sum("frequency").alias("_total"))
+    ranked = accumulate(
+        stack(totals, histogram),
+        keys,
+        ["value"],
+        keep=present("value"),
+        _below=sum_before("frequency"),
+        _size=max_before("_total"),
+    )
     reached = F.col("_below") + F.col("frequency")
-    picks = [
-        F.min(F.when(reached * q.denominator >= F.col("_size") * q.numerator, F.col("value"))).alias(name)
-        for name, q in quantiles.items()
-    ]
-    return lookup(ranked, sizes, ["_group"]).groupBy(*keys).agg(*others, *picks)
+    picks = [value_at(quantile, reached, F.col("_size")).alias(name) for name, quantile in quantiles.items()]
+    return ranked.groupBy(*keys).agg(*others, *picks)
+
+
+def value_at(quantile: Fraction, reached: Column, size: Column) -> Column:
+    """Aggregate over a histogram: the least `value` whose running frequency has `reached` that share of `size`."""
+    return F.min(F.when(reached * quantile.denominator >= size * quantile.numerator, F.col("value")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import shifted, slot_of
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import salted_join
 
 
 def session_bounds(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
@@ -35,7 +35,7 @@ def assign_sessions(events: DataFrame, sessions: DataFrame, key: str, time: str,
     """
     reach = shifted("session_end", gap)
     slots = F.explode(F.sequence(slot_of("session_start", gap), slot_of(reach, gap)))
-    nearby = lookup(
-        events.withColumn("_slot", slot_of(time, gap)), sessions.withColumn("_slot", slots), [key, "_slot"], "inner"
-    )
+    # Spark's size estimate overlooks the rows that `explode` adds, so it must not be trusted with a broadcast.
+    covered = sessions.withColumn("_slot", slots).hint("merge")
+    nearby = salted_join(events.withColumn("_slot", slot_of(time, gap)), covered, [key, "_slot"], "inner")
     return nearby.where(F.col(time).between(F.col("session_start"), reach)).drop("_slot")

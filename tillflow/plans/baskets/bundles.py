@@ -7,7 +7,7 @@ from tillflow.operators.cooccurrence import pair_occurrences
 from tillflow.operators.joins import lookup
 from tillflow.operators.unions import stack
 from tillflow.plans.baskets.pairs import basket_items, with_item_counts
-from tillflow.session import checkpoint, scratch_table
+from tillflow.scratch import checkpoint, scratch_table
 
 
 def frequent_product_sets(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:

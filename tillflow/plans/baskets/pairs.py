@@ -9,7 +9,7 @@ from tillflow.functions.validation import present
 from tillflow.operators.cooccurrence import count_pairs
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint, scratch_table
 
 # One shared basket or buyer may be chance.
 MIN_SHARED = 2
@@ -23,7 +23,7 @@ def basket_items(transactions: DataFrame) -> DataFrame:
 
 def with_item_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add `count_a` and `count_b`: the number of groups that hold each item of the pair."""
-    counts = members.groupBy("item").count()
+    counts = scratch_table(members.groupBy("item").count())
     with_a = lookup(pairs, counts.toDF("item_a", "count_a"), ["item_a"])
     return lookup(with_a, counts.toDF("item_b", "count_b"), ["item_b"])
 

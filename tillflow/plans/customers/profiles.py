@@ -12,7 +12,7 @@ from tillflow.functions.validation import present
 from tillflow.operators.ordered import exact_quantiles
 from tillflow.operators.ranking import first_match
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 # Age bands, bounds included.
 AGE_BANDS = ((18, 29), (30, 44), (45, 59), (60, 70))
@@ -78,9 +78,7 @@ def browsing_profile(views: DataFrame) -> DataFrame:
     return activity.join(favourites, "customer_id", "left")
 
 
-def customer_segment_sales(
-    customers: DataFrame, transactions: DataFrame, as_of: date = date(2025, 1, 1)
-) -> DataFrame:
+def customer_segment_sales(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """Customers, buyers and revenue by age band, gender and whether the account is a year old on `as_of`."""
     bands = [F.when(F.col("age").between(low, high), f"{low}-{high}") for low, high in AGE_BANDS]
     account_days = F.datediff(F.lit(as_of), "account_created")

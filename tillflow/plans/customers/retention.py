@@ -12,9 +12,9 @@ from tillflow.functions.measures import amount, is_sale, money_total, ratio
 from tillflow.functions.times import utc_day, utc_month
 from tillflow.functions.validation import present
 from tillflow.operators.calendars import every_day
-from tillflow.operators.ordered import exact_quantiles
+from tillflow.operators.ordered import value_at
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 # Lengths in days of the periods over which active customers are counted.
 ACTIVE_PERIODS = (1, 7, 30)
@@ -84,13 +84,17 @@ def repurchase_intervals(transactions: DataFrame) -> DataFrame:
         .groupBy("category", "value")
         .agg(F.count("*").alias("frequency"), F.count_if("first_return").alias("first_returns"))
     )
-    return exact_quantiles(
-        histogram,
-        ["category"],
-        {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)},
+    # A category's histogram has no more rows than the calendar has days.
+    by_category = Window.partitionBy("category")
+    ranked = histogram.withColumns(
+        {"reached": F.sum("frequency").over(by_category.orderBy("value")), "size": F.sum("frequency").over(by_category)}
+    )
+    return ranked.groupBy("category").agg(
         F.sum("frequency").alias("interval_count"),
         F.sum("first_returns").alias("repeat_buyers"),
         ratio(F.sum(F.col("value") * F.col("frequency")), F.sum("frequency")).alias("mean_days"),
+        value_at(Fraction(1, 2), F.col("reached"), F.col("size")).alias("median_days"),
+        value_at(Fraction(9, 10), F.col("reached"), F.col("size")).alias("p90_days"),
     )
 
 

@@ -8,7 +8,7 @@ from tillflow.functions.validation import present
 from tillflow.operators.graphs import connected_components
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match
-from tillflow.session import checkpoint, scratch_table
+from tillflow.scratch import checkpoint, scratch_table
 
 
 def linked_customer_accounts(customers: DataFrame) -> DataFrame:

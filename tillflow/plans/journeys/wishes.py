@@ -13,7 +13,7 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import as_of_join
 from tillflow.operators.ranking import first_match
 from tillflow.operators.unions import stack
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 _PAIR = ("customer_id", "product_id")
 

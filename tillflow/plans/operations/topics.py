@@ -9,11 +9,11 @@ from tillflow.functions import json
 from tillflow.functions.measures import ratio
 from tillflow.functions.validation import present
 from tillflow.operators.unions import stack_tables
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 from tillflow.sources.messages import with_json_object
 
-# Offsets are compared in blocks of 2**18, so that a busy topic partition is shared among many tasks.
-OFFSET_BLOCK_BITS = 18
+# Offsets are compared in blocks of 2**14, so that a busy topic partition is shared among many tasks.
+OFFSET_BLOCK_BITS = 14
 
 
 def message_field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
@@ -21,33 +21,47 @@ def message_field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
 
     Of a key that repeats within a message, the last value counts.
     """
-    text = json.tag_strings(json.utf8_text(F.col("msg_value")))
-    objects = with_json_object(stack_tables(topics), text, "map<string,string>").where(present("body"))
-    # The null key, which JSON cannot hold, stands for the message itself and so counts the messages.
-    keys = F.array_append(F.array_distinct(F.map_keys("body")), F.lit(None).cast("string"))
-    last_position = F.array_position(F.reverse(F.map_keys("body")), F.col("key")).cast("int")
-    value = F.element_at(F.map_values("body"), -last_position)
     counts = checkpoint(
-        objects.withColumn("key", F.explode(keys))
-        .groupBy(
-            "source_table", json.untag(F.col("key")).alias("field_name"), json.tagged_type(value).alias("json_type")
-        )
+        _message_fields(stack_tables(topics))
+        .groupBy("source_table", "field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),
+            F.count_if("ends_message").alias("messages_ended"),
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
     )
     # One row per topic.
-    totals = counts.where(F.isnull("field_name")).select("source_table", F.col("message_count").alias("messages"))
+    totals = F.broadcast(counts.groupBy("source_table").agg(F.sum("messages_ended").alias("messages")))
     return (
         counts.where(present("field_name"))
-        .join(F.broadcast(totals), "source_table")
+        .join(totals, "source_table")
         .withColumn("share", ratio("message_count", "messages"))
         .select("source_table", "field_name", "json_type", "message_count", "share", "first_seen", "last_seen")
     )
 
 
+def _message_fields(messages: DataFrame) -> DataFrame:
+    """One row per key of each JSON object, or a nameless one if it has none. Its last row `ends_message`."""
+    text = json.tag_strings(json.utf8_text(F.col("msg_value")))
+    keys, position = F.col("keys"), F.col("pos")
+    entries = (
+        with_json_object(messages, text, "map<string,string>")
+        .where(present("body"))
+        .withColumn("keys", F.map_keys("body"))
+        .withColumn("has_repeats", F.size(F.array_distinct(keys)) < F.size(keys))
+        .select("source_table", "msg_time", "keys", "has_repeats", F.posexplode_outer("body"))
+    )
+    comes_again = F.col("has_repeats") & F.array_contains(F.slice(keys, position + 2, F.size(keys)), F.col("key"))
+    return entries.where(~comes_again).select(
+        "source_table",
+        "msg_time",
+        json.untag(F.col("key")).alias("field_name"),
+        json.tagged_type(F.col("value")).alias("json_type"),
+        (position.isNull() | (position == F.size(keys) - 1)).alias("ends_message"),
+    )
+
+
 def topic_offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The ranges of offsets missing from each topic partition, with the times of the messages around them."""
     message = F.struct("msg_offset", "msg_time")

@@ -11,7 +11,7 @@ from tillflow.functions.text import distinct_words
 from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match, top_per_group
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 # Not a word, and added to every review's words, so that counting words counts the reviews as well.
 _ANY_REVIEW = ""

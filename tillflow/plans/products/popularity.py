@@ -8,7 +8,7 @@ from tillflow.functions.times import utc_week
 from tillflow.functions.validation import present
 from tillflow.operators.ordered import accumulate, sum_before
 from tillflow.operators.ranking import first_match, top_per_group
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 
 def top_products_per_category(transactions: DataFrame, count: int = 10) -> DataFrame:

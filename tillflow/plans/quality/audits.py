@@ -21,13 +21,21 @@ def last_stored_ids(counters: Mapping[str, DataFrame]) -> DataFrame:
 
     `counters` maps a table's name to a frame whose only column is its counter.
     """
-    measures = [
-        F.zeroifnull(F.max("id")).alias("last_id"),
-        F.count("*").alias("document_count"),
-        F.count_if(F.isnull("id")).alias("null_ids"),
-        F.count_distinct("id").alias("distinct_ids"),
-    ]
-    return stack_tables({name: ids.toDF("id").agg(*measures) for name, ids in counters.items()})
+    return stack_tables({name: _counter_summary(ids.toDF("id")) for name, ids in counters.items()})
+
+
+def _counter_summary(ids: DataFrame) -> DataFrame:
+    """A counter's ids lie close together, so a bitmap per 64 ids counts them exactly with a 64th of the shuffle."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("id", F.lit(64)).cast("int"))
+    blocks = ids.groupBy(F.shiftright("id", 6)).agg(
+        F.max("id").alias("last"), F.count("*").alias("documents"), F.bit_or(bit).alias("bitmap")
+    )
+    return blocks.agg(
+        F.zeroifnull(F.max("last")).alias("last_id"),
+        total("documents").alias("document_count"),
+        total(F.when(F.isnull("last"), F.col("documents"))).alias("null_ids"),
+        total(F.bit_count("bitmap")).alias("distinct_ids"),
+    )
 
 
 def audit_transactions(transactions: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import accumulate, sum_before
 from tillflow.operators.ranking import first_match
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint, scratch_table
 
 
 def revenue_by_region_rollup(transactions: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def supplier_revenue(transactions: DataFrame) -> DataFrame:
         )
     )
     levels = accumulate(suppliers.groupBy("revenue").count(), [], [F.desc("revenue")], ahead=sum_before("count"))
-    places = levels.select("revenue", (F.col("ahead") + 1).alias("place"))
+    places = scratch_table(levels.select("revenue", (F.col("ahead") + 1).alias("place")))
     share = ratio("revenue", suppliers.agg(F.sum("revenue")).scalar())
     return lookup(suppliers, places, ["revenue"]).select(*suppliers.columns, share.alias("revenue_share"), "place")
 

@@ -7,7 +7,7 @@ from tillflow.functions.measures import MONEY, amount, is_sale, money_total, rat
 from tillflow.functions.times import utc_day, utc_month
 from tillflow.functions.validation import present
 from tillflow.operators.calendars import every_day
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 
 
 def revenue_by_period(transactions: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ These functions only bind tables to the plans in `tillflow.plans`. Call a plan d
 DataFrames or with other parameters.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.baskets import bundles, pairs
@@ -133,9 +135,9 @@ def browsing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.browsing_profile(VIEWS.read(spark, data_dir))
 
 
-def customer_segment_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segment_sales(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Revenue by age band, gender and account tenure."""
-    return profiles.customer_segment_sales(*_read(spark, data_dir, CUSTOMERS, TRANSACTIONS))
+    return profiles.customer_segment_sales(*_read(spark, data_dir, CUSTOMERS, TRANSACTIONS), as_of)
 
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:

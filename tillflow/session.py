@@ -1,84 +1,29 @@
-"""Session settings, and scratch space in the folder that all executors share."""
+"""The recommended Spark session."""
 
-import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tillflow import files
-from tillflow.sinks.versions import write_table
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default encoding of times has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-_scoped_scratch: ContextVar[str | None] = ContextVar("scoped_scratch", default=None)
-
 
 def build_session(app_name: str = "tillflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them; any session will do."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={**DEFAULT_SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a single-machine session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: `output_dir`, or for a trial run a new folder that ends with the application."""
-    return output_dir or files.make_temporary_folder(spark, shared_folder(spark), "trial")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
-    if _scoped_scratch.get():
-        return scratch_table(rows)
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that Spark plans what follows from the rows' true size.
-
-    A checkpoint inherits the size estimate of its plan, and in a loop of joins such estimates grow
-    without bound.
-    """
-    spark = rows.sparkSession
-    folder = _scoped_scratch.get() or files.make_temporary_folder(spark, shared_folder(spark), "scratch")
-    return write_table(rows, files.unique_path(folder, "rows"))
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Checkpoints and scratch tables made in this block end with it, so an endless stream piles none up."""
-    with files.temporary_folder(spark, shared_folder(spark), "scratch") as folder:
-        token = _scoped_scratch.set(folder)
-        try:
-            yield
-        finally:
-            _scoped_scratch.reset(token)
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

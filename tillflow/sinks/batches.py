@@ -1,5 +1,6 @@
 """An append-only Parquet table that takes each batch once."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the batch, unless it is complete already. What an interrupted attempt left is replaced."""
         if not self.has_batch(batch_id):
-            rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(batch_id))
+            writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
+            writer.mode("overwrite").parquet(self._folder(batch_id))
             files.touch(self.spark, self._marker(batch_id))
 
     def append_next(self, rows: DataFrame) -> None:
@@ -47,6 +49,10 @@ class BatchTable:
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._folder(batch_id))
 
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of these batches, with their `batch_id`. The other batches' folders are not even listed."""
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 

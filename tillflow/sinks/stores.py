@@ -8,30 +8,42 @@ from pyspark.sql import functions as F
 
 from tillflow.sinks.batches import BatchTable
 
+MONGODB_FORMAT = "mongodb"
+
 
 @dataclass(frozen=True)
 class DocumentCollection:
-    """A MongoDB collection. Needs the MongoDB Spark connector, version 10 or later, on the class path."""
+    """A collection of the MongoDB database at `uri`, such as `mongodb://host/shop`.
+
+    Needs the MongoDB Spark connector, version 10 or later, on the class path.
+    """
 
     spark: SparkSession
     uri: str = field(repr=False)
-    database: str
-    collection: str
+    name: str
+
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All documents, with the fields in `schema`; without one, with whatever fields they have but `_id`."""
+        reader = self.spark.read.format(MONGODB_FORMAT).options(**self._options())
+        return reader.schema(schema).load() if schema else reader.load().drop("_id")
+
+    def upsert(self, rows: DataFrame, key: str) -> None:
+        """Make each row the document of its `key`, in place of any earlier one."""
+        writer = rows.withColumn("_id", F.col(key)).write.format(MONGODB_FORMAT)
+        writer.options(**self._options(), operationType="replace").mode("append").save()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Upsert by `doc_id`, so that a repeated batch replaces its own documents."""
-        documents = rows.withColumn("_id", F.col("doc_id"))
-        documents.write.format("mongodb").options(**self._options(), operationType="replace").mode("append").save()
+        """A repeated batch replaces its own documents, so the collection need not keep track of batches."""
+        self.upsert(rows, "doc_id")
+
+    def has_batch(self, batch_id: int) -> bool:
+        return False
 
     def next_batch_id(self) -> int:
-        """A collection knows documents, not batches, so a stream may start over on it at any time."""
         return 0
 
-    def read(self) -> DataFrame:
-        return self.spark.read.format("mongodb").options(**self._options()).load().drop("_id")
-
     def _options(self) -> dict[str, str]:
-        return {"connection.uri": self.uri, "database": self.database, "collection": self.collection}
+        return {"connection.uri": self.uri, "database": urlsplit(self.uri).path.lstrip("/"), "collection": self.name}
 
 
 Store = BatchTable | DocumentCollection
@@ -45,4 +57,4 @@ def open_store(spark: SparkSession, location: str) -> Store:
     database, _, collection = address.path.lstrip("/").partition(".")
     if not (database and collection):
         raise ValueError("a MongoDB location must end in /<database>.<collection>")
-    return DocumentCollection(spark, address._replace(path=f"/{database}").geturl(), database, collection)
+    return DocumentCollection(spark, address._replace(path=f"/{database}").geturl(), collection)

@@ -1,12 +1,14 @@
 """Keep a plain partitioned Parquet table current by rewriting only the partitions that change."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tillflow import files
+from tillflow.scratch import checkpoint
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -15,8 +17,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 class UpsertTable:
     """A table that any Parquet reader can use as it lies.
 
-    `partition` names a column of `schema` that is never null and has few values, such as a month or a hash
-    bucket. A single writer applies batches in ascending order.
+    `partition` names a column of `schema` that holds a period of the calendar, such as a month, and is never
+    null. A single writer applies batches in ascending order.
     """
 
     spark: SparkSession
@@ -25,49 +27,65 @@ class UpsertTable:
     partition: str
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self._rows_in(self.path) if self.next_batch_id() else self._no_rows()
 
     def has_batch(self, batch_id: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/_applied/batch_id={batch_id}")
+        return files.exists(self.spark, self._marker(batch_id))
 
     def next_batch_id(self) -> int:
         return max(files.numbered_children(self.spark, f"{self.path}/_applied", "batch_id="), default=-1) + 1
 
     def merge(self, changes: DataFrame, batch_id: int, combine: Combine) -> None:
-        """Replace the partitions that `changes` touch by `combine(their current rows, changes)`."""
-        if not self.has_batch(batch_id):
-            touched = self._partitions_of(changes)
-            current = self.read().where(F.col(self.partition).isin(touched))
-            self.replace(combine(current, changes), touched, batch_id)
-
-    def replace(self, rows: DataFrame, partitions: Collection, batch_id: int) -> None:
-        """Make `rows` the whole content of `partitions`, once per batch id.
-
-        Swapping partitions is not atomic, so the rows are staged first. A retry after a failure in mid-swap
-        copies the staged rows again; it never recomputes them from the half-changed table.
-        """
+        """Replace the partitions that `changes` touch by `combine(their current rows, changes)`, once per id."""
         if self.has_batch(batch_id):
             return
-        if partitions:
-            stage = f"{self.path}/_staging/rows"
-            if not files.exists(self.spark, f"{stage}/_BATCH_{batch_id}"):
-                rows.write.mode("overwrite").parquet(stage)
-                files.touch(self.spark, f"{stage}/_BATCH_{batch_id}")
-            self._swap_in(self.spark.read.schema(self.schema).parquet(stage), partitions)
-        files.touch(self.spark, f"{self.path}/_applied/batch_id={batch_id}")
-
-    def _swap_in(self, staged: DataFrame, partitions: Collection) -> None:
-        writer = staged.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # Asking for the previous batch first spares a long-running stream the listing of all its markers.
+        if self.has_batch(batch_id - 1) or self.next_batch_id():
+            changes = checkpoint(changes)
+            if touched := self._partitions_of(changes):
+                current = self._rows_in(self.path).where(F.col(self.partition).isin(*touched))
+                self._swap_in(self._stage(combine(current, changes), batch_id), touched)
+        else:
+            # The first batch, usually the largest, depends on no earlier rows and can simply be written again.
+            self._overwrite_partitions(combine(self._no_rows(), changes))
+        files.touch(self.spark, self._marker(batch_id))
+
+    def _stage(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Put the new rows aside, because swapping partitions is not atomic.
+
+        A retry after a failure in mid-swap copies the staged rows again; it never recomputes them from the
+        half-changed table.
+        """
+        stage = f"{self.path}/_staging/rows"
+        if not files.exists(self.spark, f"{stage}/_BATCH_{batch_id}"):
+            rows.write.mode("overwrite").parquet(stage)
+            files.touch(self.spark, f"{stage}/_BATCH_{batch_id}")
+        return self._rows_in(stage)
+
+    def _swap_in(self, staged: DataFrame, partitions: set) -> None:
+        self._overwrite_partitions(staged)
         # A dynamic overwrite skips partitions for which there is no row any more.
-        for emptied in set(partitions) - set(self._partitions_of(staged)):
-            nothing = staged.drop(self.partition).limit(0)
+        for emptied in partitions - self._partitions_of(staged):
+            nothing = self._no_rows().drop(self.partition)
             nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={emptied}")
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def _partitions_of(self, rows: DataFrame) -> set:
+        # One row per period.
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+
+    def _rows_in(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+    def _no_rows(self) -> DataFrame:
+        # The limit tells the optimizer that there is nothing to join or read.
+        return self.spark.createDataFrame([], self.schema).limit(0)
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.path}/_applied/batch_id={batch_id}"
 
 
 def replace_by(keys: Sequence[str]) -> Combine:
@@ -83,12 +101,12 @@ def replace_by(keys: Sequence[str]) -> Combine:
 def add_by(keys: Sequence[str], greatest: Sequence[str] = ()) -> Combine:
     """Changed rows are increments: every column but the keys and those in `greatest` is summed."""
 
+    def merged(field: StructField) -> Column:
+        aggregate = F.max if field.name in greatest else F.sum
+        return aggregate(field.name).cast(field.dataType).alias(field.name)
+
     def combine(current: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = [
-            (F.max(field.name) if field.name in greatest else F.sum(field.name)).cast(field.dataType).alias(field.name)
-            for field in current.schema
-            if field.name not in keys
-        ]
-        return current.unionByName(changes).groupBy(*keys).agg(*merged)
+        measures = [merged(field) for field in current.schema if field.name not in keys]
+        return current.unionByName(changes).groupBy(*keys).agg(*measures)
 
     return combine

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import json
-from tillflow.functions.times import iso_time_text, parse_iso_time
+from tillflow.functions.times import parse_iso_time
 from tillflow.functions.validation import accepted, first_failure
 
 REJECT_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_time", "msg_value", "reason", "bad_fields")
@@ -26,18 +27,12 @@ class WireType:
     write: Callable[[Column], Column]
 
 
-def _integer(sql_type: str, quotable: bool = False) -> WireType:
-    return WireType(
-        "variant", lambda value: json.integer_value(value, sql_type, quotable), lambda number: number.cast("string")
-    )
-
-
-_ID = _integer("bigint")
-_QUOTABLE_ID = _integer("bigint", quotable=True)
-_COUNT = _integer("int")
+_ID = WireType("variant", partial(json.bare_integer, sql_type="bigint"), json.integer_token)
+_QUOTABLE_ID = WireType("string", partial(json.quotable_integer, sql_type="bigint"), json.integer_token)
+_COUNT = WireType("variant", partial(json.bare_integer, sql_type="int"), json.integer_token)
 _PRICE = WireType("variant", json.price_value, json.price_token)
 _TEXT = WireType("string", lambda text: text, json.string_token)
-_TIME = WireType("string", parse_iso_time, lambda time: F.concat(F.lit('"'), iso_time_text(time), F.lit('"')))
+_TIME = WireType("string", parse_iso_time, json.time_token)
 
 
 @dataclass(frozen=True)
@@ -83,9 +78,10 @@ class MessageFormat:
         )
         return decoded.withColumn("bad_fields", bad_fields).withColumn("reason", reason).drop("is_object")
 
-    def payload(self) -> Column:
-        """The row's fields as message text, byte for byte in the form that the shop's producers send."""
-        return json.object_text({field.key: field.wire_type.write(F.col(field.column)) for field in self.fields})
+    def encode(self, events: DataFrame) -> DataFrame:
+        """Add `payload`: each event's fields as message text, byte for byte as the shop's producers send it."""
+        text = json.object_text({field.key: field.wire_type.write(F.col(field.column)) for field in self.fields})
+        return events.withColumn("payload", text).withColumn("payload", json.printable_ascii(F.col("payload")))
 
 
 # The keys of a purchase message and of a view message, in the order in which they are sent.
@@ -135,6 +131,11 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(~accepted()).select(*REJECT_COLUMNS)
 
 
+def shed_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep the original bytes of rejected messages only, which halves the size of what is cached or shuffled."""
+    return decoded.withColumn("msg_value", F.when(~accepted(), F.col("msg_value")))
+
+
 def _evaluated_once(*columns: Column) -> Column:
     """The columns as a one-row generator. A filter on a plain projection would parse each message again."""
     return F.inline(F.array(F.struct(*columns)))

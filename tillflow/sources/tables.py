@@ -40,6 +40,12 @@ class Table:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
+    def copy_path(self, spark: SparkSession, data_dir: str, folder: str) -> str:
+        """Where a job that reads the table from `data_dir` writes its own version, making `folder` a data folder."""
+        if files.is_same(spark, data_dir, folder):
+            raise ValueError(f"{self.name} cannot be copied into itself; choose another output folder")
+        return self.path(folder)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_parquet(spark, self.path(data_dir), self.schema)
 

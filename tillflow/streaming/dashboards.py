@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import activity_measures, amount, is_sale, money_total, ratio
-from tillflow.functions.times import interval_text, utc_day
+from tillflow.functions.times import interval_text, utc_day, utc_month
 from tillflow.functions.validation import accepted, present
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.unions import stack
 from tillflow.plans.operations.logs import dated_records, error_measures, is_alarming
+from tillflow.scratch import cached
+from tillflow.sinks.keyed import KeyedTable
 from tillflow.sinks.upserts import add_by, replace_by
+from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
 from tillflow.sources.messages import REJECT_COLUMNS
 from tillflow.sources.tables import LOGS, TRANSACTIONS, VIEWS
-from tillflow.sources.topics import open_topic
+from tillflow.sources.topics import Topic
 from tillflow.streaming.dedup import first_copies
-from tillflow.streaming.ingest import PURCHASE_FEED, VIEW_FEED, Feed
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 from tillflow.streaming.windows import with_window_start
 
@@ -26,12 +28,9 @@ ALERT_SLIDE = timedelta(minutes=5)
 _KPI_SCHEMA = """event_day date, category string, view_count bigint, transaction_count bigint,
     sale_count bigint, units bigint, revenue decimal(38,2), event_month date"""
 _BOARD_SCHEMA = "event_day date, place int, product_id bigint, view_count bigint, event_month date"
-_TOTALS_SCHEMA = """customer_id bigint, transaction_count bigint, sale_count bigint, spend decimal(38,2),
-    last_time timestamp, last_product_id bigint, last_status string, bucket int"""
 _ALERT_SCHEMA = "window_start timestamp, log_count bigint, error_count bigint, error_rate double, window_month date"
 
-# Customer totals are stored in this many hash buckets. Changing it means rebuilding the table.
-CUSTOMER_BUCKETS = 32
+_LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def topics_to_live_kpis(
@@ -48,38 +47,47 @@ def topics_to_live_kpis(
     message is decoded once and the table, the quarantine and the saved offsets move together.
     """
     keys = ["event_month", "event_day", "category"]
+    calendar = {"event_day": utc_day("event_time"), "event_month": utc_month("event_time")}
     with StreamJob(spark, output_dir, pace) as job:
         table = job.upsert_table("live_kpis", _KPI_SCHEMA, "event_month")
         quarantine = job.batch_table("quarantine")
 
         def write(events: DataFrame, batch_id: int) -> None:
-            quarantine.append(events.where(present("reject")).select("reject.*"), batch_id)
-            counted = events.where(F.isnull("reject")).withColumn("event_month", F.trunc("event_day", "month"))
-            table.merge(counted.groupBy(*keys).agg(*activity_measures()), batch_id, add_by(keys))
-
-        purchases = _fingerprinted(job, PURCHASE_FEED, purchase_topic or PURCHASE_FEED.messages.path(data_dir))
-        views = _fingerprinted(job, VIEW_FEED, view_topic or VIEW_FEED.messages.path(data_dir))
-        shared = ["fingerprint", "reject", "category"]
-        events = stack(
-            purchases.select(
-                *shared, utc_day("date_time").alias("event_day"), F.lit(False).alias("is_view"), "status", "price", "quantity"
-            ),
-            views.select(*shared, utc_day("event_time").alias("event_day"), F.lit(True).alias("is_view")),
-        )
-        job.start("live_kpis", first_copies(events, ["is_view", "fingerprint"]), write, [table, quarantine])
+            with cached(events):
+                quarantine.append(events.where(present("reject")).select("reject.*"), batch_id)
+                counted = events.where(F.isnull("reject")).withColumns(calendar)
+                table.merge(counted.groupBy(*keys).agg(*activity_measures()), batch_id, add_by(keys))
+
+        purchases = _fingerprinted(job, PURCHASE_FEED, PURCHASE_FEED.topic(spark, data_dir, purchase_topic))
+        views = _fingerprinted(job, VIEW_FEED, VIEW_FEED.topic(spark, data_dir, view_topic))
+        job.start("live_kpis", _new_events(purchases, views), write, [table, quarantine])
     return table.read().drop("event_month")
 
 
-def _fingerprinted(job: StreamJob, feed: Feed, topic: str) -> DataFrame:
+def _fingerprinted(job: StreamJob, feed: Feed, topic: Topic) -> DataFrame:
     """A topic's decoded messages with a `fingerprint` of their values, and a `reject` struct if unstorable.
 
     A rejected message is fingerprinted by its position instead, so that every one reaches the quarantine.
     """
-    messages = open_topic(job.spark, topic).stream(job.progress_dir(feed.messages.name), max_files=job.pace.max_files)
-    identity = F.when(accepted(), feed.message_format.payload()).otherwise(F.concat_ws(":", "msg_partition", "msg_offset"))
+    messages = topic.stream(job.progress_dir(feed.messages.name), max_files=job.pace.max_files)
+    values = F.to_json(F.struct(*feed.message_format.columns), _LOSSLESS_JSON)
+    position = F.concat_ws(":", "msg_partition", "msg_offset")
     return feed.message_format.decode(messages).withColumns(
-        {"fingerprint": F.unhex(F.sha2(identity, 256)), "reject": F.when(~accepted(), F.struct(*REJECT_COLUMNS))}
+        {
+            "fingerprint": F.unhex(F.sha2(F.when(accepted(), values).otherwise(position), 256)),
+            "reject": F.when(~accepted(), F.struct(*REJECT_COLUMNS)),
+        }
+    )
+
+
+def _new_events(purchases: DataFrame, views: DataFrame) -> DataFrame:
+    """Both streams as one, without resent messages and with only the columns that the measures need."""
+    both = stack(
+        purchases.withColumnRenamed("date_time", "event_time").withColumn("is_view", F.lit(False)),
+        views.withColumn("is_view", F.lit(True)),
     )
+    needed = both.select("is_view", "fingerprint", "reject", "event_time", "category", "status", "price", "quantity")
+    return first_copies(needed, ["is_view", "fingerprint"]).drop("fingerprint")
 
 
 def stream_top_products(
@@ -111,7 +119,10 @@ def stream_top_products(
 def stream_customer_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each customer's purchase count, spend and latest purchase, by its own time, current."""
+    """Keep each customer's purchase count, spend and latest purchase, by its own time, current.
+
+    The running totals live in the state store, and a batch upserts only the customers that it has changed.
+    """
     latest = F.max(F.when(present("date_time"), F.struct("date_time", "doc_id", "product_id", "status")))
     with StreamJob(spark, output_dir, pace) as job:
         totals = (
@@ -126,11 +137,10 @@ def stream_customer_totals(
                 latest["product_id"].alias("last_product_id"),
                 latest["status"].alias("last_status"),
             )
-            .withColumn("bucket", F.pmod(F.hash("customer_id"), F.lit(CUSTOMER_BUCKETS)))
         )
-        table = job.upsert_table("customer_totals", _TOTALS_SCHEMA, "bucket")
-        job.upsert("customer_totals", totals, table, replace_by(["customer_id"]))
-    return table.read().drop("bucket")
+        table = KeyedTable(spark, f"{job.folder}/customer_totals", "customer_id")
+        job.start("customer_totals", totals, table.upsert, [table], output_mode="update")
+    return table.read()
 
 
 def stream_error_alerts(

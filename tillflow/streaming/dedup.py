@@ -2,16 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillflow.domain import VIEW_IDENTITY
 from tillflow.functions.validation import present
 from tillflow.sources.tables import VIEWS
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
-VIEW_IDENTITY = ("view_id", "event_time", "customer_id", "product_id")
-
 
 def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct `keys`, nulls being equal.
@@ -24,7 +23,7 @@ def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.Table.from_batches([batch]).append_column("_row", pa.array(range(len(batch)), pa.int32()))
+            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 

@@ -8,7 +8,7 @@ from tillflow.functions.times import utc_day
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match
 from tillflow.operators.unions import stack
-from tillflow.session import scratch_table
+from tillflow.scratch import checkpoint, scratch_table
 from tillflow.sources.tables import PRODUCT_FEED, PRODUCTS, RAW_VIEWS
 from tillflow.streaming.dedup import first_copies
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -29,7 +29,8 @@ def stream_enrich_with_refresh(
         table = job.batch_table("enriched_views")
 
         def write(views: DataFrame, batch_id: int) -> None:
-            table.append(enrich(views, PRODUCTS.read(spark, data_dir), PRODUCT_FEED.read(spark, data_dir)), batch_id)
+            products, feed = PRODUCTS.read(spark, data_dir), PRODUCT_FEED.read(spark, data_dir)
+            table.append(enrich(checkpoint(views), products, feed), batch_id)
 
         requests = first_copies(job.read(RAW_VIEWS, data_dir).select(*_REQUEST), ["request_id"])
         job.start("enriched_views", requests, write, [table])

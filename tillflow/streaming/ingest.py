@@ -2,18 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import files
-from tillflow.domain import INTERACTION_TYPES, REVIEW
+from tillflow.domain import INTERACTION_TYPES, LOG_LEVELS, REVIEW
 from tillflow.functions.validation import accepted, first_failure, present
 from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.stores import Store, open_store
-from tillflow.sources.messages import TRANSACTION_FORMAT, VIEW_FORMAT, MessageFormat, rejects
-from tillflow.sources.tables import INTERACTIONS, TRANSACTION_MESSAGES, TRANSACTIONS, VIEW_MESSAGES, VIEWS, Table
-from tillflow.sources.topics import Topic, open_topic
+from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
+from tillflow.sources.messages import rejects, shed_payloads
+from tillflow.sources.tables import INTERACTIONS, LOGS, Table
+from tillflow.sources.topics import Topic
 from tillflow.streaming.dedup import first_copies
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -21,19 +22,6 @@ from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 PARTITION_BITS = 16
 
 
-@dataclass(frozen=True)
-class Feed:
-    """A kind of event: the topic that brings it, its wire format and the table that stores it."""
-
-    messages: Table
-    message_format: MessageFormat
-    documents: Table
-
-
-PURCHASE_FEED = Feed(TRANSACTION_MESSAGES, TRANSACTION_FORMAT, TRANSACTIONS)
-VIEW_FEED = Feed(VIEW_MESSAGES, VIEW_FORMAT, VIEWS)
-
-
 @dataclass(frozen=True)
 class Consumer:
     """A running query with its two ends."""
@@ -44,34 +32,6 @@ class Consumer:
     query: StreamingQuery
 
 
-def start_consumer(job: StreamJob, feed: Feed, topic: str, store: str | None = None, from_latest: bool = False) -> Consumer:
-    """Start decoding, stamping and storing a topic's messages. Each ends in the store or in the quarantine.
-
-    By default the store lies in the job's folder under its table's name, where the reports can read it.
-    """
-    name = feed.documents.name
-    source = open_topic(job.spark, topic)
-    documents = open_store(job.spark, store or feed.documents.path(job.folder))
-    quarantine = job.batch_table(f"{name}_quarantine")
-
-    def write(decoded: DataFrame, batch_id: int) -> None:
-        quarantine.append(rejects(decoded), batch_id)
-        columns = ["doc_id", "msg_partition", "msg_offset", *feed.message_format.columns, "processing_time"]
-        documents.append(decoded.where(accepted()).select(*columns), batch_id)
-
-    messages = source.stream(job.progress_dir(name), from_latest, job.pace.max_files)
-    stamped = feed.message_format.decode(messages).withColumns(
-        {
-            "doc_id": F.shiftleft("msg_offset", PARTITION_BITS).bitwiseOR(F.col("msg_partition")),
-            "processing_time": F.current_timestamp(),
-        }
-    )
-    observed = stamped.observe(
-        "messages", F.count("reason").alias("rejected"), F.max(F.unix_micros("msg_time")).alias("newest_micros")
-    )
-    return Consumer(name, source, documents, job.start(name, observed, write, [documents, quarantine]))
-
-
 def ingest_transactions(
     spark: SparkSession,
     data_dir: str,
@@ -82,9 +42,13 @@ def ingest_transactions(
     progress_dir: str | None = None,
     from_latest: bool = False,
 ) -> DataFrame:
-    """Consume the purchase topic into the transaction store."""
+    """Consume the purchase topic into the transaction store.
+
+    A message needs readable ids, product name, price, quantity and time. Any other goes to the quarantine with
+    its bytes, position and reason. Repeated payloads and ids are stored as they come.
+    """
     with StreamJob(spark, output_dir, pace, progress_dir) as job:
-        consumer = start_consumer(job, PURCHASE_FEED, topic or TRANSACTION_MESSAGES.path(data_dir), store, from_latest)
+        consumer = start_consumer(job, PURCHASE_FEED, PURCHASE_FEED.topic(spark, data_dir, topic), store, from_latest)
     return consumer.store.read().drop("doc_id")
 
 
@@ -98,12 +62,41 @@ def ingest_product_views(
     progress_dir: str | None = None,
     from_latest: bool = False,
 ) -> DataFrame:
-    """Consume the view topic into the view store. A view is stored however late it comes."""
+    """Consume the view topic into the view store.
+
+    A message needs readable ids and a time, and is stored however late it comes. Any other goes to the
+    quarantine with its bytes, position and reason.
+    """
     with StreamJob(spark, output_dir, pace, progress_dir) as job:
-        consumer = start_consumer(job, VIEW_FEED, topic or VIEW_MESSAGES.path(data_dir), store, from_latest)
+        consumer = start_consumer(job, VIEW_FEED, VIEW_FEED.topic(spark, data_dir, topic), store, from_latest)
     return consumer.store.read().drop("doc_id")
 
 
+def start_consumer(
+    job: StreamJob, feed: Feed, topic: Topic, store: str | None = None, from_latest: bool = False
+) -> Consumer:
+    """Start decoding, stamping and storing a topic's messages. Each ends in the store or in the quarantine.
+
+    By default the store lies in the job's folder under its table's name, where the reports can read it.
+    """
+    name = feed.documents.name
+    documents = open_store(job.spark, store or feed.documents.path(job.folder))
+    quarantine = job.batch_table(f"{name}_quarantine")
+
+    def storable(decoded: DataFrame) -> DataFrame:
+        doc_id = F.shiftleft("msg_offset", PARTITION_BITS).bitwiseOR(F.col("msg_partition")).alias("doc_id")
+        fields = feed.message_format.columns
+        return decoded.where(accepted()).select(doc_id, "msg_partition", "msg_offset", *fields, "processing_time")
+
+    messages = topic.stream(job.progress_dir(name), from_latest, job.pace.max_files)
+    stamped = (
+        shed_payloads(feed.message_format.decode(messages))
+        .withColumn("processing_time", F.current_timestamp())
+        .observe("messages", F.count("reason").alias("rejected"), F.max(F.unix_micros("msg_time")).alias("newest"))
+    )
+    return Consumer(name, topic, documents, job.split(name, stamped, {quarantine: rejects, documents: storable}))
+
+
 def ingest_interactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -115,29 +108,31 @@ def ingest_interactions(
         unknown_type=F.col("interaction_type").isin(*INTERACTION_TYPES),
     )
     review_text = F.when(F.col("interaction_type") == REVIEW, F.col("details"))
-
     with StreamJob(spark, output_dir, pace) as job:
-        store = BatchTable(spark, INTERACTIONS.path(job.folder))
-        quarantine = job.batch_table(f"{INTERACTIONS.name}_quarantine")
+        store = _store_once(job, INTERACTIONS, data_dir, "interaction_id", reason, details=review_text)
+    return store.read()
 
-        def write(checked: DataFrame, batch_id: int) -> None:
-            quarantine.append(checked.where(~accepted()), batch_id)
-            store.append(checked.where(accepted()).withColumn("details", review_text).drop("reason"), batch_id)
 
-        interactions = first_copies(job.read(INTERACTIONS, data_dir), ["interaction_id"])
-        job.start(INTERACTIONS.name, interactions.withColumn("reason", reason), write, [store, quarantine])
+def ingest_system_logs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Store each log record that has a time and a known level once, however often it is delivered."""
+    reason = first_failure(missing_event_time=present("event_time"), unknown_level=F.col("log_level").isin(*LOG_LEVELS))
+    with StreamJob(spark, output_dir, pace) as job:
+        store = _store_once(job, LOGS, data_dir, "log_id", reason)
     return store.read()
 
 
-def start_tail(job: StreamJob, topic: str) -> Consumer:
-    """Start keeping, undecoded, every message sent after this job's first start, with the number of the run."""
-    name = "messages"
-    source, table, progress_dir = open_topic(job.spark, topic), job.batch_table(name), job.progress_dir(name)
-    run_number = len(files.numbered_children(job.spark, progress_dir, "run=")) + 1
-    files.touch(job.spark, f"{progress_dir}/run={run_number}")
-    messages = source.stream(progress_dir, from_latest=True, max_files=job.pace.max_files)
-    numbered = messages.withColumn("run_number", F.lit(run_number))
-    return Consumer(name, source, table, job.start(name, numbered, table.append, [table]))
+def _store_once(job: StreamJob, table: Table, data_dir: str, key: str, reason: Column, **tidied: Column) -> BatchTable:
+    """Start storing one row per `key`, with the `tidied` columns, or quarantining it as it is with its `reason`."""
+    store = BatchTable(job.spark, table.copy_path(job.spark, data_dir, job.folder))
+    quarantine = job.batch_table(f"{table.name}_quarantine")
+    parts = {
+        quarantine: lambda checked: checked.where(~accepted()),
+        store: lambda checked: checked.where(accepted()).withColumns(tidied).drop("reason"),
+    }
+    job.split(table.name, first_copies(job.read(table, data_dir), [key]).withColumn("reason", reason), parts)
+    return store
 
 
 def tail_topic(
@@ -145,6 +140,17 @@ def tail_topic(
 ) -> DataFrame:
     """Attach at the end of a topic and list what has been kept since, including what came while stopped."""
     with StreamJob(spark, output_dir, pace) as job:
-        consumer = start_tail(job, topic or TRANSACTION_MESSAGES.path(data_dir))
+        consumer = start_tail(job, PURCHASE_FEED.topic(spark, data_dir, topic))
     size = F.length("msg_value").alias("payload_bytes")
     return consumer.store.read().select("msg_partition", "msg_offset", "msg_time", size, "run_number")
+
+
+def start_tail(job: StreamJob, topic: Topic) -> Consumer:
+    """Start keeping, undecoded, every message sent after this job's first start, with the number of the run."""
+    name = "messages"
+    table, progress_dir = job.batch_table(name), job.progress_dir(name)
+    run_number = len(files.numbered_children(job.spark, progress_dir, "run=")) + 1
+    files.touch(job.spark, f"{progress_dir}/run={run_number}")
+    messages = topic.stream(progress_dir, from_latest=True, max_files=job.pace.max_files)
+    numbered = messages.withColumn("run_number", F.lit(run_number))
+    return Consumer(name, topic, table, job.start(name, numbered, table.append, [table]))

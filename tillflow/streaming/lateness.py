@@ -12,7 +12,7 @@ from tillflow.functions.times import HOUR, interval_text, seconds_between, shift
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import accumulate, max_before
 from tillflow.operators.unions import stack
-from tillflow.session import scratch_table
+from tillflow.scratch import scratch_table
 from tillflow.sources.tables import VIEWS
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.sinks.batches import BatchTable
+from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED
 from tillflow.sources.topics import KafkaTopic
-from tillflow.streaming.ingest import PURCHASE_FEED, VIEW_FEED, Consumer, start_consumer
+from tillflow.streaming.ingest import Consumer, start_consumer
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _SCHEMA = """consumer string, run_id string, recorded_at timestamp, state string, batch_number bigint,
@@ -76,7 +77,7 @@ def stream_progress_report(
     """Run both consumers, and log their throughput, backlog, batch durations, stalls and failures."""
     with StreamJob(spark, output_dir, pace) as job:
         topics = {PURCHASE_FEED: purchase_topic, VIEW_FEED: view_topic}
-        consumers = [start_consumer(job, feed, topic or feed.messages.path(data_dir)) for feed, topic in topics.items()]
+        consumers = [start_consumer(job, feed, feed.topic(spark, data_dir, topic)) for feed, topic in topics.items()]
         table = job.batch_table("progress_report")
         log = ProgressLog(table, consumers, stall_after)
         try:
@@ -114,7 +115,7 @@ def _backlog(consumer: Consumer, progress: StreamingQueryProgress) -> int | None
     if isinstance(consumer.topic, KafkaTopic):
         source = progress.sources[0]
         return offsets_between(source.endOffset, source.latestOffset)
-    newest = progress.observedMetrics["messages"]["newest_micros"]
+    newest = progress.observedMetrics["messages"]["newest"]
     if newest is None:
         return None
     return consumer.topic.read().where(F.col("msg_time") > F.timestamp_micros(F.lit(newest))).count()

@@ -14,7 +14,7 @@ from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
 from tillflow.operators.unions import stack
 from tillflow.plans.journeys.wishes import usable_wishes
-from tillflow.session import scratch_table
+from tillflow.scratch import scratch_table
 from tillflow.sources.tables import INTERACTIONS, TRANSACTIONS
 from tillflow.streaming.lateness import LATENESS
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -116,8 +116,9 @@ def _judge(wishes: DataFrame, weekly_sales: DataFrame) -> DataFrame:
     )
     week = slot_of("event_time", WAIT)
     compared = lookup(wishes.withColumn("week", F.explode(F.array(week, week + 1))), nearby, [*_PAIR, "week"])
-    first_counts, last_counts = (F.col(sale).between(F.col("event_time"), F.col("due_time")) for sale in ("first", "last"))
-    return compared.groupBy(*wishes.columns).agg((F.count_if(first_counts | last_counts) > 0).alias("bought"))
+    wait = F.col("event_time"), F.col("due_time")
+    in_time = F.col("first").between(*wait) | F.col("last").between(*wait)
+    return compared.groupBy(*wishes.columns).agg((F.count_if(in_time) > 0).alias("bought"))
 
 
 def _apply_verdicts(listed: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -1,25 +1,32 @@
 """Start streaming queries, keep their progress, and make their failures the job's failure."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import files
-from tillflow.session import output_folder, scratch_scope
+from tillflow.scratch import cached, output_folder, scratch_scope
+from tillflow.session import is_single_machine
 from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.stores import Store
 from tillflow.sinks.upserts import Combine, UpsertTable
 from tillflow.sources.tables import Table
 
-# Used for a query unless the session has its own value. State lives on disk, so it may outgrow the heap.
+# Used for a query unless the session has its own value.
 STREAM_SETTINGS = {
+    # State lives on disk, so it may outgrow the heap, and each batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy customer's views are merged into sessions before the shuffle.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -43,6 +50,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
+class Output(Protocol):
+    """Something that a query writes to, and that knows which batches it has had."""
+
+    def has_batch(self, batch_id: int) -> bool: ...
+
+    def next_batch_id(self) -> int: ...
+
+
 class StreamJob:
     """The queries of one job. Leaving the `with` block waits for them; if one fails, all stop and it raises."""
 
@@ -65,6 +80,7 @@ class StreamJob:
 
     def wait(self, on_poll: Callable[[], None] = lambda: None) -> None:
         """Block until every query has ended, or one has failed. Calls `on_poll` about once a second."""
+        # A list, not a generator: every query must be asked, since asking a failed one raises its error.
         while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
             on_poll()
 
@@ -84,25 +100,42 @@ class StreamJob:
     def upsert_table(self, name: str, schema: str, partition: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def append(self, name: str, stream: DataFrame) -> BatchTable:
+    def append(self, name: str, stream: DataFrame, closes_windows: bool = False) -> BatchTable:
         """Start a query that appends the stream's rows to the table `name`."""
         table = self.batch_table(name)
-        self.start(name, stream, table.append, [table])
+        self.start(name, stream, table.append, [table], closes_windows=closes_windows)
         return table
 
+    def split(
+        self, name: str, stream: DataFrame, parts: Mapping[Store, Callable[[DataFrame], DataFrame]]
+    ) -> StreamingQuery:
+        """Start a query that computes each batch once, and appends to each store its part of the batch."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                for store, part_of in parts.items():
+                    store.append(part_of(batch), batch_id)
+
+        return self.start(name, stream, write, list(parts))
+
     def upsert(self, name: str, updates: DataFrame, table: UpsertTable, combine: Combine) -> None:
         """Start a query that merges the changed rows of a streaming aggregate into `table`."""
-        self.start(name, updates, lambda rows, batch_id: table.merge(rows, batch_id, combine), [table], "update")
+        self.start(name, updates, partial(table.merge, combine=combine), [table], output_mode="update")
 
     def start(
         self,
         name: str,
         stream: DataFrame,
         write: Callable[[DataFrame, int], None],
-        outputs: Sequence[Store | UpsertTable],
+        outputs: Sequence[Output] = (),
         output_mode: str = "append",
+        closes_windows: bool = False,
     ) -> StreamingQuery:
-        """Start a query that hands each batch and its id to `write`, which fills `outputs`."""
+        """Start a query that hands each batch and its id to `write`, which fills `outputs` under that id.
+
+        A query that `closes_windows` gets an extra batch whenever its watermark has moved, to emit them at once.
+        For other queries that batch would only drop old state, which the next real batch does as well.
+        """
         progress_dir = self.progress_dir(name)
         if not files.exists(self.spark, f"{progress_dir}/offsets") and any(out.next_batch_id() for out in outputs):
             raise RuntimeError(
@@ -111,18 +144,15 @@ class StreamJob:
             )
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Renaming sheds the stale sort order of an aggregate's batch, which Spark 4.1 fails to cache.
-            cached = batch.toDF(*(f"_{name}" for name in batch.columns)).persist()
-            try:
-                # Spark saves a batch's state only if all its rows are read, even when `write` skips a repeat.
-                cached.count()
+            if outputs and all(output.has_batch(batch_id) for output in outputs):
+                # A repeat after a crash. It must still be read, or Spark would not save the batch's state.
+                batch.write.format("noop").mode("append").save()
+            else:
                 with scratch_scope(self.spark):
-                    write(cached.toDF(*batch.columns), batch_id)
-            finally:
-                cached.unpersist()
+                    write(batch, batch_id)
 
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**self.pace.trigger())
-        with _stream_settings(self.spark):
+        with _defaults(self.spark, _query_settings(self.spark, closes_windows)):
             self._queries.append(writer.option("checkpointLocation", progress_dir).start())
         return self._queries[-1]
 
@@ -131,12 +161,20 @@ class StreamJob:
         return self.spark.read.format("statestore").load(self.progress_dir(name))
 
 
+def _query_settings(spark: SparkSession, closes_windows: bool) -> dict[str, str | bool]:
+    settings = {**STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": closes_windows}
+    if is_single_machine(spark):
+        # Spark's default of 200 would open as many state stores in one process.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to be in force only that long."""
-    unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+def _defaults(spark: SparkSession, settings: Mapping[str, str | bool]) -> Iterator[None]:
+    """Fill in the settings that the session lacks. A query copies them when it starts, so they need not last."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STREAM_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

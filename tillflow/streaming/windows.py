@@ -9,7 +9,7 @@ from tillflow.functions.measures import MONEY, amount, is_sale, sales_measures
 from tillflow.functions.times import HOUR, interval_text, shifted, slot_of, utc_month
 from tillflow.functions.validation import present
 from tillflow.plans.journeys.browsing import SESSION_GAP
-from tillflow.session import checkpoint
+from tillflow.scratch import checkpoint
 from tillflow.sinks.upserts import replace_by
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 from tillflow.streaming.lateness import LATENESS, is_on_time, on_time_with_watermark
@@ -35,13 +35,15 @@ def stream_views_tumbling(
             on_time_with_watermark(views, "event_time")
             .groupBy(F.window("event_time", interval_text(HOUR)), "category")
             .agg(*_view_measures(), F.max("event_time").alias("last_view"))
+            .select(F.col("window.start").alias("window_start"), "category", "view_count", "view_seconds", "last_view")
         )
-        table = job.append("hourly_views", hours.withColumn("window", F.col("window.start")))
+        table = job.append("hourly_views", hours, closes_windows=True)
         job.append("late_views", views.where(~is_on_time("event_time")))
 
-    held = checkpoint(job.state("hourly_views").select("key.window.start", "key.category", "value.*").toDF(*hours.columns))
-    closed = held.where(shifted("window", HOUR + LATENESS) <= _newest(held, "last_view"))
-    return table.read().unionByName(closed).drop("last_view").withColumnRenamed("window", "window_start")
+    state = job.state("hourly_views").select("key.window.start", "key.category", "value.*")
+    held = checkpoint(state.toDF(*hours.columns))
+    closed = held.where(shifted("window_start", HOUR + LATENESS) <= _newest(held, "last_view"))
+    return table.read().unionByName(closed).drop("last_view")
 
 
 def stream_sessions(
@@ -51,14 +53,15 @@ def stream_sessions(
 
     Open sessions wait in the state store, where a view that arrives out of order can still join two of them.
     """
+    bounds = [F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")]
     with StreamJob(spark, output_dir, pace) as job:
         sessions = (
             on_time_with_watermark(job.read(VIEWS, data_dir).where(present("customer_id")), "event_time")
             .groupBy(F.session_window("event_time", interval_text(SESSION_GAP)), "customer_id")
-            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *_view_measures())
+            .agg(*bounds, *_view_measures())
             .drop("session_window")
         )
-        table = job.append("sessions", sessions)
+        table = job.append("sessions", sessions, closes_windows=True)
 
     held = checkpoint(job.state("sessions").select("value.*").drop("session_window").toDF(*sessions.columns))
     ended = held.where(shifted("session_end", SESSION_GAP + LATENESS) < _newest(held, "session_end"))
@@ -102,7 +105,10 @@ def conversions(views: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     pair = ["customer_id", "product_id"]
     seen = on_time_with_watermark(views.where(present(*pair)), "event_time").select(
-        F.col("doc_id").alias("view_doc_id"), *pair, "event_time", slot_of("event_time", CONVERSION_WINDOW).alias("slot")
+        F.col("doc_id").alias("view_doc_id"),
+        *pair,
+        "event_time",
+        slot_of("event_time", CONVERSION_WINDOW).alias("slot"),
     )
     sale_slot = slot_of("date_time", CONVERSION_WINDOW)
     sold = on_time_with_watermark(transactions.where(is_sale() & present(*pair)), "date_time").select(
