@@ -70,6 +70,7 @@ def test_each_field_is_read_strictly(spark):
         ("date_time", '"2025-01-02T03:04-0600"', datetime(2025, 1, 2, 9, 4)),
         ("date_time", '"2025-02-30T10:15:00"', None),
         ("date_time", '"2025-01-02T25:00:00"', None),
+        ("date_time", '"0000-01-01T00:00:00"', None),
         ("date_time", '"2025"', None),
         ("date_time", '"now"', None),
         ("date_time", "1735787045", None),

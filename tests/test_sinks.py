@@ -1,5 +1,6 @@
 """Outputs and scratch space under repeats and failures."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -66,6 +67,14 @@ def test_an_interrupted_first_batch_is_not_added_to_itself(spark, output_dir):
     assert_rows(table.read(), [("a", 1, 0)])
 
 
+def test_a_partition_for_the_year_one_can_be_updated(spark, output_dir):
+    schema = "count bigint, month date"
+    table = UpsertTable(spark, output_dir, schema, "month")
+    for batch_id in range(2):
+        table.merge(frame(spark, [(1, date.min)], schema), batch_id, add_by(["month"]))
+    assert_rows(table.read(), [(2, date.min)])
+
+
 def test_a_keyed_table_writes_only_changes_and_folds_them_into_snapshots(spark, output_dir):
     table, expected = KeyedTable(spark, output_dir, "key", snapshot_every=3), {}
     batches = [{"a": 1, "b": 1}, {"a": 2}, {"a": None, "c": 3}, {}, {"b": 5}]

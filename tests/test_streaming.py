@@ -15,6 +15,7 @@ from tillflow.commands import STREAMS
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import VIEW_FEED
 from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, windows
+from tillflow.streaming.progress import RowsDroppedError
 from tillflow.streaming.runner import Pace, StreamJob
 
 NOON = datetime(2024, 5, 6, 12)
@@ -91,6 +92,14 @@ def test_a_view_stamped_ahead_closes_hours_but_costs_no_row(spark, tmp_path, out
     assert spark.read.parquet(f"{output_dir}/hourly_views").count() == 1
 
 
+def test_input_out_of_its_order_of_arrival_is_not_lost_silently(spark, tmp_path, output_dir):
+    shop = make_shop(tmp_path, product_views=[view(at(600))])
+    windows.stream_views_tumbling(spark, shop, output_dir)
+    deliver(shop, product_views=[view(at(0))])
+    with pytest.raises(RowsDroppedError, match="hourly_views"):
+        windows.stream_views_tumbling(spark, shop, output_dir)
+
+
 def test_sessions_are_bridged_and_end_to_the_microsecond(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path, product_views=[view(at(0)), view(at(60))])
     assert_rows(windows.stream_sessions(spark, shop, output_dir), [])

@@ -15,8 +15,9 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
 
-_ISO_DATE = r"\A\d{4}-\d\d-\d\d\z"
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_CALENDAR_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_ISO_DATE = rf"\A{_CALENDAR_DAY}\z"
+_ISO_TIME = rf"\A{_CALENDAR_DAY}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _ISO_MINUTES_LENGTH = len("2024-01-31T23:59")
 _ISO_SECONDS_LENGTH = len("2024-01-31T23:59:59")
 _ISO_MICROS_LENGTH = len("2024-01-31T23:59:59.999999")

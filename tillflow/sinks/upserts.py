@@ -43,7 +43,7 @@ class UpsertTable:
         if self.has_batch(batch_id - 1) or self.next_batch_id():
             changes = checkpoint(changes)
             if touched := self._partitions_of(changes):
-                current = self._rows_in(self.path).where(F.col(self.partition).isin(*touched))
+                current = self._rows_in(self.path).where(self._partition_name().isin(*touched))
                 self._swap_in(self._stage(combine(current, changes), batch_id), touched)
         else:
             # The first batch, usually the largest, depends on no earlier rows and can simply be written again.
@@ -62,7 +62,7 @@ class UpsertTable:
             files.touch(self.spark, f"{stage}/_BATCH_{batch_id}")
         return self._rows_in(stage)
 
-    def _swap_in(self, staged: DataFrame, partitions: set) -> None:
+    def _swap_in(self, staged: DataFrame, partitions: set[str]) -> None:
         self._overwrite_partitions(staged)
         # A dynamic overwrite skips partitions for which there is no row any more.
         for emptied in partitions - self._partitions_of(staged):
@@ -73,9 +73,13 @@ class UpsertTable:
         writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def _partitions_of(self, rows: DataFrame) -> set:
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
         # One row per period.
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+
+    def _partition_name(self) -> Column:
+        """As text, because a date such as the year 1 would not survive the way through Python and back."""
+        return F.col(self.partition).cast("string")
 
     def _rows_in(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder)

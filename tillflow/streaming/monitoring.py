@@ -13,6 +13,7 @@ from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED
 from tillflow.sources.topics import KafkaTopic
 from tillflow.streaming.ingest import Consumer, start_consumer
+from tillflow.streaming.progress import BatchReports
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _SCHEMA = """consumer string, run_id string, recorded_at timestamp, state string, batch_number bigint,
@@ -31,7 +32,7 @@ class ProgressLog:
         self._table = table
         self._consumers = consumers
         self._stall_seconds = stall_after.total_seconds()
-        self._logged_through = {consumer.name: -1 for consumer in consumers}
+        self._reports = {consumer.name: BatchReports(consumer.query) for consumer in consumers}
         self._last_healthy = {consumer.name: time.monotonic() for consumer in consumers}
 
     def poll(self) -> None:
@@ -42,13 +43,8 @@ class ProgressLog:
         self._write([entry for each in self._consumers for entry in (*self._new_batches(each), _ending(each))])
 
     def _new_batches(self, consumer: Consumer) -> list[dict]:
-        finished = [
-            progress
-            for progress in consumer.query.recentProgress
-            if progress.batchId > self._logged_through[consumer.name] and "addBatch" in progress.durationMs
-        ]
+        finished = self._reports[consumer.name].new()
         if finished:
-            self._logged_through[consumer.name] = finished[-1].batchId
             self._last_healthy[consumer.name] = time.monotonic()
         return [_batch_entry(consumer, progress) for progress in finished]
 

@@ -16,6 +16,7 @@ from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.stores import Store
 from tillflow.sinks.upserts import Combine, UpsertTable
 from tillflow.sources.tables import Table
+from tillflow.streaming.progress import BatchReports, require_no_drops
 
 # Used for a query unless the session has its own value.
 STREAM_SETTINGS = {
@@ -67,6 +68,7 @@ class StreamJob:
         self.folder = output_folder(spark, output_dir)
         self._progress_dir = progress_dir or f"{self.folder}/progress"
         self._queries: list[StreamingQuery] = []
+        self._reports: dict[str, BatchReports] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -80,8 +82,13 @@ class StreamJob:
 
     def wait(self, on_poll: Callable[[], None] = lambda: None) -> None:
         """Block until every query has ended, or one has failed. Calls `on_poll` about once a second."""
-        # A list, not a generator: every query must be asked, since asking a failed one raises its error.
-        while not all([query.awaitTermination(_POLL_SECONDS) for query in self._queries]):
+        while True:
+            ended = [query.awaitTermination(_POLL_SECONDS) for query in self._queries]
+            for name, reports in self._reports.items():
+                for report in reports.new():
+                    require_no_drops(name, report)
+            if all(ended):
+                return
             on_poll()
 
     def stop(self) -> None:
@@ -153,8 +160,10 @@ class StreamJob:
 
         writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**self.pace.trigger())
         with _defaults(self.spark, _query_settings(self.spark, closes_windows)):
-            self._queries.append(writer.option("checkpointLocation", progress_dir).start())
-        return self._queries[-1]
+            query = writer.option("checkpointLocation", progress_dir).start()
+        self._queries.append(query)
+        self._reports[name] = BatchReports(query)
+        return query
 
     def state(self, name: str) -> DataFrame:
         """The `key` and `value` rows that the query's aggregate holds as of its last batch."""
