@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import Interrupted, assert_rows, dying_before, frame
 from tillflow.scratch import checkpoint, scratch_scope, shared_folder
@@ -76,10 +77,11 @@ def test_a_partition_for_the_year_one_can_be_updated(spark, output_dir):
 
 
 def test_a_keyed_table_writes_only_changes_and_folds_them_into_snapshots(spark, output_dir):
-    table, expected = KeyedTable(spark, output_dir, "key", snapshot_every=3), {}
+    schema = "key string, count bigint"
+    table, expected = KeyedTable(spark, output_dir, StructType.fromDDL(schema), "key", snapshot_every=3), {}
     batches = [{"a": 1, "b": 1}, {"a": 2}, {"a": None, "c": 3}, {}, {"b": 5}]
     for batch_id, changes in enumerate(batches):
-        rows = frame(spark, changes.items(), "key string, count bigint")
+        rows = frame(spark, changes.items(), schema)
         if batch_id == 3:
             with dying_before("snapshots/batch_id=3"):
                 table.upsert(rows, batch_id)

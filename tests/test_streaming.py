@@ -14,6 +14,7 @@ from tillflow import reports
 from tillflow.commands import STREAMS
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import VIEW_FEED
+from tillflow.sources.tables import ALL_TABLES
 from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, windows
 from tillflow.streaming.progress import RowsDroppedError
 from tillflow.streaming.runner import Pace, StreamJob
@@ -83,6 +84,16 @@ def test_input_in_instalments_with_a_crash_in_between(spark, as_if_large, tmp_pa
             assert spark.read.parquet(f"{output_dir}/{name}").count() + already_counted == len(sql_rows(expected, shop))
 
 
+@pytest.mark.parametrize("command", STREAMS, ids=lambda command: command.__name__)
+def test_a_first_run_before_any_file_has_arrived(spark, tmp_path, command):
+    for table in ALL_TABLES:
+        Path(table.path(str(tmp_path))).mkdir()
+    result = command(spark, str(tmp_path))
+    if command is monitoring.stream_progress_report:
+        result = result.where("state != 'stopped'")
+    assert_rows(result, [])
+
+
 def test_a_view_stamped_ahead_closes_hours_but_costs_no_row(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path, product_views=[view(at(10)), view(at(125), arrived=at(110))])
     assert_rows(windows.stream_views_tumbling(spark, shop, output_dir), [(NOON, "Books", 1, 1)])

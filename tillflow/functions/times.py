@@ -77,6 +77,16 @@ def midnight(day: date) -> Column:
     return F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp")
 
 
+def next_month(day: date) -> date:
+    """The first day of the following month."""
+    return date(day.year + day.month // 12, day.month % 12 + 1, 1)
+
+
+def in_month(time: str, day: date) -> Column:
+    """`time` lies in the UTC month of `day`. Unlike a test on `utc_month`, this reaches the Parquet scan."""
+    return (F.col(time) >= midnight(day.replace(day=1))) & (F.col(time) < midnight(next_month(day)))
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
     """The date written as yyyy-MM-dd; null for any other text and for impossible dates."""
     text = as_column(text)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import amount, is_sale, money_total, total
-from tillflow.functions.times import utc_month
+from tillflow.functions.times import in_month, utc_month
 from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks import ReadBackError
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
@@ -42,8 +44,8 @@ def archive(events: DataFrame, time: str, path: str, months: Sequence[date], mea
 
     Events without a `time` have a folder of their own.
     """
-    is_chosen = F.col("event_month").isin(*months) if months else F.lit(True)
-    chosen = events.withColumn("event_month", utc_month(time)).where(is_chosen)
+    is_chosen = reduce(or_, (in_month(time, month) for month in months)) if months else F.lit(True)
+    chosen = events.where(is_chosen).withColumn("event_month", utc_month(time))
     # Ranges of time give equal tasks however large a month is, and files whose statistics prune well.
     clustered = chosen.repartitionByRange(time, "doc_id").sortWithinPartitions("event_month", time)
     writer = clustered.write.partitionBy("event_month").option("partitionOverwriteMode", "dynamic")

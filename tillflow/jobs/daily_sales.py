@@ -1,10 +1,12 @@
 """The published daily sales table, maintained load by load."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_sale, sales_measures
-from tillflow.functions.times import utc_day, utc_quarter
+from tillflow.functions.times import midnight, next_month, utc_day, utc_quarter
 from tillflow.functions.validation import present
 from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.upserts import UpsertTable, add_by
@@ -14,8 +16,11 @@ _SCHEMA = """sale_day date, country string, sale_count bigint, units bigint, rev
     load_count int, last_load date, sale_month date"""
 
 
-def daily_sales_table(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(spark, f"{folder}/daily_sales", _SCHEMA, "sale_month")
+def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the table of sales per day and country up to date with the quarterly loads it lacks."""
+    table = UpsertTable(spark, f"{output_folder(spark, output_dir)}/daily_sales", _SCHEMA, "sale_month")
+    apply_loads(TRANSACTIONS.read(spark, data_dir), table)
+    return table.read().drop("sale_month")
 
 
 def apply_loads(transactions: DataFrame, table: UpsertTable) -> None:
@@ -24,10 +29,11 @@ def apply_loads(transactions: DataFrame, table: UpsertTable) -> None:
     A load is the sales stored in one calendar quarter, and is applied once: pass only complete quarters.
     Late purchases belong to the load in which they arrived, and correct the day on which they happened.
     """
-    sales = transactions.where(is_sale() & present("date_time")).withColumn("last_load", utc_quarter("processing_time"))
+    if next_load := table.next_batch_id():
+        transactions = transactions.where(_stored_after(next_load - 1))
     increments = checkpoint(
-        sales.where(_load_number() >= table.next_batch_id())
-        .groupBy("last_load", utc_day("date_time").alias("sale_day"), "country")
+        transactions.where(is_sale() & present("date_time"))
+        .groupBy(utc_quarter("processing_time").alias("last_load"), utc_day("date_time").alias("sale_day"), "country")
         .agg(*sales_measures())
         .withColumns({"load_count": F.lit(1), "sale_month": F.trunc("sale_day", "month")})
     )
@@ -37,13 +43,12 @@ def apply_loads(transactions: DataFrame, table: UpsertTable) -> None:
         table.merge(increments.where(_load_number() == load), load, add_up)
 
 
-def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the table of sales per day and country up to date with the quarterly loads it lacks."""
-    table = daily_sales_table(spark, output_folder(spark, output_dir))
-    apply_loads(TRANSACTIONS.read(spark, data_dir), table)
-    return table.read().drop("sale_month")
-
-
 def _load_number() -> Column:
     """The load's year and quarter as one rising number, such as 20243."""
     return F.year("last_load") * 10 + F.quarter("last_load")
+
+
+def _stored_after(load: int) -> Column:
+    """A plain bound on time, with which the scan skips the files of the loads already applied."""
+    year, quarter = divmod(load, 10)
+    return F.col("processing_time") >= midnight(next_month(date(year, 3 * quarter, 1)))

@@ -12,10 +12,14 @@ from tillflow import files
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One `batch_id=<n>` folder per batch. A single writer appends them in ascending order."""
+    """One `batch_id=<n>` folder per batch. A single writer appends them in ascending order.
+
+    With a `schema` the table can be read even before it has any rows.
+    """
 
     spark: SparkSession
     path: str
+    schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -39,12 +43,14 @@ class BatchTable:
         started = reversed(files.numbered_children(self.spark, self.path, "batch_id="))
         return next((batch_id + 1 for batch_id in started if self.has_batch(batch_id)), 0)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """All complete batches. Give a `schema` if the table is partitioned and may have no rows yet."""
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(StructType(list(schema)).add("batch_id", "long"))
-        return reader.parquet(self.path).where(F.col("batch_id") < self.next_batch_id()).drop("batch_id")
+    def read(self) -> DataFrame:
+        """All complete batches."""
+        reader, next_batch_id = self.spark.read, self.next_batch_id()
+        if self.schema is not None:
+            if next_batch_id == 0:
+                return self.spark.createDataFrame([], self.schema)
+            reader = reader.schema(StructType(list(self.schema)).add("batch_id", "long"))
+        return reader.parquet(self.path).where(F.col("batch_id") < next_batch_id).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._folder(batch_id))

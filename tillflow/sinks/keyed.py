@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.sinks.batches import BatchTable
 
@@ -14,11 +15,11 @@ class KeyedTable:
     into a new snapshot. Nothing older than the newest snapshot is read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, snapshot_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, snapshot_every: int = 100):
         self._key = key
         self._snapshot_every = snapshot_every
-        self._snapshots = BatchTable(spark, f"{path}/snapshots")
-        self._changes = BatchTable(spark, f"{path}/changes")
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self._changes = BatchTable(spark, f"{path}/changes", schema)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows, once per batch id. Keys are unique and not null; ids count up from 0."""
@@ -27,9 +28,12 @@ class KeyedTable:
             self._snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
+        next_batch_id = self.next_batch_id()
+        if next_batch_id <= 1:
+            return self._snapshots.read()
         snapshot_id = self._snapshots.next_batch_id() - 1
         snapshot = self._snapshots.read_batch(snapshot_id)
-        later = range(snapshot_id + 1, self.next_batch_id())
+        later = range(snapshot_id + 1, next_batch_id)
         if not later:
             return snapshot
         newest = F.max_by(F.struct(*snapshot.columns), "batch_id").alias("newest")

@@ -5,6 +5,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.sinks.batches import BatchTable
 
@@ -49,11 +50,11 @@ class DocumentCollection:
 Store = BatchTable | DocumentCollection
 
 
-def open_store(spark: SparkSession, location: str) -> Store:
+def open_store(spark: SparkSession, location: str, schema: StructType | None = None) -> Store:
     """`mongodb://host/database.collection` names a collection; anything else is a folder."""
     address = urlsplit(location)
     if address.scheme not in ("mongodb", "mongodb+srv"):
-        return BatchTable(spark, location)
+        return BatchTable(spark, location, schema)
     database, _, collection = address.path.lstrip("/").partition(".")
     if not (database and collection):
         raise ValueError("a MongoDB location must end in /<database>.<collection>")

@@ -138,7 +138,7 @@ def stream_customer_totals(
                 latest["status"].alias("last_status"),
             )
         )
-        table = KeyedTable(spark, f"{job.folder}/customer_totals", "customer_id")
+        table = KeyedTable(spark, f"{job.folder}/customer_totals", totals.schema, "customer_id")
         job.start("customer_totals", totals, table.upsert, [table], output_mode="update")
     return table.read()
 

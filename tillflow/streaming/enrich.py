@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.attributes import list_price
 from tillflow.functions.times import utc_day
@@ -15,6 +16,8 @@ from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _REQUEST = ("request_id", "product_id", "received_time")
 _ATTRIBUTES = ("category", "supplier", "price")
+_SCHEMA = """request_id bigint, product_id bigint, received_time timestamp, origin string, feed_id bigint,
+    category string, supplier string, price decimal(12,2)"""
 
 
 def stream_enrich_with_refresh(
@@ -26,7 +29,7 @@ def stream_enrich_with_refresh(
     so later changes leave emitted rows alone.
     """
     with StreamJob(spark, output_dir, pace) as job:
-        table = job.batch_table("enriched_views")
+        table = job.batch_table("enriched_views", StructType.fromDDL(_SCHEMA))
 
         def write(views: DataFrame, batch_id: int) -> None:
             products, feed = PRODUCTS.read(spark, data_dir), PRODUCT_FEED.read(spark, data_dir)

@@ -80,8 +80,6 @@ def start_consumer(
     By default the store lies in the job's folder under its table's name, where the reports can read it.
     """
     name = feed.documents.name
-    documents = open_store(job.spark, store or feed.documents.path(job.folder))
-    quarantine = job.batch_table(f"{name}_quarantine")
 
     def storable(decoded: DataFrame) -> DataFrame:
         doc_id = F.shiftleft("msg_offset", PARTITION_BITS).bitwiseOR(F.col("msg_partition")).alias("doc_id")
@@ -94,6 +92,8 @@ def start_consumer(
         .withColumn("processing_time", F.current_timestamp())
         .observe("messages", F.count("reason").alias("rejected"), F.max(F.unix_micros("msg_time")).alias("newest"))
     )
+    documents = open_store(job.spark, store or feed.documents.path(job.folder), storable(stamped).schema)
+    quarantine = job.batch_table(f"{name}_quarantine")
     return Consumer(name, topic, documents, job.split(name, stamped, {quarantine: rejects, documents: storable}))
 
 
@@ -125,13 +125,14 @@ def ingest_system_logs(
 
 def _store_once(job: StreamJob, table: Table, data_dir: str, key: str, reason: Column, **tidied: Column) -> BatchTable:
     """Start storing one row per `key`, with the `tidied` columns, or quarantining it as it is with its `reason`."""
-    store = BatchTable(job.spark, table.copy_path(job.spark, data_dir, job.folder))
+    records = first_copies(job.read(table, data_dir), [key])
+    store = BatchTable(job.spark, table.copy_path(job.spark, data_dir, job.folder), records.schema)
     quarantine = job.batch_table(f"{table.name}_quarantine")
     parts = {
         quarantine: lambda checked: checked.where(~accepted()),
         store: lambda checked: checked.where(accepted()).withColumns(tidied).drop("reason"),
     }
-    job.split(table.name, first_copies(job.read(table, data_dir), [key]).withColumn("reason", reason), parts)
+    job.split(table.name, records.withColumn("reason", reason), parts)
     return store
 
 
@@ -148,9 +149,10 @@ def tail_topic(
 def start_tail(job: StreamJob, topic: Topic) -> Consumer:
     """Start keeping, undecoded, every message sent after this job's first start, with the number of the run."""
     name = "messages"
-    table, progress_dir = job.batch_table(name), job.progress_dir(name)
+    progress_dir = job.progress_dir(name)
     run_number = len(files.numbered_children(job.spark, progress_dir, "run=")) + 1
     files.touch(job.spark, f"{progress_dir}/run={run_number}")
     messages = topic.stream(progress_dir, from_latest=True, max_files=job.pace.max_files)
     numbered = messages.withColumn("run_number", F.lit(run_number))
+    table = job.batch_table(name, numbered.schema)
     return Consumer(name, topic, table, job.start(name, numbered, table.append, [table]))

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.functions.times import HOUR, interval_text, seconds_between, shifted
 from tillflow.operators.joins import lookup
@@ -46,7 +47,8 @@ def stream_late_views(
     A watermark would drop such rows unseen, and which ones would depend on where batches happen to end.
     """
     with StreamJob(spark, output_dir, pace) as job:
-        late, passed, clock = (job.batch_table(name) for name in ("late_views", "passed_views", "clock"))
+        late = job.batch_table("late_views", StructType.fromDDL(f"{VIEWS.schema}, newest_seen timestamp"))
+        passed, clock = job.batch_table("passed_views"), job.batch_table("clock")
 
         def write(views: DataFrame, batch_id: int) -> None:
             arrivals = _arrivals(views, clock.read_batch(batch_id - 1) if batch_id else None)

@@ -53,6 +53,8 @@ def start_producer(job: StreamJob, feed: Feed, data_dir: str, topic: str | None
 def _outcomes(producer: Producer, consumer: Consumer) -> DataFrame:
     counter = producer.feed.counter
     stored = consumer.store.read().select(counter, F.lit("stored").alias("outcome")).distinct()
+    if producer.ledger.issued.next_batch_id() == 0:
+        return stored.sparkSession.createDataFrame([], "received_time timestamp, outcome string")
     sent = producer.ledger.issued.read().join(stored, counter, "left").fillna({"outcome": "published"})
     refused = producer.ledger.quarantine.read().withColumnRenamed("reason", "outcome")
     return stack(sent, refused).select("received_time", "outcome")

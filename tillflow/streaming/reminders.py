@@ -35,35 +35,28 @@ def stream_abandoned_wishlists(
     A wish is listed once the newest purchase of anyone is more than an hour past the end of that week.
     """
     with StreamJob(spark, output_dir, pace) as job:
-        reminders = _Reminders(job)
         purchases = job.read(TRANSACTIONS, data_dir).select(*_PAIR, "date_time", "status")
         events = stack(usable_wishes(job.read(INTERACTIONS, data_dir)), purchases)
+        reminders = _Reminders(job, events)
         job.start("reminders", events, reminders.update, [reminders.table, reminders.wishes, reminders.sales])
     return reminders.table.read().drop("period")
 
 
 class _Reminders:
-    def __init__(self, job: StreamJob):
+    """The list in `table`, and what is remembered to keep it current. `events` mixes wishes and purchases."""
+
+    def __init__(self, job: StreamJob, events: DataFrame):
         self.table = job.upsert_table("reminders", _SCHEMA, "period")
-        self.wishes = job.batch_table("wishes", "period")
-        self.sales = job.batch_table("weekly_sales", "period")
+        self.wishes = job.batch_table("wishes", _wishes(events).schema, "period")
+        self.sales = job.batch_table("weekly_sales", _weekly_sales(events).schema, "period")
         self.clock = job.batch_table("clock")
 
     def update(self, events: DataFrame, batch_id: int) -> None:
-        new_wishes, new_sales = _wishes(events), _weekly_sales(events)
-        self.wishes.append(new_wishes.hint("rebalance", "period"), batch_id)
-        self.sales.append(new_sales.hint("rebalance", "period"), batch_id)
+        self.wishes.append(_wishes(events).hint("rebalance", "period"), batch_id)
+        self.sales.append(_weekly_sales(events).hint("rebalance", "period"), batch_id)
         before, now = self._advance_clock(events, batch_id)
-
-        # One row per period.
-        touched = [row[0] for row in stack(new_wishes, new_sales).select("period").distinct().collect()]
-        due = self.wishes.read(new_wishes.schema).where(_is_due(now))
-        reopened = due.where(_is_due(before) & F.col("period").isin(touched + [period - 1 for period in touched]))
-        wishes = stack(
-            due.where(~_is_due(before)), lookup(reopened, events.select(*_PAIR).distinct(), _PAIR, "semi")
-        )
-        verdicts = scratch_table(_judge(scratch_table(wishes), self.sales.read(new_sales.schema)))
-        self.table.merge(verdicts, batch_id, _apply_verdicts)
+        wishes = scratch_table(self._wishes_to_judge(events, before, now))
+        self.table.merge(_judge(wishes, self.sales.read()), batch_id, _apply_verdicts)
 
     def _advance_clock(self, events: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """The time of the newest purchase, in microseconds, before and after this batch."""
@@ -72,6 +65,16 @@ class _Reminders:
         self.clock.append(events.agg(newest.alias("newest_micros")), batch_id)
         return before, self.clock.read_batch(batch_id).first()[0]
 
+    def _wishes_to_judge(self, events: DataFrame, before: int | None, now: int | None) -> DataFrame:
+        """The wishes that have just become due, and those due earlier whose customer and product are in the batch."""
+        due = self.wishes.read().where(_is_due(now))
+        if before is None:
+            return due
+        # A sale can fulfil a wish of its own period or of the one before.
+        periods = _periods(events.select(slot_of(F.coalesce("event_time", "date_time"), PERIOD).alias("period")))
+        earlier = due.where(_is_due(before) & F.col("period").isin(periods + [period - 1 for period in periods]))
+        return stack(due.where(~_is_due(before)), lookup(earlier, events.select(*_PAIR).distinct(), _PAIR, "semi"))
+
 
 def _wishes(events: DataFrame) -> DataFrame:
     return (
@@ -106,8 +109,7 @@ def _is_due(clock_micros: int | None) -> Column:
 
 def _judge(wishes: DataFrame, weekly_sales: DataFrame) -> DataFrame:
     """Each distinct wish, with whether it was `bought` between its time and its due time."""
-    # One row per period.
-    periods = [row[0] for row in wishes.select("period").distinct().collect()]
+    periods = _periods(wishes)
     nearby = (
         weekly_sales.where(F.col("period").isin(periods + [period + 1 for period in periods]))
         .join(wishes.select(*_PAIR).distinct(), _PAIR, "semi")
@@ -123,3 +125,8 @@ def _judge(wishes: DataFrame, weekly_sales: DataFrame) -> DataFrame:
 
 def _apply_verdicts(listed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return listed.join(verdicts, "interaction_id", "anti").unionByName(verdicts.where(~F.col("bought")).drop("bought"))
+
+
+def _periods(rows: DataFrame) -> list[int]:
+    """The periods that occur, some thirteen per year, as constants by which partitions can be pruned."""
+    return [row[0] for row in rows.where(present("period")).select("period").distinct().collect()]

@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillflow import files
 from tillflow.scratch import cached, output_folder, scratch_scope
@@ -101,15 +102,15 @@ class StreamJob:
     def read(self, table: Table, data_dir: str) -> DataFrame:
         return table.stream(self.spark, data_dir, self.pace.max_files)
 
-    def batch_table(self, name: str, *partition_by: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", partition_by)
+    def batch_table(self, name: str, schema: StructType | None = None, *partition_by: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def upsert_table(self, name: str, schema: str, partition: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
     def append(self, name: str, stream: DataFrame, closes_windows: bool = False) -> BatchTable:
         """Start a query that appends the stream's rows to the table `name`."""
-        table = self.batch_table(name)
+        table = self.batch_table(name, stream.schema)
         self.start(name, stream, table.append, [table], closes_windows=closes_windows)
         return table
 

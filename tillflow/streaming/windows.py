@@ -1,5 +1,6 @@
 """Event-time windows, sessions and joins over the rows that arrive on time. Watermarks bound their state."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tillflow.functions.times import HOUR, interval_text, shifted, slot_of, utc_
 from tillflow.functions.validation import present
 from tillflow.plans.journeys.browsing import SESSION_GAP
 from tillflow.scratch import checkpoint
+from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.upserts import replace_by
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 from tillflow.streaming.lateness import LATENESS, is_on_time, on_time_with_watermark
@@ -40,8 +42,7 @@ def stream_views_tumbling(
         table = job.append("hourly_views", hours, closes_windows=True)
         job.append("late_views", views.where(~is_on_time("event_time")))
 
-    state = job.state("hourly_views").select("key.window.start", "key.category", "value.*")
-    held = checkpoint(state.toDF(*hours.columns))
+    held = _held(job, "hourly_views", table, lambda state: state.select("key.window.start", "key.category", "value.*"))
     closed = held.where(shifted("window_start", HOUR + LATENESS) <= _newest(held, "last_view"))
     return table.read().unionByName(closed).drop("last_view")
 
@@ -63,7 +64,7 @@ def stream_sessions(
         )
         table = job.append("sessions", sessions, closes_windows=True)
 
-    held = checkpoint(job.state("sessions").select("value.*").drop("session_window").toDF(*sessions.columns))
+    held = _held(job, "sessions", table, lambda state: state.select("value.*").drop("session_window"))
     ended = held.where(shifted("session_end", SESSION_GAP + LATENESS) < _newest(held, "session_end"))
     return table.read().unionByName(ended)
 
@@ -135,6 +136,13 @@ def _view_measures() -> list[Column]:
     return [F.count("*").alias("view_count"), F.sum(F.zeroifnull("view_duration")).alias("view_seconds")]
 
 
+def _held(job: StreamJob, name: str, table: BatchTable, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The windows that a query has not yet appended to its `table`. `flatten` gives its state that table's layout."""
+    if table.next_batch_id() == 0:
+        return table.read()
+    return checkpoint(flatten(job.state(name)).toDF(*table.schema.names))
+
+
 def _newest(held: DataFrame, time: str) -> Column:
     """The time of the newest event, whose window is always among those that the query still holds.
 
