@@ -1,7 +1,7 @@
 """Models beat their baselines on held-out rows, never see the future, and cope with odd rows."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from math import isfinite
 
 import numpy as np
@@ -9,13 +9,12 @@ import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.support import assert_rows, make_shop, sql_rows
-from tillflow.models.cancellation import predict_cancellation, score_purchases
+from tillflow.models.cancellation import predict_cancellation
 from tillflow.models.churn import predict_churn
 from tillflow.models.forecast import forecast_category_sales
 from tillflow.models.recommendations import recommend_products
 from tillflow.models.segments import customer_clusters
 from tillflow.sinks.versions import VersionedFolder
-from tillflow.sources.tables import TRANSACTIONS
 
 SALES = "FROM shop_transactions WHERE status = 'completed'"
 
@@ -99,7 +98,9 @@ def test_cancellation(spark, shop, sample_shop, output_dir):
         assert np.mean([row.cancel_probability for row in rows]) == pytest.approx(past_rate, abs=0.02)
         assert quality["model"].area_under_roc > quality["payment_method_rate"].area_under_roc
 
-    alone = score_purchases(TRANSACTIONS.read(spark, shop), f"{VersionedFolder(spark, output_dir).current()}/model")
+    # With this cutoff there is nothing to learn from, so equal scores can only come from the saved model.
+    saved = f"{VersionedFolder(spark, output_dir).current()}/model"
+    alone = predict_cancellation(spark, shop, cutoff=date(2000, 1, 1), model_dir=saved)
     assert_rows(alone.join(result, "doc_id", "semi").select("doc_id", "cancel_probability"), [row[:2] for row in rows])
 
 

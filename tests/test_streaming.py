@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +16,7 @@ from tillflow.commands import STREAMS
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import VIEW_FEED
 from tillflow.sources.tables import ALL_TABLES
-from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, windows
+from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, tail, windows
 from tillflow.streaming.progress import RowsDroppedError
 from tillflow.streaming.runner import Pace, StreamJob
 
@@ -174,12 +175,12 @@ def test_catalogue_changes_reach_new_views_but_not_a_repeated_batch(spark, tmp_p
 
 def test_a_tail_starts_at_the_end_only_once(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path, transaction_messages=[purchase_message(5), purchase_message(6)])
-    assert_rows(ingest.tail_topic(spark, shop, output_dir), [])
+    assert_rows(tail.tail_topic(spark, shop, output_dir), [])
     deliver(shop, transaction_messages=[purchase_message(9), purchase_message(0, partition=1)])
-    ingest.tail_topic(spark, shop, output_dir)
+    tail.tail_topic(spark, shop, output_dir)
     forget_last_batches(output_dir)
     deliver(shop, transaction_messages=[purchase_message(10)])
-    kept = ingest.tail_topic(spark, shop, output_dir).select("msg_partition", "msg_offset", "run_number")
+    kept = tail.tail_topic(spark, shop, output_dir).select("msg_partition", "msg_offset", "run_number")
     assert_rows(kept, [(0, 9, 2), (1, 0, 2), (0, 10, 3)])
 
 
@@ -228,6 +229,24 @@ def test_the_progress_report_follows_the_backlog_down(spark, tmp_path, output_di
     assert_rows(figures, [("running", 2, 1, 3), ("running", 3, 0, 0), ("stopped", None, None, None)])
 
 
+def test_the_backlog_is_right_after_a_restart_and_for_old_messages(spark, tmp_path, output_dir):
+    shop = make_shop(tmp_path, transaction_messages=[purchase_message(8), purchase_message(9) | {"msg_value": None}])
+    monitoring.stream_progress_report(spark, shop, output_dir)
+    for offset in (2, 1):
+        deliver(shop, transaction_messages=[purchase_message(offset, partition=offset)])
+    report = monitoring.stream_progress_report(spark, shop, output_dir, Pace(max_files=1))
+    batches = report.where("consumer = 'shop_transactions' AND state = 'running'")
+    assert_rows(batches.select("batch_number", "backlog"), [(0, 0), (1, 1), (2, 0)])
+
+
+@pytest.mark.parametrize(("has_input", "states"), [(True, ["stalled"]), (False, [])])
+def test_a_consumer_stalls_only_while_it_has_input(has_input, states):
+    status = {"isTriggerActive": True, "isDataAvailable": has_input}
+    consumer = SimpleNamespace(name="views", query=SimpleNamespace(runId="1", lastProgress=None, status=status))
+    monitor = monitoring.Monitor(consumer, stall_after=-TICK)
+    assert [entry["state"] for entry in monitor.new_entries()] == states
+
+
 def test_a_failing_stream_stops_the_job_and_is_reported(spark, tmp_path, output_dir):
     shop = make_shop(tmp_path)
     # Made up for the test: a file that only pretends to be Parquet.

@@ -23,6 +23,7 @@ _OPTIONS = {
     "progress_dir": {"help": "where the stream saves its progress"},
     "from_latest": {"action": "store_true", "help": "on the first start, skip what the topic already holds"},
     "cutoff": {"type": date.fromisoformat, "help": "learn only from the days before this one"},
+    "model_dir": {"help": "score with this saved model instead of training one"},
     "as_of": {"type": date.fromisoformat, "help": "the day on which account ages are taken"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "the first days of the months to rewrite"},
     "count": {"type": int, "help": "how many products or segments"},

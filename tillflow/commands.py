@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillflow import reports
 from tillflow.jobs import archives, catch_up, daily_sales, exports, imports, master_data, publishing, repairs
 from tillflow.models import cancellation, churn, forecast, recommendations, segments
-from tillflow.streaming import dashboards, dedup, enrich, ingest, lateness, monitoring, relay, reminders, windows
+from tillflow.streaming import dashboards, dedup, enrich, ingest, lateness, monitoring, relay, reminders, tail, windows
 
 Command = Callable[..., DataFrame]
 
@@ -40,7 +40,7 @@ STREAMS = (
     ingest.ingest_product_views,
     ingest.ingest_interactions,
     ingest.ingest_system_logs,
-    ingest.tail_topic,
+    tail.tail_topic,
     relay.requests_to_stores,
     monitoring.stream_progress_report,
     dashboards.topics_to_live_kpis,

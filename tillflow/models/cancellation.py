@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,30 +19,36 @@ _FEATURES = ("payment_method", "category", "country", "quantity_label", "log_pri
 _PENALTY = 0.002
 
 
-def train_cancellation_model(transactions: DataFrame, model_dir: str) -> None:
-    """Learn from the purchases that have been either completed or canceled, and save the model."""
-    train_classifier(_with_features(_settled(transactions)), _FEATURES, "canceled", _PENALTY, model_dir)
+def train_cancellation_model(transactions: DataFrame) -> PipelineModel:
+    """Learn from the purchases that have been either completed or canceled."""
+    return train_classifier(_with_features(_settled(transactions)), _FEATURES, "canceled", _PENALTY)
 
 
-def score_purchases(transactions: DataFrame, model_dir: str) -> DataFrame:
-    """Add `cancel_probability` from a saved model. A purchase's own status is not used."""
-    scored = with_probability(_with_features(transactions), model_dir, "cancel_probability")
+def score_purchases(transactions: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the model's `cancel_probability`. A purchase's own status is not used."""
+    scored = with_probability(_with_features(transactions), model, "cancel_probability")
     return scored.select(*transactions.columns, "cancel_probability")
 
 
 def predict_cancellation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 10, 1),
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Learn from the purchases before `cutoff` and score those from then on; `canceled` is what happened.
 
     Publishes `model`, `scores` and `quality`. The baseline is the payment method's past cancellation rate.
+    Given the `model_dir` that an earlier run published, it scores with that model and learns nothing.
     """
     transactions = TRANSACTIONS.read(spark, data_dir)
     earlier = transactions.where(F.col("date_time") < midnight(cutoff))
     later = transactions.where(F.col("date_time") >= midnight(cutoff))
+    model = PipelineModel.load(model_dir) if model_dir else train_cancellation_model(earlier)
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        train_cancellation_model(earlier, f"{version}/model")
-        scored = score_purchases(later, f"{version}/model")
+        model.save(f"{version}/model")
+        scored = score_purchases(later, model)
         scores = write_table(
             scored.select("doc_id", "cancel_probability", _outcome(), "payment_method"), f"{version}/scores"
         )

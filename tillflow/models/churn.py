@@ -65,9 +65,10 @@ def predict_churn(
     """
     days = checkpoint(customer_days(TRANSACTIONS.read(spark, data_dir), VIEWS.read(spark, data_dir)))
     examples = buyers_as_of(days, cutoff - timedelta(days=HORIZON_DAYS))
+    model = train_classifier(examples, _FEATURES, "churned", _PENALTY)
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        train_classifier(examples, _FEATURES, "churned", _PENALTY, f"{version}/model")
-        scored = with_probability(buyers_as_of(days, cutoff), f"{version}/model", "churn_probability")
+        model.save(f"{version}/model")
+        scored = with_probability(buyers_as_of(days, cutoff), model, "churn_probability")
         scores = write_table(
             scored.select("customer_id", "recency_days", "churn_probability", "churned"), f"{version}/scores"
         )

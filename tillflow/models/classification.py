@@ -18,10 +18,8 @@ from tillflow.operators.unions import stack
 HASHED_FEATURES = 1 << 13
 
 
-def train_classifier(
-    examples: DataFrame, features: Sequence[str], outcome: str, penalty: float, model_dir: str
-) -> None:
-    """Learn the boolean `outcome` from numeric and text `features`, and save the model in a new `model_dir`.
+def train_classifier(examples: DataFrame, features: Sequence[str], outcome: str, penalty: float) -> PipelineModel:
+    """Learn the boolean `outcome` from numeric and text `features`.
 
     Null and unseen values have no effect on a prediction.
     """
@@ -30,12 +28,12 @@ def train_classifier(
     labelled = examples.select(*features, F.col(outcome).cast("double").alias("label"))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(regParam=penalty, tol=1e-4, maxIter=50)
-    Pipeline(stages=[hasher, regression]).fit(stack(labelled, prior)).save(model_dir)
+    return Pipeline(stages=[hasher, regression]).fit(stack(labelled, prior))
 
 
-def with_probability(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
-    """Add column `name`: the probability that the saved model gives to its outcome."""
-    predicted = PipelineModel.load(model_dir).transform(rows)
+def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Add column `name`: the probability that the model gives to its outcome."""
+    predicted = model.transform(rows)
     return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 

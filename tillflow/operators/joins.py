@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.scratch import keep_and_measure
+from tillflow.functions.measures import total
+from tillflow.scratch import checkpoint
 from tillflow.session import shuffle_partitions
 
 # A hot key is cut into pieces of a quarter partition, so that two pieces meeting in one task do no harm.
@@ -43,9 +44,10 @@ def salted_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     # Equal values of different types hash differently, so both sides hash the keys as the facts have them.
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType.simpleString()) for key in keys))
     bucket = F.pmod(key_hash, F.lit(piece_count * _BUCKETS_PER_PIECE)).alias("_bucket")
-    loads, load = keep_and_measure(facts.groupBy(bucket).count(), total=F.sum("count"), greatest=F.max("count"))
-    piece_size = ceil((load["total"] or 0) / piece_count)
-    if (load["greatest"] or 0) <= piece_size:
+    loads = checkpoint(facts.groupBy(bucket).count())
+    fact_count, greatest_load = loads.agg(total("count"), F.zeroifnull(F.max("count"))).first()
+    piece_size = ceil(fact_count / piece_count)
+    if greatest_load <= piece_size:
         return facts.join(table, list(keys), how)
 
     # Fewer than piece_count buckets can each fill more than one piece, which bounds this broadcast.

@@ -77,11 +77,11 @@ class KafkaTopic:
     options: tuple[tuple[str, str], ...] = ()
 
     def read(self) -> DataFrame:
-        return _from_kafka(self.spark.read.format(KAFKA_FORMAT).options(**self._options(), subscribe=self.name).load())
+        return _from_kafka(self.spark.read.format(KAFKA_FORMAT).options(**self._read_options()).load())
 
     def stream(self, progress_dir: str, from_latest: bool = False, max_files: int | None = None) -> DataFrame:
         """The messages as a stream. Spark applies the starting position on the first start only."""
-        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self._options(), subscribe=self.name)
+        reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self._read_options())
         return _from_kafka(reader.option("startingOffsets", "latest" if from_latest else "earliest").load())
 
     def publish(self, messages: DataFrame, batch_id: int, progress_dir: str) -> None:
@@ -99,6 +99,11 @@ class KafkaTopic:
         """The first batch that the producer which owns `progress_dir` has not sent."""
         return max(files.numbered_children(self.spark, f"{progress_dir}/_sent", "batch_id="), default=-1) + 1
 
+    def _read_options(self) -> dict[str, str]:
+        """`minPartitions` shares a busy partition's offsets among several tasks."""
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        return {"subscribe": self.name, "minPartitions": tasks, **self._options()}
+
     def _options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **dict(self.options)}
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow import files
 from tillflow.domain import INTERACTION_TYPES, LOG_LEVELS, REVIEW
 from tillflow.functions.validation import accepted, first_failure, present
 from tillflow.sinks.batches import BatchTable
@@ -24,11 +23,12 @@ PARTITION_BITS = 16
 
 @dataclass(frozen=True)
 class Consumer:
-    """A running query with its two ends."""
+    """A running query, with the topic it reads and the two places it writes to."""
 
     name: str
     topic: Topic
     store: Store
+    quarantine: BatchTable
     query: StreamingQuery
 
 
@@ -94,7 +94,8 @@ def start_consumer(
     )
     documents = open_store(job.spark, store or feed.documents.path(job.folder), storable(stamped).schema)
     quarantine = job.batch_table(f"{name}_quarantine")
-    return Consumer(name, topic, documents, job.split(name, stamped, {quarantine: rejects, documents: storable}))
+    query = job.split(name, stamped, {quarantine: rejects, documents: storable})
+    return Consumer(name, topic, documents, quarantine, query)
 
 
 def ingest_interactions(
@@ -134,25 +135,3 @@ def _store_once(job: StreamJob, table: Table, data_dir: str, key: str, reason: C
     }
     job.split(table.name, records.withColumn("reason", reason), parts)
     return store
-
-
-def tail_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, topic: str | None = None
-) -> DataFrame:
-    """Attach at the end of a topic and list what has been kept since, including what came while stopped."""
-    with StreamJob(spark, output_dir, pace) as job:
-        consumer = start_tail(job, PURCHASE_FEED.topic(spark, data_dir, topic))
-    size = F.length("msg_value").alias("payload_bytes")
-    return consumer.store.read().select("msg_partition", "msg_offset", "msg_time", size, "run_number")
-
-
-def start_tail(job: StreamJob, topic: Topic) -> Consumer:
-    """Start keeping, undecoded, every message sent after this job's first start, with the number of the run."""
-    name = "messages"
-    progress_dir = job.progress_dir(name)
-    run_number = len(files.numbered_children(job.spark, progress_dir, "run=")) + 1
-    files.touch(job.spark, f"{progress_dir}/run={run_number}")
-    messages = topic.stream(progress_dir, from_latest=True, max_files=job.pace.max_files)
-    numbered = messages.withColumn("run_number", F.lit(run_number))
-    table = job.batch_table(name, numbered.schema)
-    return Consumer(name, topic, table, job.start(name, numbered, table.append, [table]))

@@ -5,8 +5,8 @@ import time
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.sinks.batches import BatchTable
@@ -16,49 +16,22 @@ from tillflow.streaming.ingest import Consumer, start_consumer
 from tillflow.streaming.progress import BatchReports
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
-_SCHEMA = """consumer string, run_id string, recorded_at timestamp, state string, batch_number bigint,
-    message_count bigint, rejected_count bigint, batch_seconds double, messages_per_second double,
-    backlog bigint, error string"""
-
-
-class ProgressLog:
-    """Appends a row per finished batch ('running'), and one when a consumer is 'stalled', 'stopped' or 'failed'.
-
-    A consumer is stalled when it has worked on one batch for longer than `stall_after`. `backlog` is the number
-    of messages that the topic holds beyond those consumed.
-    """
-
-    def __init__(self, table: BatchTable, consumers: Sequence[Consumer], stall_after: timedelta):
-        self._table = table
-        self._consumers = consumers
-        self._stall_seconds = stall_after.total_seconds()
-        self._reports = {consumer.name: BatchReports(consumer.query) for consumer in consumers}
-        self._last_healthy = {consumer.name: time.monotonic() for consumer in consumers}
-
-    def poll(self) -> None:
-        self._write([entry for each in self._consumers for entry in (*self._new_batches(each), *self._stall(each))])
-
-    def close(self) -> None:
-        """Record how each consumer ended. Call after they have all stopped."""
-        self._write([entry for each in self._consumers for entry in (*self._new_batches(each), _ending(each))])
-
-    def _new_batches(self, consumer: Consumer) -> list[dict]:
-        finished = self._reports[consumer.name].new()
-        if finished:
-            self._last_healthy[consumer.name] = time.monotonic()
-        return [_batch_entry(consumer, progress) for progress in finished]
-
-    def _stall(self, consumer: Consumer) -> list[dict]:
-        busy = consumer.query.status["isTriggerActive"] and consumer.query.status["isDataAvailable"]
-        stalled = busy and time.monotonic() - self._last_healthy[consumer.name] > self._stall_seconds
-        if stalled or not busy:
-            self._last_healthy[consumer.name] = time.monotonic()
-        return [_entry(consumer, "stalled")] if stalled else []
-
-    def _write(self, entries: list[dict]) -> None:
-        if entries:
-            rows = self._table.spark.createDataFrame(entries, _SCHEMA).repartition(1)
-            self._table.append(rows, self._table.next_batch_id())
+_ENTRY = pa.schema(
+    {
+        "consumer": pa.string(),
+        "run_id": pa.string(),
+        "recorded_at": pa.timestamp("us", "UTC"),
+        "state": pa.string(),
+        "batch_number": pa.int64(),
+        "message_count": pa.int64(),
+        "rejected_count": pa.int64(),
+        "batch_seconds": pa.float64(),
+        "messages_per_second": pa.float64(),
+        "backlog": pa.int64(),
+        "lag_seconds": pa.float64(),
+        "error": pa.string(),
+    }
+)
 
 
 def stream_progress_report(
@@ -70,51 +43,81 @@ def stream_progress_report(
     view_topic: str | None = None,
     stall_after: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
-    """Run both consumers, and log their throughput, backlog, batch durations, stalls and failures."""
+    """Run both consumers, and log their throughput, backlog, batch durations, stalls and failures.
+
+    The log gets a row in `state` 'running' for each finished batch, 'stalled' while one batch takes longer than
+    `stall_after`, and 'stopped' or 'failed' at the end. `backlog` is the number of messages that the topic holds
+    beyond those consumed, and `lag_seconds` the age of the batch's newest message.
+    """
     with StreamJob(spark, output_dir, pace) as job:
         topics = {PURCHASE_FEED: purchase_topic, VIEW_FEED: view_topic}
         consumers = [start_consumer(job, feed, feed.topic(spark, data_dir, topic)) for feed, topic in topics.items()]
-        table = job.batch_table("progress_report")
-        log = ProgressLog(table, consumers, stall_after)
+        monitors = [Monitor(consumer, stall_after) for consumer in consumers]
+        log = job.batch_table("progress_report")
         try:
-            job.wait(log.poll)
+            job.wait(lambda: _append(log, [entry for monitor in monitors for entry in monitor.new_entries()]))
         finally:
             job.stop()
-            log.close()
-    return table.read()
-
+            _append(log, [entry for monitor in monitors for entry in monitor.closing_entries()])
+    return log.read()
 
-def _entry(consumer: Consumer, state: str, **figures) -> dict:
-    identity = {"consumer": consumer.name, "run_id": consumer.query.runId, "recorded_at": datetime.now(UTC)}
-    return {**identity, "state": state, **figures}
 
+class Monitor:
+    """Turns what one consumer does into entries for the log."""
 
-def _ending(consumer: Consumer) -> dict:
-    error = consumer.query.exception()
-    return _entry(consumer, "failed", error=str(error)) if error else _entry(consumer, "stopped")
-
-
-def _batch_entry(consumer: Consumer, progress: StreamingQueryProgress) -> dict:
-    return _entry(
-        consumer,
-        "running",
-        batch_number=progress.batchId,
-        message_count=progress.numInputRows,
-        rejected_count=progress.observedMetrics["messages"]["rejected"],
-        batch_seconds=progress.batchDuration / 1000,
-        messages_per_second=progress.processedRowsPerSecond,
-        backlog=_backlog(consumer, progress),
-    )
-
-
-def _backlog(consumer: Consumer, progress: StreamingQueryProgress) -> int | None:
-    if isinstance(consumer.topic, KafkaTopic):
-        source = progress.sources[0]
-        return offsets_between(source.endOffset, source.latestOffset)
-    newest = progress.observedMetrics["messages"]["newest"]
-    if newest is None:
-        return None
-    return consumer.topic.read().where(F.col("msg_time") > F.timestamp_micros(F.lit(newest))).count()
+    def __init__(self, consumer: Consumer, stall_after: timedelta):
+        self._consumer = consumer
+        self._reports = BatchReports(consumer.query)
+        self._stall_seconds = stall_after.total_seconds()
+        self._waiting_since = time.monotonic()
+        self._consumed: int | None = None
+
+    def new_entries(self) -> list[dict]:
+        """The batches finished since the last call, or else a stall, at most one per `stall_after`."""
+        entries = self._finished_batches()
+        status = self._consumer.query.status
+        busy = status["isTriggerActive"] and status["isDataAvailable"]
+        if busy and not entries and time.monotonic() - self._waiting_since > self._stall_seconds:
+            entries = [self._entry("stalled")]
+        if entries or not busy:
+            self._waiting_since = time.monotonic()
+        return entries
+
+    def closing_entries(self) -> list[dict]:
+        """The remaining batches and how the consumer ended. Call after it has stopped."""
+        error = self._consumer.query.exception()
+        return [*self._finished_batches(), self._entry("failed", error=str(error)) if error else self._entry("stopped")]
+
+    def _finished_batches(self) -> list[dict]:
+        return [self._batch_entry(report) for report in self._reports.new()]
+
+    def _batch_entry(self, report: StreamingQueryProgress) -> dict:
+        rejected, newest_micros = report.observedMetrics["messages"]
+        return self._entry(
+            "running",
+            batch_number=report.batchId,
+            message_count=report.numInputRows,
+            rejected_count=rejected,
+            batch_seconds=report.batchDuration / 1000,
+            messages_per_second=report.processedRowsPerSecond,
+            backlog=self._backlog(report),
+            lag_seconds=None if newest_micros is None else time.time() - newest_micros / 1e6,
+        )
+
+    def _backlog(self, report: StreamingQueryProgress) -> int:
+        """Kafka reports its own end. For a folder the rows are counted, which reads only the files' footers."""
+        consumer = self._consumer
+        if isinstance(consumer.topic, KafkaTopic):
+            return offsets_between(report.sources[0].endOffset, report.sources[0].latestOffset)
+        if self._consumed is None:
+            earlier, tables = range(report.batchId), (consumer.store, consumer.quarantine)
+            self._consumed = sum(table.read_batches(earlier).count() for table in tables) if earlier else 0
+        self._consumed += report.numInputRows
+        return consumer.topic.read().count() - self._consumed
+
+    def _entry(self, state: str, **figures) -> dict:
+        identity = {"consumer": self._consumer.name, "run_id": self._consumer.query.runId}
+        return {**identity, "recorded_at": datetime.now(UTC), "state": state, **figures}
 
 
 def offsets_between(consumed: str, latest: str) -> int:
@@ -125,3 +128,9 @@ def offsets_between(consumed: str, latest: str) -> int:
         for topic, partitions in json.loads(latest).items()
         for partition, end in partitions.items()
     )
+
+
+def _append(log: BatchTable, entries: Sequence[dict]) -> None:
+    if entries:
+        rows = log.spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
+        log.append(rows.coalesce(1), log.next_batch_id())
