@@ -24,13 +24,15 @@ PAIR = ("item_a", "item_b")
 
 def count_pairs(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each qualifying pair, `item_a` below `item_b`, with the number of groups `shared`."""
+    qualifies = F.col("shared") >= min_shared
     split = _Split.of(members, min_shared, tile_size)
     counts = split.meetings().groupBy(*PAIR).agg(F.count("*").alias("shared"))
     if split.has_large_groups:
         counts = checkpoint(counts)
-        further = split.set_aside_meetings(counts).select(*PAIR, F.lit(1).alias("shared"))
-        counts = counts.unionByName(further).groupBy(*PAIR).agg(F.sum("shared").alias("shared"))
-    return counts.where(F.col("shared") >= min_shared)
+        raised = split.set_aside_meetings(counts).groupBy(*PAIR).agg((F.max("shared") + F.count("*")).alias("shared"))
+        # Most pairs met once and were not raised; leaving them out here spares them a second shuffle.
+        counts = counts.where(qualifies).unionByName(raised).groupBy(*PAIR).agg(F.max("shared").alias("shared"))
+    return counts.where(qualifies)
 
 
 def pair_occurrences(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -86,11 +88,11 @@ class _Split:
     def set_aside_meetings(self, pairs: DataFrame) -> DataFrame:
         """For the given distinct pairs, the shared groups that `meetings` leaves out."""
         large = self.members.where(F.col("size") > self.tile_size)
-        ends = pairs.select(*PAIR, F.explode(F.array(*PAIR)).alias("item"))
+        ends = pairs.select("*", F.explode(F.array(*PAIR)).alias("item"))
         asked = lookup(ends, large.where("set_aside").select("item", "group"), ["item"], "inner")
         asked_by_a = F.col("item") == F.col("item_a")
         asked = asked.withColumn("partner", F.when(asked_by_a, F.col("item_b")).otherwise(F.col("item_a")))
         partners = large.select("group", F.col("item").alias("partner"), "set_aside")
         # A group that both items set aside is found from both ends; the first end's finding is kept.
         found = lookup(asked, partners, ["group", "partner"], "inner")
-        return found.where(asked_by_a | ~F.col("set_aside")).select("group", *PAIR)
+        return found.where(asked_by_a | ~F.col("set_aside")).select("group", *pairs.columns)
