@@ -22,10 +22,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with the name of its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name one place, although one may be relative or lack the file system's name."""
-    (file_system, location), (other_system, other_location) = _resolve(spark, path), _resolve(spark, other)
-    return file_system.makeQualified(location).equals(other_system.makeQualified(other_location))
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -18,7 +18,7 @@ _BUCKETS_PER_PIECE = 16
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join each fact with the one or few rows that `table` has for its keys. `how` is left, inner or semi.
+    """Join each fact with the one or few rows that `table` has for its keys. `how` is left, inner, semi or anti.
 
     The table is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`; beyond that this is a
     `salted_join`.
