@@ -45,7 +45,8 @@ def test_leaks_equal_brute_force_in_one_block_or_several(spark):
     least = {(d, i): min(distances(item, text, True)) for d, text in enumerate(texts) for i, item in enumerate(items)}
     expected = sorted((d, i, distance) for (d, i), distance in least.items() if distance <= len(items[i]) // 5)
 
-    corpus, benchmark = documents(spark, map(" ".join, texts)), frame(spark, enumerate(map(" ".join, items)), BENCHMARK.schema)
+    corpus = documents(spark, map(" ".join, texts))
+    benchmark = frame(spark, enumerate(map(" ".join, items)), BENCHMARK.schema)
     for block_bytes in (10**6, 50):
         leaks = find_leaks(corpus, benchmark, block_bytes=block_bytes).collect()
         assert sorted((row.doc_id, row.item_id, row.distance) for row in leaks) == expected

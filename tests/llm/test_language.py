@@ -44,6 +44,7 @@ def test_a_corpus_with_one_language_or_none(spark, language, expected):
 
 
 def test_held_out_accuracy(spark, sample_corpus):
-    rows = document_languages(spark, sample_corpus).where("held_out").join(DOCUMENTS.read(spark, sample_corpus), "doc_id")
+    held_out = document_languages(spark, sample_corpus).where("held_out")
+    rows = held_out.join(DOCUMENTS.read(spark, sample_corpus), "doc_id")
     right = [row.lang == row.lang_pred for row in rows.collect()]
     assert sum(right) >= 0.98 * len(right) > 0

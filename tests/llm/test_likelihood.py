@@ -22,7 +22,8 @@ CHANCES = dict(zip(MODEL.pieces, np.exp(MODEL.log_probabilities)))
 def segmentations(rest: bytes) -> list[list[bytes]]:
     if not rest:
         return [[]]
-    return [[head, *tail] for head in MODEL.pieces if rest.startswith(head) for tail in segmentations(rest[len(head) :])]
+    heads = filter(rest.startswith, MODEL.pieces)
+    return [[head, *tail] for head in heads for tail in segmentations(rest[len(head) :])]
 
 
 def chance(text: str) -> float:

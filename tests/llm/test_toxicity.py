@@ -25,7 +25,8 @@ def model(spark):
 
 def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model):
     text = f"Öl 😀.\n{prose('new', 20_000)} You ZURFELS, you! Ta ri."
-    toxic, clean, null, wordless = by_id(score_toxicity(documents(spark, [text, prose("new", 2_000), None, "?!"]), model))
+    corpus = documents(spark, [text, prose("new", 2_000), None, "?!"])
+    toxic, clean, null, wordless = by_id(score_toxicity(corpus, model))
     (found,) = toxic.offending
     assert text[found.start : found.stop] == found.sentence == "You ZURFELS, you! "
     assert toxic.score > 0.7 > 0.2 > clean.score > null.score == wordless.score == 0

@@ -55,8 +55,8 @@ def test_odd_pages_come_back_unchanged(spark, as_if_large, output_dir):
 
 
 def test_a_plain_decoder_reads_the_bundles(archive):
-    bundles = list(Path(archive, "bundles").glob("*.warc.zst"))
-    readers = [zstandard.ZstdDecompressor().stream_reader(path.read_bytes(), read_across_frames=True) for path in bundles]
+    bundles = [path.read_bytes() for path in Path(archive, "bundles").glob("*.warc.zst")]
+    readers = [zstandard.ZstdDecompressor().stream_reader(bundle, read_across_frames=True) for bundle in bundles]
     assert len(bundles) > 2 and b"".join(reader.read() for reader in readers).count(b"WARC/1.1\r\n") == 100
 
 

@@ -11,5 +11,6 @@ found AS (
     SELECT doc_id, count(*) AS n, min(place) AS first_word, max(place) AS last_word,
         string_agg(DISTINCT label, ',' ORDER BY label) AS labels
     FROM runs JOIN phrases ON starts_with(run || ' ', phrase || ' ') GROUP BY doc_id)
-SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word, coalesce(labels, '') AS base_labels
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_base, first_word, last_word,
+    coalesce(labels, '') AS base_labels
 FROM texts LEFT JOIN found USING (doc_id)

@@ -91,7 +91,8 @@ class _PieceIndex:
 
         word_hashes, hashes = items.hashes(), np.zeros(len(owner), np.uint64)
         for width in np.unique(widths):
-            hashes[widths == width] = window_hashes(word_hashes, width)[(items.bounds[owner] + offsets)[widths == width]]
+            chosen = widths == width
+            hashes[chosen] = window_hashes(word_hashes, width)[items.bounds[owner[chosen]] + offsets[chosen]]
         order = np.argsort(hashes)
         ids = benchmark["item_id"].to_pylist()
         return cls(ids, items, budgets, np.unique(widths), hashes[order], owner[order], offsets[order])

@@ -67,7 +67,7 @@ class Lattice:
         return self._forward(log_weights)[self._lasts]
 
     def expected_counts(self, log_weights: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """How often each piece is used if each word is spelled `frequencies` times, by the odds of its segmentations."""
+        """How often each piece is used on average if each word is spelled `frequencies` times."""
         before = self._forward(log_weights)
         after = self._sweep(log_weights, self._targets, self._sources, self._lasts[self._words] - self._sources)
         through = before[self._sources] + log_weights[self._pieces] + after[self._targets]

@@ -7,7 +7,7 @@ overlap, as "GPL" does with "Lesser GPL version 3", only the most telling one st
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
@@ -40,6 +40,10 @@ class Rule:
     confidence: float
     pinned: bool = False
 
+    def matches(self, words: str) -> Iterator[re.Match]:
+        """The matches that begin and end with a whole word."""
+        return re.finditer(f"(?<![^ ])(?:{self.expression})(?![^ ])", words)
+
 
 class Detection(NamedTuple):
     label: str
@@ -98,7 +102,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
 def detect(words: Sequence[str], rules: Iterable[Rule]) -> list[Detection]:
     """The matches of the rules in one text's words that are not suppressed, in the order of the text."""
     text = " ".join(words)
-    matches = [(rule, match) for rule in rules for match in re.finditer(f"(?<![^ ])(?:{rule.expression})(?![^ ])", text)]
+    matches = [(rule, match) for rule in rules for match in rule.matches(text)]
     if not matches:
         return []
     word_starts = bounds_of([len(word) + 1 for word in words])
@@ -115,7 +119,8 @@ def _without_contained(detections: list[Detection]) -> list[Detection]:
     contained, enclosing = set(), []
     for detection in sorted(dict.fromkeys(detections), key=lambda d: (d.start_word, -d.stop_word, -d.confidence)):
         enclosing = [other for other in enclosing if other.stop_word > detection.start_word]
-        if any(other.stop_word >= detection.stop_word and other.confidence >= detection.confidence for other in enclosing):
+        containing = (other for other in enclosing if other.stop_word >= detection.stop_word)
+        if any(other.confidence >= detection.confidence for other in containing):
             contained.add(detection)
         enclosing.append(detection)
     return [detection for detection in detections if detection not in contained]

@@ -146,7 +146,8 @@ def _solve_tilts(histogram: DataFrame, sources: DataFrame, max_copies: int) -> D
         updated = scratch_table(measured.withColumns({"tilt": stepped, "low": low, "high": high, "solved": is_solved}))
         if updated.where(~F.col("solved")).count() == 0:
             # Single precision drops the last digits, which depend on the order in which Spark has added up.
-            return updated.select("key", "source_size", "target", "cap", tilt.cast("float").cast("double").alias("tilt"))
+            rounded = tilt.cast("float").cast("double")
+            return updated.select("key", "source_size", "target", "cap", rounded.alias("tilt"))
         state = updated.select(*state.columns)
     raise ArithmeticError(f"the tilts did not converge in {_MAX_NEWTON_STEPS} steps")
 
