@@ -59,6 +59,11 @@ def test_each_field_is_read_strictly(spark):
         ("price", '"1,000"', None),
         ("price", '"NaN"', None),
         ("pname", "739", "739"),
+        ("pname", "1.50", "1.50"),
+        ("pname", "-1e400", "-1e400"),
+        ("pname", '[1.50,"2"]', '[1.50,"2"]'),
+        ("pname", r'"\\\" 12 -3"', '\\" 12 -3'),
+        ("quantity", '{"a":1,"a":2}', None),
         ("pname", "false", "false"),
         ("pname", '{"b":1,"a":[2]}', '{"b":1,"a":[2]}'),
         ("pname", '""', ""),
@@ -68,6 +73,10 @@ def test_each_field_is_read_strictly(spark):
         ("date_time", '"2025-01-02T03:04:05.5Z"', datetime(2025, 1, 2, 3, 4, 5, 500_000)),
         ("date_time", '"2025-01-02T03:04:05+05:30"', datetime(2025, 1, 1, 21, 34, 5)),
         ("date_time", '"2025-01-02T03:04-0600"', datetime(2025, 1, 2, 9, 4)),
+        ("date_time", '"20240101T100000Z"', datetime(2024, 1, 1, 10)),
+        ("date_time", '"20240101T1030+0100"', datetime(2024, 1, 1, 9, 30)),
+        ("date_time", '"2024-01-01T10:00:00,25"', datetime(2024, 1, 1, 10, 0, 0, 250_000)),
+        ("date_time", '"20240101T10000"', None),
         ("date_time", '"2025-02-30T10:15:00"', None),
         ("date_time", '"2025-01-02T25:00:00"', None),
         ("date_time", '"0000-01-01T00:00:00"', None),
@@ -102,6 +111,10 @@ def test_a_payload_must_be_exactly_one_utf8_object(spark):
         payload(extra="NaN"): "malformed",
         payload(extra=r'"\q"'): "malformed",
         payload(extra="01"): "malformed",
+        payload(extra="1."): "malformed",
+        payload(extra="-"): "malformed",
+        payload(extra="{12: 3}"): "malformed",
+        payload(extra=str(["x"] * 50_000 + [1]).replace("'", '"')): None,
         b"{}": "invalid_field",
     }
     rows = decode(spark, cases)

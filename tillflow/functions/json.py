@@ -1,5 +1,6 @@
 """Strict reading and exact writing of JSON, on top of `from_json`."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -20,6 +21,14 @@ _NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PRINTABLE = "[ -~]"
 
+# Whole strings and whatever else leads up to the next number, and then that number, unless it stands as a key.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+# Drawn at random, so that no message can imitate it.
+_NUMBER_TAG = f"#{secrets.token_hex(6)}#"
+
 # JSON's two-character escapes of control characters.
 _SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
 
@@ -50,22 +59,37 @@ def _end_mark(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def bare_integer(value: Column, sql_type: str) -> Column:
-    """The variant as `sql_type`, if it is a JSON integer that fits and has no quotes."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
+def tag_numbers(text: Column) -> Column:
+    """Turn every number in JSON text into a tagged string, from which the functions below read its exact digits.
+
+    Parsed as a string, 12 could not be told from "12", and 1.50 would come back as 1.5.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+
+
+def bare_integer(token: Column, sql_type: str) -> Column:
+    """The value as `sql_type`, if it is a JSON integer that fits and has no quotes."""
+    return F.when(token.startswith(_NUMBER_TAG), quotable_integer(token, sql_type))
 
 
 def quotable_integer(token: Column, sql_type: str) -> Column:
-    """A value that was parsed as a string, as `sql_type`, if it is an integer that fits, with or without quotes."""
-    return F.when(token.rlike(_INTEGER), token.try_cast(sql_type))
+    """The value as `sql_type`, if it is an integer that fits, with or without quotes."""
+    digits = F.replace(token, F.lit(_NUMBER_TAG))
+    return F.when(digits.rlike(_INTEGER), digits.try_cast(sql_type))
 
 
-def price_value(value: Column) -> Column:
-    """The variant in cents, halves going up, if it is a number that fits, with or without quotes."""
-    digits = value.cast("string")
+def price_value(token: Column) -> Column:
+    """The value in cents, halves going up, if it is a number that fits, with or without quotes."""
+    digits = F.replace(token, F.lit(_NUMBER_TAG))
     return F.when(digits.rlike(_NUMBER), digits.try_cast(PRICE))
 
 
+def text_value(token: Column) -> Column:
+    """A string as it is, and any other value as its JSON text."""
+    untagged = F.regexp_replace(token, f'"?{_NUMBER_TAG}([^"]*)"?', "$1")
+    return F.when(token.contains(_NUMBER_TAG), untagged).otherwise(token)
+
+
 def tag_strings(text: Column) -> Column:
     """Put a `$` at the start of every string and key in JSON text, so that "12" and 12 parse differently."""
     return F.regexp_replace(text, _STRING_TOKEN, r'"\$$1')

@@ -18,6 +18,8 @@ WEEK = timedelta(weeks=1)
 _CALENDAR_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_DATE = rf"\A{_CALENDAR_DAY}\z"
 _ISO_TIME = rf"\A{_CALENDAR_DAY}T\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_BASIC_WITH_SECONDS = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
+_BASIC_WITHOUT_SECONDS = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(?!:)"
 _ISO_MINUTES_LENGTH = len("2024-01-31T23:59")
 _ISO_SECONDS_LENGTH = len("2024-01-31T23:59:59")
 _ISO_MICROS_LENGTH = len("2024-01-31T23:59:59.999999")
@@ -99,6 +101,14 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     A plain cast would also take a bare year or time of day, and read zone-less text in the session's zone.
     """
     text = as_column(text)
+    is_usual = (F.substring(text, 5, 1) == "-") & ~text.contains(",")
+    extended = F.regexp_replace(F.translate(text, ",", "."), _BASIC_WITH_SECONDS, "$1-$2-$3T$4:$5:$6")
+    extended = F.regexp_replace(extended, _BASIC_WITHOUT_SECONDS, "$1-$2-$3T$4:$5")
+    return F.when(is_usual, _parse_extended(text)).otherwise(_parse_extended(extended))
+
+
+def _parse_extended(text: Column) -> Column:
+    """ISO-8601's form with dashes and colons, and a point before the fraction."""
     after_minutes = F.substr(text, F.lit(_ISO_MINUTES_LENGTH + 1))
     complete = F.concat(
         F.left(text, F.lit(_ISO_MINUTES_LENGTH)),

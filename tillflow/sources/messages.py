@@ -1,4 +1,4 @@
-"""The wire format of the two topics: one UTF-8 JSON object per message."""
+"""The wire format of the topics: one UTF-8 JSON object per message."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,21 +18,20 @@ REJECT_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_time", "msg_value
 class WireType:
     """How one kind of value is read from a message and written to one.
 
-    Values are parsed as variant or string, which take any JSON. So a value of the wrong type costs only its
-    own field, and a parse error always means broken syntax.
+    Every value is parsed as a string, which takes any JSON. So a value of the wrong type costs only its own field,
+    and a parse error always means broken syntax.
     """
 
-    parsed_as: str
     read: Callable[[Column], Column]
     write: Callable[[Column], Column]
 
 
-_ID = WireType("variant", partial(json.bare_integer, sql_type="bigint"), json.integer_token)
-_QUOTABLE_ID = WireType("string", partial(json.quotable_integer, sql_type="bigint"), json.integer_token)
-_COUNT = WireType("variant", partial(json.bare_integer, sql_type="int"), json.integer_token)
-_PRICE = WireType("variant", json.price_value, json.price_token)
-_TEXT = WireType("string", lambda text: text, json.string_token)
-_TIME = WireType("string", parse_iso_time, json.time_token)
+_ID = WireType(partial(json.bare_integer, sql_type="bigint"), json.integer_token)
+_QUOTABLE_ID = WireType(partial(json.quotable_integer, sql_type="bigint"), json.integer_token)
+_COUNT = WireType(partial(json.bare_integer, sql_type="int"), json.integer_token)
+_PRICE = WireType(json.price_value, json.price_token)
+_TEXT = WireType(json.text_value, json.string_token)
+_TIME = WireType(parse_iso_time, json.time_token)
 
 
 @dataclass(frozen=True)
@@ -63,10 +62,9 @@ class MessageFormat:
         `reason` is null for a message that can be stored, else 'empty', 'malformed' or 'invalid_field'.
         For the last, `bad_fields` lists the required keys that are missing or unreadable.
         """
-        declared = ", ".join(f"{field.key} {field.wire_type.parsed_as}" for field in self.fields)
-        parsed = with_json_object(
-            messages, json.utf8_text(F.col("msg_value")), f"struct<{declared}, {json.END_MARK} string>"
-        )
+        declared = ", ".join(f"{field.key} string" for field in self.fields)
+        text = json.tag_numbers(json.utf8_text(F.col("msg_value")))
+        parsed = with_json_object(messages, text, f"struct<{declared}, {json.END_MARK} string>")
         body = F.col("body")
         values = [field.wire_type.read(body[field.key]).alias(field.column) for field in self.fields]
         decoded = parsed.select(*messages.columns, _evaluated_once(body.isNotNull().alias("is_object"), *values))
@@ -84,7 +82,7 @@ class MessageFormat:
         return events.withColumn("payload", text).withColumn("payload", json.printable_ascii(F.col("payload")))
 
 
-# The keys of a purchase message and of a view message, in the order in which they are sent.
+# The keys of each kind of message, in the order in which they are sent.
 TRANSACTION_FORMAT = MessageFormat(
     (
         Field("transaction_id", _ID, required=True),
@@ -116,6 +114,24 @@ VIEW_FORMAT = MessageFormat(
         Field("view_duration", _COUNT),
     )
 )
+INTERACTION_FORMAT = MessageFormat(
+    (
+        Field("interaction_id", _TEXT, required=True),
+        Field("customer_id", _QUOTABLE_ID),
+        Field("product_id", _QUOTABLE_ID),
+        Field("timestamp", _TIME, stored_as="event_time"),
+        Field("interaction_type", _TEXT),
+        Field("details", _TEXT),
+    )
+)
+LOG_FORMAT = MessageFormat(
+    (
+        Field("log_id", _TEXT, required=True),
+        Field("timestamp", _TIME, stored_as="event_time"),
+        Field("level", _TEXT, stored_as="log_level"),
+        Field("message", _TEXT),
+    )
+)
 
 
 def with_json_object(messages: DataFrame, text: Column, object_type: str) -> DataFrame:
