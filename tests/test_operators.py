@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, settings
 from tillflow.operators.cooccurrence import count_pairs, pair_occurrences
 from tillflow.operators.joins import fits_broadcast, lookup
+from tillflow.operators.neighbours import nearest_items
 from tillflow.operators.ordered import (
     accumulate,
     as_of_join,
@@ -142,3 +143,25 @@ def test_a_group_with_twenty_billion_pairs_forms_none(spark):
     giant = spark.range(200_000).select(F.lit(0).alias("group"), F.col("id").alias("item"))
     others = frame(spark, [(1, 5), (1, 6), (2, 5), (2, 6), (2, 8), (3, 9), (3, -1)], "group int, item bigint")
     assert_rows(count_pairs(giant.union(others), 2), [(5, 6, 3), (5, 8, 2), (6, 8, 2)])
+
+
+@pytest.mark.parametrize("large_groups", [3, 8])
+def test_nearest_items_are_exact_with_large_and_small_groups(spark, large_groups):
+    draw = random.Random(5)
+    groups = [draw.sample(range(60), size) for size in [35] * large_groups + [2, 3, 4] * 15]
+    held_by = {item: {number for number, items in enumerate(groups) if item in items} for item in range(60)}
+    expected = []
+    for item, own in held_by.items():
+        shared = {other: len(own & theirs) for other, theirs in held_by.items() if len(own & theirs) > 1}
+        shared.pop(item, None)
+        nearest = sorted(shared, key=lambda other: (-Fraction(shared[other] ** 2, len(held_by[other])), other))[:3]
+        expected += [(item, place, other, shared[other]) for place, other in enumerate(nearest, 1)]
+
+    members = frame(spark, [(number, item) for item in held_by for number in held_by[item]], "group int, item int")
+    assert_rows(nearest_items(members, 2, 3, tile_size=4).drop("similarity"), expected)
+
+
+def test_two_groups_that_share_five_billion_pairs_form_few(spark):
+    members = spark.range(200_000).select((F.col("id") % 2).alias("group"), F.floor(F.col("id") / 2).alias("item"))
+    nearest = nearest_items(members, 2, 5)
+    assert_rows(nearest.groupBy("other").count(), [*((other, 99_999) for other in range(5)), (5, 5)])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import top_per_group
+from tillflow.operators.unions import stack
 from tillflow.scratch import checkpoint, scratch_table
 
 # A group of more items is large. What the filter leaves of it is compared in tiles of about this many items.
@@ -22,17 +23,24 @@ TILE_SIZE = 100
 PAIR = ("item_a", "item_b")
 
 
-def count_pairs(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Each qualifying pair, `item_a` below `item_b`, with the number of groups `shared`."""
-    qualifies = F.col("shared") >= min_shared
+def count_pairs(
+    members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE, also: DataFrame | None = None
+) -> DataFrame:
+    """Each qualifying pair, `item_a` below `item_b`, with the number of groups `shared`.
+
+    The pairs in `also` are counted however few groups they share.
+    """
     split = _Split.of(members, min_shared, tile_size)
-    counts = split.meetings().groupBy(*PAIR).agg(F.count("*").alias("shared"))
+    meetings = split.meetings() if also is None else stack(split.meetings(), also)
+    needed = F.min(F.when(F.isnull("group"), 0).otherwise(min_shared)).alias("needed")
+    counts = meetings.groupBy(*PAIR).agg(needed, F.count("group").alias("shared"))
+    qualifies, keys = F.col("shared") >= F.col("needed"), [*PAIR, "needed"]
     if split.has_large_groups:
         counts = checkpoint(counts)
-        raised = split.set_aside_meetings(counts).groupBy(*PAIR).agg((F.max("shared") + F.count("*")).alias("shared"))
+        raised = split.set_aside_meetings(counts).groupBy(*keys).agg((F.max("shared") + F.count("*")).alias("shared"))
         # Most pairs met once and were not raised; leaving them out here spares them a second shuffle.
-        counts = counts.where(qualifies).unionByName(raised).groupBy(*PAIR).agg(F.max("shared").alias("shared"))
-    return counts.where(qualifies)
+        counts = counts.where(qualifies).unionByName(raised).groupBy(*keys).agg(F.max("shared").alias("shared"))
+    return counts.where(qualifies).drop("needed")
 
 
 def pair_occurrences(members: DataFrame, min_shared: int, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -8,7 +8,7 @@ from tillflow.functions.times import utc_day
 from tillflow.functions.validation import present
 from tillflow.operators.cooccurrence import count_pairs
 from tillflow.operators.joins import lookup
-from tillflow.operators.ranking import top_per_group
+from tillflow.operators.neighbours import nearest_items
 from tillflow.scratch import checkpoint, scratch_table
 
 # One shared basket or buyer may be chance.
@@ -38,37 +38,16 @@ def bought_together(transactions: DataFrame) -> DataFrame:
         F.col("shared").alias("basket_count"),
         ratio("shared", "count_a").alias("confidence_a"),
         ratio("shared", "count_b").alias("confidence_b"),
-        (F.col("shared") * all_baskets / _count_product()).alias("lift"),
+        (F.col("shared") * all_baskets / (F.col("count_a").cast("double") * F.col("count_b"))).alias("lift"),
     )
 
 
 def similar_products(transactions: DataFrame, count: int = 5) -> DataFrame:
     """Each product's nearest others by the cosine similarity of their buyers; ties go to the lower id."""
-    buyers = _products_by(transactions, F.col("customer_id"))
-    pairs = with_item_counts(checkpoint(count_pairs(buyers, MIN_SHARED)), buyers)
-    directions = [
-        F.struct(
-            F.col(f"item_{own}").alias("product_id"),
-            F.col(f"item_{other}").alias("similar_id"),
-            F.col(f"count_{other}").alias("their_buyers"),
-        )
-        for own, other in ("ab", "ba")
-    ]
-    neighbours = pairs.select(
-        F.inline(F.array(*directions)),
-        F.col("shared").alias("shared_buyers"),
-        (F.col("shared") / F.sqrt(_count_product())).alias("similarity"),
-    )
-    # This orders one product's neighbours like `similarity`, but has no root whose rounding could split a tie.
-    closeness = F.pow("shared_buyers", 2) / F.col("their_buyers")
-    nearest = top_per_group(neighbours, ["product_id"], [closeness.desc(), "similar_id"], count)
-    return nearest.select("product_id", "place", "similar_id", "shared_buyers", "similarity")
+    nearest = nearest_items(_products_by(transactions, F.col("customer_id")), MIN_SHARED, count)
+    return nearest.toDF("product_id", "place", "similar_id", "shared_buyers", "similarity")
 
 
 def _products_by(transactions: DataFrame, group: Column) -> DataFrame:
     sales = transactions.where(is_sale() & present("customer_id", "product_id"))
     return checkpoint(sales.select(group.alias("group"), F.col("product_id").alias("item")).distinct())
-
-
-def _count_product() -> Column:
-    return F.col("count_a").cast("double") * F.col("count_b")
