@@ -78,6 +78,12 @@ class _Maker(random.Random):
         ]
         return sorted(rows, key=lambda row: row["processing_time"])
 
+    def exported(self, documents: list[dict]) -> list[dict]:
+        """The documents under object ids, some of which come twice, and in another order."""
+        numbers = self.sample(range(1, 5 * len(documents)), len(documents))
+        ids = [f"{self.randrange(8 * len(documents)):024x}" for _ in documents]
+        return [{"export_id": number, "_id": id_} | fields for number, id_, fields in zip(numbers, ids, documents)]
+
     def messages(self, events: list[dict], topic: str) -> list[dict]:
         rows, offset = [], 2**18 - 60
         for event in self.with_copies(events):
@@ -186,4 +192,28 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "product_feed": make.with_copies(feed),
         "user_interactions": make.with_copies(interactions),
         "system_logs": make.with_copies(logs),
+        **_awkward_export(make),
+    }
+
+
+def _awkward_export(make: _Maker) -> dict[str, list[dict]]:
+    ids = ["7", "13", "9", "10", " 13 ", "+007", "-1", "", "1.0", "1e2", "12\n", "١٢", "x", str(2**63)]
+    prices = ["12.5", " 12.555 ", "-0.005", "12.", ".5", "1.2E+2", "1e-3", "1e12", "9999999999.995", "NaN", ""]
+    floats = [10.1, 2.675, 1.005, 4.25, -4.25, 9.95, 1e15, float("nan"), float("inf")]
+    customers = [
+        {"customer_id": customer_id} | make.row(name=NAMES, location=TEXTS, account_created=["2024-01-02", "2024-1-2"])
+        for customer_id in (-1, 1, 1, 2, 2, 3, 4)
+    ]
+    products = [{"product_id": number % 6} | make.row(name=TEXTS, price=floats, rating=floats) for number in range(40)]
+    purchases = [make.purchase() | make.row(customer_id=ids, price=[12.0]) for _ in range(60)]
+    views = [
+        make.row(view_id=ids, customer_id=ids, product_id=ids, price=prices, timestamp=make.time)
+        | {"processingTime": make.time()}
+        for _ in range(90)
+    ]
+    return {
+        "customer_documents": make.exported(customers),
+        "product_documents": make.exported(products),
+        "transaction_documents": make.exported(purchases),
+        "view_documents": make.exported(views),
     }

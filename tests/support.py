@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import files, sql
@@ -34,6 +35,7 @@ _PARTLY_DEFINED = {
     "ingest_product_views": "accepted_views",
     "publish_transactions": "numbered_purchases",
     "publish_product_views": "numbered_views",
+    "relay_interactions_and_logs": "relayed_records",
 }
 
 
@@ -162,12 +164,13 @@ def dying_before(marker: str) -> Iterator[None]:
     """Expect the block to be interrupted just before it creates a marker file whose path matches `marker`."""
     touch = files.touch
 
-    def touch_or_die(spark: SparkSession, path: str) -> None:
+    def touch_or_die(spark: SparkSession, path: str) -> bool:
         if re.search(marker, path):
             Path(path).unlink(missing_ok=True)
-            raise Interrupted(path)
-        touch(spark, path)
+            raise Interrupted(f"interrupted before {path}")
+        return touch(spark, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Interrupted):
+    errors = (Interrupted, StreamingQueryException)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(errors, match="interrupted before"):
         patch.setattr(files, "touch", touch_or_die)
         yield

@@ -3,7 +3,9 @@
 All addresses here are made up for the tests.
 """
 
+import json
 import pickle
+import time
 import uuid
 from datetime import date, datetime
 from decimal import Decimal
@@ -17,18 +19,23 @@ from pyspark.sql.datasource import (
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
+from pyspark.sql.types import StructType
 
-from tests.support import assert_rows, make_shop
+from tests.awkward_shop import awkward_tables
+from tests.support import assert_as_defined, assert_rows, deliver, forget_last_batches, frame, make_shop
 from tillflow.jobs.exports import publish_kpi_tables
 from tillflow.jobs.imports import import_collections
 from tillflow.jobs.publishing import publish_product_views
+from tillflow.reports import last_stored_ids
 from tillflow.sinks.stores import open_store
 from tillflow.sinks.versions import VersionedFolder
 from tillflow.sources import topics
 from tillflow.sources.feeds import VIEW_FEED
-from tillflow.sources.tables import CUSTOMERS, PRODUCTS, VIEWS
-from tillflow.streaming.ingest import start_consumer
+from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, VIEWS
+from tillflow.streaming.ingest import ingest_product_views, ingest_transactions, start_consumer
+from tillflow.streaming.kpis import topics_to_kpi_collections
 from tillflow.streaming.runner import CATCH_UP, StreamJob
+from tillflow.streaming.signups import signups_to_published_views
 
 DATABASE = "mongodb://store.example/shop"
 
@@ -36,7 +43,8 @@ DATABASE = "mongodb://store.example/shop"
 def register_stand_in(spark, format_name: str, folder: Path, collections: dict[str, list[dict]] | None = None):
     """Register a format that keeps what is written to it, streams that back, and serves `collections` to readers.
 
-    Returns a function that lists the (writer's options, row) pairs written so far.
+    Returns a function that lists the (writer's options, row) pairs written so far. As a topic, it gives its reader's
+    options as the name of each message's topic.
     """
     folder.mkdir()
 
@@ -48,23 +56,27 @@ def register_stand_in(spark, format_name: str, folder: Path, collections: dict[s
             self.options = dict(options)
 
         def write(self, rows):
-            (folder / uuid.uuid4().hex).write_bytes(pickle.dumps([(self.options, row.asDict()) for row in rows]))
+            entries = [(self.options, row.asDict()) for row in rows]
+            (folder / f"{time.time_ns()}-{uuid.uuid4().hex}").write_bytes(pickle.dumps(entries))
             return WriterCommitMessage()
 
     class CollectionReader(DataSourceReader):
         def __init__(self, options, schema):
-            self.rows = [tuple(map(document.get, schema.names)) for document in collections[options["collection"]]]
+            name = options["collection"]
+            added = [row for target, row in written() if target["collection"] == name]
+            current = {document["_id"]: document for document in [*(collections or {}).get(name, []), *added]}
+            self.rows = [tuple(map(document.get, schema.names)) for document in current.values()]
 
         def read(self, partition):
             return iter(self.rows)
 
     class TopicReader(SimpleDataSourceStreamReader):
         def __init__(self, options):
-            self.topic = options["subscribe"]
-            assert options["startingOffsets"] == "earliest"
+            self.topic = json.dumps(dict(options))
+            self.from_latest = options["startingOffsets"] == "latest"
 
         def initialOffset(self):
-            return {"offset": 0}
+            return {"offset": 1 if self.from_latest else 0}
 
         def read(self, start):
             values = [row["value"] for _, row in written()]
@@ -80,7 +92,7 @@ def register_stand_in(spark, format_name: str, folder: Path, collections: dict[s
             return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
 
         def writer(self, schema, overwrite):
-            return Writer(self.options)
+            return Writer({**self.options, "overwrite": overwrite} if overwrite else self.options)
 
         def reader(self, schema):
             return CollectionReader(self.options, schema)
@@ -109,7 +121,7 @@ def test_a_view_travels_through_kafka_into_a_collection(spark, tmp_path, output_
     with StreamJob(spark, f"{output_dir}/consumer", CATCH_UP) as job:
         start_consumer(job, VIEW_FEED, topics.open_topic(spark, topic), f"{DATABASE}.views?w=majority")
 
-    [(send_options, _)], [(store_options, document)] = sent(), stored()
+    [(send_options, message)], [(store_options, document)] = sent(), stored()
     assert send_options == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "failondataloss": "false",
@@ -121,15 +133,78 @@ def test_a_view_travels_through_kafka_into_a_collection(spark, tmp_path, output_
         "collection": "views",
         "operationtype": "replace",
     }
-    assert document.items() >= {"_id": 3, "view_id": 1, "cname": "Ann Lee", "msg_partition": 3}.items()
+    assert message["key"] == b"1"
+    assert document.items() >= {"_id": f"{3:024x}", "view_id": "1", "cname": "Ann Lee", "msg_partition": 3}.items()
 
 
-def test_kpi_tables_are_pushed_under_their_keys(spark, tmp_path, output_dir):
+@pytest.mark.parametrize(("from_latest", "start"), [(False, "earliest"), (True, "latest")])
+def test_a_kafka_reader_gets_its_starting_position_and_options(spark, tmp_path, monkeypatch, from_latest, start):
+    monkeypatch.setattr(topics, "KAFKA_FORMAT", "kafka_stand_in")
+    register_stand_in(spark, "kafka_stand_in", tmp_path / "sent")
+    topic = topics.open_topic(spark, "kafka://one.example:9092/views?failOnDataLoss=false")
+    topic.publish(frame(spark, [("1", "old"), ("2", "new")], "key string, payload string"), 0, str(tmp_path))
+    with StreamJob(spark, None, CATCH_UP) as job:
+        received = job.append("messages", topic.stream(job.progress_dir("messages"), from_latest))
+    options = json.loads(received.read().first().topic)
+    assert options.items() >= {"subscribe": "views", "startingoffsets": start, "failondataloss": "false"}.items()
+    assert received.read().count() == 2 - from_latest
+
+
+def test_what_is_ingested_into_collections_is_imported_unchanged(spark, awkward_shop, tmp_path, output_dir):
+    register_stand_in(spark, "mongodb", tmp_path / "stored")
+    ingests = {"transactions": ingest_transactions, "product_views": ingest_product_views}
+    stored = {name: run(spark, awkward_shop, output_dir, store=f"{DATABASE}.{name}") for name, run in ingests.items()}
+    import_collections(spark, DATABASE, str(tmp_path / "import"))
+
+    shop = VersionedFolder(spark, str(tmp_path / "import")).current()
+    for name, table in (("transactions", TRANSACTIONS), ("product_views", VIEWS)):
+        assert_as_defined(stored[name], ingests[name], awkward_shop)
+        in_order = stored[name].orderBy("msg_offset", "msg_partition").drop("msg_offset", "msg_partition").collect()
+        assert table.read(spark, shop).orderBy("doc_id").drop("doc_id").collect() == in_order
+        assert all(row.processing_time for row in in_order)
+
+
+def test_live_kpis_upsert_only_the_documents_that_change(spark, tmp_path, output_dir):
+    stored = register_stand_in(spark, "mongodb", tmp_path / "stored")
+    tables = awkward_tables()
+    shop = make_shop(tmp_path, transaction_messages=tables["transaction_messages"])
+    topics_to_kpi_collections(spark, shop, output_dir, database=DATABASE)
+    forget_last_batches(output_dir)
+    topics_to_kpi_collections(spark, shop, output_dir, database=DATABASE)
+    written_before = len(stored())
+
+    deliver(shop, view_messages=tables["view_messages"][:2])
+    result = topics_to_kpi_collections(spark, shop, output_dir, database=DATABASE)
+    assert_as_defined(result, topics_to_kpi_collections, shop)
+    assert 3 <= len(stored()) - written_before <= 6
+
+
+def test_producers_work_on_the_live_collections(spark, tmp_path, output_dir):
+    collections = {
+        "products": [{"_id": "b1", "product_id": 7, "name": "Lamp"}],
+        "product_views": [{"_id": "c1", "view_id": "9"}, {"_id": "c2", "view_id": "10"}],
+    }
+    stored = register_stand_in(spark, "mongodb", tmp_path / "stored", collections)
+    shop = make_shop(
+        tmp_path,
+        customer_signups=[{"signup_id": 1, "customer_name": "Ann Lee", "address": "1 Kiln Row"}],
+        raw_views=[{"request_id": 1, "customer_id": 1, "product_id": 7, "event_time": datetime(2025, 2, 1)}],
+    )
+    for publish in (signups_to_published_views, publish_product_views):
+        published = publish(spark, shop, f"{output_dir}/{publish.__name__}", database=DATABASE)
+        assert_rows(published.select("view_id", "cname", "pname"), [(11, "Ann Lee", "Lamp")])
+    [(options, document)] = stored()
+    assert options["collection"] == "customers" and len(document["_id"]) == 24
+    assert document.items() >= {"customer_id": 1, "name": "Ann Lee", "location": "1 Kiln Row"}.items()
+
+
+def test_kpi_tables_replace_their_collections(spark, tmp_path, output_dir):
     stored = register_stand_in(spark, "mongodb", tmp_path / "stored")
     shop = make_shop(tmp_path, product_views=[{"customer_id": 4, "product_id": 7, "event_time": datetime(2024, 5, 6)}])
     publish_kpi_tables(spark, shop, output_dir, DATABASE)
     pushed = {options["collection"]: (row["_id"], row["view_count"]) for options, row in stored()}
     assert pushed == {"kpis_by_day": (date(2024, 5, 6), 1), "kpis_by_product": (7, 1), "kpis_by_customer": (4, 1)}
+    assert all(options["overwrite"] for options, _ in stored())
 
 
 def test_collections_become_typed_tables_in_the_order_of_insertion(spark, tmp_path, output_dir):
@@ -140,11 +215,10 @@ def test_collections_become_typed_tables_in_the_order_of_insertion(spark, tmp_pa
         "product_views": [{"_id": "c2", "view_id": "10", "price": "10.1"}, {"_id": "c1", "view_id": "9", "price": "?"}],
     }
     register_stand_in(spark, "mongodb", tmp_path / "stored", collections)
-    counters = import_collections(spark, DATABASE, output_dir).select("source_table", "last_id")
-    last_ids = {"shop_customers": 4, "shop_products": 7, "shop_transactions": 0, "product_views": 10}
-    assert_rows(counters, last_ids.items())
-
+    import_collections(spark, DATABASE, output_dir)
     shop = VersionedFolder(spark, output_dir).current()
+    last_ids = {"shop_customers": 4, "shop_products": 7, "shop_transactions": 0, "product_views": 10}
+    assert_rows(last_stored_ids(spark, shop).select("source_table", "last_id"), last_ids.items())
     assert_rows(CUSTOMERS.read(spark, shop).select("address", "account_created"), [("1 Kiln Row", date(2024, 1, 2))])
     assert_rows(PRODUCTS.read(spark, shop), [(1, 7, "Lamp", None, Decimal("10.10"), None, Decimal("4.3"))])
     assert_rows(VIEWS.read(spark, shop).select("doc_id", "view_id", "price"), [(1, 9, None), (2, 10, Decimal("10.10"))])
@@ -152,4 +226,4 @@ def test_collections_become_typed_tables_in_the_order_of_insertion(spark, tmp_pa
 
 def test_a_collection_must_be_named(spark):
     with pytest.raises(ValueError, match="collection"):
-        open_store(spark, DATABASE)
+        open_store(spark, DATABASE, StructType())

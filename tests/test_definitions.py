@@ -3,14 +3,14 @@
 import pytest
 
 from tests.support import assert_as_defined, is_defined
-from tillflow.commands import JOBS, REPORTS, TABLE_COMMANDS
+from tillflow.commands import COMMANDS, JOBS, REPORTS
 
 
 def name_of(command) -> str:
     return command.__name__
 
 
-@pytest.mark.parametrize("command", list(filter(is_defined, TABLE_COMMANDS)), ids=name_of)
+@pytest.mark.parametrize("command", list(filter(is_defined, COMMANDS.values())), ids=name_of)
 def test_on_the_sample_shop(spark, sample_shop, command):
     assert assert_as_defined(command(spark, sample_shop), command, sample_shop) > 0
 
@@ -20,7 +20,7 @@ def test_on_awkward_rows_with_the_plans_of_large_data(spark, as_if_large, awkwar
     assert assert_as_defined(command(spark, awkward_shop), command, awkward_shop) > 0
 
 
-@pytest.mark.parametrize("command", TABLE_COMMANDS, ids=name_of)
+@pytest.mark.parametrize("command", COMMANDS.values(), ids=name_of)
 def test_on_empty_tables(spark, empty_shop, command):
     result = command(spark, empty_shop)
     if is_defined(command):

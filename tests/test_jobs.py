@@ -1,14 +1,26 @@
 """What batch jobs leave behind, and what happens when they run again."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_shop import awkward_tables
 from tests.support import assert_as_defined, assert_rows, deliver, dying_before, frame, make_shop, sql_rows
-from tillflow.jobs import archives, catch_up, daily_sales, exports, master_data, publishing, repairs
+from tillflow.jobs import (
+    archives,
+    catch_up,
+    daily_sales,
+    exports,
+    imports,
+    master_data,
+    publishing,
+    registration,
+    repairs,
+)
 from tillflow.sinks import ReadBackError
 from tillflow.sinks.csv_files import CSV_DIALECT, write_checked_csv
 from tillflow.sinks.versions import VersionedFolder
@@ -68,10 +80,10 @@ def test_later_requests_continue_the_counter_and_change_no_earlier_id(spark, tmp
 
 
 @pytest.mark.parametrize(
-    ("register", "table"), [(master_data.register_customers, CUSTOMERS), (master_data.register_products, PRODUCTS)]
+    ("register", "table"), [(registration.register_customers, CUSTOMERS), (registration.register_products, PRODUCTS)]
 )
 def test_registration_appends_once_and_keeps_the_existing_rows(spark, awkward_shop, output_dir, register, table):
-    with dying_before(f"{table.name}.*batch_id=1"):
+    with dying_before(f"{table.name}.*registered/batch_id=0"):
         register(spark, awkward_shop, output_dir)
     register(spark, awkward_shop, output_dir)
     added = register(spark, awkward_shop, output_dir)
@@ -90,12 +102,69 @@ def test_merging_twice_changes_nothing(spark, awkward_shop, output_dir, merge):
 
 def test_daily_sales_resume_with_the_first_load_not_applied(spark, awkward_shop, output_dir):
     upsert = daily_sales.upsert_daily_sales
-    with dying_before("_applied/batch_id=20243"):
+    with dying_before("_applied/batch_id=2"):
         upsert(spark, awkward_shop, output_dir)
     upsert(spark, awkward_shop, output_dir)
     assert_as_defined(upsert(spark, awkward_shop, output_dir), upsert, awkward_shop)
 
 
+@pytest.mark.parametrize(
+    ("job", "written"),
+    [
+        (daily_sales.upsert_daily_sales, "daily_sales"),
+        (catch_up.merge_new_transactions, "transactions"),
+        (publishing.replay_transactions_to_topic, "transactions"),
+        (publishing.replay_views_to_topic, "product_views"),
+    ],
+)
+def test_a_rerun_on_a_grown_store_equals_a_first_run(spark, tmp_path, output_dir, job, written):
+    stores = {name: awkward_tables()[name] for name in ("shop_transactions", "product_views")}
+    shop = make_shop(tmp_path)
+    for half in range(2):
+        deliver(shop, **{name: rows[half::2] for name, rows in stores.items()})
+        result = job(spark, shop, output_dir)
+    assert_rows(result, expected := job(spark, shop).collect())
+    assert spark.read.parquet(f"{output_dir}/{written}").count() == len(expected)
+
+
+@pytest.mark.parametrize(
+    ("register", "table"), [(registration.register_customers, CUSTOMERS), (registration.register_products, PRODUCTS)]
+)
+def test_the_copy_of_the_master_data_follows_the_original(spark, tmp_path, output_dir, register, table):
+    request = {"signup_id": 1, "feed_id": 1, "customer_name": "Ann Lee", "product_name": "Lamp", "price": Decimal(1)}
+    shop = make_shop(tmp_path, customer_signups=[request], product_feed=[request])
+    for doc_id, counter in ((1, 10), (2, 5)):
+        deliver(shop, **{table.name: [{"doc_id": doc_id, "customer_id": counter, "product_id": counter}]})
+        register(spark, shop, output_dir)
+    copy = table.read(spark, output_dir).collect()
+    assert sorted(row[1] for row in copy) == [5, 10, 11] and len({row.doc_id for row in copy}) == 3
+
+
+def test_two_producers_on_one_topic_never_share_a_position(spark, awkward_shop, tmp_path):
+    topic = str(tmp_path / "topic")
+    published = publishing.publish_transactions(spark, awkward_shop, str(tmp_path / "live"), topic)
+    replayed = publishing.replay_transactions_to_topic(spark, awkward_shop, str(tmp_path / "replay"), topic)
+    messages = TRANSACTION_FORMAT.decode(FolderTopic(spark, topic).read()).collect()
+    assert len({(row.msg_partition, row.msg_offset) for row in messages}) == published.count() + replayed.count()
+    assert all(int(row.msg_key) == row.transaction_id for row in messages)
+    with pytest.raises(ValueError, match="lasting output folder"):
+        publishing.publish_transactions(spark, awkward_shop, topic=topic)
+
+
+def test_an_import_lists_what_it_could_not_convert(spark, tmp_path, output_dir):
+    documents = [
+        {"export_id": 1, "_id": "b", "view_id": "superseded"},
+        {"export_id": 2, "_id": "b", "view_id": " +10 ", "customer_id": "1.0", "price": "1e-99999999999"},
+        {"export_id": 3, "_id": "a", "view_id": "9", "price": "1e99999999999"},
+    ]
+    imports.import_collections(spark, make_shop(tmp_path, view_documents=documents), output_dir)
+    views = current(spark, output_dir, "product_views.parquet")
+    assert views.dtypes == VIEWS.read(spark, str(tmp_path / "shop")).dtypes
+    assert_rows(views.select("doc_id", "view_id", "price"), [(1, 9, None), (2, 10, Decimal(0))])
+    lost = [("product_views", "a", "price", "1e99999999999"), ("product_views", "b", "customer_id", "1.0")]
+    assert_rows(current(spark, output_dir, "unconverted"), lost)
+
+
 def test_the_quarantine_keeps_the_original_bytes(spark, awkward_shop, output_dir):
     catch_up.rejected_messages(spark, awkward_shop, output_dir)
     sent = dict(sql_rows("SELECT msg_offset, msg_value FROM view_messages", awkward_shop))
@@ -142,7 +211,7 @@ def test_archiving_one_month_again_leaves_the_others_alone(spark, tmp_path, outp
     assert VIEWS.read(spark, output_dir).count() == 4
 
 
-@pytest.mark.parametrize("job", [archives.archive_views_by_month, master_data.register_customers])
+@pytest.mark.parametrize("job", [archives.archive_views_by_month, registration.register_customers])
 def test_a_table_is_never_copied_into_itself(spark, empty_shop, job):
     with pytest.raises(ValueError, match="into itself"):
         job(spark, empty_shop, f"file://{empty_shop}/")

@@ -1,12 +1,16 @@
 """Properties of the physical plans that no result shows, but that decide the cost on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tillflow import reports
+from tests.support import assert_rows, sql_rows
+from tillflow import reports, sql
+from tillflow.jobs.archives import archive_transactions_by_month
 from tillflow.sources.feeds import PURCHASE_FEED
 from tillflow.sources.messages import rejects
+from tillflow.sources.tables import Period
 
 
 @pytest.fixture
@@ -48,3 +52,16 @@ def test_rankings_are_cut_before_the_shuffle(spark, awkward_shop, plan_of):
 @pytest.mark.parametrize("report", [reports.rating_vs_sales, reports.customer_overview, reports.orphan_references])
 def test_large_master_data_is_not_broadcast(spark, as_if_large, awkward_shop, plan_of, report):
     assert "Broadcast" not in plan_of(report(spark, awkward_shop))
+
+
+def test_a_report_on_a_period_reads_only_its_months_of_the_archive(spark, awkward_shop, output_dir, plan_of):
+    archive_transactions_by_month(spark, awkward_shop, output_dir)
+    days = date(2024, 3, 9), date(2024, 7, 1)
+    within = f"FROM main.shop_transactions WHERE date_time >= '{days[0]}' AND date_time < '{days[1]}'"
+    statement = f"WITH shop_transactions AS ({within}) FROM ({sql.definition('status_payment_cube')})"
+    for folder in (awkward_shop, output_dir):
+        report = reports.status_payment_cube(spark, Period(folder, *days))
+        plan = plan_of(report)
+        assert_rows(report, sql_rows(statement, awkward_shop))
+        assert re.search(r"PushedFilters: .*LessThan\(date_time", plan)
+    assert re.search(r"PartitionFilters: .*event_month#\d+ >= 2024-03-01", plan)

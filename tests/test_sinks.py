@@ -6,28 +6,64 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import Interrupted, assert_rows, dying_before, frame
 from tillflow.scratch import checkpoint, scratch_scope, shared_folder
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.history import History
 from tillflow.sinks.keyed import KeyedTable
 from tillflow.sinks.upserts import UpsertTable, add_by, replace_by
 from tillflow.sinks.versions import VersionedFolder
+from tillflow.sources.tables import read_parquet
 
 COUNTS = "key string, count bigint, part int"
 
 
-def test_a_batch_is_invisible_until_complete_and_then_final(spark, output_dir):
+def test_a_batch_is_invisible_until_written_and_then_final(spark, output_dir):
     table = BatchTable(spark, output_dir)
     table.append(spark.range(1), 0)
+    with pytest.raises(Exception, match="made up for the test"):
+        table.append(spark.range(100, 200).where("id < 190 OR raise_error('made up for the test') IS NULL"), 1)
+    assert_rows(read_parquet(spark, output_dir, "id bigint"), [(0,)])
+
     with dying_before("batch_id=1"):
-        table.append(spark.range(100, 200), 1)
+        table.append(spark.range(1, 2), 1)
     assert_rows(table.read(), [(0,)])
-
-    table.append(spark.range(1, 2), 1)
+    seen = read_parquet(spark, output_dir, "id bigint").inputFiles()
     table.append(spark.range(300, 400), 1)
     assert_rows(table.read(), [(0,), (1,)])
+    assert sorted(table.read().inputFiles()) == sorted(seen)
+
+
+def test_a_move_that_an_object_store_left_half_done_is_finished(spark, output_dir):
+    table = BatchTable(spark, output_dir)
+    with dying_before("batch_id=0"):
+        table.append(spark.range(0, 4, 1, 4), 0)
+    left_behind = next(Path(output_dir, "batch_id=0").glob("part-*"))
+    Path(output_dir, "_unpublished-0").mkdir()
+    left_behind.rename(Path(output_dir, "_unpublished-0", left_behind.name))
+    table.append_missing(spark.range(5), "id")
+    assert_rows(table.read(), [(number,) for number in range(5)])
+
+
+def test_a_history_reads_few_folders_and_only_those_of_the_slots_asked_for(spark, output_dir):
+    schema = "day bigint, batch bigint"
+    history = History(spark, output_dir, StructType.fromDDL(schema), F.col("day"), fan_in=3)
+    batches = [[(-1, batch), (7 * batch, batch)] + [(500, batch)] * (batch % 4 == 0) for batch in range(10)]
+    for batch_id, rows in enumerate(batches):
+        if batch_id == 8:
+            with dying_before("_applied"):
+                history.append(frame(spark, rows, schema), batch_id)
+        history.append(frame(spark, rows, schema), batch_id)
+
+    for before in (0, 2, 8, 10):
+        assert_rows(history.read(range(-9, 501), before), sum(batches[:before], []))
+    hot = history.read({-1, 15}, before=10)
+    assert_rows(hot, [(-1, batch) for batch in range(10)])
+    folders = {"/".join(Path(file).parts[-3:-1]) for file in hot.inputFiles()}
+    assert folders == {"period=-1/batch_id=8", "period=-1/batch_id=9", "period=2/batch_id=2"}
 
 
 def test_increments_count_once_if_the_writer_dies_after_swapping_them_in(spark, output_dir):

@@ -1,6 +1,7 @@
 """Streams give the same result however they are batched, stopped and restarted."""
 
 import json
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -10,18 +11,53 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import TICK, awkward_tables
-from tests.support import assert_as_defined, assert_rows, deliver, forget_last_batches, is_defined, make_shop, sql_rows
+from tests.support import (
+    assert_as_defined,
+    assert_rows,
+    deliver,
+    dying_before,
+    forget_last_batches,
+    is_defined,
+    make_shop,
+    sql_rows,
+)
 from tillflow import reports
 from tillflow.commands import STREAMS
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import VIEW_FEED
-from tillflow.sources.tables import ALL_TABLES
-from tillflow.streaming import dashboards, enrich, ingest, lateness, monitoring, relay, reminders, tail, windows
-from tillflow.streaming.progress import RowsDroppedError
+from tillflow.sources.tables import ALL_TABLES, CUSTOMER_DOCUMENTS
+from tillflow.sources.topics import FolderTopic
+from tillflow.streaming import (
+    dashboards,
+    enrich,
+    ingest,
+    lateness,
+    monitoring,
+    records,
+    relay,
+    reminders,
+    signups,
+    tail,
+    windows,
+)
 from tillflow.streaming.runner import Pace, StreamJob
 
 NOON = datetime(2024, 5, 6, 12)
 
+MASTER_DATA = (
+    *("shop_customers", "shop_products", "product_feed", "customer_signups"),
+    *("customer_documents", "product_documents", "view_documents"),
+)
+
+# The streams that a watermark would make depend on the order of their input, and the table that each writes.
+EVENT_TIME_STREAMS = {
+    windows.stream_views_tumbling: "hourly_views",
+    windows.stream_sessions: "sessions",
+    windows.stream_sales_sliding: "sliding_sales",
+    windows.stream_conversions: "conversions",
+    lateness.stream_late_views: "late_views",
+}
+
 # What each side output must hold in the end, as a count over the input.
 SIDE_OUTPUTS = {
     "stream_views_tumbling": (
@@ -69,7 +105,9 @@ def purchase_message(offset: int, partition: int = 0) -> dict:
 @pytest.mark.parametrize("command", list(filter(is_defined, STREAMS)), ids=lambda command: command.__name__)
 def test_input_in_instalments_with_a_crash_in_between(spark, as_if_large, tmp_path, output_dir, command):
     tables = awkward_tables()
-    catalog = {name: tables.pop(name) for name in ("shop_customers", "shop_products", "product_feed")}
+    catalog = {name: tables.pop(name) for name in MASTER_DATA}
+    if command is signups.signups_to_published_views:
+        tables["raw_views"].sort(key=lambda request: request["request_id"])
     shop = make_shop(tmp_path, **catalog)
     for third in range(3):
         deliver(shop, **{name: third_of(rows, third) for name, rows in tables.items()})
@@ -95,21 +133,119 @@ def test_a_first_run_before_any_file_has_arrived(spark, tmp_path, command):
     assert_rows(result, [])
 
 
-def test_a_view_stamped_ahead_closes_hours_but_costs_no_row(spark, tmp_path, output_dir):
-    shop = make_shop(tmp_path, product_views=[view(at(10)), view(at(125), arrived=at(110))])
+@pytest.mark.parametrize("command", EVENT_TIME_STREAMS, ids=lambda command: command.__name__)
+@pytest.mark.parametrize("shuffled", [False, True], ids=["files swapped", "rows shuffled"])
+def test_an_unsorted_backlog_taken_file_by_file_with_a_crash(spark, tmp_path, output_dir, command, shuffled):
+    tables = {name: awkward_tables()[name] for name in ("product_views", "shop_transactions")}
+    if shuffled:
+        tables = {name: random.Random(1).sample(rows, len(rows)) for name, rows in tables.items()}
+    shop = make_shop(tmp_path / "a folder")
+    for third in (1, 0, 2):
+        deliver(shop, **{name: third_of(rows, third) for name, rows in tables.items()})
+    with dying_before("(left|added|_applied)/batch_id=2"):
+        command(spark, shop, output_dir, Pace(max_files=1))
+    row_count = assert_as_defined(command(spark, shop, output_dir, Pace(max_files=1)), command, shop)
+    assert spark.read.parquet(f"{output_dir}/{EVENT_TIME_STREAMS[command]}").count() == row_count > 0
+
+
+def test_a_sorted_backlog_closes_windows_as_it_goes(spark, tmp_path, output_dir):
+    for hour in (0, 3, 6):
+        deliver(tmp_path, product_views=[view(at(60 * hour))])
+    windows.stream_views_tumbling(spark, str(tmp_path), output_dir, Pace(max_files=1))
+    written = spark.read.parquet(f"{output_dir}/hourly_views")
+    assert_rows(written.select("window_start", "batch_id"), [(at(0), 1), (at(180), 2)])
+
+
+def test_a_view_for_an_hour_that_was_written_is_set_aside(spark, tmp_path, output_dir):
+    shop = make_shop(tmp_path, product_views=[view(at(10)), view(at(9_000), arrived=at(110))])
     assert_rows(windows.stream_views_tumbling(spark, shop, output_dir), [(NOON, "Books", 1, 1)])
 
-    deliver(shop, product_views=[view(at(55), arrived=at(115)), view(at(130))])
-    assert_rows(windows.stream_views_tumbling(spark, shop, output_dir), [(NOON, "Books", 2, 2)])
-    assert spark.read.parquet(f"{output_dir}/hourly_views").count() == 1
+    deliver(shop, product_views=[view(at(55), arrived=at(115), doc_id=7), view(at(130))])
+    hours = [(NOON, "Books", 1, 1), (at(120), "Books", 1, 1)]
+    assert_rows(windows.stream_views_tumbling(spark, shop, output_dir), hours)
+    assert_rows(spark.read.parquet(f"{output_dir}/hourly_views").drop("batch_id"), hours)
+    assert_rows(spark.read.parquet(f"{output_dir}/late_views").select("doc_id"), [(7,)])
+
+
+def test_a_view_stamped_ahead_closes_nothing_while_the_stream_keeps_running(spark, tmp_path, output_dir, monkeypatch):
+    shop = make_shop(tmp_path, product_views=[view(at(10)), view(at(9_000), arrived=at(110))])
+
+    def deliver_more_and_end(job: StreamJob) -> None:
+        [query] = spark.streams.active
+        query.processAllAvailable()
+        deliver(shop, product_views=[view(at(55), arrived=at(115)), view(at(130))])
+        query.processAllAvailable()
+
+    monkeypatch.setattr(StreamJob, "wait", deliver_more_and_end)
+    hours = windows.stream_views_tumbling(spark, shop, output_dir, Pace(every="100 milliseconds"))
+    assert_rows(hours, [(NOON, "Books", 2, 2)])
+
 
+def test_a_reader_between_a_crash_and_its_retry_counts_each_row_once(spark, tmp_path, output_dir):
+    shop, totals_dir = make_shop(tmp_path, transaction_messages=[purchase_message(1)]), str(tmp_path / "totals")
+    with dying_before("shop_transactions.parquet/batch_id=0"):
+        ingest.ingest_transactions(spark, shop, output_dir)
+    dashboards.stream_customer_totals(spark, output_dir, totals_dir)
+    ingest.ingest_transactions(spark, shop, output_dir)
+    totals = dashboards.stream_customer_totals(spark, output_dir, totals_dir)
+    assert_rows(totals.select("transaction_count", "spend"), [(1, Decimal(5))])
+
+
+@pytest.mark.parametrize("options", [{"store": "elsewhere"}, {"pace": Pace(every="1 second")}])
+def test_a_trial_run_leaves_nothing_behind_and_ends(spark, empty_shop, options):
+    with pytest.raises(ValueError, match="lasting output folder"):
+        ingest.ingest_transactions(spark, empty_shop, **options)
+
+
+def test_a_stream_can_be_watched(spark, tmp_path, capsys):
+    shop = make_shop(tmp_path, transaction_messages=[purchase_message(1)])
+    assert ingest.ingest_transactions(spark, shop, pace=Pace(watch=5)).count() == 1
+    assert "Lamp" in capsys.readouterr().out
 
-def test_input_out_of_its_order_of_arrival_is_not_lost_silently(spark, tmp_path, output_dir):
-    shop = make_shop(tmp_path, product_views=[view(at(600))])
-    windows.stream_views_tumbling(spark, shop, output_dir)
-    deliver(shop, product_views=[view(at(0))])
-    with pytest.raises(RowsDroppedError, match="hourly_views"):
-        windows.stream_views_tumbling(spark, shop, output_dir)
+
+def test_views_of_new_customers_and_products_are_published_from_the_moment_they_are_known(spark, tmp_path, output_dir):
+    midnight = datetime(2024, 5, 6)
+
+    def request(request_id: int, received: datetime, customer_id: int = 5) -> dict:
+        ids = {"request_id": request_id, "customer_id": customer_id, "product_id": 1}
+        return {**ids, "event_time": NOON, "received_time": received}
+
+    shop = make_shop(
+        tmp_path,
+        customer_documents=[{"export_id": 1, "_id": "a", "customer_id": 4}],
+        view_documents=[{"export_id": n, "_id": str(n), "view_id": str(n)} for n in (9, 10)],
+        customer_signups=[{"signup_id": 1, "customer_name": "Ann Lee", "account_created": "2024-05-06"}],
+        product_feed=[{"feed_id": 1, "product_name": "lamp", "price": Decimal("2.125"), "feed_time": NOON}],
+        raw_views=[request(1, midnight - TICK), request(2, midnight), request(3, NOON - TICK), request(4, NOON)],
+    )
+    with dying_before("origin=registered/batch_id=0"):
+        signups.signups_to_published_views(spark, shop, output_dir)
+    deliver(shop, customer_signups=[{"signup_id": 2, "customer_name": "Bo Kim"}], raw_views=[request(5, NOON, 6)])
+    result = signups.signups_to_published_views(spark, shop, output_dir)
+
+    refused = [(1, "unknown_customer"), (2, "unknown_product"), (3, "unknown_product")]
+    assert_rows(result.where("view_id IS NULL").select("request_id", "outcome"), refused)
+    sent = VIEW_FEED.message_format.decode(FolderTopic(spark, f"{output_dir}/raw_views/product_views").read())
+    expected = [(11, "Ann Lee", "Lamp", Decimal("2.12")), (12, "Bo Kim", "Lamp", Decimal("2.12"))]
+    assert_rows(sent.select("view_id", "cname", "pname", "price"), expected)
+    stored = CUSTOMER_DOCUMENTS.read(spark, f"{output_dir}/store").select("customer_id", "name", "account_created")
+    assert_rows(stored, [(4, None, None), (5, "Ann Lee", "2024-05-06"), (6, "Bo Kim", None)])
+
+
+def test_relayed_records_are_sent_once_and_damaged_messages_are_kept(spark, awkward_shop, output_dir, tmp_path):
+    # Made up for the test: two messages that another producer has damaged in the same way.
+    damaged = [{"msg_offset": offset, "msg_partition": 0, "msg_value": b"{"} for offset in (1, 2)]
+    topic = f"{make_shop(tmp_path, view_messages=damaged)}/view_messages.parquet"
+    result = records.relay_interactions_and_logs(spark, awkward_shop, output_dir, log_topic=topic)
+    logs = result.where("source_table = 'system_logs'")
+
+    sent = FolderTopic(spark, topic).read().selectExpr("CAST(msg_key AS STRING)", "CAST(msg_value AS STRING)")
+    assert_rows(sent, logs.select("record_id", "payload").collect())
+    assert_rows(logs.where("record_id IS NULL").select("outcome"), [("quarantined",)] * 2)
+    for row in logs.where("record_id IS NOT NULL").collect():
+        time = row.event_time and row.event_time.isoformat()
+        fields = {"log_id": row.record_id, "timestamp": time, "level": row.log_level, "message": row.message}
+        assert json.loads(row.payload) == fields
 
 
 def test_sessions_are_bridged_and_end_to_the_microsecond(spark, tmp_path, output_dir):
@@ -133,12 +269,12 @@ def test_rows_that_arrive_together_do_not_make_each_other_late_across_batches(sp
 
 
 def test_an_alert_is_withdrawn_when_later_records_dilute_it(spark, tmp_path, output_dir):
-    def records(level: str, count: int) -> list[dict]:
+    def logged(level: str, count: int) -> list[dict]:
         return [{"log_id": f"{level}-{n}", "event_time": NOON, "log_level": level} for n in range(count)]
 
-    shop = make_shop(tmp_path, system_logs=records("ERROR", 3) + records("INFO", 9))
+    shop = make_shop(tmp_path, system_logs=logged("ERROR", 3) + logged("INFO", 9))
     assert_rows(dashboards.stream_error_alerts(spark, shop, output_dir), [(at(-5), 12, 3, 0.25), (NOON, 12, 3, 0.25)])
-    deliver(shop, system_logs=records("ERROR", 3) + records("WARNING", 1))
+    deliver(shop, system_logs=logged("ERROR", 3) + logged("WARNING", 1))
     assert_rows(dashboards.stream_error_alerts(spark, shop, output_dir), [])
 
 

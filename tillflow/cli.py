@@ -5,12 +5,14 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from tillflow.commands import COMMANDS, Command
+from tillflow.commands import COMMANDS, REPORTS, Command
 from tillflow.session import build_session
 from tillflow.sinks.versions import VersionedFolder
+from tillflow.sources.tables import Period
 from tillflow.streaming.runner import Pace
 
 _TOPIC = "a folder or kafka://host:port/topic"
+_STORE = "a folder or mongodb://host/database.collection"
 
 # Options that a command gets if its function has a parameter of that name.
 _OPTIONS = {
@@ -18,14 +20,19 @@ _OPTIONS = {
     "topic": {"help": f"the topic: {_TOPIC}"},
     "purchase_topic": {"help": f"the purchase topic: {_TOPIC}"},
     "view_topic": {"help": f"the view topic: {_TOPIC}"},
-    "store": {"help": "the event store: a folder or mongodb://host/database.collection"},
-    "database": {"help": "a MongoDB database: mongodb://host/database"},
+    "interaction_topic": {"help": f"the interaction topic: {_TOPIC}"},
+    "log_topic": {"help": f"the log topic: {_TOPIC}"},
+    "store": {"help": f"the event store: {_STORE}"},
+    "interaction_store": {"help": f"the interaction store: {_STORE}"},
+    "log_store": {"help": f"the log store: {_STORE}"},
+    "database": {"help": "the document store: mongodb://host/database, or a folder that stands in for it"},
     "progress_dir": {"help": "where the stream saves its progress"},
     "from_latest": {"action": "store_true", "help": "on the first start, skip what the topic already holds"},
     "cutoff": {"type": date.fromisoformat, "help": "learn only from the days before this one"},
     "model_dir": {"help": "score with this saved model instead of training one"},
     "as_of": {"type": date.fromisoformat, "help": "the day on which account ages are taken"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "the first days of the months to rewrite"},
+    "min_support": {"type": int, "help": "how many customers it takes to make a rule"},
     "count": {"type": int, "help": "how many products or segments"},
 }
 
@@ -37,7 +44,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(command).parameters
     rows_to_show = options.pop("show")
     if "pace" in parameters:
-        options["pace"] = Pace(options.pop("every", None), options.pop("max_files", None))
+        options["pace"] = Pace(options.pop("every", None), options.pop("max_files", None), options.pop("watch", 0))
+    if limits := {name: options.pop(name) for name in ("since", "until") if name in options}:
+        options["data_dir"] = Period(options["data_dir"], **limits)
     report_dir = None if "output_dir" in parameters else options.pop("output_dir", None)
 
     spark = build_session(f"tillflow {command.__name__}")
@@ -70,3 +79,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
     if "pace" in parameters:
         parser.add_argument("--every", metavar="INTERVAL", help='keep running, with a batch every "30 seconds"')
         parser.add_argument("--max-files", type=int, help="the most input files to take into one batch")
+        parser.add_argument("--watch", type=int, metavar="ROWS", help="print this many rows of each batch")
+    if command in REPORTS:
+        parser.add_argument("--since", type=date.fromisoformat, help="leave out the events before this day")
+        parser.add_argument("--until", type=date.fromisoformat, help="leave out the events from this day on")

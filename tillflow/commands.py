@@ -6,21 +6,50 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillflow import reports
-from tillflow.jobs import archives, catch_up, daily_sales, exports, imports, master_data, publishing, repairs
+from tillflow.jobs import (
+    archives,
+    catch_up,
+    daily_sales,
+    exports,
+    imports,
+    master_data,
+    publishing,
+    registration,
+    repairs,
+)
 from tillflow.models import cancellation, churn, forecast, recommendations, segments
-from tillflow.streaming import dashboards, dedup, enrich, ingest, lateness, monitoring, relay, reminders, tail, windows
+from tillflow.streaming import (
+    dashboards,
+    dedup,
+    enrich,
+    ingest,
+    kpis,
+    lateness,
+    monitoring,
+    records,
+    relay,
+    reminders,
+    signups,
+    tail,
+    windows,
+)
 
 Command = Callable[..., DataFrame]
 
-REPORTS = tuple(report for name, report in inspect.getmembers(reports, inspect.isfunction) if name[0] != "_")
+REPORTS = tuple(
+    report
+    for name, report in inspect.getmembers(reports, inspect.isfunction)
+    if report.__module__ == reports.__name__ and not name.startswith("_")
+)
 
 JOBS = (
+    imports.import_collections,
     publishing.publish_transactions,
     publishing.publish_product_views,
     publishing.replay_transactions_to_topic,
     publishing.replay_views_to_topic,
-    master_data.register_customers,
-    master_data.register_products,
+    registration.register_customers,
+    registration.register_products,
     master_data.merge_product_changes,
     catch_up.rejected_messages,
     catch_up.merge_new_transactions,
@@ -38,12 +67,15 @@ JOBS = (
 STREAMS = (
     ingest.ingest_transactions,
     ingest.ingest_product_views,
-    ingest.ingest_interactions,
-    ingest.ingest_system_logs,
+    records.ingest_interactions,
+    records.ingest_system_logs,
     tail.tail_topic,
     relay.requests_to_stores,
+    records.relay_interactions_and_logs,
+    signups.signups_to_published_views,
     monitoring.stream_progress_report,
-    dashboards.topics_to_live_kpis,
+    kpis.topics_to_live_kpis,
+    kpis.topics_to_kpi_collections,
     dashboards.stream_top_products,
     dashboards.stream_customer_totals,
     dashboards.stream_error_alerts,
@@ -65,7 +97,4 @@ MODELS = (
     forecast.forecast_category_sales,
 )
 
-# These read a folder of the shop's tables; the import makes such a folder.
-TABLE_COMMANDS = (*STREAMS, *JOBS, *REPORTS, *MODELS)
-
-COMMANDS: dict[str, Command] = {command.__name__: command for command in (imports.import_collections, *TABLE_COMMANDS)}
+COMMANDS: dict[str, Command] = {command.__name__: command for command in (*STREAMS, *JOBS, *REPORTS, *MODELS)}

@@ -1,8 +1,9 @@
 """Marker files and folder listings on whichever file system Spark can reach (HDFS, object store, local)."""
 
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,34 @@ def is_same(spark: SparkSession, path: str, other: str) -> bool:
     return qualified(spark, path) == qualified(spark, other)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It is either there or not, which makes it a safe commit marker."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and say whether it is new. It is either there or not, which makes it a safe marker."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    return file_system.createNewFile(location)
+
+
+def write_once(spark: SparkSession, path: str, text: str) -> str:
+    """Save a short text unless the file exists, and return what the file holds. It never holds half a text."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        with closing(file_system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+    with closing(file_system.create(location.suffix(".unfinished"))) as stream:
+        stream.write(text.encode())
+    move(spark, f"{path}.unfinished", path)
+    return text
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file, or a folder of files, a new name. Where that is not atomic, a second call finishes the first."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    moves = [(old, new)]
+    if file_system.exists(new):
+        left_behind = [entry.getPath() for entry in file_system.listStatus(old)] if file_system.exists(old) else []
+        moves = [(file, new.suffix(f"/{file.getName()}")) for file in left_behind]
+    for origin, destination in moves:
+        if not (file_system.exists(destination) or file_system.rename(origin, destination)):
+            raise OSError(f"cannot move {origin.toString()} to {destination.toString()}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -44,11 +69,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def has_children(spark: SparkSession, folder: str, prefix: str) -> bool:
+    file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
+    return len(file_system.globStatus(pattern)) > 0
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers n, ascending, for which `folder` has an entry named `prefix` followed by n."""
     file_system, pattern = _resolve(spark, f"{folder}/{prefix}*")
-    suffixes = (entry.getPath().getName().removeprefix(prefix) for entry in file_system.globStatus(pattern))
-    return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # The names cross from the JVM in one piece; one call for each would slow a stream down as it ages.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?\d+)(?=,|}}$)", listing)))
+
+
+def temporary_root(spark: SparkSession) -> str:
+    """The place for temporary data on the session's default file system."""
+    return qualified(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:

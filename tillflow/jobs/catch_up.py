@@ -37,10 +37,13 @@ def missing_purchases(decoded: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_new_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert into a copy of the store the purchases that only the topic holds; `origin` tells them apart."""
+    """Insert into a copy of the store the purchases that only the topic holds; `origin` tells them apart.
+
+    Each run first adds to the copy whatever the store has gained since the last one.
+    """
     folder = output_folder(spark, output_dir)
     store = BatchTable(spark, f"{folder}/transactions")
-    store.append(TRANSACTIONS.read(spark, data_dir).withColumn("origin", F.lit("stored")), 0)
+    store.append_missing(TRANSACTIONS.read(spark, data_dir).withColumn("origin", F.lit("stored")), "doc_id")
 
     decoded = checkpoint(shed_payloads(TRANSACTION_FORMAT.decode(TRANSACTION_MESSAGES.read(spark, data_dir))))
     VersionedFolder(spark, f"{folder}/quarantine").publish(rejects(decoded))

@@ -1,54 +1,78 @@
-"""The published daily sales table, maintained load by load."""
+"""The published daily sales table, maintained load by load.
 
-from datetime import date
+A load is the purchases stored in one calendar quarter. Late purchases belong to the load in which they arrived, and
+correct the day on which they happened. What a load adds to the table is first written to a journal, so a load that
+has grown since, as the current quarter does, adds only the difference.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import is_sale, sales_measures
-from tillflow.functions.times import midnight, next_month, utc_day, utc_quarter
+from tillflow.functions.measures import MONEY, is_sale, sales_measures
+from tillflow.functions.times import utc_day, utc_quarter
 from tillflow.functions.validation import present
+from tillflow.operators.unions import stack
 from tillflow.scratch import checkpoint, output_folder
+from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.upserts import UpsertTable, add_by
 from tillflow.sources.tables import TRANSACTIONS
 
 _SCHEMA = """sale_day date, country string, sale_count bigint, units bigint, revenue decimal(38,2),
     load_count int, last_load date, sale_month date"""
+_KEYS = ("load", "sale_day", "country")
+_MEASURES = {"row_count": "bigint", "sale_count": "bigint", "units": "bigint", "revenue": MONEY, "load_count": "int"}
 
 
 def upsert_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the table of sales per day and country up to date with the quarterly loads it lacks."""
-    table = UpsertTable(spark, f"{output_folder(spark, output_dir)}/daily_sales", _SCHEMA, "sale_month")
-    apply_loads(TRANSACTIONS.read(spark, data_dir), table)
+    """Bring the table of sales per day and country up to date with the quarterly loads that are new or have grown."""
+    folder = output_folder(spark, output_dir)
+    table = UpsertTable(spark, f"{folder}/daily_sales", _SCHEMA, "sale_month")
+    apply_loads(TRANSACTIONS.read(spark, data_dir), BatchTable(spark, f"{folder}/loads"), table)
     return table.read().drop("sale_month")
 
 
-def apply_loads(transactions: DataFrame, table: UpsertTable) -> None:
-    """Add each load that the table has not had yet, oldest first, rewriting only the months it touches.
+def apply_loads(transactions: DataFrame, journal: BatchTable, table: UpsertTable) -> None:
+    """Journal what the loads add, oldest first, and apply the journal. An entry rewrites only the months it touches.
 
-    A load is the sales stored in one calendar quarter, and is applied once: pass only complete quarters.
-    Late purchases belong to the load in which they arrived, and correct the day on which they happened.
+    `transactions` must hold all the rows so far of every load of which it holds any.
     """
-    if next_load := table.next_batch_id():
-        transactions = transactions.where(_stored_after(next_load - 1))
-    increments = checkpoint(
-        transactions.where(is_sale() & present("date_time"))
-        .groupBy(utc_quarter("processing_time").alias("last_load"), utc_day("date_time").alias("sale_day"), "country")
-        .agg(*sales_measures())
-        .withColumns({"load_count": F.lit(1), "sale_month": F.trunc("sale_day", "month")})
-    )
+    added = checkpoint(_not_journalled(transactions.withColumn("load", _load()), journal.recover()))
+    for load in _loads(added):
+        journal.append(added.where(F.col("load") == load), journal.next_batch_id())
+
     add_up = add_by(["sale_month", "sale_day", "country"], greatest=["last_load"])
-    # One row per quarter.
-    for (load,) in sorted(increments.select(_load_number()).distinct().collect()):
-        table.merge(increments.where(_load_number() == load), load, add_up)
+    calendar = {"last_load": F.date_from_unix_date("load"), "sale_month": F.trunc("sale_day", "month")}
+    for entry in range(table.next_batch_id(), journal.next_batch_id()):
+        sales = journal.read_batch(entry).where(present("sale_day")).withColumns(calendar)
+        table.merge(sales.drop("load", "row_count"), entry, add_up)
 
 
-def _load_number() -> Column:
-    """The load's year and quarter as one rising number, such as 20243."""
-    return F.year("last_load") * 10 + F.quarter("last_load")
+def _not_journalled(transactions: DataFrame, journal: BatchTable) -> DataFrame:
+    """Counting each load's rows reads one column, and only the loads that have grown are added up again."""
+    if journal.next_batch_id() == 0:
+        return _contributions(transactions)
+    undone = journal.read().withColumns({name: -F.col(name) for name in _MEASURES})
+    sizes = stack(transactions.select("load", F.lit(1).alias("row_count")), undone).groupBy("load")
+    has_grown = F.col("load").isin(_loads(sizes.agg(F.sum("row_count").alias("new")).where(F.col("new") > 0)))
+    return (
+        stack(_contributions(transactions.where(has_grown)), undone.where(has_grown))
+        .groupBy(*_KEYS)
+        .agg(*(F.sum(name).cast(kind).alias(name) for name, kind in _MEASURES.items()))
+        .where(F.col("row_count") != 0)
+    )
+
 
+def _contributions(transactions: DataFrame) -> DataFrame:
+    """Each load's figures per day and country. Rows that are no dated sales are only counted, under a null day."""
+    dated = transactions.withColumn("sale_day", F.when(is_sale(), utc_day("date_time")))
+    return dated.groupBy(*_KEYS).agg(F.count("*").alias("row_count"), *sales_measures(), F.lit(1).alias("load_count"))
 
-def _stored_after(load: int) -> Column:
-    """A plain bound on time, with which the scan skips the files of the loads already applied."""
-    year, quarter = divmod(load, 10)
-    return F.col("processing_time") >= midnight(next_month(date(year, 3 * quarter, 1)))
+
+def _load() -> Column:
+    """The first day of the row's load, as a number of days since the epoch."""
+    return F.unix_date(utc_quarter("processing_time"))
+
+
+def _loads(rows: DataFrame) -> list[int]:
+    # One row per quarter.
+    return sorted(row.load for row in rows.select("load").dropna().distinct().collect())

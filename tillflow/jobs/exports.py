@@ -12,7 +12,7 @@ from tillflow.operators.unions import stack
 from tillflow.plans.estimates.sketches import daily_audiences, reach_by_period
 from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.csv_files import write_checked_csv
-from tillflow.sinks.stores import DocumentCollection
+from tillflow.sinks.documents import DocumentCollection
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, VIEWS
 
@@ -25,18 +25,18 @@ def publish_kpi_tables(
 ) -> DataFrame:
     """Rebuild the dashboard's day, product and customer tables and publish all three together.
 
-    Given a MongoDB `database`, each table is then also pushed to its collection, such as `kpis_by_day`.
+    Given a MongoDB `database`, each table then also replaces its collection, such as `kpis_by_day`.
     """
     kpis = checkpoint(kpis_by_subject(TRANSACTIONS.read(spark, data_dir), VIEWS.read(spark, data_dir)))
     measures = [name for name in kpis.columns if name not in KPI_SUBJECTS.values()]
-    with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
+    with VersionedFolder(spark, output_folder(spark, output_dir, database)).new_version() as version:
         tables = {
             subject: write_table(kpis.where(present(key)).select(key, *measures), f"{version}/{subject}")
             for subject, key in KPI_SUBJECTS.items()
         }
     if database:
         for subject, key in KPI_SUBJECTS.items():
-            DocumentCollection(spark, database, f"kpis_by_{subject}").upsert(tables[subject], key)
+            DocumentCollection(spark, database, f"kpis_by_{subject}").replace(tables[subject], key)
 
     def labelled(subject: str) -> DataFrame:
         key = F.col(KPI_SUBJECTS[subject]).cast("string")

@@ -1,81 +1,39 @@
-"""Take a shop's MongoDB collections over as the tables that all other jobs read."""
-
-from collections.abc import Mapping
-from dataclasses import dataclass
+"""Take the document store's collections over as the tables that all other jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillflow.operators.ordered import number_rows
-from tillflow.reports import last_stored_ids
-from tillflow.scratch import checkpoint, output_folder
-from tillflow.sinks.stores import DocumentCollection
-from tillflow.sinks.versions import VersionedFolder
-from tillflow.sources.tables import CUSTOMERS, PRODUCTS, TRANSACTIONS, VIEWS, Table
-
-
-@dataclass(frozen=True)
-class Collection:
-    """A collection's `fields` as they are stored, and the column names of those that are `renamed` in `table`."""
-
-    name: str
-    table: Table
-    fields: str
-    renamed: Mapping[str, str]
-
+from tillflow.operators.unions import stack
+from tillflow.scratch import output_folder, scratch_table
+from tillflow.sinks.documents import is_mongodb
+from tillflow.sinks.versions import VersionedFolder, write_table
+from tillflow.sources.collections import COLLECTIONS
 
-# The shop's collections and their fields. The event collections hold some ids and prices as text.
-COLLECTIONS = (
-    Collection(
-        "customers",
-        CUSTOMERS,
-        """customer_id bigint, name string, email string, location string, age int, gender string,
-        account_created string""",
-        {"name": "customer_name", "location": "address"},
-    ),
-    Collection(
-        "products",
-        PRODUCTS,
-        "product_id bigint, name string, category string, price double, supplier string, rating double",
-        {"name": "product_name"},
-    ),
-    Collection(
-        "transactions",
-        TRANSACTIONS,
-        """transaction_id bigint, customer_id string, product_id bigint, pname string, category string,
-        price double, supplier string, quantity int, date_time timestamp, status string, payment_method string,
-        country string, region string, processingTime timestamp""",
-        {"processingTime": "processing_time"},
-    ),
-    Collection(
-        "product_views",
-        VIEWS,
-        """view_id string, customer_id string, product_id string, cname string, pname string, category string,
-        price string, supplier string, timestamp timestamp, view_duration int, processingTime timestamp""",
-        {"timestamp": "event_time", "processingTime": "processing_time"},
-    ),
-)
+_ALL_COLUMNS = """
+    target_table object_id doc_id transaction_id view_id customer_id product_id customer_name email address age gender
+    account_created product_name cname pname category price supplier rating quantity date_time status payment_method
+    country region event_time view_duration processing_time
+""".split()
 
 
 def import_collections(spark: SparkSession, database: str, output_dir: str | None = None) -> DataFrame:
-    """Publish a snapshot of the four collections of a MongoDB database, and report where their counters stand.
+    """Publish the four collections of a database, or of its export, as typed tables, and return all their rows.
 
-    The published version is a data folder for the reports and repair jobs.
+    `doc_id` numbers a table's documents in the order of their `_id`, which begins with the time of insertion. The
+    published version is a data folder for the reports and repair jobs. Beside the tables it has `object_ids`, which
+    leads from each row back to its document, and the `unconverted` values, which are null in the tables.
     """
+    imported, unconverted = [], []
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        for collection in COLLECTIONS:
-            documents = DocumentCollection(spark, database, collection.name).read(f"_id string, {collection.fields}")
-            # Sorting reads its input twice, and the database should be read only once.
-            as_table(checkpoint(documents), collection).write.parquet(collection.table.path(version))
-    return last_stored_ids(spark, version)
-
-
-def as_table(documents: DataFrame, collection: Collection) -> DataFrame:
-    """The documents with the table's names and types; a value that cannot be converted is null.
-
-    `doc_id` numbers them in the order of their `_id`, which begins with the time of insertion.
-    """
-    numbered = number_rows(documents.withColumnsRenamed(collection.renamed), ["_id"], "doc_id")
-    columns = StructType.fromDDL(collection.table.schema)
-    return numbered.select(*(F.col(column.name).try_cast(column.dataType) for column in columns))
+        for table, collection in COLLECTIONS.items():
+            documents = collection.read(spark, database)
+            # Sorting reads its input twice, and a database should be read only once.
+            numbered = number_rows(scratch_table(documents) if is_mongodb(database) else documents, ["_id"], "doc_id")
+            rows = write_table(numbered.select("doc_id", *collection.typed_columns()), table.path(version))
+            origins = numbered.select("doc_id", F.col("_id").alias("object_id"))
+            origins = write_table(origins, f"{version}/object_ids/target_table={table.name}")
+            imported.append(rows.join(origins, "doc_id").withColumn("target_table", F.lit(table.name)))
+            unconverted.append(collection.unconverted(numbered))
+        write_table(stack(*unconverted), f"{version}/unconverted")
+    return stack(*imported).select(*_ALL_COLUMNS)

@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions import ColumnOrName
+from tillflow.functions.times import DAY, slot_of
 from tillflow.functions.validation import accepted
 from tillflow.operators.ordered import number_rows
 from tillflow.operators.unions import stack
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.history import History
 
 
 def last_ids(table: DataFrame, *counters: str) -> dict[str, int]:
@@ -21,21 +24,25 @@ class Ledger:
 
     Ids are written here before they go anywhere else. Whatever is fed from the ledger's batches therefore
     gets the same ids after a failure, even if the inputs have changed in the meantime.
+
+    Requests that share a `key` are copies, and so share their `time`. The keys are indexed by its day, and new
+    requests are compared only with those of their own days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str):
+    def __init__(self, spark: SparkSession, folder: str, key: str, time: ColumnOrName):
         self.key = key
-        self.issued = BatchTable(spark, f"{folder}/issued")
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine")
+        self.issued = BatchTable(spark, f"{folder}/issued").recover()
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine").recover()
+        self._day = slot_of(time, DAY)
 
     def unseen(self, requests: DataFrame) -> DataFrame:
-        """The requests that no earlier run has handled, each once. Requests that share a key are copies."""
-        handled = [table.read().select(self.key) for table in (self.issued, self.quarantine) if table.next_batch_id()]
-        if not handled:
+        """The requests that no earlier run has handled, each once."""
+        indexes = [self._index(table, requests) for table in (self.issued, self.quarantine) if table.next_batch_id()]
+        if not indexes:
             return requests.distinct()
-        # The ledger's files are sorted by key, so for recent requests this bound skips nearly all of them.
-        lowest = requests.agg(F.min(self.key)).first()[0]
-        return requests.distinct().join(stack(*handled).where(F.col(self.key) >= lowest), self.key, "anti")
+        days = indexes[0].slots_of(requests)
+        handled = stack(*(index.read(days, before=index.next_batch_id()) for index in indexes))
+        return requests.distinct().join(handled, self.key, "anti")
 
     def record(self, checked: DataFrame, last_used: Mapping[str, int]) -> None:
         """Quarantine the requests that have a `reason`, and number the others in the order of their key.
@@ -56,3 +63,10 @@ class Ledger:
         newest = self.issued.read_batch(batch_count - 1)
         greatest = [F.greatest(F.max(name), F.lit(last)).alias(name) for name, last in last_used.items()]
         return newest.agg(*greatest).first().asDict()
+
+    def _index(self, table: BatchTable, requests: DataFrame) -> History:
+        """The keys of one of the two tables, brought up to date with its batches."""
+        index = History(table.spark, f"{table.path}_keys", requests.select(self.key).schema, self._day)
+        for batch_id in range(index.next_batch_id(), table.next_batch_id()):
+            index.append(table.read_batch(batch_id), batch_id)
+        return index

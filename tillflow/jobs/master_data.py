@@ -1,56 +1,21 @@
-"""Add to and change the customer and product master data, in copies kept under `output_dir`."""
-
-from collections.abc import Callable
+"""Apply the feed's changes to the product master data."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.attributes import email_address, list_price, list_rating
-from tillflow.functions.text import title_case
-from tillflow.functions.times import parse_iso_date
+from tillflow.functions.attributes import list_price, list_rating
 from tillflow.functions.validation import accepted, first_failure, present
-from tillflow.jobs.ledger import Ledger, last_ids
 from tillflow.operators.ranking import first_match
 from tillflow.plans.products.catalog import PRODUCT_ATTRIBUTES
 from tillflow.scratch import output_folder
-from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.versions import VersionedFolder
-from tillflow.sources.tables import CUSTOMERS, PRODUCT_FEED, PRODUCTS, SIGNUPS
-
-
-def register_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each new signup the next customer id and an email address, and append it to the customer table.
-
-    The address is made from the name, so a signup whose name has no space is quarantined.
-    """
-    folder = output_folder(spark, output_dir)
-    customers = CUSTOMERS.read(spark, data_dir)
-    copy = BatchTable(spark, CUSTOMERS.copy_path(spark, data_dir, folder))
-    ledger = Ledger(spark, folder, "signup_id")
-    reason = first_failure(missing_name=present("customer_name"), one_word_name=F.col("customer_name").contains(" "))
-    signups = ledger.unseen(SIGNUPS.read(spark, data_dir))
-    ledger.record(signups.withColumn("reason", reason), last_ids(customers, "customer_id", "doc_id"))
-    _append_issued(copy, customers, ledger, _new_customers)
-    return _new_customers(ledger.issued.read()).drop("doc_id")
-
-
-def register_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each new product in the feed the next product id, tidy it and append it to the product table."""
-    folder = output_folder(spark, output_dir)
-    products = PRODUCTS.read(spark, data_dir)
-    copy = BatchTable(spark, PRODUCTS.copy_path(spark, data_dir, folder))
-    ledger = Ledger(spark, folder, "feed_id")
-    reason = first_failure(missing_name=present("product_name"), **_feed_requirements())
-    entries = ledger.unseen(PRODUCT_FEED.read(spark, data_dir).where(F.isnull("product_id")))
-    ledger.record(entries.withColumn("reason", reason), last_ids(products, "product_id", "doc_id"))
-    _append_issued(copy, products, ledger, _new_products)
-    return _new_products(ledger.issued.read()).drop("doc_id")
+from tillflow.sources.tables import PRODUCT_FEED, PRODUCTS
 
 
 def merge_product_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the product table with the feed's valid changes applied, and the invalid ones beside it."""
     feed = PRODUCT_FEED.read(spark, data_dir)
-    changes = feed.where(present("product_id")).withColumn("reason", first_failure(**_feed_requirements()))
+    changes = feed.where(present("product_id")).withColumn("reason", first_failure(**feed_requirements()))
     merged = apply_product_changes(PRODUCTS.read(spark, data_dir), changes.where(accepted()))
     published = VersionedFolder(spark, output_folder(spark, output_dir))
     with published.new_version() as version:
@@ -83,44 +48,9 @@ def apply_product_changes(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _feed_requirements() -> dict[str, Column]:
+def feed_requirements() -> dict[str, Column]:
+    """What an entry of the feed must meet, under the reason for refusing it otherwise."""
     return {
         "invalid_price": F.col("price") > 0,
         "invalid_rating": F.isnull("rating") | F.col("rating").between(1, 5),
     }
-
-
-def _new_customers(issued: DataFrame) -> DataFrame:
-    return issued.select(
-        "signup_id",
-        "doc_id",
-        "customer_id",
-        "customer_name",
-        email_address("customer_name", "customer_id").alias("email"),
-        "address",
-        "age",
-        "gender",
-        parse_iso_date("account_created").alias("account_created"),
-    )
-
-
-def _new_products(issued: DataFrame) -> DataFrame:
-    return issued.select(
-        "feed_id",
-        "doc_id",
-        "product_id",
-        title_case("product_name").alias("product_name"),
-        "category",
-        list_price("price").alias("price"),
-        "supplier",
-        list_rating("rating").alias("rating"),
-    )
-
-
-def _append_issued(
-    table: BatchTable, original: DataFrame, ledger: Ledger, to_documents: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Bring the table up to date: its batch 0 is the original, and batch n + 1 is the ledger's batch n."""
-    table.append(original, 0)
-    for batch_id in range(table.next_batch_id() - 1, ledger.issued.next_batch_id()):
-        table.append(to_documents(ledger.issued.read_batch(batch_id)).select(*original.columns), batch_id + 1)

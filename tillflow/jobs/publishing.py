@@ -1,9 +1,12 @@
 """Producers: turn raw requests and stored events into topic messages.
 
-`topic` is a folder or a `kafka://` location; by default it is a folder inside `output_dir`.
+`topic` is a folder or a `kafka://` location; by default it is a folder inside `output_dir`. Lookups and last ids
+come from the tables in `data_dir`, or from the collections of a `database` if one is given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.attributes import region_of
@@ -13,70 +16,96 @@ from tillflow.jobs.ledger import Ledger, last_ids
 from tillflow.operators.joins import lookup
 from tillflow.operators.ranking import first_match
 from tillflow.scratch import output_folder
+from tillflow.sinks.batches import BatchTable
+from tillflow.sources.collections import read_for_lookups
 from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
-from tillflow.sources.tables import CUSTOMERS, PRODUCTS, RAW_PURCHASES, RAW_VIEWS
-from tillflow.sources.topics import open_topic
+from tillflow.sources.messages import MessageFormat
+from tillflow.sources.tables import CUSTOMERS, PRODUCTS, Table
+from tillflow.sources.topics import Topic, open_topic
+
+TableReader = Callable[[Table], DataFrame]
 
 
 def publish_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Complete, number and publish the raw purchases that are new.
 
     Each gets its product's details, its region and the next transaction id, in the order of `request_id`.
     One with an unreadable customer id or time, or an unknown product, is quarantined with the reason.
     """
-    producer = Producer(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir), topic)
-    producer.publish(RAW_PURCHASES.read(spark, data_dir))
-    return producer.published()
+    return _publish(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir, topic), topic, database)
 
 
 def publish_product_views(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topic: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Complete, number and publish the raw views that are new.
 
     Each gets its customer's name, its product's details and the next view id, in the order of `request_id`.
     One with an unknown customer or product, or without a time, is quarantined with the reason.
     """
-    producer = Producer(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir), topic)
-    producer.publish(RAW_VIEWS.read(spark, data_dir))
-    return producer.published()
+    return _publish(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir, topic), topic, database)
 
 
 def replay_transactions_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Publish every stored purchase that has an id again, once per `output_dir`, for a consumer to catch up."""
-    return _replay(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir), topic)
+    return _replay(spark, PURCHASE_FEED, data_dir, output_folder(spark, output_dir, topic), topic)
 
 
 def replay_views_to_topic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topic: str | None = None
 ) -> DataFrame:
     """Publish every stored view that has an id again, once per `output_dir`, for a consumer to catch up."""
-    return _replay(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir), topic)
+    return _replay(spark, VIEW_FEED, data_dir, output_folder(spark, output_dir, topic), topic)
+
+
+def table_reader(spark: SparkSession, data_dir: str, database: str | None = None) -> TableReader:
+    """Reads a table with its rows' `known_from`: from the database, or from the folder, whose rows are always known."""
+
+    def read(table: Table) -> DataFrame:
+        if database:
+            return read_for_lookups(spark, database, table)
+        return table.read(spark, data_dir).withColumn("known_from", F.lit(None).cast("timestamp"))
+
+    return read
+
+
+def send_new_batches(
+    events: BatchTable, message_format: MessageFormat, sequence: str, topic: Topic, progress_dir: str
+) -> None:
+    """Send the batches that the topic has not had. A message's key is its first field, the event's id."""
+    key = F.col(message_format.columns[0]).cast("string").alias("key")
+    for batch_id in range(topic.next_batch_id(progress_dir), events.next_batch_id()):
+        encoded = message_format.encode(events.read_batch(batch_id))
+        topic.publish(encoded.select(F.col(sequence).alias("sequence"), key, "payload"), batch_id, progress_dir)
 
 
 class Producer:
     """Publishes one feed's requests under ids that continue the store's counter. Its ledger is in `folder`."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, data_dir: str, folder: str, topic: str | None = None):
+    def __init__(self, spark: SparkSession, feed: Feed, read: TableReader, folder: str, topic: str | None = None):
         self.feed = feed
-        self.ledger = Ledger(spark, folder, "request_id")
+        self.ledger = Ledger(spark, folder, "request_id", "received_time")
         self.topic = open_topic(spark, topic or f"{folder}/{feed.topic_name}")
-        self._spark = spark
-        self._data_dir = data_dir
+        self._read = read
         self._folder = folder
-        self._last_stored = last_ids(feed.documents.read(spark, data_dir), feed.counter)
+        self._last_stored = last_ids(read(feed.documents), feed.counter)
 
     def publish(self, requests: DataFrame) -> None:
         """Handle the requests that are new, and send every batch of the ledger that the topic has not had."""
         self.ledger.record(self._check(self.ledger.unseen(requests)), self._last_stored)
-        issued = self.ledger.issued
-        for batch_id in range(self.topic.next_batch_id(self._folder), issued.next_batch_id()):
-            messages = _messages(issued.read_batch(batch_id), self.feed, self.feed.counter)
-            self.topic.publish(messages, batch_id, self._folder)
+        send_new_batches(self.ledger.issued, self.feed.message_format, self.feed.counter, self.topic, self._folder)
 
     def published(self) -> DataFrame:
         """Every request accepted so far, with its message's fields and `payload`."""
@@ -85,10 +114,9 @@ class Producer:
 
     def _check(self, requests: DataFrame) -> DataFrame:
         """The master data is read afresh each time, so a producer that keeps running sees its changes."""
-        products = PRODUCTS.read(self._spark, self._data_dir)
         if self.feed is PURCHASE_FEED:
-            return check_purchases(requests, products)
-        return check_views(requests, CUSTOMERS.read(self._spark, self._data_dir), products)
+            return check_purchases(requests, self._read(PRODUCTS))
+        return check_views(requests, self._read(CUSTOMERS), self._read(PRODUCTS))
 
 
 def check_purchases(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -104,35 +132,49 @@ def check_purchases(requests: DataFrame, products: DataFrame) -> DataFrame:
     reason = first_failure(
         unreadable_customer_id=present("customer_id"),
         unreadable_date_time=present("date_time"),
-        unknown_product=present("product_doc_id"),
+        unknown_product=_is_known("product"),
     )
     return _with_product(typed, products).withColumn("reason", reason)
 
 
 def check_views(requests: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Complete raw views with their customer's name and their product, and give the unusable ones a `reason`."""
-    names = first_match(customers, "customer_id", "doc_id", "customer_name").withColumnsRenamed(
-        {"doc_id": "customer_doc_id", "customer_name": "cname"}
+    names = first_match(customers, "customer_id", "doc_id", "known_from", "customer_name").withColumnsRenamed(
+        {"doc_id": "customer_doc_id", "known_from": "customer_known_from", "customer_name": "cname"}
     )
     reason = first_failure(
-        unknown_customer=present("customer_doc_id"),
-        unknown_product=present("product_doc_id"),
+        unknown_customer=_is_known("customer"),
+        unknown_product=_is_known("product"),
         missing_event_time=present("event_time"),
     )
     return _with_product(lookup(requests, names, ["customer_id"]), products).withColumn("reason", reason)
 
 
+def _is_known(subject: str) -> Column:
+    """The lookup has found a document that was in force when the request was received."""
+    is_too_new = F.col(f"{subject}_known_from") > F.col("received_time")
+    return present(f"{subject}_doc_id") & ~is_too_new.eqNullSafe(True)
+
+
 def _with_product(requests: DataFrame, products: DataFrame) -> DataFrame:
-    catalog = first_match(products, "product_id", "doc_id", "product_name", "category", "price", "supplier")
-    renamed = catalog.withColumnsRenamed({"doc_id": "product_doc_id", "product_name": "pname"})
-    return lookup(requests, renamed, ["product_id"])
+    renamed = {"doc_id": "product_doc_id", "known_from": "product_known_from", "product_name": "pname"}
+    catalog = first_match(products, "product_id", *renamed, "category", "price", "supplier")
+    return lookup(requests, catalog.withColumnsRenamed(renamed), ["product_id"])
 
 
-def _replay(spark: SparkSession, feed: Feed, data_dir: str, folder: str, topic: str | None) -> DataFrame:
-    messages = _messages(feed.documents.read(spark, data_dir).where(present(feed.counter)), feed, "doc_id")
-    open_topic(spark, topic or f"{folder}/{feed.topic_name}").publish(messages, 0, folder)
-    return messages.withColumnRenamed("sequence", "doc_id")
+def _publish(
+    spark: SparkSession, feed: Feed, data_dir: str, folder: str, topic: str | None, database: str | None
+) -> DataFrame:
+    producer = Producer(spark, feed, table_reader(spark, data_dir, database), folder, topic)
+    producer.publish(feed.requests.read(spark, data_dir))
+    return producer.published()
 
 
-def _messages(events: DataFrame, feed: Feed, sequence: str) -> DataFrame:
-    return feed.message_format.encode(events).select(F.col(sequence).alias("sequence"), "payload")
+def _replay(spark: SparkSession, feed: Feed, data_dir: str, folder: str, location: str | None) -> DataFrame:
+    """Documents are listed as replayed before they are sent, so a later run sends only those that are new."""
+    replayed = BatchTable(spark, f"{folder}/replayed")
+    topic = open_topic(spark, location or f"{folder}/{feed.topic_name}")
+    documents = feed.documents.read(spark, data_dir).where(present(feed.counter))
+    replayed.append_missing(documents.select("doc_id", *feed.message_format.columns), "doc_id")
+    send_new_batches(replayed, feed.message_format, "doc_id", topic, folder)
+    return feed.message_format.encode(replayed.read()).select("doc_id", "payload")

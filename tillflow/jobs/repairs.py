@@ -89,7 +89,9 @@ def fill_prices(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """
     priced = transactions.where(present("price"))
     unpriced = transactions.where(F.isnull("price")).drop("price")
-    dated = as_of_join(unpriced, priced, ["product_id"], "date_time", "price")
+    prices = priced.select("doc_id", "product_id", "date_time", "price")
+    history = lookup(prices, unpriced.select("product_id").distinct(), ["product_id"], "semi")
+    dated = as_of_join(unpriced, history, ["product_id"], "date_time", "price")
     list_prices = first_match(products, "product_id", "price").withColumnRenamed("price", "list_price")
     source = F.when(present("price"), "history").when(present("list_price"), "catalog").otherwise("none")
     filled = lookup(dated, list_prices, ["product_id"]).withColumns(

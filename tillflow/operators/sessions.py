@@ -2,27 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import shifted, slot_of
 from tillflow.operators.joins import salted_join
 
 
-def session_bounds(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
-    """`session_start` and `session_end` of each run of a key's events with pauses of at most `gap`.
+def merge_runs(runs: DataFrame, key: str, gap: timedelta, *measures: Column) -> DataFrame:
+    """Join a key's runs of events, from `first` to `last`, into sessions with pauses of at most `gap`.
 
-    No session can break inside a slot as wide as the gap, so the events are first aggregated to one row per
-    key and slot. The window then sees at most one row per slot of the calendar, however busy the key is.
+    No session can break inside a slot as wide as the gap, so events should first be aggregated to one run per
+    key and slot. The window then sees about one row per slot of the calendar, however busy the key is.
     """
-    slots = events.groupBy(key, slot_of(time, gap)).agg(F.min(time).alias("first"), F.max(time).alias("last"))
     in_order = Window.partitionBy(key).orderBy("first")
-    after_pause = F.col("first") > shifted(F.lag("last").over(in_order), gap)
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_pause", after_pause)
+        runs.withColumn("after_pause", F.col("first") > shifted(reached, gap))
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy(key, "session")
-        .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"))
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), *measures)
         .drop("session")
     )
 

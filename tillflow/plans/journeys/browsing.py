@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import amount, is_sale, money_total, total
-from tillflow.functions.times import WEEK, seconds_between, shifted
+from tillflow.functions.times import WEEK, seconds_between, shifted, slot_of
 from tillflow.functions.validation import present
+from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import accumulate, last_before, sum_before
-from tillflow.operators.sessions import assign_sessions, session_bounds
+from tillflow.operators.sessions import assign_sessions, merge_runs
 from tillflow.operators.unions import stack
+from tillflow.scratch import scratch_table
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -23,14 +25,14 @@ _LOOKBACK_START, _VIEW, _SALE = range(3)
 def view_attribution(transactions: DataFrame, views: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     """Credit each sale to the buyer's last view of the product within `lookback`, and count those views.
 
-    Views and sales are never paired. They share one timeline per customer and product, and a sale's views are
-    those counted up to the sale less those counted before its lookback starts.
+    Views and sales are never paired. They share one timeline per customer and product sold, and a sale's views
+    are those counted up to the sale less those counted before its lookback starts.
     """
     sales = transactions.where(is_sale()).select(*_PAIR, "doc_id", F.col("date_time").alias("time"))
     seen = views.where(present(*_PAIR, "event_time")).select(*_PAIR, "doc_id", F.col("event_time").alias("time"))
     timeline = stack(
         sales.withColumns({"kind": F.lit(_LOOKBACK_START), "time": shifted("time", -lookback)}),
-        seen.withColumn("kind", F.lit(_VIEW)),
+        lookup(seen, sales.select(*_PAIR).distinct(), _PAIR, "semi").withColumn("kind", F.lit(_VIEW)),
         sales.withColumn("kind", F.lit(_SALE)),
     )
     is_view = F.col("kind") == _VIEW
@@ -61,24 +63,23 @@ def view_attribution(transactions: DataFrame, views: DataFrame, lookback: timede
 
 def browsing_sessions(views: DataFrame, transactions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each customer's browsing sessions, with the sales made during them or up to `gap` afterwards."""
-    seen = views.where(present("customer_id", "event_time")).select(
-        "doc_id", "customer_id", "event_time", "product_id", F.lit(True).alias("is_view")
+    visits = scratch_table(
+        views.where(present("customer_id", "event_time"))
+        .groupBy("customer_id", slot_of("event_time", gap).alias("slot"), "product_id")
+        .agg(F.min("event_time").alias("event_time"), F.max("event_time").alias("last"), F.count("*").alias("views"))
     )
     sales = transactions.where(is_sale() & present("customer_id", "date_time")).select(
-        "doc_id",
-        "customer_id",
-        F.col("date_time").alias("event_time"),
-        amount().alias("amount"),
-        F.lit(False).alias("is_view"),
+        "doc_id", "customer_id", F.col("date_time").alias("event_time"), amount().alias("amount")
     )
-    sessions = session_bounds(seen, "customer_id", "event_time", gap)
+    runs = visits.groupBy("customer_id", "slot").agg(F.min("event_time").alias("first"), F.max("last").alias("last"))
+    sessions = merge_runs(runs, "customer_id", gap).toDF("customer_id", "session_start", "session_end")
     return (
-        assign_sessions(stack(seen, sales), sessions, "customer_id", "event_time", gap)
+        assign_sessions(stack(visits.drop("slot", "last"), sales), sessions, "customer_id", "event_time", gap)
         .groupBy("customer_id", "session_start", "session_end")
         .agg(
-            F.count_if("is_view").alias("view_count"),
+            total("views").alias("view_count"),
             F.count_distinct("product_id").alias("product_count"),
-            F.count_if(~F.col("is_view")).alias("sale_count"),
+            F.count_if(F.isnull("views")).alias("sale_count"),
             money_total("amount").alias("revenue"),
         )
     )

@@ -1,13 +1,15 @@
 """Every report, run on a folder of the shop's tables.
 
 These functions only bind tables to the plans in `tillflow.plans`. Call a plan directly to run it on other
-DataFrames or with other parameters.
+DataFrames or with other parameters. Pass a `Period` in place of the folder to report on part of the calendar.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.functions.validation import accepted
+from tillflow.operators.unions import stack_tables
 from tillflow.plans.baskets import bundles, pairs
 from tillflow.plans.customers import profiles, retention
 from tillflow.plans.estimates import sketches
@@ -15,8 +17,9 @@ from tillflow.plans.graphs import accounts, paths
 from tillflow.plans.journeys import browsing, wishes
 from tillflow.plans.operations import logs, topics
 from tillflow.plans.products import catalog, feedback, popularity, prices
-from tillflow.plans.quality import audits
+from tillflow.plans.quality import audits, reconciliation
 from tillflow.plans.sales import breakdowns, trends
+from tillflow.sources.feeds import FEEDS, Feed
 from tillflow.sources.tables import (
     CUSTOMERS,
     INTERACTIONS,
@@ -26,221 +29,222 @@ from tillflow.sources.tables import (
     TRANSACTIONS,
     VIEW_MESSAGES,
     VIEWS,
+    DataFolder,
     Table,
 )
 
 
-def revenue_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_period(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Sales, buyers, units and revenue per day and per month."""
     return trends.revenue_by_period(TRANSACTIONS.read(spark, data_dir))
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Daily revenue with its change, running total and seven-day mean."""
     return trends.revenue_trend(TRANSACTIONS.read(spark, data_dir))
 
 
-def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_monthly_growth(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each category's monthly growth and share of its region."""
     return trends.category_monthly_growth(TRANSACTIONS.read(spark, data_dir))
 
 
-def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_anomalies(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Days on which a country's revenue departs sharply from its last four weeks."""
     return trends.revenue_anomalies(TRANSACTIONS.read(spark, data_dir))
 
 
-def revenue_by_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_region_rollup(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Revenue by country, with region subtotals and a grand total."""
     return breakdowns.revenue_by_region_rollup(TRANSACTIONS.read(spark, data_dir))
 
 
-def status_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_payment_cube(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Purchases by status and payment method, with all subtotals."""
     return breakdowns.status_payment_cube(TRANSACTIONS.read(spark, data_dir))
 
 
-def category_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_completion_rates(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Completion and cancellation rates per category."""
     return breakdowns.category_completion_rates(TRANSACTIONS.read(spark, data_dir))
 
 
-def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_revenue(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Suppliers ranked by revenue."""
     return breakdowns.supplier_revenue(TRANSACTIONS.read(spark, data_dir))
 
 
-def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_response(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Views, sales and revenue by depth of discount."""
     return breakdowns.discount_response(*_read(spark, data_dir, TRANSACTIONS, VIEWS, PRODUCTS))
 
 
-def first_match_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_match_products(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The document that lookups use for each product id."""
     return catalog.first_match_products(PRODUCTS.read(spark, data_dir))
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each category's ten best sellers, by units and by revenue."""
     return popularity.top_products_per_category(TRANSACTIONS.read(spark, data_dir))
 
 
-def most_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_viewed_products(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The hundred most viewed products."""
     return popularity.most_viewed_products(*_read(spark, data_dir, VIEWS, PRODUCTS))
 
 
-def view_to_purchase_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_to_purchase_ratio(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Views against sales for every product."""
     return popularity.view_to_purchase_ratio(*_read(spark, data_dir, VIEWS, TRANSACTIONS))
 
 
-def rating_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_vs_sales(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether better-rated products sell more."""
     return popularity.rating_vs_sales(*_read(spark, data_dir, PRODUCTS, TRANSACTIONS))
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The products that bring the first 80% of revenue, the next 15% and the rest."""
     return popularity.product_abc_classes(TRANSACTIONS.read(spark, data_dir))
 
 
-def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_products(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each week's twenty products with the fastest growing audience."""
     return popularity.trending_products(VIEWS.read(spark, data_dir))
 
 
-def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each product's prices, as periods of validity."""
     return prices.product_price_history(VIEWS.read(spark, data_dir))
 
 
-def interaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def interaction_counts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Wishlist additions, reviews and ratings per product."""
     return feedback.interaction_counts(INTERACTIONS.read(spark, data_dir))
 
 
-def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_terms(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The words that set each category's reviews apart."""
     return feedback.review_terms(*_read(spark, data_dir, INTERACTIONS, PRODUCTS))
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every buyer's recency, frequency and spend scores."""
     return profiles.customer_rfm(TRANSACTIONS.read(spark, data_dir))
 
 
-def browsing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def browsing_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A summary of each customer's browsing."""
     return profiles.browsing_profile(VIEWS.read(spark, data_dir))
 
 
-def customer_segment_sales(spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)) -> DataFrame:
+def customer_segment_sales(spark: SparkSession, data_dir: DataFolder, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Revenue by age band, gender and account tenure."""
     return profiles.customer_segment_sales(*_read(spark, data_dir, CUSTOMERS, TRANSACTIONS), as_of)
 
 
-def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_overview(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Master data, purchases, views and interactions in one row per customer."""
     return profiles.customer_overview(*_read(spark, data_dir, CUSTOMERS, TRANSACTIONS, VIEWS, INTERACTIONS))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How each month's first-time buyers keep buying."""
     return retention.cohort_retention(TRANSACTIONS.read(spark, data_dir))
 
 
-def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_customers(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Daily, weekly and monthly active customers for every day."""
     return retention.rolling_active_customers(*_read(spark, data_dir, VIEWS, TRANSACTIONS, INTERACTIONS))
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_intervals(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How long customers take to buy again in each category."""
     return retention.repurchase_intervals(TRANSACTIONS.read(spark, data_dir))
 
 
-def view_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_attribution(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The view that led to each sale."""
     return browsing.view_attribution(*_read(spark, data_dir, TRANSACTIONS, VIEWS))
 
 
-def browsing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def browsing_sessions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Browsing sessions and what each sold."""
     return browsing.browsing_sessions(*_read(spark, data_dir, VIEWS, TRANSACTIONS))
 
 
-def viewed_never_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewed_never_bought(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Products that each customer viewed but never bought."""
     return browsing.viewed_never_bought(*_read(spark, data_dir, VIEWS, TRANSACTIONS))
 
 
-def wishlist_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def wishlist_conversion(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How often and how fast wishes become sales."""
     return wishes.wishlist_conversion(*_read(spark, data_dir, INTERACTIONS, TRANSACTIONS, PRODUCTS))
 
 
-def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_funnel(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Customers who viewed, wished for, bought and reviewed each product."""
     return wishes.purchase_funnel(*_read(spark, data_dir, VIEWS, INTERACTIONS, TRANSACTIONS))
 
 
-def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def bought_together(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Product pairs that one customer buys on one day."""
     return pairs.bought_together(TRANSACTIONS.read(spark, data_dir))
 
 
-def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_products(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each product's five nearest others by shared buyers."""
     return pairs.similar_products(TRANSACTIONS.read(spark, data_dir))
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Bundles of any size that customers buy again and again."""
     return bundles.frequent_product_sets(TRANSACTIONS.read(spark, data_dir))
 
 
-def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_browse_rank(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Products ranked by how strongly browsing leads to them."""
     return paths.product_browse_rank(VIEWS.read(spark, data_dir))
 
 
-def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_communities(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Shelves of products that the same customers browse and buy."""
     return paths.product_communities(*_read(spark, data_dir, VIEWS, TRANSACTIONS))
 
 
-def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customer_accounts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accounts that belong to one person."""
     return accounts.linked_customer_accounts(CUSTOMERS.read(spark, data_dir))
 
 
-def approx_product_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_product_viewers(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Estimated distinct viewers of every product."""
     return sketches.approx_product_viewers(VIEWS.read(spark, data_dir))
 
 
-def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_sale_value_quantiles(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Estimated quantiles of sale value per region and category."""
     return sketches.approx_sale_value_quantiles(TRANSACTIONS.read(spark, data_dir))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The products and customers that dominate view traffic."""
     return sketches.approx_heavy_hitters(VIEWS.read(spark, data_dir))
 
 
-def audit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_transactions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Null and out-of-domain values in stored purchases, month by month."""
     return audits.audit_transactions(TRANSACTIONS.read(spark, data_dir))
 
 
-def audit_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_product_views(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Null and out-of-domain values in stored views, month by month."""
     return audits.audit_product_views(VIEWS.read(spark, data_dir))
 
 
-def last_stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_stored_ids(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Where the four id counters stand, and how far ids repeat."""
     counters = {CUSTOMERS: "customer_id", PRODUCTS: "product_id", TRANSACTIONS: "transaction_id", VIEWS: "view_id"}
     return audits.last_stored_ids(
@@ -248,44 +252,55 @@ def last_stored_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Ids that events use but the master data lacks."""
     events = _events(spark, data_dir, TRANSACTIONS, VIEWS, INTERACTIONS)
     return audits.orphan_references(events, *_read(spark, data_dir, CUSTOMERS, PRODUCTS))
 
 
-def arrival_delay_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay_by_day(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How late events reach the stores each day."""
     return audits.arrival_delay_by_day(_events(spark, data_dir, TRANSACTIONS, VIEWS))
 
 
-def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_field_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The keys and value types that really occur in each topic."""
     return topics.message_field_profile(_topics(spark, data_dir))
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The offset ranges lost from each topic."""
     return topics.topic_offset_gaps(_topics(spark, data_dir))
 
 
-def log_levels_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_topics_with_stores(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Which events on the topics never reached their store, were altered, or were stored twice."""
+
+    def findings(feed: Feed) -> DataFrame:
+        messages, documents = _read(spark, data_dir, feed.messages, feed.documents)
+        sent = feed.message_format.decode(messages).where(accepted())
+        return reconciliation.reconcile(sent, documents, feed.counter, feed.documents.time, feed.message_format.columns)
+
+    return stack_tables({feed.messages.name: findings(feed) for feed in FEEDS})
+
+
+def log_levels_hourly(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Log records per level and hour."""
     return logs.log_levels_hourly(LOGS.read(spark, data_dir))
 
 
-def error_incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_incident_impact(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Incidents in the logs, and the purchases canceled during each."""
     return logs.error_incident_impact(*_read(spark, data_dir, LOGS, TRANSACTIONS))
 
 
-def _read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+def _read(spark: SparkSession, data_dir: DataFolder, *tables: Table) -> list[DataFrame]:
     return [table.read(spark, data_dir) for table in tables]
 
 
-def _events(spark: SparkSession, data_dir: str, *tables: Table) -> dict[str, DataFrame]:
+def _events(spark: SparkSession, data_dir: DataFolder, *tables: Table) -> dict[str, DataFrame]:
     return {table.name: table.read(spark, data_dir).withColumnRenamed("date_time", "event_time") for table in tables}
 
 
-def _topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _topics(spark: SparkSession, data_dir: DataFolder) -> dict[str, DataFrame]:
     return {table.name: table.read(spark, data_dir) for table in (TRANSACTION_MESSAGES, VIEW_MESSAGES)}

@@ -1,6 +1,5 @@
 """Keep intermediate rows for a second use, in the folder that all executors share."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -22,14 +21,19 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillflow-")
+        folder = files.make_temporary_folder(spark, files.temporary_root(spark), "tillflow")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job writes: `output_dir`, or for a trial run a new folder that ends with the application."""
+def output_folder(spark: SparkSession, output_dir: str | None, *destinations: str | None) -> str:
+    """Where a job writes: `output_dir`, or for a trial run a new folder that ends with the application.
+
+    A trial run forgets what it has done, so it must not be given `destinations` that outlast it.
+    """
+    if not output_dir and any(destinations):
+        raise ValueError("a job that writes to a topic or a store, or keeps running, needs a lasting output folder")
     return output_dir or files.make_temporary_folder(spark, shared_folder(spark), "trial")
 
 

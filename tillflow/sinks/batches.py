@@ -3,38 +3,55 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import files
+from tillflow.functions.validation import present
+from tillflow.scratch import scratch_table
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """One `batch_id=<n>` folder per batch. A single writer appends them in ascending order.
 
-    With a `schema` the table can be read even before it has any rows.
+    A batch is written under a hidden name and then moved into place, where its files never change again. Other jobs
+    can thus read or stream the table as plain Parquet. With a `schema` it can be read even before it has any rows.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
-    partition_by: tuple[str, ...] = ()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the batch, unless it is complete already. What an interrupted attempt left is replaced."""
-        if not self.has_batch(batch_id):
-            writer = rows.write.partitionBy(*self.partition_by).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(self._folder(batch_id))
-            files.touch(self.spark, self._marker(batch_id))
+        """Write the batch, unless an earlier attempt came so far that readers may have seen its rows."""
+        if not files.exists(self.spark, self._folder(batch_id)):
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.mode("overwrite").parquet(self._hidden_folder(batch_id))
+        self._publish(batch_id)
 
     def append_next(self, rows: DataFrame) -> None:
-        """Write the rows as a new batch. An empty one is written only if the table does not exist yet."""
-        batch_id = self.next_batch_id()
+        """Write the rows as a new batch. An empty one is written only if the table does not exist yet.
+
+        Call `recover` before working out from the table's content which rows it lacks.
+        """
+        batch_id = self.recover().next_batch_id()
         if batch_id == 0 or not rows.isEmpty():
             self.append(rows, batch_id)
 
+    def append_missing(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose unique `key` the table does not have yet."""
+        if self.recover().next_batch_id():
+            rows = scratch_table(rows.join(self.read().where(present(key)), key, "anti").select(*rows.columns))
+        self.append_next(rows)
+
+    def recover(self) -> "BatchTable":
+        """Finish publishing the last batch, should the writer have died in the middle of that."""
+        for batch_id in files.numbered_children(self.spark, self.path, "batch_id=")[-1:]:
+            self._publish(batch_id)
+        return self
+
     def has_batch(self, batch_id: int) -> bool:
         return files.exists(self.spark, self._marker(batch_id))
 
@@ -45,22 +62,33 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All complete batches."""
-        reader, next_batch_id = self.spark.read, self.next_batch_id()
-        if self.schema is not None:
-            if next_batch_id == 0:
-                return self.spark.createDataFrame([], self.schema)
-            reader = reader.schema(StructType(list(self.schema)).add("batch_id", "long"))
-        return reader.parquet(self.path).where(F.col("batch_id") < next_batch_id).drop("batch_id")
+        next_batch_id = self.next_batch_id()
+        batches = self._reader().parquet(self.path) if next_batch_id else self.read_batches([])
+        return batches.where(F.col("batch_id") < next_batch_id).drop("batch_id")
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._folder(batch_id))
+        return self.read_batches([batch_id]).drop("batch_id")
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
         """The rows of these batches, with their `batch_id`. The other batches' folders are not even listed."""
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+        folders = list(map(self._folder, batch_ids))
+        return self._reader().option("basePath", self.path).parquet(*folders) if folders else self._reader().parquet()
+
+    def _reader(self) -> DataFrameReader:
+        if self.schema is None:
+            return self.spark.read
+        return self.spark.read.schema(StructType(list(self.schema)).add("batch_id", "long"))
+
+    def _publish(self, batch_id: int) -> None:
+        if not self.has_batch(batch_id):
+            files.move(self.spark, self._hidden_folder(batch_id), self._folder(batch_id))
+            files.touch(self.spark, self._marker(batch_id))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    def _hidden_folder(self, batch_id: int) -> str:
+        return f"{self.path}/_unpublished-{batch_id}"
+
     def _marker(self, batch_id: int) -> str:
         return f"{self._folder(batch_id)}/_SUCCESS"

@@ -40,6 +40,10 @@ class KeyedTable:
         changed = self._changes.read_batches(later).groupBy(self._key).agg(newest).select("newest.*")
         return changed.unionByName(snapshot.join(changed, self._key, "anti"))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that this batch has inserted or replaced."""
+        return self._home_of(batch_id).read_batch(batch_id)
+
     def has_batch(self, batch_id: int) -> bool:
         return self._home_of(batch_id).has_batch(batch_id)
 

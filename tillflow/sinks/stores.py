@@ -1,6 +1,6 @@
 """The stores that ingested events land in: a Parquet table or a MongoDB collection."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,34 +8,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.documents import DocumentCollection, is_mongodb
+from tillflow.sources.collections import Collection, object_id
 
-MONGODB_FORMAT = "mongodb"
+_POSITION = ("msg_partition", "msg_offset")
 
 
 @dataclass(frozen=True)
-class DocumentCollection:
-    """A collection of the MongoDB database at `uri`, such as `mongodb://host/shop`.
+class DocumentStore:
+    """Rows of `schema`, kept as documents under their first column.
 
-    Needs the MongoDB Spark connector, version 10 or later, on the class path.
+    Given the `layout` of one of the shop's collections, the documents have its field names and types, and ids that
+    sort like the rows' `doc_id`. They can then be imported like any others.
     """
 
-    spark: SparkSession
-    uri: str = field(repr=False)
-    name: str
-
-    def read(self, schema: str | None = None) -> DataFrame:
-        """All documents, with the fields in `schema`; without one, with whatever fields they have but `_id`."""
-        reader = self.spark.read.format(MONGODB_FORMAT).options(**self._options())
-        return reader.schema(schema).load() if schema else reader.load().drop("_id")
-
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Make each row the document of its `key`, in place of any earlier one."""
-        writer = rows.withColumn("_id", F.col(key)).write.format(MONGODB_FORMAT)
-        writer.options(**self._options(), operationType="replace").mode("append").save()
+    collection: DocumentCollection
+    schema: StructType
+    layout: Collection | None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """A repeated batch replaces its own documents, so the collection need not keep track of batches."""
-        self.upsert(rows, "doc_id")
+        if self.layout:
+            identifier = object_id(F.lit(0), F.col("doc_id")).alias("_id")
+            rows = rows.select(identifier, *_POSITION, *self.layout.stored_fields())
+        self.collection.upsert(rows, rows.columns[0])
+
+    def read(self) -> DataFrame:
+        if not self.layout:
+            return self.collection.read(self.schema)
+        documents = self.collection.read(f"{self.layout.export.schema}, msg_partition bigint, msg_offset bigint")
+        return documents.select(F.col("_id").alias("doc_id"), *_POSITION, *self.layout.typed_columns())
 
     def has_batch(self, batch_id: int) -> bool:
         return False
@@ -43,19 +45,17 @@ class DocumentCollection:
     def next_batch_id(self) -> int:
         return 0
 
-    def _options(self) -> dict[str, str]:
-        return {"connection.uri": self.uri, "database": urlsplit(self.uri).path.lstrip("/"), "collection": self.name}
 
+Store = BatchTable | DocumentStore
 
-Store = BatchTable | DocumentCollection
 
-
-def open_store(spark: SparkSession, location: str, schema: StructType | None = None) -> Store:
+def open_store(spark: SparkSession, location: str, schema: StructType, layout: Collection | None = None) -> Store:
     """`mongodb://host/database.collection` names a collection; anything else is a folder."""
-    address = urlsplit(location)
-    if address.scheme not in ("mongodb", "mongodb+srv"):
+    if not is_mongodb(location):
         return BatchTable(spark, location, schema)
-    database, _, collection = address.path.lstrip("/").partition(".")
-    if not (database and collection):
+    address = urlsplit(location)
+    database, _, name = address.path.lstrip("/").partition(".")
+    if not (database and name):
         raise ValueError("a MongoDB location must end in /<database>.<collection>")
-    return DocumentCollection(spark, address._replace(path=f"/{database}").geturl(), collection)
+    collection = DocumentCollection(spark, address._replace(path=f"/{database}").geturl(), name)
+    return DocumentStore(collection, schema, layout)

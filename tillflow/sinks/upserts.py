@@ -26,8 +26,10 @@ class UpsertTable:
     schema: str
     partition: str
 
-    def read(self) -> DataFrame:
-        return self._rows_in(self.path) if self.next_batch_id() else self._no_rows()
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those of the partitions that the rows `near` belong to."""
+        rows = self._rows_in(self.path) if self.next_batch_id() else self._no_rows()
+        return rows if near is None else rows.where(self._partition_name().isin(*self._partitions_of(near)))
 
     def has_batch(self, batch_id: int) -> bool:
         return files.exists(self.spark, self._marker(batch_id))

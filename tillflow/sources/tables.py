@@ -4,11 +4,17 @@ Schemas are declared, not inferred. Stored times carry no zone and mean UTC; rea
 gives that instant in any session time zone.
 """
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow import files
+from tillflow.functions.times import midnight
 
 MESSAGE_SCHEMA = """
     msg_offset bigint, msg_partition bigint, topic string, msg_time timestamp, msg_key binary, msg_value binary
@@ -20,6 +26,17 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
 
 
+def read_files(spark: SparkSession, addresses: Iterable[str], schema: str) -> DataFrame:
+    """The rows of some of the files that `DataFrame.inputFiles` has listed."""
+    paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(address)) for address in addresses)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def file_key(address: str) -> str:
+    """What the ways in which Spark spells a file's address have in common."""
+    return urlsplit(address).path
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """The same rows as a stream that picks up new files, oldest first and `max_files` per batch."""
     if files.is_file(spark, path):
@@ -32,10 +49,25 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int |
     return reader.parquet(path)
 
 
+@dataclass(frozen=True)
+class Period:
+    """A data folder with only the events from the UTC day `since` up to, but without, the day `until`."""
+
+    data_dir: str
+    since: date = date.min
+    until: date = date.max
+
+
+DataFolder = str | Period
+
+
 @dataclass(frozen=True)
 class Table:
+    """A table of events names the column with their `time`."""
+
     name: str
     schema: str
+    time: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -46,12 +78,24 @@ class Table:
             raise ValueError(f"{self.name} cannot be copied into itself; choose another output folder")
         return self.path(folder)
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def read(self, spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+        if isinstance(data_dir, Period):
+            return self._during(spark, data_dir) if self.time else self.read(spark, data_dir.data_dir)
         return read_parquet(spark, self.path(data_dir), self.schema)
 
     def stream(self, spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
         return stream_parquet(spark, self.path(data_dir), self.schema, max_files)
 
+    def _during(self, spark: SparkSession, period: Period) -> DataFrame:
+        """Of a monthly archive only the period's folders are read; elsewhere the files' statistics skip the rest."""
+        path, time = self.path(period.data_dir), F.col(self.time)
+        if files.has_children(spark, path, "event_month="):
+            months = spark.read.schema(f"{self.schema}, event_month date").parquet(path)
+            rows = months.where(F.col("event_month").between(period.since.replace(day=1), period.until))
+        else:
+            rows = read_parquet(spark, path, self.schema)
+        return rows.where((time >= midnight(period.since)) & (time < midnight(period.until))).drop("event_month")
+
 
 # Master data. `doc_id` is unique; the customer and product ids are not.
 CUSTOMERS = Table(
@@ -71,23 +115,26 @@ TRANSACTIONS = Table(
     """doc_id bigint, transaction_id bigint, customer_id bigint, product_id bigint, pname string,
     category string, price decimal(12,2), supplier string, quantity int, date_time timestamp, status string,
     payment_method string, country string, region string, processing_time timestamp""",
+    "date_time",
 )
 VIEWS = Table(
     "product_views",
     """doc_id bigint, view_id bigint, customer_id bigint, product_id bigint, cname string, pname string,
     category string, price decimal(12,2), supplier string, event_time timestamp, view_duration int,
     processing_time timestamp""",
+    "event_time",
 )
 INTERACTIONS = Table(
     "user_interactions",
     """interaction_id string, customer_id bigint, product_id bigint, event_time timestamp,
     interaction_type string, details string""",
+    "event_time",
 )
-LOGS = Table("system_logs", "log_id string, event_time timestamp, log_level string, message string")
+LOGS = Table("system_logs", "log_id string, event_time timestamp, log_level string, message string", "event_time")
 
 # The two topics, as files.
-TRANSACTION_MESSAGES = Table("transaction_messages", MESSAGE_SCHEMA)
-VIEW_MESSAGES = Table("view_messages", MESSAGE_SCHEMA)
+TRANSACTION_MESSAGES = Table("transaction_messages", MESSAGE_SCHEMA, "msg_time")
+VIEW_MESSAGES = Table("view_messages", MESSAGE_SCHEMA, "msg_time")
 
 # Requests that still lack an id and their lookups. Rows that share the leading id are exact copies.
 RAW_PURCHASES = Table(
@@ -110,6 +157,31 @@ PRODUCT_FEED = Table(
     supplier string, rating decimal(3,2), feed_time timestamp""",
 )
 
+# An export of the document store's collections, which hold some ids and prices as text. `export_id` is unique, and
+# of the rows under one `_id`, the one with the greatest is current.
+CUSTOMER_DOCUMENTS = Table(
+    "customer_documents",
+    """export_id bigint, _id string, customer_id bigint, name string, email string, location string, age int,
+    gender string, account_created string""",
+)
+PRODUCT_DOCUMENTS = Table(
+    "product_documents",
+    """export_id bigint, _id string, product_id bigint, name string, category string, price double, supplier string,
+    rating double""",
+)
+TRANSACTION_DOCUMENTS = Table(
+    "transaction_documents",
+    """export_id bigint, _id string, transaction_id bigint, customer_id string, product_id bigint, pname string,
+    category string, price double, supplier string, quantity int, date_time timestamp, status string,
+    payment_method string, country string, region string, processingTime timestamp""",
+)
+VIEW_DOCUMENTS = Table(
+    "view_documents",
+    """export_id bigint, _id string, view_id string, customer_id string, product_id string, cname string,
+    pname string, category string, price string, supplier string, timestamp timestamp, view_duration int,
+    processingTime timestamp""",
+)
+
 ALL_TABLES = (
     CUSTOMERS,
     PRODUCTS,
@@ -123,4 +195,8 @@ ALL_TABLES = (
     RAW_VIEWS,
     SIGNUPS,
     PRODUCT_FEED,
+    CUSTOMER_DOCUMENTS,
+    PRODUCT_DOCUMENTS,
+    TRANSACTION_DOCUMENTS,
+    VIEW_DOCUMENTS,
 )

@@ -1,7 +1,7 @@
 """Message topics: on Kafka, or as a folder of Parquet files. Both give rows of `tables.MESSAGE_SCHEMA`."""
 
-import secrets
 from dataclasses import dataclass
+from itertools import count
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,10 @@ KAFKA_FORMAT = "kafka"
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as files. Every file added below `path` brings new messages."""
+    """A topic kept as files. Every file added below `path` brings new messages.
+
+    Each producer writes to `partition_count` partitions of its own, so that no two messages share a position.
+    """
 
     spark: SparkSession
     path: str
@@ -37,17 +40,23 @@ class FolderTopic:
         start = BatchTable(self.spark, f"{progress_dir}/starting_offsets")
         start.append(self.read().groupBy("msg_partition").agg(F.max("msg_offset").alias("skip_through")), 0)
         is_new = F.isnull("skip_through") | (F.col("msg_offset") > F.col("skip_through"))
-        return messages.join(start.read(), "msg_partition", "left").where(is_new).select(*messages.columns)
+        # There is one row per partition.
+        return messages.join(F.broadcast(start.read()), "msg_partition", "left").where(is_new).select(*messages.columns)
+
+    def create(self) -> None:
+        """Let consumers attach before the first message is sent."""
+        files.make_folder(self.spark, self.path)
 
     def publish(self, messages: DataFrame, batch_id: int, progress_dir: str) -> None:
-        """Send a batch of (`sequence`, `payload`) rows once. The unique `sequence` fixes partition and offset."""
+        """Send a batch of (`sequence`, `key`, `payload`) rows once. The unique `sequence` fixes their positions."""
         sequence, partitions = F.col("sequence"), F.lit(self.partition_count)
+        first_partition = self._producer_number(progress_dir) * self.partition_count
         envelopes = messages.select(
             floor_divide(sequence, partitions).alias("msg_offset"),
-            F.pmod(sequence, partitions).alias("msg_partition"),
+            (first_partition + F.pmod(sequence, partitions)).alias("msg_partition"),
             F.lit(self.path.rstrip("/").rpartition("/")[2]).alias("topic"),
             F.current_timestamp().alias("msg_time"),
-            F.lit(None).cast("binary").alias("msg_key"),
+            F.col("key").cast("binary").alias("msg_key"),
             F.col("payload").cast("binary").alias("msg_value"),
         )
         self._sent_by(progress_dir).append(envelopes, batch_id)
@@ -57,11 +66,17 @@ class FolderTopic:
         return self._sent_by(progress_dir).next_batch_id()
 
     def _sent_by(self, progress_dir: str) -> BatchTable:
-        """A producer draws a number on its first run, which keeps its batches apart from other producers'."""
+        return BatchTable(self.spark, f"{self.path}/producer={self._producer_number(progress_dir)}")
+
+    def _producer_number(self, progress_dir: str) -> int:
+        """On its first run a producer claims the least number whose partitions lie beyond all that are in use."""
         if not files.numbered_children(self.spark, progress_dir, "_producer="):
-            files.touch(self.spark, f"{progress_dir}/_producer={secrets.randbits(63)}")
-        (producer,) = files.numbered_children(self.spark, progress_dir, "_producer=")
-        return BatchTable(self.spark, f"{self.path}/producer={producer}")
+            self.create()
+            in_use = self.read().agg(F.coalesce(F.max("msg_partition"), F.lit(-1))).first()[0]
+            numbers = count(in_use // self.partition_count + 1)
+            claimed = next(number for number in numbers if files.touch(self.spark, f"{self.path}/_producers/{number}"))
+            files.touch(self.spark, f"{progress_dir}/_producer={claimed}")
+        return files.numbered_children(self.spark, progress_dir, "_producer=")[0]
 
 
 @dataclass(frozen=True)
@@ -84,14 +99,17 @@ class KafkaTopic:
         reader = self.spark.readStream.format(KAFKA_FORMAT).options(**self._read_options())
         return _from_kafka(reader.option("startingOffsets", "latest" if from_latest else "earliest").load())
 
+    def create(self) -> None:
+        """Kafka's topics are made by its brokers or their operators."""
+
     def publish(self, messages: DataFrame, batch_id: int, progress_dir: str) -> None:
-        """Send a batch of (`sequence`, `payload`) rows, without key, unless `progress_dir` records it as sent.
+        """Send a batch of (`sequence`, `key`, `payload`) rows, unless `progress_dir` records it as sent.
 
         Spark's Kafka writer has no transactions: a batch interrupted while sending is sent again in full,
-        with identical payloads, which consumers can drop as repeats.
+        with identical keys and payloads, which consumers can drop as repeats.
         """
         if batch_id >= self.next_batch_id(progress_dir):
-            values = messages.select(F.col("payload").cast("binary").alias("value"))
+            values = messages.select(F.col("key").cast("binary"), F.col("payload").cast("binary").alias("value"))
             values.write.format(KAFKA_FORMAT).options(**self._options(), topic=self.name).mode("append").save()
             files.touch(self.spark, f"{progress_dir}/_sent/batch_id={batch_id}")
 

@@ -5,89 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import activity_measures, amount, is_sale, money_total, ratio
-from tillflow.functions.times import interval_text, utc_day, utc_month
-from tillflow.functions.validation import accepted, present
+from tillflow.functions.measures import amount, is_sale, money_total, ratio
+from tillflow.functions.times import interval_text, utc_day
+from tillflow.functions.validation import present
 from tillflow.operators.ranking import top_per_group
-from tillflow.operators.unions import stack
 from tillflow.plans.operations.logs import dated_records, error_measures, is_alarming
-from tillflow.scratch import cached
+from tillflow.scratch import scratch_table
 from tillflow.sinks.keyed import KeyedTable
 from tillflow.sinks.upserts import add_by, replace_by
-from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
-from tillflow.sources.messages import REJECT_COLUMNS
 from tillflow.sources.tables import LOGS, TRANSACTIONS, VIEWS
-from tillflow.sources.topics import Topic
-from tillflow.streaming.dedup import first_copies
+from tillflow.streaming.dedup import start_without_copies
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 from tillflow.streaming.windows import with_window_start
 
 ALERT_WINDOW = timedelta(minutes=10)
 ALERT_SLIDE = timedelta(minutes=5)
 
-_KPI_SCHEMA = """event_day date, category string, view_count bigint, transaction_count bigint,
-    sale_count bigint, units bigint, revenue decimal(38,2), event_month date"""
 _BOARD_SCHEMA = "event_day date, place int, product_id bigint, view_count bigint, event_month date"
 _ALERT_SCHEMA = "window_start timestamp, log_count bigint, error_count bigint, error_rate double, window_month date"
-
-_LOSSLESS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-
-
-def topics_to_live_kpis(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = CATCH_UP,
-    purchase_topic: str | None = None,
-    view_topic: str | None = None,
-) -> DataFrame:
-    """Consume both topics and keep views, purchases and revenue per day and category current.
-
-    Messages of one topic that decode to the same values count once. One query serves both topics, so every
-    message is decoded once and the table, the quarantine and the saved offsets move together.
-    """
-    keys = ["event_month", "event_day", "category"]
-    calendar = {"event_day": utc_day("event_time"), "event_month": utc_month("event_time")}
-    with StreamJob(spark, output_dir, pace) as job:
-        table = job.upsert_table("live_kpis", _KPI_SCHEMA, "event_month")
-        quarantine = job.batch_table("quarantine")
-
-        def write(events: DataFrame, batch_id: int) -> None:
-            with cached(events):
-                quarantine.append(events.where(present("reject")).select("reject.*"), batch_id)
-                counted = events.where(F.isnull("reject")).withColumns(calendar)
-                table.merge(counted.groupBy(*keys).agg(*activity_measures()), batch_id, add_by(keys))
-
-        purchases = _fingerprinted(job, PURCHASE_FEED, PURCHASE_FEED.topic(spark, data_dir, purchase_topic))
-        views = _fingerprinted(job, VIEW_FEED, VIEW_FEED.topic(spark, data_dir, view_topic))
-        job.start("live_kpis", _new_events(purchases, views), write, [table, quarantine])
-    return table.read().drop("event_month")
-
-
-def _fingerprinted(job: StreamJob, feed: Feed, topic: Topic) -> DataFrame:
-    """A topic's decoded messages with a `fingerprint` of their values, and a `reject` struct if unstorable.
-
-    A rejected message is fingerprinted by its position instead, so that every one reaches the quarantine.
-    """
-    messages = topic.stream(job.progress_dir(feed.messages.name), max_files=job.pace.max_files)
-    values = F.to_json(F.struct(*feed.message_format.columns), _LOSSLESS_JSON)
-    position = F.concat_ws(":", "msg_partition", "msg_offset")
-    return feed.message_format.decode(messages).withColumns(
-        {
-            "fingerprint": F.unhex(F.sha2(F.when(accepted(), values).otherwise(position), 256)),
-            "reject": F.when(~accepted(), F.struct(*REJECT_COLUMNS)),
-        }
-    )
-
-
-def _new_events(purchases: DataFrame, views: DataFrame) -> DataFrame:
-    """Both streams as one, without resent messages and with only the columns that the measures need."""
-    both = stack(
-        purchases.withColumnRenamed("date_time", "event_time").withColumn("is_view", F.lit(False)),
-        views.withColumn("is_view", F.lit(True)),
-    )
-    needed = both.select("is_view", "fingerprint", "reject", "event_time", "category", "status", "price", "quantity")
-    return first_copies(needed, ["is_view", "fingerprint"]).drop("fingerprint")
+_COUNT_SCHEMA = "window_start timestamp, log_count bigint, error_count bigint, window_month date"
 
 
 def stream_top_products(
@@ -155,12 +91,17 @@ def stream_error_alerts(
         return replace_by(["window_start"])(alerts, changes).where(is_alarming())
 
     with StreamJob(spark, output_dir, pace) as job:
-        windows = (
-            first_copies(dated_records(job.read(LOGS, data_dir)), ["log_id"])
-            .groupBy(F.window("event_time", interval_text(ALERT_WINDOW), interval_text(ALERT_SLIDE)))
-            .agg(*error_measures())
-            .withColumn("error_rate", ratio("error_count", "log_count"))
-        )
+        counts = job.upsert_table("log_counts", _COUNT_SCHEMA, "window_month")
         table = job.upsert_table("alerts", _ALERT_SCHEMA, "window_month")
-        job.upsert("alerts", with_window_start(windows), table, raise_or_withdraw)
+
+        def write(records: DataFrame, batch_id: int) -> None:
+            window = F.window("event_time", interval_text(ALERT_WINDOW), interval_text(ALERT_SLIDE))
+            added = scratch_table(with_window_start(records.groupBy(window).agg(*error_measures())))
+            counts.merge(added, batch_id, add_by(["window_month", "window_start"]))
+            changed = counts.read(near=added).join(added, "window_start", "semi")
+            rated = changed.withColumn("error_rate", ratio("error_count", "log_count"))
+            table.merge(rated, batch_id, raise_or_withdraw)
+
+        logs = dated_records(job.read(LOGS, data_dir))
+        start_without_copies(job, "alerts", logs, ["log_id", "event_time"], "event_time", write, [counts, table])
     return table.read().drop("window_month")

@@ -1,33 +1,51 @@
 """Pass each event on once, however far apart its copies arrive."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.domain import VIEW_IDENTITY
 from tillflow.functions.validation import present
+from tillflow.scratch import scratch_table
+from tillflow.sinks.history import History
 from tillflow.sources.tables import VIEWS
-from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
+from tillflow.streaming.runner import CATCH_UP, Output, Pace, StreamJob, Write
 
 
-def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct `keys`, nulls being equal.
+def first_copies(rows: DataFrame, seen: History, batch_id: int) -> DataFrame:
+    """One row per key that no earlier batch had. The key is the columns of `seen`, nulls being equal.
 
-    No watermark can bound the distance between copies, so every key stays in the state store, and a batch costs
-    one state lookup per row. Streaming `dropDuplicates` sends all copies of a row to one task; thinning each
-    Arrow batch beforehand keeps a flood of copies from swamping that task.
+    Each task drops its own copies before the shuffle, so a flood of them never meets in one place.
     """
-    keys = list(keys)
+    keys = seen.schema.names
+    unique = scratch_table(rows.dropDuplicates(keys))
+    if batch_id:
+        earlier = seen.read(seen.slots_of(unique), before=batch_id)
+        unique = scratch_table(unique.join(earlier, [unique[key].eqNullSafe(earlier[key]) for key in keys], "anti"))
+    seen.append(unique, batch_id)
+    return unique
+
+
+def start_without_copies(
+    job: StreamJob,
+    name: str,
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    write: Write,
+    outputs: Sequence[Output],
+) -> None:
+    """Start a query that hands `write` each row once. Copies agree in `keys`, one of which is their `time`.
+
+    No watermark can bound the distance between copies, so all keys are kept. They lie in a table by the day of that
+    time, and a batch looks only at the days that it touches.
+    """
+    seen = job.history(f"{name}_keys", stream.select(*keys).schema, time)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(np.arange(len(batch))))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    def write_new(batch: DataFrame, batch_id: int) -> None:
+        write(first_copies(batch, seen, batch_id), batch_id)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    job.start(name, stream, write_new, [seen, *outputs])
 
 
 def stream_dedup_views(
@@ -37,6 +55,8 @@ def stream_dedup_views(
     identifiable = present("view_id", "event_time")
     with StreamJob(spark, output_dir, pace) as job:
         views = job.read(VIEWS, data_dir)
-        unique = job.append("views", first_copies(views.where(identifiable).select(*VIEW_IDENTITY), VIEW_IDENTITY))
+        events = views.where(identifiable).select(*VIEW_IDENTITY)
+        unique = job.batch_table("views", events.schema)
+        start_without_copies(job, "views", events, VIEW_IDENTITY, "event_time", unique.append, [unique])
         job.append("unidentifiable_views", views.where(~identifiable))
     return unique.read()

@@ -6,16 +6,19 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.attributes import list_price
 from tillflow.functions.times import utc_day
+from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
+from tillflow.operators.ordered import accumulate, max_before
 from tillflow.operators.ranking import first_match
 from tillflow.operators.unions import stack
-from tillflow.scratch import checkpoint, scratch_table
+from tillflow.scratch import scratch_table
 from tillflow.sources.tables import PRODUCT_FEED, PRODUCTS, RAW_VIEWS
-from tillflow.streaming.dedup import first_copies
+from tillflow.streaming.dedup import start_without_copies
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _REQUEST = ("request_id", "product_id", "received_time")
 _ATTRIBUTES = ("category", "supplier", "price")
+_ENTRY = ("feed_id", "origin", *_ATTRIBUTES)
 _SCHEMA = """request_id bigint, product_id bigint, received_time timestamp, origin string, feed_id bigint,
     category string, supplier string, price decimal(12,2)"""
 
@@ -33,10 +36,10 @@ def stream_enrich_with_refresh(
 
         def write(views: DataFrame, batch_id: int) -> None:
             products, feed = PRODUCTS.read(spark, data_dir), PRODUCT_FEED.read(spark, data_dir)
-            table.append(enrich(checkpoint(views), products, feed), batch_id)
+            table.append(enrich(views, products, feed), batch_id)
 
-        requests = first_copies(job.read(RAW_VIEWS, data_dir).select(*_REQUEST), ["request_id"])
-        job.start("enriched_views", requests, write, [table])
+        requests, keys = job.read(RAW_VIEWS, data_dir).select(*_REQUEST), ["request_id", "received_time"]
+        start_without_copies(job, "enriched_views", requests, keys, "received_time", write, [table])
     return table.read()
 
 
@@ -53,22 +56,25 @@ def enrich(views: DataFrame, products: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _catalog_on(product_days: DataFrame, products: DataFrame, feed: DataFrame) -> DataFrame:
-    """The entry in force for each product and day. Either side of the join has one row per product and day."""
-    wanted = product_days.select("product_id").distinct()
+    """The entry in force for each product and day.
+
+    Days and changes are never paired. They share one timeline per product, on which a change counts from the next
+    day, and each day takes the greatest `feed_id` before it.
+    """
+    wanted = scratch_table(product_days.select("product_id").distinct())
     changes = (
-        lookup(feed, wanted, ["product_id"], "semi")
-        .withColumn("price", list_price("price"))
-        .groupBy("product_id", utc_day("feed_time").alias("changed_on"))
-        .agg(F.max_by(F.struct("feed_id", *_ATTRIBUTES), "feed_id").alias("entry"))
-        .select("product_id", "changed_on", "entry.*", F.lit("feed").alias("origin"))
+        feed.where(present("product_id"))
+        .withColumns({"price": list_price("price"), "origin": F.lit("feed")})
+        .groupBy("product_id", F.date_add(utc_day("feed_time"), 1).alias("day"))
+        .agg(F.max_by(F.struct(*_ENTRY), "feed_id").alias("entry"))
     )
-    originals = first_match(lookup(products, wanted, ["product_id"], "semi"), "product_id", *_ATTRIBUTES)
-    entries = stack(changes, originals.withColumn("origin", F.lit("catalog")))
-    # The master document's null feed_id sorts below every entry of the feed.
-    return (
-        product_days.join(entries, "product_id")
-        .where(F.isnull("changed_on") | (F.col("changed_on") < F.col("day")))
-        .groupBy("product_id", "day")
-        .agg(F.max(F.struct("feed_id", "origin", *_ATTRIBUTES)).alias("entry"))
-        .select("product_id", "day", "entry.*")
+    # The master document's null day and null feed_id sort below those of every change.
+    originals = (
+        first_match(lookup(products, wanted, ["product_id"], "semi"), "product_id", *_ATTRIBUTES)
+        .withColumns({"feed_id": F.lit(None).cast("bigint"), "origin": F.lit("catalog")})
+        .select("product_id", F.struct(*_ENTRY).alias("entry"))
     )
+    timeline = stack(originals, changes.join(wanted, "product_id", "semi"), product_days)
+    is_asked = F.isnull("entry")
+    in_force = accumulate(timeline, ["product_id"], ["day", is_asked], keep=is_asked, newest=max_before("entry"))
+    return in_force.select("product_id", "day", "newest.*")

@@ -2,19 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.domain import INTERACTION_TYPES, LOG_LEVELS, REVIEW
-from tillflow.functions.validation import accepted, first_failure, present
+from tillflow.functions.validation import accepted
 from tillflow.sinks.batches import BatchTable
 from tillflow.sinks.stores import Store, open_store
+from tillflow.sources.collections import COLLECTIONS
 from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
 from tillflow.sources.messages import rejects, shed_payloads
-from tillflow.sources.tables import INTERACTIONS, LOGS, Table
 from tillflow.sources.topics import Topic
-from tillflow.streaming.dedup import first_copies
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
 # A stored message's `doc_id` is its offset followed by this many bits for its partition.
@@ -47,7 +45,7 @@ def ingest_transactions(
     A message needs readable ids, product name, price, quantity and time. Any other goes to the quarantine with
     its bytes, position and reason. Repeated payloads and ids are stored as they come.
     """
-    with StreamJob(spark, output_dir, pace, progress_dir) as job:
+    with StreamJob(spark, output_dir, pace, progress_dir, [store]) as job:
         consumer = start_consumer(job, PURCHASE_FEED, PURCHASE_FEED.topic(spark, data_dir, topic), store, from_latest)
     return consumer.store.read().drop("doc_id")
 
@@ -67,7 +65,7 @@ def ingest_product_views(
     A message needs readable ids and a time, and is stored however late it comes. Any other goes to the
     quarantine with its bytes, position and reason.
     """
-    with StreamJob(spark, output_dir, pace, progress_dir) as job:
+    with StreamJob(spark, output_dir, pace, progress_dir, [store]) as job:
         consumer = start_consumer(job, VIEW_FEED, VIEW_FEED.topic(spark, data_dir, topic), store, from_latest)
     return consumer.store.read().drop("doc_id")
 
@@ -92,46 +90,8 @@ def start_consumer(
         .withColumn("processing_time", F.current_timestamp())
         .observe("messages", F.count("reason").alias("rejected"), F.max(F.unix_micros("msg_time")).alias("newest"))
     )
-    documents = open_store(job.spark, store or feed.documents.path(job.folder), storable(stamped).schema)
+    location = store or feed.documents.path(job.folder)
+    documents = open_store(job.spark, location, storable(stamped).schema, COLLECTIONS[feed.documents])
     quarantine = job.batch_table(f"{name}_quarantine")
     query = job.split(name, stamped, {quarantine: rejects, documents: storable})
     return Consumer(name, topic, documents, quarantine, query)
-
-
-def ingest_interactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Store each valid wishlist addition, review and rating once. Only reviews keep their `details`."""
-    reason = first_failure(
-        missing_customer_id=present("customer_id"),
-        missing_product_id=present("product_id"),
-        missing_event_time=present("event_time"),
-        unknown_type=F.col("interaction_type").isin(*INTERACTION_TYPES),
-    )
-    review_text = F.when(F.col("interaction_type") == REVIEW, F.col("details"))
-    with StreamJob(spark, output_dir, pace) as job:
-        store = _store_once(job, INTERACTIONS, data_dir, "interaction_id", reason, details=review_text)
-    return store.read()
-
-
-def ingest_system_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Store each log record that has a time and a known level once, however often it is delivered."""
-    reason = first_failure(missing_event_time=present("event_time"), unknown_level=F.col("log_level").isin(*LOG_LEVELS))
-    with StreamJob(spark, output_dir, pace) as job:
-        store = _store_once(job, LOGS, data_dir, "log_id", reason)
-    return store.read()
-
-
-def _store_once(job: StreamJob, table: Table, data_dir: str, key: str, reason: Column, **tidied: Column) -> BatchTable:
-    """Start storing one row per `key`, with the `tidied` columns, or quarantining it as it is with its `reason`."""
-    records = first_copies(job.read(table, data_dir), [key])
-    store = BatchTable(job.spark, table.copy_path(job.spark, data_dir, job.folder), records.schema)
-    quarantine = job.batch_table(f"{table.name}_quarantine")
-    parts = {
-        quarantine: lambda checked: checked.where(~accepted()),
-        store: lambda checked: checked.where(accepted()).withColumns(tidied).drop("reason"),
-    }
-    job.split(table.name, records.withColumn("reason", reason), parts)
-    return store

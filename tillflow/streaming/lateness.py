@@ -1,77 +1,80 @@
-"""What counts as late, and watermarks that never drop a row that is on time.
-
-These jobs take a stream to arrive in the order of its `processing_time`.
-"""
-
-from datetime import timedelta
+"""What counts as late, and a stream that diverts late rows instead of losing them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.times import HOUR, interval_text, seconds_between, shifted
+from tillflow.functions.times import DAY, HOUR, seconds_between, shifted, slot_of
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import accumulate, max_before
 from tillflow.operators.unions import stack
 from tillflow.scratch import scratch_table
 from tillflow.sources.tables import VIEWS
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
+from tillflow.streaming.waiting import Horizon, WaitingRows
 
 LATENESS = HOUR
 
-# Watermarks count in milliseconds and drop rows that lie exactly on them.
-_WATERMARK_DELAY = LATENESS + timedelta(milliseconds=1)
-
 
 def is_on_time(time: str) -> Column:
     """The row has a time, and was stored at most `LATENESS` after it. Never null."""
     return (F.col("processing_time") <= shifted(time, LATENESS)).eqNullSafe(True)
 
 
-def on_time_with_watermark(stream: DataFrame, time: str) -> DataFrame:
-    """The rows that are on time, with a watermark on `time`.
-
-    A producer whose clock runs ahead stamps rows later than their arrival. They count like any others, but
-    must not move the watermark, or it would overtake rows that are still to come on time.
-    """
-    on_time = stream.where(is_on_time(time))
-    ahead = F.col(time) > F.col("processing_time")
-    return on_time.where(~ahead).withWatermark(time, interval_text(_WATERMARK_DELAY)).unionByName(on_time.where(ahead))
-
-
 def stream_late_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Divert the views that lie over an hour behind the newest event that had arrived before them.
 
-    A watermark would drop such rows unseen, and which ones would depend on where batches happen to end.
+    `processing_time` is the order of arrival, whatever the order of the files. A view is judged once all earlier
+    arrivals that have been delivered are read, and its verdict is final.
     """
     with StreamJob(spark, output_dir, pace) as job:
+        stream = job.read(VIEWS, data_dir)
         late = job.batch_table("late_views", StructType.fromDDL(f"{VIEWS.schema}, newest_seen timestamp"))
-        passed, clock = job.batch_table("passed_views"), job.batch_table("clock")
-
-        def write(views: DataFrame, batch_id: int) -> None:
-            arrivals = _arrivals(views, clock.read_batch(batch_id - 1) if batch_id else None)
-            judged = lookup(views, arrivals.drop("event_time"), ["processing_time"])
-            is_late = (shifted("event_time", LATENESS) < F.col("newest_seen")).eqNullSafe(True)
-            late.append(judged.where(is_late), batch_id)
-            passed.append(judged.where(~is_late).select(*views.columns), batch_id)
-            clock.append(arrivals.orderBy(F.desc("processing_time")).limit(1), batch_id)
-
-        job.start("late_views", job.read(VIEWS, data_dir), write, [late, passed, clock])
+        passed, arrivals = job.batch_table("passed_views"), _Arrivals(job)
+        horizon, unjudged = Horizon(job, "late_views", VIEWS, data_dir), WaitingRows(job, "unjudged", stream.schema)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            def judge(views: DataFrame, limit: int) -> DataFrame:
+                waits = (F.unix_micros("processing_time") > limit).eqNullSafe(True)
+                due = views.where(~waits)
+                judged = lookup(due, arrivals.newest_before(due, batch_id), ["processing_time"])
+                is_late = (shifted("event_time", LATENESS) < F.col("newest_seen")).eqNullSafe(True)
+                late.append(judged.where(is_late), batch_id)
+                passed.append(judged.where(~is_late).select(*views.columns), batch_id)
+                return views.where(waits)
+
+            arrivals.record(batch, batch_id)
+            unjudged.advance(batch, batch_id, horizon.after(batch, batch_id), judge)
+
+        job.start("late_views", stream, write, [unjudged])
     behind = seconds_between("event_time", "newest_seen").alias("behind_seconds")
     return late.read().select("doc_id", "view_id", "event_time", "processing_time", "newest_seen", behind)
 
 
-def _arrivals(views: DataFrame, last_arrival: DataFrame | None) -> DataFrame:
-    """Per instant of arrival, the newest `event_time` that came then and the `newest_seen` before.
+class _Arrivals:
+    """The newest `event_time` of each instant of arrival. One row per day stands in for days that are not asked for."""
 
-    `last_arrival` is the final such row of the previous batch, whose instant may continue in this one.
-    """
-    events = views.select("processing_time", "event_time")
-    if last_arrival is not None:
-        just_before = shifted("processing_time", -timedelta(microseconds=1))
-        earlier = last_arrival.select(just_before, "newest_seen").toDF(*events.columns)
-        events = stack(earlier, last_arrival.drop("newest_seen"), events)
-    instants = events.groupBy("processing_time").agg(F.max("event_time").alias("event_time"))
-    return scratch_table(accumulate(instants, [], ["processing_time"], newest_seen=max_before("event_time")))
+    def __init__(self, job: StreamJob):
+        schema = StructType.fromDDL("processing_time timestamp, event_time timestamp")
+        self._instants = job.history("arrivals", schema, "processing_time")
+        self._days = job.batch_table("arrival_days", schema)
+
+    def record(self, views: DataFrame, batch_id: int) -> None:
+        instants = scratch_table(_newest_per_instant(views))
+        self._instants.append(instants, batch_id)
+        known = stack(self._days.read_batch(batch_id - 1), instants) if batch_id else instants
+        days = known.groupBy(slot_of("processing_time", DAY).alias("day"))
+        self._days.append(days.agg(*(F.max(name).alias(name) for name in known.columns)).drop("day"), batch_id)
+
+    def newest_before(self, views: DataFrame, batch_id: int) -> DataFrame:
+        """For each `processing_time` of the views, the `newest_seen` event among the arrivals before it."""
+        detail = self._instants.read(self._instants.slots_of(views), before=batch_id + 1)
+        instants = _newest_per_instant(stack(self._days.read_batch(batch_id), detail))
+        running = accumulate(instants, [], ["processing_time"], newest_seen=max_before("event_time"))
+        return scratch_table(running.drop("event_time"))
+
+
+def _newest_per_instant(views: DataFrame) -> DataFrame:
+    return views.groupBy("processing_time").agg(F.max("event_time").alias("event_time"))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillflow.sinks.batches import BatchTable
 from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED
+from tillflow.sources.tables import MESSAGE_SCHEMA, read_files
 from tillflow.sources.topics import KafkaTopic
 from tillflow.streaming.ingest import Consumer, start_consumer
 from tillflow.streaming.progress import BatchReports
@@ -71,6 +72,7 @@ class Monitor:
         self._stall_seconds = stall_after.total_seconds()
         self._waiting_since = time.monotonic()
         self._consumed: int | None = None
+        self._sent, self._counted_files = 0, set()
 
     def new_entries(self) -> list[dict]:
         """The batches finished since the last call, or else a stall, at most one per `stall_after`."""
@@ -105,7 +107,7 @@ class Monitor:
         )
 
     def _backlog(self, report: StreamingQueryProgress) -> int:
-        """Kafka reports its own end. For a folder the rows are counted, which reads only the files' footers."""
+        """Kafka reports its own end. For a folder, each new file's rows are counted, which reads only its footer."""
         consumer = self._consumer
         if isinstance(consumer.topic, KafkaTopic):
             return offsets_between(report.sources[0].endOffset, report.sources[0].latestOffset)
@@ -113,7 +115,10 @@ class Monitor:
             earlier, tables = range(report.batchId), (consumer.store, consumer.quarantine)
             self._consumed = sum(table.read_batches(earlier).count() for table in tables) if earlier else 0
         self._consumed += report.numInputRows
-        return consumer.topic.read().count() - self._consumed
+        if new_files := set(consumer.topic.read().inputFiles()) - self._counted_files:
+            self._sent += read_files(consumer.topic.spark, new_files, MESSAGE_SCHEMA).count()
+            self._counted_files |= new_files
+        return self._sent - self._consumed
 
     def _entry(self, state: str, **figures) -> dict:
         identity = {"consumer": self._consumer.name, "run_id": self._consumer.query.runId}
@@ -133,4 +138,4 @@ def offsets_between(consumed: str, latest: str) -> int:
 def _append(log: BatchTable, entries: Sequence[dict]) -> None:
     if entries:
         rows = log.spark.createDataFrame(pa.Table.from_pylist(entries, _ENTRY))
-        log.append(rows.coalesce(1), log.next_batch_id())
+        log.append_next(rows.coalesce(1))

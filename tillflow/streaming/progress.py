@@ -4,10 +4,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 
-class RowsDroppedError(RuntimeError):
-    """A watermark has discarded rows that should have counted."""
-
-
 class BatchReports:
     """Hands out Spark's report on each finished batch of a query, once."""
 
@@ -24,12 +20,3 @@ class BatchReports:
         self._seen_through = max((report.timestamp for report in reports), default=latest.timestamp)
         # An idle query also reports now and then, but adds no batch.
         return [report for report in reports if "addBatch" in report.durationMs]
-
-
-def require_no_drops(name: str, report: StreamingQueryProgress) -> None:
-    """Late rows are set aside before any watermark, so a dropped row means input out of its order of arrival."""
-    if any(operator.numRowsDroppedByWatermark for operator in report.stateOperators):
-        raise RowsDroppedError(
-            f"batch {report.batchId} of {name} had rows behind its watermark, which the output lacks; "
-            "deliver input in the order of its processing_time, or rebuild the output in a new folder"
-        )

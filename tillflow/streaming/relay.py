@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow import files
 from tillflow.functions.times import utc_day
-from tillflow.jobs.publishing import Producer
+from tillflow.jobs.publishing import Producer, table_reader
 from tillflow.operators.unions import stack, stack_tables
 from tillflow.sources.feeds import PURCHASE_FEED, VIEW_FEED, Feed
-from tillflow.sources.topics import FolderTopic
 from tillflow.streaming.ingest import Consumer, start_consumer
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
 
@@ -20,18 +18,18 @@ def requests_to_stores(
     pace: Pace = CATCH_UP,
     purchase_topic: str | None = None,
     view_topic: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
     """Publish raw purchases and views as they arrive, consume them into the stores, and account for them all.
 
     The result counts each day's distinct requests by `outcome`: 'stored', 'published' for those that were sent
-    but are not in the store, or the reason for which the producer refused them.
+    but are not in the store, or the reason for which the producer refused them. Given a `database`, the producers
+    take their lookups and last ids from its collections.
     """
     topics = {PURCHASE_FEED: purchase_topic, VIEW_FEED: view_topic}
-    with StreamJob(spark, output_dir, pace) as job:
-        producers = [start_producer(job, feed, data_dir, topic) for feed, topic in topics.items()]
-        if not pace.every:
-            # A consumer that is only catching up takes no more than its topic holds when it starts.
-            job.wait()
+    with StreamJob(spark, output_dir, pace, destinations=[purchase_topic, view_topic]) as job:
+        producers = [start_producer(job, feed, data_dir, topic, database) for feed, topic in topics.items()]
+        job.let_producers_finish()
         consumers = [start_consumer(job, producer.feed, producer.topic) for producer in producers]
     ends = zip(producers, consumers, strict=True)
     outcomes = stack_tables({producer.feed.requests.name: _outcomes(producer, consumer) for producer, consumer in ends})
@@ -39,13 +37,13 @@ def requests_to_stores(
     return outcomes.groupBy("source_table", received_day, "outcome").agg(F.count("*").alias("request_count"))
 
 
-def start_producer(job: StreamJob, feed: Feed, data_dir: str, topic: str | None = None) -> Producer:
+def start_producer(
+    job: StreamJob, feed: Feed, data_dir: str, topic: str | None = None, database: str | None = None
+) -> Producer:
     """Start publishing a feed's requests. The ledger knows every request, so a repeated batch sends nothing."""
     name = feed.requests.name
-    producer = Producer(job.spark, feed, data_dir, f"{job.folder}/{name}", topic)
-    if isinstance(producer.topic, FolderTopic):
-        # A consumer can then attach before the first message is sent.
-        files.make_folder(job.spark, producer.topic.path)
+    producer = Producer(job.spark, feed, table_reader(job.spark, data_dir, database), f"{job.folder}/{name}", topic)
+    producer.topic.create()
     job.start(name, job.read(feed.requests, data_dir), lambda requests, batch_id: producer.publish(requests))
     return producer
 

@@ -5,16 +5,17 @@ what has to be remembered. Wishes and a summary of the sales are therefore kept
 period, and each batch judges again only the wishes that it can affect.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_sale
-from tillflow.functions.times import WEEK, micros, shifted, slot_of
+from tillflow.functions.times import DAY, WEEK, micros, shifted, slot_of
 from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
 from tillflow.operators.unions import stack
 from tillflow.plans.journeys.wishes import usable_wishes
 from tillflow.scratch import scratch_table
+from tillflow.sinks.history import History
 from tillflow.sources.tables import INTERACTIONS, TRANSACTIONS
 from tillflow.streaming.lateness import LATENESS
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -47,16 +48,19 @@ class _Reminders:
 
     def __init__(self, job: StreamJob, events: DataFrame):
         self.table = job.upsert_table("reminders", _SCHEMA, "period")
-        self.wishes = job.batch_table("wishes", _wishes(events).schema, "period")
-        self.sales = job.batch_table("weekly_sales", _weekly_sales(events).schema, "period")
+        self.wishes = job.history("wishes", _wishes(events).schema, "event_time")
+        self.sales = History(job.spark, f"{job.folder}/weekly_sales", _weekly_sales(events).schema, F.col("week"), 4)
         self.clock = job.batch_table("clock")
 
     def update(self, events: DataFrame, batch_id: int) -> None:
-        self.wishes.append(_wishes(events).hint("rebalance", "period"), batch_id)
-        self.sales.append(_weekly_sales(events).hint("rebalance", "period"), batch_id)
+        self.wishes.append(_wishes(events), batch_id)
+        self.sales.append(_weekly_sales(events), batch_id)
         before, now = self._advance_clock(events, batch_id)
-        wishes = scratch_table(self._wishes_to_judge(events, before, now))
-        self.table.merge(_judge(wishes, self.sales.read()), batch_id, _apply_verdicts)
+        wishes = scratch_table(self._wishes_to_judge(events, batch_id, _due_limit(before), _due_limit(now)))
+        weeks = self.sales.slots_of(wishes.withColumn("week", slot_of("event_time", WAIT)))
+        sales = self.sales.read(weeks | {week + 1 for week in weeks}, before=batch_id + 1)
+        verdicts = _judge(wishes, sales).withColumn("period", slot_of("event_time", PERIOD))
+        self.table.merge(verdicts, batch_id, _apply_verdicts)
 
     def _advance_clock(self, events: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
         """The time of the newest purchase, in microseconds, before and after this batch."""
@@ -65,15 +69,17 @@ class _Reminders:
         self.clock.append(events.agg(newest.alias("newest_micros")), batch_id)
         return before, self.clock.read_batch(batch_id).first()[0]
 
-    def _wishes_to_judge(self, events: DataFrame, before: int | None, now: int | None) -> DataFrame:
+    def _wishes_to_judge(self, events: DataFrame, batch_id: int, old_limit: int, limit: int) -> DataFrame:
         """The wishes that have just become due, and those due earlier whose customer and product are in the batch."""
-        due = self.wishes.read().where(_is_due(now))
-        if before is None:
-            return due
-        # A sale can fulfil a wish of its own period or of the one before.
-        periods = _periods(events.select(slot_of(F.coalesce("event_time", "date_time"), PERIOD).alias("period")))
-        earlier = due.where(_is_due(before) & F.col("period").isin(periods + [period - 1 for period in periods]))
-        return stack(due.where(~_is_due(before)), lookup(earlier, events.select(*_PAIR).distinct(), _PAIR, "semi"))
+        made = F.unix_micros("event_time")
+        days = range(old_limit // micros(DAY), limit // micros(DAY) + 1)
+        just_due = self.wishes.read(days, before=batch_id + 1).where((made >= old_limit) & (made < limit))
+        if batch_id == 0:
+            return just_due
+        # A sale can fulfil the wishes of its own day and of the week before.
+        touched = self.wishes.slots_of(events.select(F.coalesce("event_time", "date_time").alias("event_time")))
+        nearby = self.wishes.read({day - back for day in touched for back in range(WAIT.days + 1)}, batch_id + 1)
+        return stack(just_due, lookup(nearby.where(made < old_limit), events.select(*_PAIR).distinct(), _PAIR, "semi"))
 
 
 def _wishes(events: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def _wishes(events: DataFrame) -> DataFrame:
         events.where(present("interaction_id"))
         .select("interaction_id", *_PAIR, "event_time")
         .distinct()
-        .withColumns({"due_time": shifted("event_time", WAIT), "period": slot_of("event_time", PERIOD)})
+        .withColumn("due_time", shifted("event_time", WAIT))
     )
 
 
@@ -93,26 +99,20 @@ def _weekly_sales(events: DataFrame) -> DataFrame:
     """
     return (
         events.where(is_sale() & present(*_PAIR, "date_time"))
-        .groupBy(*_PAIR, slot_of("date_time", WAIT).alias("week"), slot_of("date_time", PERIOD).alias("period"))
+        .groupBy(*_PAIR, slot_of("date_time", WAIT).alias("week"))
         .agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"))
     )
 
 
-def _is_due(clock_micros: int | None) -> Column:
-    """The wish is due when the newest purchase has this time. The tests on `period` prune partitions."""
-    if clock_micros is None:
-        return F.lit(False)
-    limit = clock_micros - micros(WAIT + LATENESS)
-    period, last_period = F.col("period"), limit // micros(PERIOD)
-    return (period < last_period) | ((period == last_period) & (F.unix_micros("event_time") < limit))
+def _due_limit(clock_micros: int | None) -> int:
+    """The wishes made before this microsecond are due when the newest purchase has that time."""
+    return -(2**63) if clock_micros is None else clock_micros - micros(WAIT + LATENESS)
 
 
 def _judge(wishes: DataFrame, weekly_sales: DataFrame) -> DataFrame:
     """Each distinct wish, with whether it was `bought` between its time and its due time."""
-    periods = _periods(wishes)
     nearby = (
-        weekly_sales.where(F.col("period").isin(periods + [period + 1 for period in periods]))
-        .join(wishes.select(*_PAIR).distinct(), _PAIR, "semi")
+        weekly_sales.join(wishes.select(*_PAIR).distinct(), _PAIR, "semi")
         .groupBy(*_PAIR, "week")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
@@ -125,8 +125,3 @@ def _judge(wishes: DataFrame, weekly_sales: DataFrame) -> DataFrame:
 
 def _apply_verdicts(listed: DataFrame, verdicts: DataFrame) -> DataFrame:
     return listed.join(verdicts, "interaction_id", "anti").unionByName(verdicts.where(~F.col("bought")).drop("bought"))
-
-
-def _periods(rows: DataFrame) -> list[int]:
-    """The periods that occur, some thirteen per year, as constants by which partitions can be pruned."""
-    return [row[0] for row in rows.where(present("period")).select("period").distinct().collect()]

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillflow import files
-from tillflow.scratch import cached, output_folder, scratch_scope
+from tillflow.functions import ColumnOrName
+from tillflow.functions.times import DAY, slot_of
+from tillflow.scratch import cached, output_folder, scratch_scope, scratch_table
 from tillflow.session import is_single_machine
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.history import History
 from tillflow.sinks.stores import Store
 from tillflow.sinks.upserts import Combine, UpsertTable
 from tillflow.sources.tables import Table
-from tillflow.streaming.progress import BatchReports, require_no_drops
 
 # Used for a query unless the session has its own value.
 STREAM_SETTINGS = {
@@ -28,22 +30,24 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A busy customer's views are merged into sessions before the shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 _POLL_SECONDS = 1
 
+# Takes a batch and its id.
+Write = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
     """Run a batch `every` interval (such as "30 seconds") or, without one, until all present input is done.
 
-    `max_files` bounds the batches read from folders.
+    `max_files` bounds the batches read from folders, and the first `watch` rows of each batch are printed.
     """
 
     every: str | None = None
     max_files: int | None = None
+    watch: int = 0
 
     def trigger(self) -> dict:
         return {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -61,15 +65,26 @@ class Output(Protocol):
 
 
 class StreamJob:
-    """The queries of one job. Leaving the `with` block waits for them; if one fails, all stop and it raises."""
+    """The queries of one job. Leaving the `with` block waits for them; if one fails, all stop and it raises.
+
+    Without `output_dir` and `progress_dir` it is a trial run, which may neither keep running nor write to the topics
+    or stores in `destinations`.
+    """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None, pace: Pace, progress_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        pace: Pace,
+        progress_dir: str | None = None,
+        destinations: Sequence[str | None] = (),
+    ):
         self.spark = spark
         self.pace = pace
-        self.folder = output_folder(spark, output_dir)
+        lasting_folder = output_dir or (progress_dir and f"{progress_dir}/output")
+        self.folder = output_folder(spark, lasting_folder, pace.every, *destinations)
         self._progress_dir = progress_dir or f"{self.folder}/progress"
         self._queries: list[StreamingQuery] = []
-        self._reports: dict[str, BatchReports] = {}
 
     def __enter__(self) -> "StreamJob":
         return self
@@ -85,13 +100,15 @@ class StreamJob:
         """Block until every query has ended, or one has failed. Calls `on_poll` about once a second."""
         while True:
             ended = [query.awaitTermination(_POLL_SECONDS) for query in self._queries]
-            for name, reports in self._reports.items():
-                for report in reports.new():
-                    require_no_drops(name, report)
             if all(ended):
                 return
             on_poll()
 
+    def let_producers_finish(self) -> None:
+        """Call before starting their consumers. One that only catches up takes no more than it finds at its start."""
+        if not self.pace.every:
+            self.wait()
+
     def stop(self) -> None:
         for query in self._queries:
             query.stop()
@@ -102,16 +119,20 @@ class StreamJob:
     def read(self, table: Table, data_dir: str) -> DataFrame:
         return table.stream(self.spark, data_dir, self.pace.max_files)
 
-    def batch_table(self, name: str, schema: StructType | None = None, *partition_by: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, partition_by)
+    def batch_table(self, name: str, schema: StructType | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def history(self, name: str, schema: StructType, time: ColumnOrName) -> History:
+        """A history whose slots are the UTC days of `time`."""
+        return History(self.spark, f"{self.folder}/{name}", schema, slot_of(time, DAY))
 
     def upsert_table(self, name: str, schema: str, partition: str) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, partition)
 
-    def append(self, name: str, stream: DataFrame, closes_windows: bool = False) -> BatchTable:
+    def append(self, name: str, stream: DataFrame) -> BatchTable:
         """Start a query that appends the stream's rows to the table `name`."""
         table = self.batch_table(name, stream.schema)
-        self.start(name, stream, table.append, [table], closes_windows=closes_windows)
+        self.start(name, stream, table.append, [table])
         return table
 
     def split(
@@ -131,19 +152,9 @@ class StreamJob:
         self.start(name, updates, partial(table.merge, combine=combine), [table], output_mode="update")
 
     def start(
-        self,
-        name: str,
-        stream: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        outputs: Sequence[Output] = (),
-        output_mode: str = "append",
-        closes_windows: bool = False,
+        self, name: str, stream: DataFrame, write: Write, outputs: Sequence[Output] = (), output_mode: str = "append"
     ) -> StreamingQuery:
-        """Start a query that hands each batch and its id to `write`, which fills `outputs` under that id.
-
-        A query that `closes_windows` gets an extra batch whenever its watermark has moved, to emit them at once.
-        For other queries that batch would only drop old state, which the next real batch does as well.
-        """
+        """Start a query that hands each batch and its id to `write`, which fills `outputs` under that id."""
         progress_dir = self.progress_dir(name)
         if not files.exists(self.spark, f"{progress_dir}/offsets") and any(out.next_batch_id() for out in outputs):
             raise RuntimeError(
@@ -159,20 +170,23 @@ class StreamJob:
                 with scratch_scope(self.spark):
                     write(batch, batch_id)
 
-        writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**self.pace.trigger())
-        with _defaults(self.spark, _query_settings(self.spark, closes_windows)):
+        def watch_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                batch = scratch_table(batch)
+                print(f"{name}, batch {batch_id}")
+                batch.show(self.pace.watch, truncate=40)
+                write_batch(batch, batch_id)
+
+        writer = stream.writeStream.foreachBatch(watch_batch if self.pace.watch else write_batch)
+        writer = writer.outputMode(output_mode).trigger(**self.pace.trigger())
+        with _defaults(self.spark, _query_settings(self.spark)):
             query = writer.option("checkpointLocation", progress_dir).start()
         self._queries.append(query)
-        self._reports[name] = BatchReports(query)
         return query
 
-    def state(self, name: str) -> DataFrame:
-        """The `key` and `value` rows that the query's aggregate holds as of its last batch."""
-        return self.spark.read.format("statestore").load(self.progress_dir(name))
-
 
-def _query_settings(spark: SparkSession, closes_windows: bool) -> dict[str, str | bool]:
-    settings = {**STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": closes_windows}
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    settings = dict(STREAM_SETTINGS)
     if is_single_machine(spark):
         # Spark's default of 200 would open as many state stores in one process.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
@@ -180,7 +194,7 @@ def _query_settings(spark: SparkSession, closes_windows: bool) -> dict[str, str
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str | bool]) -> Iterator[None]:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session lacks. A query copies them when it starts, so they need not last."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:

@@ -1,27 +1,54 @@
-"""Event-time windows, sessions and joins over the rows that arrive on time. Watermarks bound their state."""
+"""Event-time windows, sessions and joins over the rows that arrive on time.
+
+Spark's own watermark drops rows unseen, and which ones depends on where batches end. These jobs keep what is still
+open in tables instead, so that their results do not depend on the size of batches or on the order of files.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import MONEY, amount, is_sale, sales_measures
-from tillflow.functions.times import HOUR, interval_text, shifted, slot_of, utc_month
+from tillflow.functions.measures import MONEY, amount, is_sale, sales_measures, total
+from tillflow.functions.times import HOUR, interval_text, micros, shifted, slot_of, slot_start, utc_month
 from tillflow.functions.validation import present
+from tillflow.operators.joins import lookup
+from tillflow.operators.sessions import merge_runs
+from tillflow.operators.unions import stack
 from tillflow.plans.journeys.browsing import SESSION_GAP
-from tillflow.scratch import checkpoint
+from tillflow.scratch import scratch_table
 from tillflow.sinks.batches import BatchTable
-from tillflow.sinks.upserts import replace_by
+from tillflow.sinks.upserts import add_by
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
-from tillflow.streaming.lateness import LATENESS, is_on_time, on_time_with_watermark
+from tillflow.streaming.lateness import LATENESS, is_on_time
 from tillflow.streaming.runner import CATCH_UP, Pace, StreamJob
+from tillflow.streaming.waiting import Horizon, WaitingRows
 
 SALES_SLIDE = timedelta(minutes=15)
 CONVERSION_WINDOW = HOUR
 
+_PAIR = ("customer_id", "product_id")
 _SLIDING_SCHEMA = """window_start timestamp, region string, sale_count bigint, units bigint,
     revenue decimal(38,2), window_month date"""
+_CONVERSION_COLUMNS = ("view_doc_id", "sale_doc_id", *_PAIR, "event_time", "date_time", "amount")
+
+
+@dataclass(frozen=True)
+class _Windows:
+    """A kind of window over the `eligible` views, which are first summed up per `key` and slot of `width`.
+
+    `merge` makes windows of such parts and of earlier windows. `reach` is the last microsecond at which a view would
+    still join a window, and `columns` are what is written of a closed one beside its measures.
+    """
+
+    eligible: Column
+    key: str
+    width: timedelta
+    merge: Callable[[DataFrame], DataFrame]
+    reach: Column
+    columns: tuple[Column | str, ...]
 
 
 def stream_views_tumbling(
@@ -29,22 +56,20 @@ def stream_views_tumbling(
 ) -> DataFrame:
     """Views and viewing time per category for each hour that ended at least an hour before the newest view.
 
-    An hour is appended once, when no more rows can arrive on time for it. Late and undated views are set aside.
+    Each such hour is appended once. Late and undated views are set aside in `late_views`, as are views that are only
+    delivered after their hour was written.
     """
-    with StreamJob(spark, output_dir, pace) as job:
-        views = job.read(VIEWS, data_dir)
-        hours = (
-            on_time_with_watermark(views, "event_time")
-            .groupBy(F.window("event_time", interval_text(HOUR)), "category")
-            .agg(*_view_measures(), F.max("event_time").alias("last_view"))
-            .select(F.col("window.start").alias("window_start"), "category", "view_count", "view_seconds", "last_view")
-        )
-        table = job.append("hourly_views", hours, closes_windows=True)
-        job.append("late_views", views.where(~is_on_time("event_time")))
+    hour = slot_of("first", HOUR)
 
-    held = _held(job, "hourly_views", table, lambda state: state.select("key.window.start", "key.category", "value.*"))
-    closed = held.where(shifted("window_start", HOUR + LATENESS) <= _newest(held, "last_view"))
-    return table.read().unionByName(closed).drop("last_view")
+    def merge(parts: DataFrame) -> DataFrame:
+        bounds = F.min("first").alias("first"), F.max("last").alias("last")
+        return parts.groupBy("category", hour.alias("hour")).agg(*bounds, *_added_up()).drop("hour")
+
+    columns = slot_start(hour, HOUR).alias("window_start"), "category"
+    hours = _Windows(F.lit(True), "category", HOUR, merge, (hour + 1) * micros(HOUR) - 1, columns)
+    with StreamJob(spark, output_dir, pace) as job:
+        table = _start_closing(job, "hourly_views", data_dir, hours)
+    return table.read()
 
 
 def stream_sessions(
@@ -52,21 +77,19 @@ def stream_sessions(
 ) -> DataFrame:
     """The browsing sessions that have ended: their gap and the lateness allowed have both run out.
 
-    Open sessions wait in the state store, where a view that arrives out of order can still join two of them.
+    Until then a view that arrives out of order can still join two sessions. Late and undated views are set aside in
+    `late_views`, as are views that are only delivered after the sessions of their time were written.
     """
-    bounds = [F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end")]
-    with StreamJob(spark, output_dir, pace) as job:
-        sessions = (
-            on_time_with_watermark(job.read(VIEWS, data_dir).where(present("customer_id")), "event_time")
-            .groupBy(F.session_window("event_time", interval_text(SESSION_GAP)), "customer_id")
-            .agg(*bounds, *_view_measures())
-            .drop("session_window")
-        )
-        table = job.append("sessions", sessions, closes_windows=True)
 
-    held = _held(job, "sessions", table, lambda state: state.select("value.*").drop("session_window"))
-    ended = held.where(shifted("session_end", SESSION_GAP + LATENESS) < _newest(held, "session_end"))
-    return table.read().unionByName(ended)
+    def merge(parts: DataFrame) -> DataFrame:
+        return merge_runs(parts, "customer_id", SESSION_GAP, *_added_up())
+
+    reach = F.unix_micros("last") + micros(SESSION_GAP)
+    columns = "customer_id", F.col("first").alias("session_start"), F.col("last").alias("session_end")
+    sessions = _Windows(present("customer_id"), "customer_id", SESSION_GAP, merge, reach, columns)
+    with StreamJob(spark, output_dir, pace) as job:
+        table = _start_closing(job, "sessions", data_dir, sessions)
+    return table.read()
 
 
 def stream_sales_sliding(
@@ -76,54 +99,50 @@ def stream_sales_sliding(
 
     Late and undated sales are set aside.
     """
+    window = F.window("date_time", interval_text(HOUR), interval_text(SALES_SLIDE))
     with StreamJob(spark, output_dir, pace) as job:
-        sales = job.read(TRANSACTIONS, data_dir).where(is_sale())
-        windows = (
-            on_time_with_watermark(sales, "date_time")
-            .groupBy(F.window("date_time", interval_text(HOUR), interval_text(SALES_SLIDE)), "region")
-            .agg(*sales_measures())
-        )
-        table = job.upsert_table("sliding_sales", _SLIDING_SCHEMA, "window_month")
-        job.upsert("sliding_sales", with_window_start(windows), table, replace_by(["window_start", "region"]))
-        job.append("late_sales", sales.where(~is_on_time("date_time")))
+        table, late = job.upsert_table("sliding_sales", _SLIDING_SCHEMA, "window_month"), job.batch_table("late_sales")
+
+        def write(sales: DataFrame, batch_id: int) -> None:
+            late.append(sales.where(~is_on_time("date_time")), batch_id)
+            added = sales.where(is_on_time("date_time")).groupBy(window, "region").agg(*sales_measures())
+            table.merge(with_window_start(added), batch_id, add_by(["window_month", "window_start", "region"]))
+
+        job.start("sliding_sales", job.read(TRANSACTIONS, data_dir).where(is_sale()), write, [table, late])
     return table.read().drop("window_month")
 
 
 def stream_conversions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Pair each sale with the buyer's views of that product in the hour before, whichever arrives first."""
-    with StreamJob(spark, output_dir, pace) as job:
-        table = job.append("conversions", conversions(job.read(VIEWS, data_dir), job.read(TRANSACTIONS, data_dir)))
-    return table.read()
-
+    """Pair each sale with the buyer's views of that product in the hour before, whichever arrives first.
 
-def conversions(views: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The interval join behind `stream_conversions`.
-
-    The view's hour is part of the join key, and a sale looks into its own hour and the one before. That spreads
-    a busy customer over many tasks and keeps a sale from scanning all their buffered views.
+    A pair is appended by the batch that brings the second of its two rows. That batch finds the first one in a table
+    of earlier rows, of which it reads only its own days and their neighbours.
     """
-    pair = ["customer_id", "product_id"]
-    seen = on_time_with_watermark(views.where(present(*pair)), "event_time").select(
-        F.col("doc_id").alias("view_doc_id"),
-        *pair,
-        "event_time",
-        slot_of("event_time", CONVERSION_WINDOW).alias("slot"),
-    )
-    sale_slot = slot_of("date_time", CONVERSION_WINDOW)
-    sold = on_time_with_watermark(transactions.where(is_sale() & present(*pair)), "date_time").select(
-        F.col("doc_id").alias("sale_doc_id"),
-        *pair,
-        "date_time",
-        amount().cast(MONEY).alias("amount"),
-        F.explode(F.array(sale_slot - 1, sale_slot)).alias("slot"),
-    )
-    # Plain interval arithmetic, from which Spark works out when buffered rows can be let go.
-    in_window = sold["date_time"].between(seen["event_time"], seen["event_time"] + CONVERSION_WINDOW)
-    return seen.join(sold, [*(seen[key] == sold[key] for key in (*pair, "slot")), in_window]).select(
-        "view_doc_id", "sale_doc_id", *(seen[key] for key in pair), "event_time", "date_time", "amount"
-    )
+    with StreamJob(spark, output_dir, pace) as job:
+        views = job.read(VIEWS, data_dir).where(is_on_time("event_time"))
+        sales = job.read(TRANSACTIONS, data_dir).where(is_sale() & is_on_time("date_time"))
+        sales = sales.withColumn("amount", amount().cast(MONEY))
+        events = stack(
+            views.select(F.col("doc_id").alias("view_doc_id"), *_PAIR, "event_time"),
+            sales.select(F.col("doc_id").alias("sale_doc_id"), *_PAIR, "date_time", "amount"),
+        ).where(present(*_PAIR))
+        history = job.history("events", events.schema, F.coalesce("event_time", "date_time"))
+        table = job.batch_table("conversions", events.select(*_CONVERSION_COLUMNS).schema)
+
+        def write(new: DataFrame, batch_id: int) -> None:
+            new = scratch_table(new)
+            if batch_id:
+                days = {day + shift for day in history.slots_of(new) for shift in (-1, 0, 1)}
+                earlier = history.read(days, before=batch_id)
+                table.append(_conversions(stack(earlier, new), new).union(_conversions(new, earlier)), batch_id)
+            else:
+                table.append(_conversions(new, new), batch_id)
+            history.append(new, batch_id)
+
+        job.start("conversions", events, write, [table, history])
+    return table.read()
 
 
 def with_window_start(windows: DataFrame) -> DataFrame:
@@ -132,21 +151,59 @@ def with_window_start(windows: DataFrame) -> DataFrame:
     return windows.withColumns({"window_start": start, "window_month": utc_month(start)}).drop("window")
 
 
-def _view_measures() -> list[Column]:
-    return [F.count("*").alias("view_count"), F.sum(F.zeroifnull("view_duration")).alias("view_seconds")]
+def _conversions(with_views: DataFrame, with_sales: DataFrame) -> DataFrame:
+    """The view's hour is part of the join key, and a sale looks into its own hour and the one before."""
+    view_slot, sale_slot = slot_of("event_time", CONVERSION_WINDOW), slot_of("date_time", CONVERSION_WINDOW)
+    seen = with_views.where(present("event_time")).select("view_doc_id", *_PAIR, "event_time", view_slot.alias("slot"))
+    sold = with_sales.where(present("date_time")).select(
+        "sale_doc_id", *_PAIR, "date_time", "amount", F.explode(F.array(sale_slot - 1, sale_slot)).alias("slot")
+    )
+    in_window = F.col("date_time").between(F.col("event_time"), shifted("event_time", CONVERSION_WINDOW))
+    return lookup(seen, sold, [*_PAIR, "slot"], "inner").where(in_window).select(*_CONVERSION_COLUMNS)
 
 
-def _held(job: StreamJob, name: str, table: BatchTable, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The windows that a query has not yet appended to its `table`. `flatten` gives its state that table's layout."""
-    if table.next_batch_id() == 0:
-        return table.read()
-    return checkpoint(flatten(job.state(name)).toDF(*table.schema.names))
+def _added_up() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("view_count", "view_seconds")]
 
 
-def _newest(held: DataFrame, time: str) -> Column:
-    """The time of the newest event, whose window is always among those that the query still holds.
+def _start_closing(job: StreamJob, name: str, data_dir: str, windows: _Windows) -> BatchTable:
+    """Start a query that appends each window to the table `name` once no view on time can join it any more.
 
-    If that event was stamped ahead of its arrival, it closes windows that the watermark has not reached. They
-    are reported from the query's state, and appended only when they can no longer change.
+    The newest view's window is always open, so the open windows can carry how far the closed ones reached.
     """
-    return held.agg(F.max(time)).scalar()
+
+    def parts_of(views: DataFrame) -> DataFrame:
+        parts = views.groupBy(windows.key, slot_of("event_time", windows.width).alias("slot")).agg(
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("view_count"),
+            total("view_duration").alias("view_seconds"),
+        )
+        return parts.drop("slot").withColumn("closed_through", F.lit(None).cast("bigint"))
+
+    def results_of(merged: DataFrame) -> DataFrame:
+        return merged.select(*windows.columns, "view_count", "view_seconds")
+
+    stream = job.read(VIEWS, data_dir)
+    closed, late = job.batch_table(name, results_of(parts_of(stream)).schema), job.batch_table("late_views")
+    horizon, still_open = Horizon(job, name, VIEWS, data_dir), WaitingRows(job, "open", parts_of(stream).schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = still_open.before(batch_id).agg(F.max("closed_through")).first()[0] if batch_id else None
+        closed_through = F.lit(before).cast("bigint")
+        counts = is_on_time("event_time") & ~(F.unix_micros("event_time") <= closed_through).eqNullSafe(True)
+
+        def close(parts: DataFrame, limit: int) -> DataFrame:
+            merged = scratch_table(windows.merge(parts))
+            watermark = merged.agg(F.least(F.max(F.unix_micros("last")), F.lit(limit))).first()[0] - micros(LATENESS)
+            ended = merged.where(windows.reach < watermark)
+            closed.append(results_of(ended), batch_id)
+            reached = F.greatest(closed_through, ended.agg(F.max(windows.reach)).scalar())
+            return merged.where(windows.reach >= watermark).withColumn("closed_through", reached)
+
+        views = batch.where(windows.eligible)
+        late.append(views.where(~counts), batch_id)
+        still_open.advance(parts_of(views.where(counts)), batch_id, horizon.after(batch, batch_id), close)
+
+    job.start(name, stream, write, [late, still_open])
+    return closed
