@@ -1,11 +1,16 @@
 """Apply decisions, which are made on ids alone, to the documents themselves."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
 from tillflow.scratch import scratch_table
 
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose `doc_id` is not among the `rejected`. Rows without an id stay.
@@ -15,3 +20,18 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     ids = scratch_table(rejected.select("doc_id").distinct())
     packed = documents.select("doc_id", F.struct("*").alias("document"))
     return lookup(packed, ids, ["doc_id"], "anti").select("document.*")
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key` is among the `wanted`, and some others. Put before a join, it spares most rows the shuffle.
+
+    This is a Bloom filter of at most `_FILTER_WORDS` 64-bit words, so its broadcast is bounded. Beyond some ten
+    million keys it lets more and more rows through, which costs time but changes no result.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, F.hash(key, F.lit(seed))) for seed in range(_BITS_PER_KEY))
+    pattern = reduce(Column.bitwiseOR, bits)
+    words = F.broadcast(wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(pattern).alias("filter_bits")))
+    is_set = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(pattern) == pattern)
+    return rows.join(words, is_set, "semi")

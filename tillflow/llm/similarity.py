@@ -26,7 +26,7 @@ from tillflow.llm.batches import Columns, group_bounds, measure_text, whole_grou
 from tillflow.llm.classes import class_leaders, least_linked
 from tillflow.llm.minhash import SIGNATURE_TYPE, Screen, signatures
 from tillflow.llm.segments import bounds_of, owners, portions, ranges, sums
-from tillflow.llm.selection import without
+from tillflow.llm.selection import possibly_among, without
 from tillflow.llm.words import Words, distinct_per_text, split, utf8, window_codes, window_hashes
 from tillflow.operators.joins import lookup
 from tillflow.operators.unions import stack
@@ -75,10 +75,11 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     candidates = tiled.mapInArrow(
         partial(_screen_tiles, screen), "tile bigint, doc_id bigint, rows bigint, partners array<int>, seat int"
     )
-    found = _in_tile_order(lookup(bodies, scratch_table(candidates), ["doc_id"], "inner")).mapInArrow(
-        partial(_verify_tiles, similarity), "member bigint, leader bigint, links bigint"
-    )
-    found = scratch_table(found)
+    candidates = scratch_table(candidates)
+    # Lists of partners compress so well that their stored size must not tempt Spark to broadcast them.
+    seated = possibly_among(bodies, candidates, "doc_id").join(candidates.hint("merge"), "doc_id")
+    verify = partial(_verify_tiles, similarity)
+    found = scratch_table(_in_tile_order(seated).mapInArrow(verify, "member bigint, leader bigint, links bigint"))
 
     leaders = class_leaders(found.where(F.col("leader") < F.col("member")).select("member", "leader"))
     facts = stack(found.select("member", "links"), leaders).withColumnRenamed("member", "doc_id")
@@ -138,7 +139,7 @@ def _tiles(texts: DataFrame, screen: Screen, similarity: Similarity) -> DataFram
     sizes = places.groupBy("band", "bucket").agg(F.count("*").alias("texts"), F.ceil(needed).alias("blocks"))
     # Most buckets hold a single text, so signatures are attached only after those are gone.
     shared = scratch_table(sizes.where(F.col("texts") > 1).drop("texts"))
-    places = lookup(places.drop("bytes"), shared, ["band", "bucket"], "inner")
+    places = lookup(possibly_among(places.drop("bytes"), shared, "bucket"), shared, ["band", "bucket"], "inner")
     places = places.join(texts.select("doc_id", "rows", "signature"), "doc_id")
 
     own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
