@@ -29,7 +29,7 @@ ANNOTATORS = {
     "toxicity": lambda rows, labels: score_toxicity(rows, train_toxicity(rows, labels)),
     "language": lambda rows, _: identify_language(rows, train_language_id(rows, steps=200)),
     "licenses": lambda rows, _: scan_licenses(rows),
-    "quality": lambda rows, labels: judge_quality(rule_statistics(rows), train_quality(rule_statistics(rows), labels)),
+    "quality": lambda rows, labels: judge_quality(rows, train_quality(rule_statistics(rows), labels)),
     "likelihood": lambda rows, _: score_likelihood(rows, PieceModel.of({b"ka": -1.0})),
     "word_counts": lambda rows, _: score_word_counts(rows, count_words(rows), common_words=5),
     "mixing": lambda rows, _: mix(rows),

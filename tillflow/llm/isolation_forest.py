@@ -5,6 +5,8 @@ from math import ceil, log2
 
 import numpy as np
 
+_ROWS_AT_ONCE = 1_000
+
 
 @dataclass(frozen=True)
 class IsolationForest:
@@ -21,11 +23,15 @@ class IsolationForest:
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1. Ordinary rows score about a half or less."""
+        parts = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
+        return 2 ** -np.concatenate([self._mean_lengths(part) for part in parts])
+
+    def _mean_lengths(self, rows: np.ndarray) -> np.ndarray:
         trees, places = np.arange(len(self.cuts))[:, None], np.arange(len(rows))
         nodes = np.zeros((len(self.cuts), len(rows)), np.int64)
         for _ in range(self.depth):
             nodes = 2 * nodes + 1 + (rows[places, self.features[trees, nodes]] > self.cuts[trees, nodes])
-        return 2 ** -self.lengths[trees, nodes].mean(axis=0)
+        return self.lengths[trees, nodes].mean(axis=0)
 
 
 def grow_forest(rows: np.ndarray, trees: int, rows_per_tree: int, seed: int = 0) -> IsolationForest:

@@ -4,14 +4,15 @@ An isolation forest learns what is usual without any labels. The labels only pla
 anomalous, so a few hundred of them are enough.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import measure_text, with_fields
+from tillflow.llm.batches import Columns, measure_text, with_fields
 from tillflow.llm.isolation_forest import IsolationForest, grow_forest
 from tillflow.llm.sampling import uniform
 from tillflow.llm.text_statistics import STATISTICS, text_statistics
@@ -25,8 +26,10 @@ MAX_REPEAT_PERCENT = 50
 UNCALIBRATED_THRESHOLD = 0.65
 
 _STATISTICS_SCHEMA = ", ".join(f"{name} bigint" for name in STATISTICS)
+_VERDICT_SCHEMA = "base_failed boolean, anomaly_score double, kept boolean"
 _SCORE_STEPS = 10_000
-_ROWS_PER_CALL = 2_000
+
+Counts = Mapping[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,11 @@ class QualityModel:
     """A document is anomalous if the `forest` scores it above `threshold`."""
 
     forest: IsolationForest
-    threshold: float
+    threshold: float = UNCALIBRATED_THRESHOLD
+
+    def verdicts(self, counts: Counts) -> dict[str, np.ndarray]:
+        failed, scores = _breaks_hard_rule(counts), self.forest.scores(_rates(counts))
+        return {"base_failed": failed, "anomaly_score": scores, "kept": ~failed & (scores <= self.threshold)}
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
@@ -49,73 +56,80 @@ def train_quality(statistics: DataFrame, labels: DataFrame, trees: int = 300, ro
     families, whose members would hide each other in a large tree. The threshold is the one that contradicts the
     fewest `labels` (`doc_id`, `quality`); null labels are ignored. `statistics` is read several times.
     """
-    passing = statistics.where(~_breaks_hard_rule()).select("doc_id", *STATISTICS)
+    passing = statistics.where(~_breaks_hard_rule(statistics)).select("doc_id", *STATISTICS)
     size, draw = trees * rows_per_tree, uniform("forest", "doc_id")
     sample = passing.where(draw * passing.count() < 2 * size).orderBy(draw, *STATISTICS).limit(size)
-    forest = grow_forest(_matrix(sample.select(_rates()).toArrow()[0].combine_chunks()), trees, rows_per_tree)
+    model = QualityModel(grow_forest(_rates(_counts(sample.toArrow())), trees, rows_per_tree))
 
-    verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    step = F.ceil(_anomaly_score(forest) * _SCORE_STEPS).alias("step")
-    labelled = lookup(passing, verdicts, ["doc_id"], "inner").select(step, (F.col("quality") == 1).alias("is_good"))
-    counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
-    for is_good, step, count in labelled.groupBy("is_good", "step").count().collect():
-        counts[int(is_good), step] = count
-    return QualityModel(forest, _best_threshold(bad=counts[0], good=counts[1]))
+    known = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.max("quality") == 1).alias("is_good"))
+    step = F.ceil(_verdicts(model)["anomaly_score"] * _SCORE_STEPS).alias("step")
+    labelled = lookup(passing, known, ["doc_id"], "inner").select("is_good", step)
+    histogram = np.zeros((2, _SCORE_STEPS + 1), np.int64)
+    for row in labelled.groupBy("is_good", "step").count().collect():
+        histogram[int(row.is_good), row.step] = row["count"]
+    return replace(model, threshold=_best_threshold(bad=histogram[0], good=histogram[1]))
 
 
-def judge_quality(statistics: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `base_failed` (a hard rule is broken), `anomaly_score` and `kept` to rows with `rule_statistics`.
+def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """Add the `rule_statistics`, `base_failed` (a hard rule is broken), `anomaly_score` and `kept`.
 
     The hard rules ask for `MIN_WORDS` words, of which at most `MAX_REPEAT_PERCENT` lie in repeated runs. Null and
     empty texts thus fail. Each row is judged alone, so repeated rows get the same verdict.
     """
-    scored = statistics.withColumns({"base_failed": _breaks_hard_rule(), "anomaly_score": _anomaly_score(model.forest)})
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= model.threshold))
+
+    def measure(texts: pa.Array) -> Columns:
+        counts = text_statistics(texts)
+        return counts | model.verdicts(counts)
+
+    return with_fields(documents, measure_text(measure, f"{_STATISTICS_SCHEMA}, {_VERDICT_SCHEMA}"))
 
 
 def assess_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on a corpus and judge it, reading its texts once: `doc_id` and the columns of `judge_quality`."""
-    statistics = scratch_table(rule_statistics(documents.select("doc_id", "text")).drop("text"))
-    return judge_quality(statistics, train_quality(statistics, labels))
+    statistics = _stored_statistics(documents)
+    return with_fields(statistics, _verdicts(train_quality(statistics, labels)))
 
 
 def filter_by_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on a corpus, and return the rows that are kept, unchanged. The texts are read twice but never shuffled."""
-    texts = documents.select("doc_id", "text", F.struct("*").alias("document"))
-    model = train_quality(scratch_table(rule_statistics(texts.drop("document")).drop("text")), labels)
-    return judge_quality(rule_statistics(texts), model).where("kept").select("document.*")
+    model = train_quality(_stored_statistics(documents), labels)
+    packed = documents.select("text", F.struct("*").alias("document"))
+    return judge_quality(packed, model).where("kept").select("document.*")
 
 
-def _breaks_hard_rule() -> Column:
-    words = F.col("n_words")
-    return (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
+def _stored_statistics(documents: DataFrame) -> DataFrame:
+    return scratch_table(rule_statistics(documents.select("doc_id", "text")).drop("text"))
 
 
-def _rates() -> Column:
-    """The statistics as rates, so that length alone is no anomaly."""
+def _breaks_hard_rule(counts: Counts | DataFrame) -> np.ndarray | Column:
+    words = counts["n_words"]
+    return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
 
-    def rate(count: str, base: str, damping: int = 1) -> Column:
-        return (F.col(count) / (F.col(base) + damping)).alias(count)
 
+def _rates(counts: Counts) -> np.ndarray:
+    """The statistics as rates, so that length alone is no anomaly."""
     per_word = ("word_chars", "n_symbols", "n_repeat_words", "n_capital_words", "n_letterless_words", "n_plain_words")
-    return F.struct(
-        *(rate(count, "n_words") for count in per_word),
-        rate("n_punctuation", "word_chars"),
-        # One repeated line among three says little.
-        rate("n_dup_lines", "n_lines", damping=10),
+    return np.column_stack(
+        [
+            *(counts[name] / (counts["n_words"] + 1) for name in per_word),
+            counts["n_punctuation"] / (counts["word_chars"] + 1),
+            # One repeated line among three says little.
+            counts["n_dup_lines"] / (counts["n_lines"] + 10),
+        ]
     )
 
 
-def _matrix(rates: pa.StructArray) -> np.ndarray:
-    return np.column_stack([np.asarray(field) for field in rates.flatten()])
+def _counts(statistics: pa.Table) -> Counts:
+    return {name: statistics[name].to_numpy() for name in STATISTICS}
+
 
+def _verdicts(model: QualityModel) -> Column:
+    """The model's verdicts on rows that have their statistics already."""
 
-def _anomaly_score(forest: IsolationForest) -> Column:
-    def score(rates: pa.Array) -> pa.Array:
-        parts = np.array_split(_matrix(rates), len(rates) // _ROWS_PER_CALL + 1)
-        return pa.array(np.concatenate([forest.scores(part) for part in parts]))
+    def judge(statistics: pa.Array) -> pa.Array:
+        return pa.record_batch(model.verdicts(_counts(pa.Table.from_struct_array(statistics)))).to_struct_array()
 
-    return F.arrow_udf(score, "double")(_rates())
+    return F.arrow_udf(judge, _VERDICT_SCHEMA)(F.struct(*STATISTICS))
 
 
 def _best_threshold(bad: np.ndarray, good: np.ndarray) -> float:
