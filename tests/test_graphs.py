@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import assert_rows, frame, make_shop, sql_rows
 from tillflow import reports
-from tillflow.operators.graphs import connected_components, page_rank
+from tillflow.operators.graphs import both_ways, connected_components, modularity_communities, page_rank
 
 
 def plain_page_rank(nodes: set, weights: Counter, iterations: int) -> dict:
@@ -72,3 +72,23 @@ def test_communities_recover_planted_shelves_despite_a_hub_and_a_crawler(spark,
     assert all(found[product].community_id == shelf[0] for shelf in shelves for product in shelf)
     assert tuple(found[loner]) == (loner, loner, 1, None)
     assert found[hub].cohesion < min(found[product].cohesion for product in range(48))
+
+
+def test_communities_end_only_when_no_move_raises_modularity(spark):
+    draw = random.Random(6)
+    weights = {tuple(sorted(draw.sample(range(40), 2))): draw.randint(1, 4) for _ in range(120)}
+    edges = [(*ends, weight) for ends, weight in weights.items()]
+    links = both_ways(frame(spark, edges, "source bigint, target bigint, weight bigint"))
+
+    def modularity(community: dict) -> float:
+        sizes, everything = Counter(), 2 * sum(weights.values())
+        for source, target, weight in edges:
+            sizes.update([community[source], community[target]] * weight)
+        inside = sum(2 * weight for source, target, weight in edges if community[source] == community[target])
+        return inside / everything - sum((size / everything) ** 2 for size in sizes.values())
+
+    found = {row.node: row.community for row in modularity_communities(links, 200).collect()}
+    moves = (found | {node: other} for node in found for other in set(found.values()))
+    assert max(map(modularity, moves)) == pytest.approx(modularity(found))
+    with pytest.raises(RuntimeError, match="not settled"):
+        modularity_communities(links, 2)

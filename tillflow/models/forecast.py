@@ -1,23 +1,26 @@
 """Daily units per category, some weeks ahead.
 
 The model is multiplicative: a category's recent level times the shop's weekday pattern. Both are fitted with
-statistics that sale days and outages cannot drag along.
+statistics that sale days and outages cannot drag along, on the whole history: a day weighs less the older it is.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_sale, total
 from tillflow.functions.times import utc_day
 from tillflow.functions.validation import present
+from tillflow.operators.unions import stack
 from tillflow.scratch import checkpoint, output_folder
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS
 
-PATTERN_DAYS = 364
-LEVEL_DAYS = 56
+# The age in days at which a day weighs half.
+PATTERN_HALF_LIFE = 364
+LEVEL_HALF_LIFE = 28
+
 BASELINE_DAYS = 28
 HORIZON_DAYS = 28
 
@@ -31,15 +34,15 @@ def fit_weekly_model(daily: DataFrame, cutoff: date) -> DataFrame:
     """Per category and `weekday`: the fitted `forecast_units`, and `baseline_units`, the last four weeks' mean."""
     earlier = daily.where(F.col("sale_day") < cutoff)
     # Seven rows.
-    pattern = F.broadcast(_weekday_pattern(earlier.where(F.col("sale_day") >= cutoff - timedelta(PATTERN_DAYS))))
-    recent = _on_every_day(earlier, earlier, cutoff - timedelta(LEVEL_DAYS), LEVEL_DAYS)
-    level = F.median(F.try_divide("units", "factor")).over(Window.partitionBy("category"))
-    last_weeks_units = F.when(F.col("sale_day") >= cutoff - timedelta(BASELINE_DAYS), F.col("units"))
+    pattern = F.broadcast(checkpoint(_weekday_pattern(earlier, cutoff)))
+    last_weeks = _on_every_day(earlier, earlier, cutoff - timedelta(BASELINE_DAYS), BASELINE_DAYS)
+    fitted = F.greatest(F.col("level") * F.col("factor"), F.lit(0.0))
     return (
-        recent.join(pattern, "weekday", "left")
-        .withColumn("fitted", F.greatest(level * F.col("factor"), F.lit(0.0)))
-        .groupBy("category", "weekday")
-        .agg(F.max("fitted").alias("forecast_units"), F.avg(last_weeks_units).alias("baseline_units"))
+        last_weeks.groupBy("category", "weekday")
+        .agg(F.avg("units").alias("baseline_units"))
+        .join(pattern, "weekday", "left")
+        .join(_levels(earlier, pattern, cutoff), "category")
+        .select("category", "weekday", fitted.alias("forecast_units"), "baseline_units")
     )
 
 
@@ -68,15 +71,39 @@ def forecast_category_sales(
     return forecast
 
 
-def _weekday_pattern(daily: DataFrame) -> DataFrame:
-    """Each weekday's `factor`: the shop's mean units on it, peak days counting as the 95th percentile."""
+def _weight(day: Column, cutoff: date, half_life: int) -> Column:
+    """The weights of all days before the cutoff add up to 1."""
+    decay = 0.5 ** (1 / half_life)
+    return (1 - decay) * F.pow(decay, F.date_diff(F.lit(cutoff), day) - 1)
+
+
+def _weekday_pattern(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Each weekday's `factor`: the shop's weighted mean units on it, peak days counting as the 95th percentile."""
     shop = daily.groupBy("sale_day").agg(F.sum("units").alias("units"))
     ceiling = shop.agg(F.percentile("units", 0.95)).scalar()
+    weight = _weight(F.col("sale_day"), cutoff, PATTERN_HALF_LIFE)
     return (
-        shop.select(F.weekday("sale_day").alias("weekday"), F.least("units", ceiling).alias("units"))
-        .groupBy("weekday")
-        .agg(F.avg("units").alias("factor"))
+        shop.withColumn("units", F.least("units", ceiling))
+        .groupBy(F.weekday("sale_day").alias("weekday"))
+        .agg(F.try_divide(F.sum(weight * F.col("units")), F.sum(weight)).alias("factor"))
+    )
+
+
+def _levels(daily: DataFrame, pattern: DataFrame, cutoff: date) -> DataFrame:
+    """Each category's `level`: the weighted median of units per factor over all days since its first sale."""
+    sold = (
+        daily.withColumn("weekday", F.weekday("sale_day"))
+        .withColumn("weight", _weight(F.col("sale_day"), cutoff, LEVEL_HALF_LIFE))
+        .join(pattern, "weekday")
+        .withColumn("value", F.zeroifnull(F.try_divide("units", "factor")))
     )
+    # The days without sales are all alike, so one row with the remaining weight stands for them.
+    since_first_sale = 1 - F.pow(0.5, F.date_diff(F.lit(cutoff), F.min("sale_day")) / LEVEL_HALF_LIFE)
+    idle = sold.groupBy("category").agg(F.lit(0.0).alias("value"), (since_first_sale - F.sum("weight")).alias("weight"))
+    category = Window.partitionBy("category")
+    is_upper_half = 2 * F.sum("weight").over(category.orderBy("value")) >= F.sum("weight").over(category)
+    upper_half = stack(sold, idle).withColumn("is_upper_half", is_upper_half).where("is_upper_half")
+    return upper_half.groupBy("category").agg(F.min("value").alias("level"))
 
 
 def _on_every_day(categories: DataFrame, daily: DataFrame, first_day: date, days: int) -> DataFrame:

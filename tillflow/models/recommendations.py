@@ -21,26 +21,31 @@ from tillflow.scratch import checkpoint, output_folder, scratch_table
 from tillflow.sinks.versions import VersionedFolder, write_table
 from tillflow.sources.tables import TRANSACTIONS, VIEWS
 
-# A rule needs this many customers, and this share of its product's links; so a product has 50 rules at most.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.02
-
 OWN_INTEREST_WEIGHT = 0.1
 POPULARITY_WEIGHT = 0.5
 
 _PAIR = ["customer_id", "product_id"]
 _RANKS_PER_ROW = 1_000
 
+# A product's rules are spread over tasks in shards of about this many.
+_RULES_PER_SHARD = 100
+
 
-def learn_rules(steps: DataFrame) -> DataFrame:
+def learn_rules(steps: DataFrame, min_support: int) -> DataFrame:
     """Rules from `source` to `target` product, with the share of the source's links as `confidence`."""
     links = scratch_table(product_links(steps))
     totals = links.groupBy("source").agg(F.sum("weight").alias("all_weight"))
-    return (
-        lookup(links.where(F.col("weight") >= MIN_SUPPORT), totals, ["source"])
-        .select("source", "target", ratio("weight", "all_weight").alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    supported = lookup(links.where(F.col("weight") >= min_support), totals, ["source"])
+    return supported.select("source", "target", ratio("weight", "all_weight").alias("confidence"))
+
+
+def follow_rules(interests: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join interests with all rules of their `source`. A best seller has many of both, so both sides are split."""
+    shards = scratch_table(rules.groupBy("source").agg(F.ceil(F.count("*") / _RULES_PER_SHARD).alias("shards")))
+    sharded = lookup(rules, shards, ["source"]).withColumn("shard", F.pmod(F.xxhash64("target"), F.col("shards")))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    copies = lookup(interests, shards, ["source"], "inner").withColumn("shard", every_shard)
+    return lookup(copies.drop("shards"), scratch_table(sharded.drop("shards")), ["source", "shard"], "inner")
 
 
 def personal_evidence(steps: DataFrame, rules: DataFrame, buyers: DataFrame) -> DataFrame:
@@ -50,8 +55,7 @@ def personal_evidence(steps: DataFrame, rules: DataFrame, buyers: DataFrame) ->
     interests = lookup(contacts, scratch_table(totals), ["customer_id"], "inner")
     interest = ratio("count", "all_count")
     own = interests.select("customer_id", "source", interest * OWN_INTEREST_WEIGHT)
-    followed = lookup(interests, rules, ["source"], "inner")
-    implied = followed.select("customer_id", "target", interest * F.col("confidence"))
+    implied = follow_rules(interests, rules).select("customer_id", "target", interest * F.col("confidence"))
     return own.union(implied).toDF(*_PAIR, "evidence")
 
 
@@ -111,10 +115,16 @@ def hit_rates(lists: dict[str, DataFrame], bought_next: DataFrame) -> DataFrame:
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 10, 1), count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2024, 10, 1),
+    count: int = 10,
+    min_support: int = 2,
 ) -> DataFrame:
     """Recommend products that are new to each buyer, from the views and sales before `cutoff`.
 
+    Two products give a rule once `min_support` customers have moved between them; a single move is mostly chance.
     Publishes `rules`, `recommendations` and `quality`. The baseline recommends the best sellers.
     """
     transactions = TRANSACTIONS.read(spark, data_dir)
@@ -126,7 +136,7 @@ def recommend_products(
     popular = scratch_table(popular_choices(owned, ranking, count))
 
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
-        rules = write_table(learn_rules(steps), f"{version}/rules")
+        rules = write_table(learn_rules(steps, min_support), f"{version}/rules")
         evidence = personal_evidence(steps, rules, owned.select("customer_id").distinct())
         recommendations = write_table(recommend(evidence, popular, owned, ranking, count), f"{version}/recommendations")
 
