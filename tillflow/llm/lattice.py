@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from tillflow.llm.segments import owners
@@ -14,7 +15,7 @@ from tillflow.llm.words import utf8
 class PieceTrie:
     """Node 0 is the root. Edge i, keyed by 256 * node + byte, leads to `children[i]`, where `pieces[i]` or -1 ends."""
 
-    keys: np.ndarray
+    keys: pd.Index
     children: np.ndarray
     pieces: np.ndarray
 
@@ -27,18 +28,15 @@ class PieceTrie:
             for byte in piece:
                 node = children.setdefault(256 * node + byte, len(children) + 1)
             ending[node] = number
-        keys = sorted(children)
-        nodes = [children[key] for key in keys]
-        return cls(np.array(keys), np.array(nodes), np.array([ending.get(node, -1) for node in nodes]))
+        nodes = list(children.values())
+        return cls(pd.Index(list(children)), np.array(nodes), np.array([ending.get(node, -1) for node in nodes]))
 
     def occurrences(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, length and number of every piece in `data` that ends within the limit for its start."""
         starts, nodes, length, found = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
         while len(starts):
-            keys = 256 * nodes + data[starts + length]
-            edges = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-            exists = self.keys[edges] == keys
-            starts, edges, length = starts[exists], edges[exists], length + 1
+            edges = self.keys.get_indexer(256 * nodes + data[starts + length])
+            starts, edges, length = starts[edges >= 0], edges[edges >= 0], length + 1
             is_piece = self.pieces[edges] >= 0
             found.append((starts[is_piece], np.full(is_piece.sum(), length), self.pieces[edges[is_piece]]))
             goes_on = starts + length < limits[starts]
@@ -79,7 +77,7 @@ class Lattice:
 
     def _sweep(self, log_weights: np.ndarray, tails: np.ndarray, heads: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """The log weight of all paths into each gap. All words advance together, a depth at a time."""
-        order = np.lexsort((heads, depths))
+        order = np.argsort(depths * (self._lasts[-1] + 1) + heads)
         tails, heads, weights = tails[order], heads[order], log_weights[self._pieces[order]]
         fans = np.flatnonzero(np.diff(heads, prepend=-1, append=-1))
         levels = np.flatnonzero(np.diff(depths[order][fans[:-1]], prepend=0, append=0))
