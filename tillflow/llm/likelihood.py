@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import Columns, measure_text, text_portions, with_fields
@@ -85,6 +85,11 @@ def score_likelihood(documents: DataFrame, model: PieceModel) -> DataFrame:
     Any text has a finite score, since every byte is a piece. A null or empty one consists of the end mark alone,
     which counts as one byte. Each row is scored alone, so repeated rows score alike.
     """
+    return with_fields(documents, text_likelihood(model))
+
+
+def text_likelihood(model: PieceModel) -> Column:
+    """The columns of `score_likelihood` as a struct."""
     trie, log_probabilities = PieceTrie.of(model.pieces), model.log_probabilities
 
     def measure(texts: pa.Array) -> Columns:
@@ -96,7 +101,7 @@ def score_likelihood(documents: DataFrame, model: PieceModel) -> DataFrame:
         sizes = words.total(pc.binary_length(words.vocabulary)) + words.counts + 1
         return {"score": totals / np.log(10), "bits_per_byte": -totals / np.log(2) / sizes}
 
-    return with_fields(documents, measure_text(measure, "score double, bits_per_byte double", _TEXT_BYTES))
+    return measure_text(measure, "score double, bits_per_byte double", _TEXT_BYTES)
 
 
 def _expected_uses(

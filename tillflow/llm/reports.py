@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.decontamination import find_leaks
 from tillflow.llm.language import identify_language, train_language_id
 from tillflow.llm.licenses import Rule, load_rules, scan_licenses
-from tillflow.llm.likelihood import adapt_piece_model, load_piece_model, score_likelihood
+from tillflow.llm.likelihood import adapt_piece_model, load_piece_model, text_likelihood
 from tillflow.llm.mixing import apply_mix, cyclic_weights, plan_mix, with_word_counts
 from tillflow.llm.quality import assess_quality
 from tillflow.llm.sharding import assign_shards
@@ -119,12 +119,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each document's log10 probability by subword lattices and by word counts, learned from six sevenths of them."""
-    documents = DOCUMENTS.read(spark, data_dir).select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
-    word_counts = count_words(documents.where(~F.col("held_out")))
+    documents, held_out = DOCUMENTS.read(spark, data_dir), _in_fold(2, of=7)
+    word_counts = count_words(documents.where(~held_out))
     model = adapt_piece_model(load_piece_model(vocabulary), word_counts)
-    return score_word_counts(score_likelihood(documents, model), word_counts).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
-    )
+    carried = F.struct("doc_id", held_out.alias("held_out"), text_likelihood(model).alias("lattice"))
+    scored = score_word_counts(documents, word_counts, carried=carried)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "lattice.*")
 
 
 def archived_pages(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:

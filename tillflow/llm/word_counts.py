@@ -6,11 +6,11 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import total
-from tillflow.llm.batches import Columns, measure_text, text_portions, whole_text, with_fields
+from tillflow.llm.batches import Columns, measure_text, text_portions, whole_text
 from tillflow.llm.words import Words, split
 from tillflow.operators.joins import lookup
 from tillflow.scratch import scratch_table
@@ -41,8 +41,12 @@ def count_words(documents: DataFrame) -> DataFrame:
     return scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def score_word_counts(documents: DataFrame, word_counts: DataFrame, common_words: int = 2**18) -> DataFrame:
-    """Each row without its text, but with `n_tokens`, `n_known`, `train_tokens` and `base_score`.
+def score_word_counts(
+    documents: DataFrame, word_counts: DataFrame, common_words: int = 2**18, carried: Column | None = None
+) -> DataFrame:
+    """Per row, `n_tokens`, `n_known`, `train_tokens` and `base_score` beside the fields of the struct `carried`.
+
+    By default that holds all columns but the text. Other measures of the text that are put in it share its one pass.
 
     The tokens of a text are its words and `END`. `base_score` is their log10 probability if each has the chance
     (count + 1) / (`train_tokens` + distinct tokens + 1), and `n_known` of them have a count.
@@ -68,9 +72,9 @@ def score_word_counts(documents: DataFrame, word_counts: DataFrame, common_words
         }
 
     schema = "n_tokens bigint, n_common bigint, common_logs double, rare array<string>"
-    packed = documents.select("text", F.struct("*").dropFields("text").alias("document"))
-    measured = with_fields(packed, measure_text(measure, schema, _TEXT_BYTES)).drop("text")
-    measured = scratch_table(measured.withColumn("row", F.monotonically_increasing_id()))
+    carried = F.struct("*").dropFields("text") if carried is None else carried
+    measured = documents.select(carried.alias("document"), measure_text(measure, schema, _TEXT_BYTES).alias("counts"))
+    measured = scratch_table(measured.select("document", "counts.*", F.monotonically_increasing_id().alias("row")))
 
     rare = lookup(measured.select("row", F.explode("rare").alias("word")), word_counts, ["word"], "inner")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
