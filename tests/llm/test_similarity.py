@@ -11,7 +11,7 @@ from tests.support import frame
 from tillflow.llm.classes import class_leaders, least_linked
 from tillflow.llm.minhash import Screen, min_matches, signatures
 from tillflow.llm.reports import near_duplicate_classes
-from tillflow.llm.similarity import Similarity, drop_near_duplicates, jaccard_join
+from tillflow.llm.similarity import Similarity, drop_near_duplicates, jaccard_join, similarity_classes
 from tillflow.llm.tables import DOCUMENTS
 
 
@@ -49,8 +49,15 @@ def test_large_groups_and_long_chains_whatever_the_tiles(spark, as_if_large, sim
     line = words("chain", 700)
     texts = variants(1, 300, 120) + variants(2, 20, 60) + [" ".join(line[n : n + 100]) for n in range(0, 600, 8)]
     random.Random(0).shuffle(texts)
-    result = by_id(jaccard_join(documents(spark, texts), similarity))
-    assert [row[:3] for row in result] == compare_all(dict(enumerate(texts)))
+    corpus, expected = documents(spark, texts), compare_all(dict(enumerate(texts)))
+    assert [row[:3] for row in by_id(jaccard_join(corpus, similarity))] == expected
+    assert [tuple(row) for row in by_id(similarity_classes(corpus, similarity))] == [row[:2] for row in expected]
+
+
+def test_a_class_of_fifty_million_links_is_found_without_comparing_them_all(spark):
+    common = " ".join(words("common", 60))
+    corpus = documents(spark, (f"{common} {number}" for number in range(10_000)))
+    assert [row.doc_id for row in drop_near_duplicates(corpus, Similarity(block_texts=32)).collect()] == [0]
 
 
 def test_the_threshold_itself_is_a_link(spark):

@@ -10,31 +10,21 @@
    are merged into classes.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import Columns, group_bounds, measure_text, whole_groups, whole_text, with_fields
-from tillflow.llm.classes import class_leaders, least_linked
-from tillflow.llm.minhash import SIGNATURE_TYPE, Screen, signatures
-from tillflow.llm.segments import bounds_of, owners, portions, ranges, sums
+from tillflow.llm import tiles
+from tillflow.llm.batches import measure_text, whole_text, with_fields
+from tillflow.llm.classes import class_leaders
+from tillflow.llm.minhash import SIGNATURE_TYPE, Screen
 from tillflow.llm.selection import possibly_among, without
-from tillflow.llm.words import Words, distinct_per_text, split, utf8, window_codes, window_hashes
 from tillflow.operators.joins import lookup
 from tillflow.operators.unions import stack
 from tillflow.scratch import scratch_table
 
-_PAIRS_PER_PORTION = 2**16
-_BYTES_PER_PORTION = 2**20
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,42 +51,32 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     null or have no word are copies of each other. A repeated row is a copy too, and different texts under one id
     are all taken for one of them. A row without an id takes no part and has null results.
     """
-    screen = Screen.of(similarity.threshold, similarity.tolerance, similarity.signature_length)
-    bodies = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    fingerprint = measure_text(partial(_fingerprints, similarity), "digest binary, bytes bigint, signature binary")
-    prints = scratch_table(with_fields(bodies, fingerprint).drop("text"))
-    texts = scratch_table(
-        prints.where(F.col("doc_id").isNotNull())
-        .groupBy("digest", "signature")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
-    )
+    corpus = _Corpus(documents, similarity)
+    found = corpus.compare(_pair_blocks(corpus.places, _block(F.col("blocks")), F.col("blocks")))
+    facts = stack(found.drop("leader"), _leaders(found)).groupBy(F.col("member").alias("doc_id"))
+    facts = facts.agg(F.sum("links").alias("links"), F.min("leader").alias("leader"))
+    copies = F.col("rows") - 1
+    return corpus.per_row(facts, (F.zeroifnull("links") + copies).alias("n_links"), copies.alias("n_copies"))
 
-    tiled = _in_tile_order(_tiles(texts, screen, similarity))
-    candidates = tiled.mapInArrow(
-        partial(_screen_tiles, screen), "tile bigint, doc_id bigint, rows bigint, partners array<int>, seat int"
-    )
-    candidates = scratch_table(candidates)
-    # Lists of partners compress so well that their stored size must not tempt Spark to broadcast them.
-    seated = possibly_among(bodies, candidates, "doc_id").join(candidates.hint("merge"), "doc_id")
-    verify = partial(_verify_tiles, similarity)
-    found = scratch_table(_in_tile_order(seated).mapInArrow(verify, "member bigint, leader bigint, links bigint"))
-
-    leaders = class_leaders(found.where(F.col("leader") < F.col("member")).select("member", "leader"))
-    facts = stack(found.select("member", "links"), leaders).withColumnRenamed("member", "doc_id")
-    facts = facts.groupBy("doc_id").agg(F.sum("links").alias("links"), F.min("leader").alias("leader"))
-    results = texts.join(facts, "doc_id", "left").select(
-        "digest",
-        F.coalesce("leader", "doc_id").alias("class_id"),
-        (F.zeroifnull("links") + F.col("rows") - 1).alias("n_links"),
-        (F.col("rows") - 1).alias("n_copies"),
-    )
-    members = prints.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
-    return lookup(members, results, ["digest"]).drop("digest")
+
+def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The `doc_id` and `class_id` of `jaccard_join`, at far less cost if a text has very many near copies.
+
+    Each block is first compared only with itself, which already gathers most of a large bucket into one class. Links
+    within that class would add nothing, so only the bucket's other texts are then compared with all of it.
+    """
+    corpus = _Corpus(documents, similarity)
+    block = _block(F.col("blocks"))
+    leaders = _leaders(corpus.compare(corpus.places.withColumns({"own": block, "other": block})))
+    crowded = corpus.places.where(F.col("blocks") > 1)
+    if crowded.count():
+        leaders = _leaders(stack(leaders, corpus.compare(_across_classes(crowded, leaders, similarity))))
+    return corpus.per_row(leaders.withColumnRenamed("member", "doc_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each class of `jaccard_join`, only the document with the least id, and that once. Rows without an id stay."""
-    classes = jaccard_join(documents, similarity).where(F.col("doc_id").isNotNull())
+    """Of each of the `similarity_classes`, only the document with the least id, once. Rows without an id stay."""
+    classes = similarity_classes(documents, similarity).where(F.col("doc_id").isNotNull())
     ids = scratch_table(classes.groupBy("doc_id").agg(F.max("class_id").alias("class_id"), F.count("*").alias("rows")))
     leads, repeats = F.col("doc_id") == F.col("class_id"), F.col("rows") > 1
     unique = without(documents, ids.where(~leads | repeats))
@@ -107,123 +87,95 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unique.union(packed.join(repeated, "doc_id", "semi").dropDuplicates(["doc_id"]).select("document.*"))
 
 
-def _words(texts: pa.Array, similarity: Similarity) -> Words:
-    return split(pc.utf8_lower(texts)).padded(similarity.ngram)
-
-
-def _fingerprints(similarity: Similarity, texts: pa.Array) -> Columns:
-    words = _words(texts, similarity)
-    hashes = words.hashes()
-    starts, bounds = words.windows(similarity.ngram)
-    values = signatures(window_hashes(hashes, similarity.ngram)[starts], bounds, similarity.signature_length)
-    return {
-        "digest": [xxhash.xxh3_128_digest(text.tobytes()) for text in np.split(hashes, words.bounds[1:-1])],
-        "bytes": pc.binary_length(texts),
-        "signature": [row.tobytes() for row in values],
-    }
+class _Corpus:
+    """The distinct texts of some documents, each under its least `doc_id`.
 
-
-def _tiles(texts: DataFrame, screen: Screen, similarity: Similarity) -> DataFrame:
-    """Each text once for every `tile` that it is in, with the `band` of the tile and the text's `side` of it.
-
-    Side 0 is paired with itself, and side 1 with side 2.
+    `places` has a row for each `bucket` that a text shares with another, with the number of `blocks` that it fills.
     """
-    band_bytes = screen.band_width * SIGNATURE_TYPE.itemsize
-
-    def bucket(band: int) -> Column:
-        return F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes))
-
-    buckets = F.posexplode(F.array(*map(bucket, range(screen.bands)))).alias("band", "bucket")
-    places = texts.select("doc_id", "bytes", buckets)
-    needed = F.greatest(F.count("*") / similarity.block_texts, F.sum("bytes") / similarity.block_bytes)
-    sizes = places.groupBy("band", "bucket").agg(F.count("*").alias("texts"), F.ceil(needed).alias("blocks"))
-    # Most buckets hold a single text, so signatures are attached only after those are gone.
-    shared = scratch_table(sizes.where(F.col("texts") > 1).drop("texts"))
-    places = lookup(possibly_among(places.drop("bytes"), shared, "bucket"), shared, ["band", "bucket"], "inner")
-    places = places.join(texts.select("doc_id", "rows", "signature"), "doc_id")
-
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
-    return places.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
-        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-        "band",
-        "doc_id",
-        "rows",
-        "signature",
+
+    def __init__(self, documents: DataFrame, similarity: Similarity):
+        self._similarity = similarity
+        self._screen = Screen.of(similarity.threshold, similarity.tolerance, similarity.signature_length)
+        self._bodies = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        fingerprints = partial(tiles.fingerprints, similarity.ngram, similarity.signature_length)
+        prints = with_fields(self._bodies, measure_text(fingerprints, tiles.FINGERPRINT_SCHEMA))
+        self._prints = scratch_table(prints.drop("text"))
+        self._texts = scratch_table(
+            self._prints.where(F.col("doc_id").isNotNull())
+            .groupBy("digest", "signature")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.max("bytes").alias("bytes"))
+        )
+        self.places = scratch_table(self._shared_places())
+
+    def compare(self, seats: DataFrame) -> DataFrame:
+        """The links in the tiles of `seats`: places, each with its `own` block and an `other` one that it faces."""
+        own, other = F.col("own"), F.col("other")
+        signed = seats.join(self._texts.select("doc_id", "rows", "signature"), "doc_id").select(
+            F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
+            *("band", "doc_id", "rows", "signature"),
+        )
+        screen = partial(tiles.screen_tiles, self._screen)
+        candidates = scratch_table(_in_tile_order(signed).mapInArrow(screen, tiles.CANDIDATE_SCHEMA))
+        # Lists of partners compress so well that their stored size must not tempt Spark to broadcast them.
+        with_texts = possibly_among(self._bodies, candidates, "doc_id").join(candidates.hint("merge"), "doc_id")
+        verify = partial(tiles.verify_tiles, self._similarity.ngram, self._similarity.threshold)
+        return scratch_table(_in_tile_order(with_texts).mapInArrow(verify, tiles.LINK_SCHEMA))
+
+    def per_row(self, facts: DataFrame, *columns: Column) -> DataFrame:
+        """Every row's `doc_id`, `class_id` and `columns`, given `facts` such as the `leader` about some texts."""
+        class_id = F.coalesce("leader", "doc_id").alias("class_id")
+        results = self._texts.join(facts, "doc_id", "left").select("digest", class_id, *columns)
+        rows = self._prints.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
+        return lookup(rows, results, ["digest"]).drop("digest")
+
+    def _shared_places(self) -> DataFrame:
+        band_bytes = self._screen.band_width * SIGNATURE_TYPE.itemsize
+        buckets = [
+            F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes))
+            for band in range(self._screen.bands)
+        ]
+        places = self._texts.select("doc_id", "bytes", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+        sizes = places.groupBy("band", "bucket").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+        blocks = _blocks_for(F.col("texts"), F.col("bytes"), self._similarity).alias("blocks")
+        shared = scratch_table(sizes.where(F.col("texts") > 1).select("band", "bucket", blocks))
+        return lookup(possibly_among(places, shared, "bucket"), shared, ["band", "bucket"], "inner")
+
+
+def _blocks_for(texts: Column, size: Column, similarity: Similarity) -> Column:
+    return F.least(texts, F.ceil(F.greatest(texts / similarity.block_texts, size / similarity.block_bytes)))
+
+
+def _block(blocks: Column) -> Column:
+    """A text's block among so many. Every bucket deals its texts out differently."""
+    return F.pmod(F.xxhash64("doc_id", "bucket"), blocks)
+
+
+def _pair_blocks(places: DataFrame, own: Column, faced: Column) -> DataFrame:
+    """Seat each place, whose block is `own`, opposite each of the first `faced` blocks of its bucket."""
+    return places.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), faced - 1)))
+
+
+def _across_classes(places: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats for all pairs of each bucket but those within its largest class, which gets the last blocks."""
+    classed = places.join(leaders.withColumnRenamed("member", "doc_id"), "doc_id", "left")
+    classed = scratch_table(classed.withColumn("leader", F.coalesce("leader", "doc_id")))
+    classes = classed.groupBy("bucket", "leader").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    largest = F.max(F.struct("texts", "bytes", "leader"))
+    buckets = classes.groupBy("bucket").agg(
+        largest["leader"].alias("largest"),
+        _blocks_for(largest["texts"], largest["bytes"], similarity).alias("inside"),
+        _blocks_for(F.sum("texts") - largest["texts"], F.sum("bytes") - largest["bytes"], similarity).alias("outside"),
     )
+    inside, outside, is_inside = F.col("inside"), F.col("outside"), F.col("leader") == F.col("largest")
+    own = F.when(is_inside, outside + _block(inside)).otherwise(_block(outside))
+    faced = F.when(is_inside, outside).otherwise(outside + inside)
+    return _pair_blocks(lookup(classed, scratch_table(buckets.where(outside > 0)), ["bucket"], "inner"), own, faced)
 
 
 def _in_tile_order(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
 
 
-def _screen_tiles(screen: Screen, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts of the plausible pairs: each with its `seat` in the tile, and the seats of its later `partners`."""
-    for batch in whole_groups(batches, "tile"):
-        values = utf8(batch["signature"])[0].view(SIGNATURE_TYPE).reshape(len(batch), -1)
-        sides, bands, bounds = batch["side"].to_numpy(), batch["band"].to_numpy(), group_bounds(batch["tile"])
-        rows, tiles = np.arange(len(batch)), owners(bounds)
-        later = bounds[tiles + 1] - rows - 1
-
-        pairs = []
-        for part in portions(later, _PAIRS_PER_PORTION):
-            left, right = np.repeat(rows[part], later[part]), ranges(rows[part] + 1, later[part])
-            facing = (sides[left] == 0) | (sides[left] != sides[right])
-            left, right = screen.survivors(values, left[facing], right[facing])
-            pairs.append(np.stack([left, right])[:, screen.first_band(values, left, right) == bands[left]])
-        left, right = np.concatenate(pairs, axis=1)
-
-        seats = (rows - bounds[tiles]).astype(np.int32)
-        partners = pa.ListArray.from_arrays(bounds_of(np.bincount(left, minlength=len(rows))), seats[right])
-        seated = batch.select(["tile", "doc_id", "rows"]).append_column("partners", partners)
-        yield seated.append_column("seat", pa.array(seats)).take(np.union1d(left, right))
-
-
-def _verify_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(_once_per_seat(batches), "tile"):
-        bounds = group_bounds(batch["tile"])
-        for part in portions(sums(pc.binary_length(batch["text"]).to_numpy(), bounds), _BYTES_PER_PORTION):
-            yield _verify(similarity, batch[bounds[part.start] : bounds[part.stop]])
-
-
-def _once_per_seat(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the further texts that repeated rows of one id have brought into a tile."""
-    previous = None
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch["tile"], batch["doc_id"]])
-        yield batch.filter(np.append(tuple(keys[0]) != previous, (keys[1:] != keys[:-1]).any(axis=1)))
-        previous = tuple(keys[-1])
-
-
-def _verify(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordBatch:
-    """For each text with a link in these whole tiles: the least id linked to it, and the rows that it is linked to."""
-    seats = owners(group_bounds(tiles["tile"])) << 32 | tiles["seat"].to_numpy()
-    left = pc.list_parent_indices(tiles["partners"]).to_numpy()
-    wanted = seats[left] >> 32 << 32 | tiles["partners"].flatten().to_numpy()
-    right = np.searchsorted(seats, wanted).clip(max=len(seats) - 1)
-    left, right = left[seats[right] == wanted], right[seats[right] == wanted]
-
-    ngrams, bounds = distinct_per_text(*window_codes(_words(tiles["text"], similarity), similarity.ngram))
-    sizes, shared = np.diff(bounds), _overlaps(ngrams, bounds, left, right)
-    threshold = Fraction(similarity.threshold).limit_denominator()
-    linked = shared * threshold.denominator >= (sizes[left] + sizes[right] - shared) * threshold.numerator
-    left, right = left[linked], right[linked]
-
-    ids, texts = np.unique(tiles["doc_id"].to_numpy(), return_inverse=True)
-    links = np.zeros(len(ids), np.int64)
-    np.add.at(links, texts[np.append(left, right)], tiles["rows"].to_numpy()[np.append(right, left)])
-    leaders = ids[least_linked(len(ids), texts[left], texts[right])]
-    return pa.record_batch({"member": ids, "leader": leaders, "links": links}).filter(links > 0)
-
-
-def _overlaps(ngrams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many n-grams each pair of texts shares. `left` is sorted."""
-    shared, is_held = np.zeros(len(left), np.int64), np.zeros(ngrams.max(initial=0) + 1, bool)
-    sizes = np.diff(bounds)
-    for text, first, count in zip(*np.unique(left, return_index=True, return_counts=True)):
-        own, partners = ngrams[bounds[text] : bounds[text + 1]], right[first : first + count]
-        is_held[own] = True
-        hits = is_held[ngrams[ranges(bounds[partners], sizes[partners])]]
-        shared[first : first + count] = sums(hits, bounds_of(sizes[partners]))
-        is_held[own] = False
-    return shared
+def _leaders(links: DataFrame) -> DataFrame:
+    return class_leaders(links.where(F.col("leader") < F.col("member")).select("member", "leader"))
