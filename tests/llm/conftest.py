@@ -1,14 +1,6 @@
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, prose
-from tests.support import frame
-from tillflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
-
-
-def write_corpus(spark, folder, **rows) -> str:
-    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES):
-        frame(spark, rows.get(table.name, []), table.schema).write.parquet(table.path(str(folder)))
-    return str(folder)
+from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 
 
 @pytest.fixture(scope="session")

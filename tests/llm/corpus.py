@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tillflow import sql
+from tillflow.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 
 SYLLABLES = {
     "aa": ("ka", "lo", "mi", "ne", "su", "ta", "ri", "po", "ven", "dal"),
@@ -58,6 +59,13 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, enumerate(texts), "doc_id bigint, text string")
 
 
+def write_corpus(spark: SparkSession, folder: Path, **rows: list[tuple]) -> str:
+    """A corpus folder with the given rows; every other table is empty."""
+    for table in (DOCUMENTS, LABELS, BENCHMARK, PAGES):
+        frame(spark, rows.get(table.name, []), table.schema).write.parquet(table.path(str(folder)))
+    return str(folder)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))
 

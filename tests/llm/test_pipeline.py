@@ -3,8 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.conftest import write_corpus
-from tests.llm.corpus import prose, words
+from tests.llm.corpus import prose, words, write_corpus
 
 
 def test_only_clean_documents_are_mixed_and_sharded(spark, tmp_path):
