@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -9,6 +10,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward_shop import TICK, awkward_tables
 from tests.support import (
@@ -23,12 +25,15 @@ from tests.support import (
 )
 from tillflow import reports
 from tillflow.commands import STREAMS
+from tillflow.scratch import scratch_table
 from tillflow.sinks.batches import BatchTable
+from tillflow.sinks.history import History
 from tillflow.sources.feeds import VIEW_FEED
 from tillflow.sources.tables import ALL_TABLES, CUSTOMER_DOCUMENTS
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import (
     dashboards,
+    dedup,
     enrich,
     ingest,
     lateness,
@@ -191,6 +196,15 @@ def test_a_reader_between_a_crash_and_its_retry_counts_each_row_once(spark, tmp_
     assert_rows(totals.select("transaction_count", "spend"), [(1, Decimal(5))])
 
 
+def test_state_survives_a_crash_while_its_batch_is_published(spark, tmp_path, output_dir):
+    purchase = {"customer_id": 1, "date_time": NOON}
+    shop = make_shop(tmp_path, shop_transactions=[purchase])
+    with dying_before("snapshots/batch_id=0"):
+        dashboards.stream_customer_totals(spark, shop, output_dir)
+    deliver(shop, shop_transactions=[purchase])
+    assert_rows(dashboards.stream_customer_totals(spark, shop, output_dir).select("transaction_count"), [(2,)])
+
+
 @pytest.mark.parametrize("options", [{"store": "elsewhere"}, {"pace": Pace(every="1 second")}])
 def test_a_trial_run_leaves_nothing_behind_and_ends(spark, empty_shop, options):
     with pytest.raises(ValueError, match="lasting output folder"):
@@ -396,3 +410,20 @@ def test_a_failing_stream_stops_the_job_and_is_reported(spark, tmp_path, output_
 
 def test_kafka_backlog_counts_new_partitions_from_their_start():
     assert monitoring.offsets_between('{"t": {"0": 5}}', '{"t": {"0": 8, "1": 2}}') == 5
+
+
+def test_copies_are_thinned_before_the_shuffle_and_meet_only_their_own_days(spark, output_dir, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        files_read.extend(rows.inputFiles())
+        return scratch_table(rows)
+
+    files_read = []
+    monkeypatch.setattr(dedup, "scratch_table", explained)
+    seen = History(spark, output_dir, spark.range(0).schema, F.col("id"), slots_per_period=1)
+    dedup.first_copies(spark.range(3), seen, 0)
+    flood = spark.range(100_000).select((F.col("id") % 2 + 2).alias("id"))
+    assert_rows(dedup.first_copies(flood, seen, 1), [(3,)])
+    assert [Path(file).parts[-3] for file in files_read if output_dir in file] == ["period=2"]
+    plans = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning.*\n.*Aggregate", plans) and not re.search("Python|Arrow", plans)

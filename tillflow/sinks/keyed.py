@@ -27,6 +27,12 @@ class KeyedTable:
         if batch_id and batch_id % self._snapshot_every == 0:
             self._snapshots.append(self.read(), batch_id)
 
+    def recover(self) -> "KeyedTable":
+        """Finish publishing the last batch, should the writer have died in the middle of that."""
+        self._snapshots.recover()
+        self._changes.recover()
+        return self
+
     def read(self) -> DataFrame:
         next_batch_id = self.next_batch_id()
         if next_batch_id <= 1:

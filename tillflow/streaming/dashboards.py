@@ -74,7 +74,8 @@ def stream_customer_totals(
                 latest["status"].alias("last_status"),
             )
         )
-        table = KeyedTable(spark, f"{job.folder}/customer_totals", totals.schema, "customer_id")
+        # A half-published batch would be finished without being read again, and its state would then be lost.
+        table = KeyedTable(spark, f"{job.folder}/customer_totals", totals.schema, "customer_id").recover()
         job.start("customer_totals", totals, table.upsert, [table], output_mode="update")
     return table.read()
 
