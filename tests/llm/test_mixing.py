@@ -1,5 +1,6 @@
 """The mix meets its targets with exponentially tilted rates."""
 
+import random
 from collections import Counter, defaultdict
 from math import log
 
@@ -65,6 +66,16 @@ def test_extreme_weights_and_sizes_in_any_partitioning(spark, as_if_large):
     assert first == second
 
 
+def test_hundreds_of_sources_of_any_shape_converge_together(spark):
+    draw = random.Random(1)
+    weights = {f"source {n}": 10 ** draw.uniform(-4, 1) for n in range(500)}
+    lengths = {name: [int(10 ** draw.uniform(0, 6)) for _ in range(draw.choice([1, 2, 5, 40]))] for name in weights}
+    rows = [(name, size) for name in weights for size in lengths[name]]
+    sized = frame(spark, [(n, *row) for n, row in enumerate(rows)], SIZED)
+    mixed = apply_mix(sized, plan_mix(sized, frame(spark, weights.items(), WEIGHTS), 1.5, 3)).collect()
+    assert_balanced(mixed, shared_out({name: sum(lengths[name]) for name in weights}, weights, 1.5, 3), 3)
+
+
 def test_documents_are_repeated_as_often_as_they_are_taken(spark):
     corpus = frame(spark, [(n, "a b c", "xy"[n % 2]) for n in range(40)], "doc_id bigint, text string, source string")
     mixed = mix_sources(corpus, frame(spark, [("x", 3.0), ("y", 1.0)], WEIGHTS)).collect()
