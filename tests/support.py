@@ -87,6 +87,8 @@ def deliver(data_dir: str | Path, **tables: list[dict]) -> None:
         unfinished = folder / "_unfinished"
         pq.write_table(pa.Table.from_pylist(rows, _arrow_schema(schemas[name].schema)), unfinished)
         unfinished.rename(file)
+    # Streams take files in the order of their times, which count whole milliseconds.
+    time.sleep(0.02)
 
 
 def make_shop(folder: Path, **tables: list[dict]) -> str:

@@ -154,11 +154,16 @@ def test_an_unsorted_backlog_taken_file_by_file_with_a_crash(spark, tmp_path, ou
 
 
 def test_a_sorted_backlog_closes_windows_as_it_goes(spark, tmp_path, output_dir):
-    for hour in (0, 3, 6):
-        deliver(tmp_path, product_views=[view(at(60 * hour))])
+    for number in range(12):
+        deliver(tmp_path, product_views=[view(at(180 * number))])
     windows.stream_views_tumbling(spark, str(tmp_path), output_dir, Pace(max_files=1))
     written = spark.read.parquet(f"{output_dir}/hourly_views")
-    assert_rows(written.select("window_start", "batch_id"), [(at(0), 1), (at(180), 2)])
+    assert_rows(written.select("window_start", "batch_id"), [(at(180 * number), number + 1) for number in range(11)])
+
+
+def test_a_table_of_one_file_is_no_backlog(spark, sample_shop):
+    command = windows.stream_views_tumbling
+    assert assert_as_defined(command(spark, sample_shop, pace=Pace(max_files=1)), command, sample_shop) > 0
 
 
 def test_a_view_for_an_hour_that_was_written_is_set_aside(spark, tmp_path, output_dir):
