@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,9 @@ from tillflow.llm.segments import portions
 # Working arrays take some dozen bytes per byte of text, so a task works on this much text at a time.
 PORTION_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -23,6 +26,16 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts over a few megabytes at a time, unless the session has its own limit.
+
+    A batch exists several times on its way into Python, always outside the heap. At Spark's default size that adds up
+    to hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
     """Slices of about `limit` bytes. A longer text stands alone and stays whole."""
     return portions(pc.binary_length(texts).to_numpy(), limit)
@@ -30,6 +43,7 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
 
 def measure_text(measure: Callable[[pa.Array], Columns], schema: str, limit: int = PORTION_BYTES) -> Column:
     """A struct of the columns that `measure` computes from an array of each row's whole `text`."""
+    bound_batches(SparkSession.active())
     struct_type = to_arrow_type(DataType.fromDDL(schema))
 
     def as_struct(columns: Columns) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillflow.llm.batches import text_portions, whole_text
+from tillflow.llm.batches import bound_batches, text_portions, whole_text
 from tillflow.llm.edit_distance import Match, best_match
 from tillflow.llm.segments import ranges
 from tillflow.llm.selection import without
@@ -52,6 +52,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     items = accumulate(items, [], ["item_id", "text"], before=sum_before(F.octet_length("text")))
     items = scratch_table(items.withColumn("block", F.floor(F.col("before") / block_bytes)))
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
     def search_block(block: int) -> DataFrame:

@@ -25,7 +25,8 @@ DEFAULT_VOCABULARY = "piece_bpe_32k.model"
 
 # A lattice takes some hundred bytes per byte of its words.
 _LATTICE_BYTES = 2**17
-_TEXT_BYTES = 4 * 2**20
+# The more text a task takes at once, the fewer of its words it has to handle again.
+_TEXT_BYTES = 5 * 2**20
 
 
 @dataclass(frozen=True)

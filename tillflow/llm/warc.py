@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow import files
-from tillflow.llm.batches import text_portions
+from tillflow.llm.batches import bound_batches, text_portions
 from tillflow.llm.seekable import SeekableReader, SeekableWriter
 from tillflow.llm.warc_records import decode, encode, record_id
 from tillflow.operators.joins import lookup
@@ -76,6 +76,7 @@ def write_archive(
     empty table gives an empty archive. Executors reach `folder` through PyArrow's file systems.
     """
     spark = pages.sparkSession
+    bound_batches(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     # SHA-1 has known collisions, so it does not decide what is equal.
     content = F.when(F.length(payload) >= min_revisit_bytes, F.unhex(F.sha2(payload, 256)))

@@ -34,14 +34,14 @@ def encode(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     """A response, or a revisit if it `refers_to` a page. Blanks and control characters in the URL are escaped."""
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     block = http + payload if refers_to is None else http
-    reference = {} if refers_to is None else {"WARC-Refers-To": record_id(refers_to), "WARC-Profile": _REVISIT_PROFILE}
+    revisit = {} if refers_to is None else {"WARC-Refers-To": record_id(refers_to), "WARC-Profile": _REVISIT_PROFILE}
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": record_id(page_id),
         "WARC-Date": captured_at,
         "WARC-Target-URI": _UNSAFE_IN_URL.sub(lambda unsafe: quote(unsafe[0]), url or _NO_URL),
         "WARC-Payload-Digest": f"sha1:{_digest(payload)}",
-        **reference,
+        **revisit,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import total
-from tillflow.llm.batches import Columns, measure_text, text_portions, whole_text
+from tillflow.llm.batches import Columns, bound_batches, measure_text, text_portions, whole_text
 from tillflow.llm.words import Words, split
 from tillflow.operators.joins import lookup
 from tillflow.scratch import scratch_table
@@ -18,7 +18,8 @@ from tillflow.scratch import scratch_table
 # The token that ends every text. No word is empty.
 END = ""
 
-_TEXT_BYTES = 4 * 2**20
+# The more text a task takes at once, the fewer of its words it has to handle again.
+_TEXT_BYTES = 5 * 2**20
 _MAX_COMMON_WORD_BYTES = 40
 
 
@@ -37,6 +38,7 @@ def count_words(documents: DataFrame) -> DataFrame:
                 words = lower_words(batch["text"][part])
                 yield pa.record_batch({"word": words.vocabulary.cast(pa.string()), "count": np.bincount(words.codes)})
 
+    bound_batches(documents.sparkSession)
     counted = documents.select(whole_text().alias("text")).mapInArrow(count, "word string, count bigint")
     return scratch_table(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
