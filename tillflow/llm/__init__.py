@@ -1,7 +1,8 @@
 """Prepare a text corpus for training language models: score, filter, de-duplicate, mix, shard and archive it.
 
 The operators take a DataFrame with an integer `doc_id` and a `text`. Unless one says otherwise, it returns every
-row with all of its columns and adds its own, which replace input columns of the same name.
+row with all of its columns and adds its own, which replace input columns of the same name. Any value may be null,
+a text counts in full however long it is, and an empty table gives an empty result with the same columns.
 """
 
 import sys

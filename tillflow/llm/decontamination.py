@@ -45,7 +45,8 @@ def find_leaks(
 
     Items of fewer than `min_words` words, null and empty ones included, occur by chance and match nothing; nor does
     a null text. Repeated items count once, and repeated documents give repeated rows. The benchmark is broadcast in
-    blocks of `block_bytes`, with one pass over the documents for each, and no document is shuffled.
+    blocks of `block_bytes`, with one pass over the documents for each, and no document is shuffled. Texts are searched
+    in full, other columns are ignored, and if either table is empty there are no rows.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")

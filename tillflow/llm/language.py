@@ -86,6 +86,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row is judged by its own whole text alone; ties go to the language that sorts first. A text that is null
     or has no letter is `und` with score 0 and rejected, as is every text if the model had nothing to learn from.
+    Repeated rows get the same answer, columns of these names are replaced, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> Columns:

@@ -72,6 +72,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case, and are counted
     from 0. The score is the greatest confidence among the detections. A text without any, such as a null or empty
     one, has empty lists and scores 0. Of equally good overlapping matches, that of the earlier rule stays.
+    Repeated rows get the same findings, columns of these names are replaced, and an empty table stays empty.
     """
     rules = load_rules() if rules is None else rules
     gated = defaultdict(list)

@@ -84,7 +84,8 @@ def score_likelihood(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add `score`, the log10 probability of each row's whole text, and the same as `bits_per_byte` of its words.
 
     Any text has a finite score, since every byte is a piece. A null or empty one consists of the end mark alone,
-    which counts as one byte. Each row is scored alone, so repeated rows score alike.
+    which counts as one byte. Each row is scored alone, so repeated rows score alike. Columns of these names are
+    replaced, and an empty table stays empty.
     """
     return with_fields(documents, text_likelihood(model))
 

@@ -64,6 +64,7 @@ def apply_mix(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
     Copies are the rate rounded down or up, so that each source misses its target by at most half a document. The ids
     decide which, so reruns agree, and repeated rows are rounded alike. A document without words gets no copy.
+    Columns of these names are replaced, and an empty table stays empty.
     """
     packed = sized.select(_source_key(), "size", _draw(), F.struct("*").alias("document"))
     rated = lookup(packed, plan, ["key"]).withColumn("rate", _rate())

@@ -74,7 +74,8 @@ def judge_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add the `rule_statistics`, `base_failed` (a hard rule is broken), `anomaly_score` and `kept`.
 
     The hard rules ask for `MIN_WORDS` words, of which at most `MAX_REPEAT_PERCENT` lie in repeated runs. Null and
-    empty texts thus fail. Each row is judged alone, so repeated rows get the same verdict.
+    empty texts thus fail. Each row is judged by its own whole text, so repeated rows get the same verdict, and a score
+    right on the threshold is kept. Columns of these names are replaced, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> Columns:

@@ -29,7 +29,8 @@ def assign_shards(
     Choose some hundred `positions` per shard. The key is the text, so that equal texts share a shard. Only a text that
     would fill over half a shard, or has over `max_copies` copies, is scattered by `doc_id` instead.
 
-    A null text counts as empty. Repeated rows each get a slot, and an empty table gives no rows.
+    A null text counts as empty, and one that is larger than a shard goes whole to the emptiest. Repeated rows each get
+    a slot, columns of these names are replaced, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -49,7 +49,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     is the least id that a chain of links leads to. Words are separated by ASCII white space and compared in lower
     case. A text of fewer than `ngram` words is a single n-gram, so it is linked only to its copies. Texts that are
     null or have no word are copies of each other. A repeated row is a copy too, and different texts under one id
-    are all taken for one of them. A row without an id takes no part and has null results.
+    are all taken for one of them. A row without an id takes no part and has null results. Other columns are ignored,
+    and an empty table gives no rows.
     """
     corpus = _Corpus(documents, similarity)
     found = corpus.compare(_pair_blocks(corpus.places, _block(F.col("blocks")), F.col("blocks")))

@@ -67,7 +67,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
     """Add `score`, the probability that some sentence is toxic, `n_sentences`, and the `offending` sentences.
 
     Those are the ones that score at least `sentence_threshold`, with their `start` and `stop` in characters from 0.
-    Every row is scored by its own whole text alone. A text that is null or has no word scores 0.
+    Every row is scored by its own whole text alone, so repeated rows score alike. A text that is null or has no word
+    scores 0. Columns of these names are replaced, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> Columns:
