@@ -1,7 +1,8 @@
 """Turn raw documents into shards for training: filter, de-duplicate, decontaminate, mix and shard them.
 
 Each stage takes all the documents that the one before it kept, and the folder with the corpus's other tables. All
-but the last return documents with the columns that they came with.
+but the last return rows unchanged, with whatever columns they came with. Texts count in full however long they are,
+and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,42 @@ from tillflow.scratch import scratch_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules or the isolation forest reject, which includes null and empty texts."""
+    """Drop what the quality rules or the isolation forest reject.
+
+    Null and empty texts go, and repeated rows stay or go together.
+    """
     return filter_by_quality(docs, LABELS.read(spark, sf_dir))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    A repeated row stays once, null and empty texts form one group, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, even with a fifth of its words changed."""
+    """Drop the documents that contain a benchmark item, even with a fifth of its words changed.
+
+    Null and empty texts stay, as do rows without an id. Repeated rows stay or go together.
+    """
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source supplies its share of words. Repeats keep their id."""
+    """Leave out or repeat documents so that each source supplies its share of words. Repeats keep their id.
+
+    A null source is a source of its own. Null and empty texts go, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, cyclic_weights(docs, MIX_WEIGHTS), MIX_BUDGET, MIX_MAX_COPIES)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, a `shard` and a `slot` in it."""
+    """Give every row, repeats included, a `shard` and a `slot` in it.
+
+    These, `size` and `ring_position` replace columns of the same names. A null text counts as empty.
+    """
     return assign_shards(docs, SHARDS)
 
 
