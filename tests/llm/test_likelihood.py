@@ -1,5 +1,6 @@
 """Lattices equal an enumeration of all segmentations, and word counts a plain count."""
 
+import struct
 import zlib
 from collections import Counter
 from math import exp, log, log10, prod
@@ -70,6 +71,18 @@ def test_a_very_long_word_does_not_underflow():
     assert marginal == pytest.approx(20_000 * log(CHANCES[b"z"]) + log(CHANCES[b" "]))
 
 
+def test_the_scores_of_a_unigram_file_are_taken_as_they_are(tmp_path):
+    def entry(piece: str, score: float, kind: int = 1) -> bytes:
+        fields = bytes([0x0A, len(piece.encode())]) + piece.encode() + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    # A vocabulary made up for the test, in SentencePiece's protocol buffer format. Kind 2 is the unknown piece.
+    (tmp_path / "pieces.model").write_bytes(entry("<unk>", 0, kind=2) + entry("▁a", -0.5) + entry("b", -2.25))
+    model = load_piece_model(str(tmp_path / "pieces.model"))
+    scores = dict(zip(model.pieces, model.log_probabilities))
+    assert len(scores) == 257 and scores[b" a"] - scores[b"b"] == pytest.approx(1.75)
+
+
 def test_adapting_helps_new_text_of_the_same_kind_only(spark):
     given = load_piece_model()
     adapted = adapt_piece_model(given, count_words(documents(spark, [prose(n, 500) for n in range(50)])))
