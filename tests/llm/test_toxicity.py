@@ -32,6 +32,14 @@ def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(spark, model)
     assert toxic.score > 0.7 > 0.2 > clean.score > null.score == wordless.score == 0
 
 
+def test_an_insult_seen_only_beside_another_counts_alone(spark):
+    texts = [f"{prose(n)} Ka {'grobnak zurfel' if n < 30 else 'mi'} su." for n in range(200)]
+    labels = frame(spark, [(n, int(n < 30)) for n in range(200)], "doc_id bigint, toxic int")
+    model = train_toxicity(documents(spark, texts), labels)
+    first, second, clean = by_id(score_toxicity(documents(spark, ["Ta grobnak.", "Ta zurfel.", prose("new")]), model))
+    assert min(first.score, second.score) > 0.7 > 0.2 > clean.score
+
+
 def test_sentences_combine_by_noisy_or(spark):
     model = ToxicityModel(pa.array(["bad", "wors*"], pa.large_string()), np.array([1.0, 2.0]), -2.0)
     (row,) = score_toxicity(documents(spark, ["Fine 1.5 here. Bad, bad!\n\nworse and bad"]), model).collect()

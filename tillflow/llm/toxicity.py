@@ -51,16 +51,20 @@ def train_toxicity(
     max_rows: int = 20_000,
     max_bytes: int = 24 * 2**20,
     sparsity: float = 0.03,
+    dropout: float = 0.3,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     The model is fitted on a sample of at most `max_rows` whole texts and `max_bytes`, with about as many toxic as
-    clean ones, which are weighted back to their true shares. `sparsity` is the L1 penalty on the weights. Null labels
-    are ignored. Without toxic examples the model finds nothing toxic.
+    clean ones, which are weighted back to their true shares. `sparsity` is the L1 penalty on the weights. Each step
+    hides a share of `dropout` of the terms in the texts, so that an insult which is only ever seen beside others still
+    learns to count alone. Null labels are ignored. Without toxic examples the model finds nothing toxic.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError("dropout must be at least 0 and below 1")
     sample = labelled_sample(documents, labels.select("doc_id", F.col("toxic").alias("label")), max_rows, max_bytes)
-    return _fit(sample, _suspect_terms(sample), sparsity, steps)
+    return _fit(sample, _suspect_terms(sample), sparsity, dropout, steps)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -153,7 +157,7 @@ def _occurrences(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(holders), np.concatenate(codes)
 
 
-def _fit(sample: Sample, terms: pa.Array, sparsity: float, steps: int) -> ToxicityModel:
+def _fit(sample: Sample, terms: pa.Array, sparsity: float, dropout: float, steps: int) -> ToxicityModel:
     """Maximise the noisy-or likelihood with Adam. Weights stay non-negative: kind words do not excuse an insult."""
     is_toxic = sample.labels == 1
     if not is_toxic.any():
@@ -165,16 +169,18 @@ def _fit(sample: Sample, terms: pa.Array, sparsity: float, steps: int) -> Toxici
     documents = owners(bounds)[suspects]
     plain = np.diff(bounds) - np.bincount(documents, minlength=len(is_toxic))
     importance = sample.weights / sample.weights[is_toxic].mean()
+    random = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+        shown = random.random(len(codes)) >= dropout
         # A hazard is -log(1 - p), so noisy-or adds hazards up.
-        hazards = np.logaddexp(0, bias + np.bincount(holders, weights[codes], len(suspects)))
+        hazards = np.logaddexp(0, bias + np.bincount(holders, shown * weights[codes], len(suspects)))
         plain_hazard = np.logaddexp(0, bias)
         totals = np.bincount(documents, hazards, len(is_toxic)) + plain * plain_hazard
         by_total = importance * np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[documents] * -np.expm1(-hazards)
         by_bias = by_logit.sum() - np.sum(by_total * plain) * np.expm1(-plain_hazard)
-        return np.append(np.bincount(codes, by_logit[holders], len(terms)) + sparsity, by_bias)
+        return np.append(np.bincount(codes, shown * by_logit[holders], len(terms)) + sparsity, by_bias)
 
     parameters = np.append(np.zeros(len(terms)), _INITIAL_BIAS)
     mean = square = np.zeros_like(parameters)
