@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, documents, prose, words
 from tests.support import frame
+from tillflow.llm import decontamination
 from tillflow.llm.decontamination import decontaminate, find_leaks
 from tillflow.llm.edit_distance import best_match
 from tillflow.llm.reports import benchmark_contamination
@@ -23,6 +25,13 @@ def distances(pattern, text, anywhere: bool) -> list[int]:
     return row
 
 
+def searched(items: list[str], texts: list[str], error_rate: float) -> list[tuple]:
+    """What one task finds: each leak's text, item and distance."""
+    index = decontamination._PieceIndex.of(pa.table({"item_id": range(len(items)), "text": items}), error_rate, 1)
+    found = index.search([pa.record_batch({"doc_id": range(len(texts)), "text": texts})])
+    return sorted((leak["doc_id"], leak["item_id"], leak["distance"]) for batch in found for leak in batch.to_pylist())
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("abc", min_size=1, max_size=90), st.text("abc", max_size=120))
 def test_bit_parallel_matching_equals_the_table(pattern, text):
@@ -32,6 +41,28 @@ def test_bit_parallel_matching_equals_the_table(pattern, text):
     assert best_match(pattern, text, match.distance - 1) is None
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(
+    st.lists(st.text("abc", max_size=14), min_size=1, max_size=4),
+    st.lists(st.text("abc", max_size=40), min_size=1, max_size=4),
+    st.sampled_from([0, 0.125, 0.25, 0.5]),
+)
+def test_the_filters_lose_no_match_at_any_error_rate(items, texts, error_rate):
+    least = {(d, i): min(distances(item, text, True)) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = [(d, i, found) for (d, i), found in least.items() if items[i] and found <= error_rate * len(items[i])]
+    assert searched(list(map(" ".join, items)), list(map(" ".join, texts)), error_rate) == expected
+
+
+def test_a_prompt_that_all_items_share_costs_no_comparisons(monkeypatch):
+    compared = []
+    monkeypatch.setattr(decontamination, "best_match", lambda *given: compared.append(given) or best_match(*given))
+    prompt = prose("prompt", 12)
+    items = [f"{prompt} {prose(n, 48)}" for n in range(3_000)]
+    texts = [f"{prose(f'before {n}')} {prompt} {prose(f'after {n}')}" for n in range(40)]
+    assert searched(items, [*texts, items[7]], 0.2) == [(40, 7, 0)]
+    assert len(compared) == 1
+
+
 def test_leaks_equal_brute_force_in_one_block_or_several(spark):
     draw = random.Random(0)
     items = [draw.choices("abcdefgh", k=length) for length in (5, 9, 10, 17, 30, 70)]

@@ -3,6 +3,9 @@
 An item that may differ in k words is cut into k + 1 pieces. Wherever it occurs, at least one piece is untouched, so
 looking up the pieces finds every occurrence. Only the surroundings of these hits are then compared with the item
 by edit distance. Case, punctuation and spacing do not count.
+
+Thousands of items may share a piece, such as the prompt of a test. So the surroundings must first have all but 2k of
+the item's pairs of adjacent words, since one edit breaks at most two (Jokinen and Ukkonen, 1991). That loses no match.
 """
 
 from collections import defaultdict
@@ -18,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.batches import bound_batches, text_portions, whole_text
 from tillflow.llm.edit_distance import Match, best_match
-from tillflow.llm.segments import ranges
+from tillflow.llm.segments import bounds_of, portions, ranges, sums
 from tillflow.llm.selection import without
 from tillflow.llm.words import Words, plain_words, window_hashes
 from tillflow.operators.ordered import accumulate, sum_before
@@ -28,7 +31,9 @@ LEAK_SCHEMA = pa.schema(
     (name, pa.int64()) for name in ("doc_id", "item_id", "item_words", "distance", "start_word", "stop_word")
 )
 
-_SIEVE_BITS = 22
+_MIN_SIEVE_BITS = 22
+_HITS_PER_PORTION = 2**16
+_WORDS_PER_PORTION = 2**18
 
 
 def find_leaks(
@@ -70,9 +75,24 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, **options: float)
     return without(documents, find_leaks(documents, benchmark, **options))
 
 
+class _Sieve:
+    """Passes the 64-bit hashes that it was made of, and at most an eighth of all others."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max(_MIN_SIEVE_BITS, (8 * len(hashes)).bit_length())
+        self._shift, self._is_open = np.uint64(64 - bits), np.zeros(2**bits, bool)
+        self._is_open[hashes >> self._shift] = True
+
+    def passes(self, hashes: np.ndarray) -> np.ndarray:
+        return self._is_open[hashes >> self._shift]
+
+
 @dataclass(frozen=True)
 class _PieceIndex:
-    """Items with their `budgets` of errors, and their pieces, sorted by hash: each one's item and its offset there."""
+    """Items with their `budgets` of errors, and their pieces, sorted by hash: each one's item and its offset there.
+
+    `pair_hashes` has a hash for each item and pair of adjacent words in it.
+    """
 
     item_ids: list[int | None]
     items: Words
@@ -81,6 +101,7 @@ class _PieceIndex:
     piece_hashes: np.ndarray
     piece_items: np.ndarray
     piece_offsets: np.ndarray
+    pair_hashes: np.ndarray
 
     @classmethod
     def of(cls, benchmark: pa.Table, error_rate: float, min_words: int) -> "_PieceIndex":
@@ -97,38 +118,59 @@ class _PieceIndex:
             hashes[chosen] = window_hashes(word_hashes, width)[items.bounds[owner[chosen]] + offsets[chosen]]
         order = np.argsort(hashes)
         ids = benchmark["item_id"].to_pylist()
-        return cls(ids, items, budgets, np.unique(widths), hashes[order], owner[order], offsets[order])
+        starts, bounds = items.windows(2)
+        pairs = _of_items(window_hashes(word_hashes, 2)[starts], np.arange(len(ids)), np.diff(bounds))
+        return cls(ids, items, budgets, np.unique(widths), hashes[order], owner[order], offsets[order], pairs)
 
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sieve = np.zeros(2**_SIEVE_BITS, bool)
-        sieve[self.piece_hashes >> np.uint64(64 - _SIEVE_BITS)] = True
-        lengths = self.items.counts
+        pieces, pairs, lengths = _Sieve(self.piece_hashes), _Sieve(self.pair_hashes), self.items.counts
         for batch in batches:
             for part in text_portions(batch["text"]):
                 ids, words = batch["doc_id"][part].to_pylist(), plain_words(batch["text"][part])
                 leaks = [
                     dict(zip(LEAK_SCHEMA.names, (ids[text], self.item_ids[item], lengths[item], *match)))
-                    for (text, item), stretches in self._suspects(words, sieve).items()
+                    for (text, item), stretches in self._suspects(words, pieces, pairs).items()
                     if (match := self._verify(item, words, text, stretches))
                 ]
                 yield pa.RecordBatch.from_pylist(leaks, LEAK_SCHEMA)
 
-    def _suspects(self, words: Words, sieve: np.ndarray) -> dict[tuple[int, int], list[tuple[int, int]]]:
-        """Per text and item, the stretches of `words` in which a piece's hit allows the item to lie."""
-        word_hashes, lengths, suspects = words.hashes(), self.items.counts, defaultdict(list)
+    def _suspects(self, words: Words, pieces: _Sieve, pairs: _Sieve) -> dict[tuple[int, int], list[tuple[int, int]]]:
+        """Per text and item, the stretches of `words` that have one of the item's pieces and enough of its pairs."""
+        word_hashes, suspects = words.hashes(), defaultdict(list)
+        pair_hashes, needed = window_hashes(word_hashes, 2), self.items.counts - 1 - 2 * self.budgets
+        for hits in self._hits(word_hashes, pieces):
+            stretches = self._surroundings(words, *hits)
+            _, items, starts, stops = stretches.T
+            for part in portions(stops - starts, _WORDS_PER_PORTION):
+                counts = stops[part] - starts[part] - 1
+                is_shared = pairs.passes(_of_items(pair_hashes[ranges(starts[part], counts)], items[part], counts))
+                has_enough = sums(is_shared, bounds_of(counts)) >= needed[items[part]]
+                for text, item, start, stop in stretches[part][has_enough].tolist():
+                    suspects[text, item].append((start, stop))
+        return suspects
+
+    def _hits(self, word_hashes: np.ndarray, sieve: _Sieve) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places at which a piece stands, and these pieces, a portion at a time."""
         for width in self.widths:
             hashes = window_hashes(word_hashes, width)
             # The sieve spares nearly all places the binary search.
-            places = np.flatnonzero(sieve[hashes >> np.uint64(64 - _SIEVE_BITS)])
+            places = np.flatnonzero(sieve.passes(hashes))
             first, last = (np.searchsorted(self.piece_hashes, hashes[places], side) for side in ("left", "right"))
-            places, pieces = np.repeat(places, last - first), ranges(first, last - first)
-            texts, items = np.searchsorted(words.bounds, places, "right") - 1, self.piece_items[pieces]
-            aligned = places - self.piece_offsets[pieces]
-            starts = np.maximum(aligned - self.budgets[items], words.bounds[texts])
-            stops = np.minimum(aligned + lengths[items] + self.budgets[items], words.bounds[texts + 1])
-            for text, item, start, stop in np.column_stack([texts, items, starts, stops]).tolist():
-                suspects[text, item].append((start, stop))
-        return suspects
+            counts = last - first
+            for part in portions(counts, _HITS_PER_PORTION):
+                yield np.repeat(places[part], counts[part]), ranges(first[part], counts[part])
+
+    def _surroundings(self, words: Words, places: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Rows of text, item, start and stop: the stretches in which the hits allow an item to lie, without overlap."""
+        texts, items = np.searchsorted(words.bounds, places, "right") - 1, self.piece_items[pieces]
+        aligned = places - self.piece_offsets[pieces]
+        texts, items, aligned = np.stack([texts, items, aligned])[:, np.lexsort((aligned, items, texts))]
+        starts = np.maximum(aligned - self.budgets[items], words.bounds[texts])
+        stops = np.minimum(aligned + self.items.counts[items] + self.budgets[items], words.bounds[texts + 1])
+        is_first = np.ones(len(places), bool)
+        is_first[1:] = (texts[1:] != texts[:-1]) | (items[1:] != items[:-1]) | (starts[1:] > stops[:-1])
+        firsts = np.flatnonzero(is_first)
+        return np.column_stack([texts[firsts], items[firsts], starts[firsts], np.maximum.reduceat(stops, firsts)])
 
     def _verify(self, item: int, words: Words, text: int, stretches: list[tuple[int, int]]) -> Match | None:
         pattern = self.items.spell(*self.items.bounds[item : item + 2])
@@ -140,6 +182,11 @@ class _PieceIndex:
         return min(matches, default=None)
 
 
+def _of_items(hashes: np.ndarray, items: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Hashes that also tell the item: each of the `items` in turn owns `counts` of the given ones."""
+    return hashes ^ np.repeat(window_hashes(items.astype(np.uint64), 1), counts)
+
+
 def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping stretches as one, so that no word is compared with an item twice."""
     merged = []
