@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.corpus import by_id, documents, prose
+from tests.llm.corpus import by_id, documents, prose, with_clashing_columns
+from tests.support import frame
 from tillflow.llm.reports import shard_assignments
 from tillflow.llm.ring import place_on_ring
 from tillflow.llm.sharding import assign_shards, write_shards
@@ -52,6 +53,17 @@ def test_copies_stay_together_unless_they_are_too_many(spark):
     assert max(Counter(row.ring_position for row in rows).values()) < 10
 
 
+@pytest.mark.parametrize("doc_id", [5_000, None])
+def test_one_row_repeated_for_a_third_of_the_table_is_spread_evenly(spark, doc_id):
+    given = [(n, prose(n, 20)) for n in range(2_000)] + [(doc_id, prose("hot", 20))] * 1_000
+    corpus = with_clashing_columns(frame(spark, given, "doc_id bigint, text string"))
+    rows, again = (assign_shards(part, 8).collect() for part in (corpus, corpus.repartition(7)))
+    sizes = shard_bytes(rows)
+    assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
+    assert max(Counter(row.ring_position for row in rows).values()) < 10
+    assert Counter(row[:2] for row in rows) == Counter(given) and Counter(rows) == Counter(again)
+
+
 def test_written_shards_follow_their_slots(spark, output_dir):
     write_shards(assign_shards(documents(spark, [prose(n, 5) for n in range(300)]), 3), output_dir)
     shards = [sorted(folder.glob("*.parquet")) for folder in Path(output_dir).glob("shard=*")]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.ring import place_on_ring
 from tillflow.llm.segments import bounds_of
+from tillflow.operators.ordered import number_rows
+from tillflow.scratch import scratch_table
 
 RECORD_OVERHEAD_BYTES = 16
 
@@ -26,8 +28,9 @@ def assign_shards(
     """Add each row's `size` in bytes, its `ring_position`, its `shard`, and its `slot` there, gapless from 0.
 
     A shard holds at most `1 + slack` times the mean, give or take one position; more slack means less movement.
-    Choose some hundred `positions` per shard. The key is the text, so that equal texts share a shard. Only a text that
-    would fill over half a shard, or has over `max_copies` copies, is scattered by `doc_id` instead.
+    Choose some hundred `positions` per shard. The key is the text, so that equal texts share a shard. Only the rows of
+    a position that would fill over half a shard, or has `max_copies` rows more than twice the mean, are scattered: by
+    `doc_id`, and one by one where equal or missing ids still crowd a position.
 
     A null text counts as empty, and one that is larger than a shard goes whole to the emptiest. Repeated rows each get
     a slot, columns of these names are replaced, and an empty table stays empty.
@@ -35,19 +38,17 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text = F.coalesce("text", F.lit(""))
-    sized = documents.withColumn("size", F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES)
+    size, position = F.octet_length(text).cast("long") + RECORD_OVERHEAD_BYTES, _position(text, positions)
+    located = documents.drop("shard", "slot").withColumns({"size": size, "ring_position": position})
 
-    position = F.pmod(F.xxhash64(text), F.lit(positions))
-    rows, sizes = _loads(sized, position, positions)
-    too_many, too_large = rows > max_copies + 2 * rows.mean(), sizes > sizes.sum() / shards / 2
-    crowded = np.flatnonzero(too_many | too_large & (rows > 1)).tolist()
-    if crowded:
-        scattered = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(positions))
-        position = F.when(position.isin(crowded), scattered).otherwise(position)
-        rows, sizes = _loads(sized, position, positions)
+    rows, sizes = _loads(located, positions)
+    for scatter in (_scatter_by_id, _scatter_one_by_one):
+        too_many, too_large = rows > max_copies + 2 * rows.mean(), sizes > sizes.sum() / shards / 2
+        if crowded := np.flatnonzero(too_many | too_large & (rows > 1)).tolist():
+            located = scatter(located, F.col("ring_position").isin(crowded), positions)
+            rows, sizes = _loads(located, positions)
 
     plan = documents.sparkSession.createDataFrame(_plan(place_on_ring(sizes, shards, virtual_nodes, slack), rows))
-    located = sized.drop("shard", "slot").withColumn("ring_position", position)
     # The plan has at most one row per position.
     placed = located.join(F.broadcast(plan), "ring_position")
     earlier_rows = F.row_number().over(Window.partitionBy("ring_position").orderBy("doc_id", "size")) - 1
@@ -60,9 +61,26 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _loads(sized: DataFrame, position: Column, positions: int) -> tuple[np.ndarray, np.ndarray]:
+def _position(key: Column, positions: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(positions))
+
+
+def _scatter_by_id(located: DataFrame, is_crowded: Column, positions: int) -> DataFrame:
+    scattered = _position(F.col("doc_id").cast("long"), positions)
+    return located.withColumn("ring_position", F.when(is_crowded, scattered).otherwise(F.col("ring_position")))
+
+
+def _scatter_one_by_one(located: DataFrame, is_crowded: Column, positions: int) -> DataFrame:
+    """Number the crowded rows, and hash the numbers. A stored tie-break lets many tasks share the equal rows."""
+    packed = located.where(is_crowded).select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
+    numbered = number_rows(scratch_table(packed), ["row.doc_id", F.xxhash64("row.text"), "tie"], "number")
+    scattered = F.col("row").withField("ring_position", _position(F.struct(F.lit("repeat"), "number"), positions))
+    return located.where(~is_crowded).union(numbered.select(scattered.alias("row")).select("row.*"))
+
+
+def _loads(located: DataFrame, positions: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows and the bytes at each position."""
-    totals = sized.select(position.alias("position"), "size").groupBy("position")
+    totals = located.groupBy("ring_position")
     used, used_rows, used_sizes = map(np.asarray, totals.agg(F.count("*"), F.sum("size")).toArrow().columns)
     rows, sizes = np.zeros((2, positions), np.int64)
     rows[used], sizes[used] = used_rows, used_sizes
