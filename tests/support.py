@@ -4,8 +4,10 @@ import os
 import re
 import time
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -176,3 +178,25 @@ def dying_before(marker: str) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(errors, match="interrupted before"):
         patch.setattr(files, "touch", touch_or_die)
         yield
+
+
+@contextmanager
+def losing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Once during each job of the block, make Spark forget all shuffle output, as it does when executors are lost."""
+    tracker, outputs = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    disturbed, finished = set(), Event()
+
+    def disturb() -> None:
+        while not finished.wait(0.005):
+            if new_jobs := set(tracker.getActiveJobsIds()) - disturbed:
+                disturbed.update(new_jobs)
+                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    with ThreadPoolExecutor(1) as pool:
+        disturbing = pool.submit(disturb)
+        try:
+            yield
+        finally:
+            finished.set()
+        disturbing.result()
+    assert disturbed
