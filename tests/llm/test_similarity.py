@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import by_id, documents, words
 from tests.support import frame
 from tillflow.llm.classes import class_leaders, least_linked
+from tillflow.llm.cliques import find_cliques
 from tillflow.llm.minhash import Screen, min_matches, signatures
 from tillflow.llm.reports import near_duplicate_classes
 from tillflow.llm.similarity import Similarity, drop_near_duplicates, jaccard_join, similarity_classes
@@ -60,6 +61,27 @@ def test_a_class_of_fifty_million_links_is_found_without_comparing_them_all(spar
     assert [row.doc_id for row in drop_near_duplicates(corpus, Similarity(block_texts=32)).collect()] == [0]
 
 
+def test_two_hundred_million_links_are_counted_without_comparing_them_all(spark):
+    common = words("common", 100)
+    texts = [" ".join([*common[: n % 100], str(n), *common[n % 100 + 1 :]]) for n in range(20_000)]
+    joined = jaccard_join(documents(spark, [*texts, texts[0], "alone"]), Similarity(block_texts=32))
+    found = joined.groupBy("class_id", "n_links").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 20_000, 20_001), (20_001, 0, 1)]
+
+
+def test_all_members_of_a_clique_are_linked(spark):
+    draw = random.Random(0)
+    own = [range(1_000 * n, 1_000 * n + draw.randint(0, 12)) for n in range(1, 301)]
+    sets = [{*draw.sample(range(100), draw.randint(88, 100)), *extra} for extra in own]
+    rows = [(n, 0, 2, list(ngrams)) for n, ngrams in enumerate(sets)]
+    members = spark.createDataFrame(rows, "member bigint, leader bigint, rows bigint, ngrams array<bigint>")
+    clique = find_cliques(members, 0.8).collect()
+    ids = [row.member for row in clique]
+    assert 100 < len(ids) < 200 and {row[1:] for row in clique} == {(min(ids), 2 * len(ids) - 2)}
+    least = min(len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other in combinations(ids, 2))
+    assert 0.8 <= least < 0.81
+
+
 def test_the_threshold_itself_is_a_link(spark):
     texts = [" ".join(f"{letter}{n}" for n in range(count)) for letter, count in zip("aabb", (104, 84, 104, 83))]
     assert [row.class_id for row in by_id(jaccard_join(documents(spark, texts)))] == [0, 0, 2, 3]

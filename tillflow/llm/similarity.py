@@ -8,6 +8,8 @@
 4. Only the texts of the remaining pairs are sent to their tiles, and compared exactly.
 5. A tile reports each text's number of links and the least id linked to it, never the pairs, and these reports
    are merged into classes.
+
+The pairs of a large bucket grow with the square of its size, so those whose outcome is known get no tile at all.
 """
 
 from dataclasses import dataclass
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import tiles
 from tillflow.llm.batches import measure_text, whole_text, with_fields
 from tillflow.llm.classes import class_leaders
+from tillflow.llm.cliques import find_cliques
 from tillflow.llm.minhash import SIGNATURE_TYPE, Screen
 from tillflow.llm.selection import possibly_among, without
 from tillflow.operators.joins import lookup
@@ -51,9 +54,17 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
     null or have no word are copies of each other. A repeated row is a copy too, and different texts under one id
     are all taken for one of them. A row without an id takes no part and has null results. Other columns are ignored,
     and an empty table gives no rows.
+
+    The blocks of large buckets are first compared only with themselves, which shows their classes. The texts near
+    the centre of such a class are provably all linked, so their links with each other are counted, not compared.
     """
     corpus = _Corpus(documents, similarity)
-    found = corpus.compare(_pair_blocks(corpus.places, _block(F.col("blocks")), F.col("blocks")))
+    seats, crowded = _within_blocks(corpus.places.where(F.col("blocks") == 1)), corpus.places.where(F.col("blocks") > 1)
+    if crowded.count():
+        cliques = corpus.cliques(_leaders(corpus.compare(_within_blocks(crowded))))
+        found = stack(cliques, corpus.compare(stack(seats, _across_classes(crowded, cliques, similarity)), cliques))
+    else:
+        found = corpus.compare(seats)
     facts = stack(found.drop("leader"), _leaders(found)).groupBy(F.col("member").alias("doc_id"))
     facts = facts.agg(F.sum("links").alias("links"), F.min("leader").alias("leader"))
     copies = F.col("rows") - 1
@@ -67,11 +78,10 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     within that class would add nothing, so only the bucket's other texts are then compared with all of it.
     """
     corpus = _Corpus(documents, similarity)
-    block = _block(F.col("blocks"))
-    leaders = _leaders(corpus.compare(corpus.places.withColumns({"own": block, "other": block})))
+    leaders = _leaders(corpus.compare(_within_blocks(corpus.places)))
     crowded = corpus.places.where(F.col("blocks") > 1)
     if crowded.count():
-        leaders = _leaders(stack(leaders, corpus.compare(_across_classes(crowded, leaders, similarity))))
+        leaders = _leaders(stack(leaders, corpus.compare(_across_classes(crowded, leaders, similarity), leaders)))
     return corpus.per_row(leaders.withColumnRenamed("member", "doc_id"))
 
 
@@ -108,13 +118,18 @@ class _Corpus:
         )
         self.places = scratch_table(self._shared_places())
 
-    def compare(self, seats: DataFrame) -> DataFrame:
-        """The links in the tiles of `seats`: places, each with its `own` block and an `other` one that it faces."""
-        own, other = F.col("own"), F.col("other")
-        signed = seats.join(self._texts.select("doc_id", "rows", "signature"), "doc_id").select(
+    def compare(self, seats: DataFrame, settled: DataFrame | None = None) -> DataFrame:
+        """The links in the tiles of `seats`: places, each with its `own` block and an `other` one that it faces.
+
+        Texts that are each a `member` under the same `leader` in `settled` are not compared.
+        """
+        texts, own, other = self._texts.withColumn("settled", F.col("doc_id")), F.col("own"), F.col("other")
+        if settled is not None:
+            texts = _with_leaders(self._texts, settled).withColumnRenamed("leader", "settled")
+        signed = seats.join(texts.select("doc_id", "rows", "settled", "signature"), "doc_id").select(
             F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-            *("band", "doc_id", "rows", "signature"),
+            *("band", "doc_id", "rows", "settled", "signature"),
         )
         screen = partial(tiles.screen_tiles, self._screen)
         candidates = scratch_table(_in_tile_order(signed).mapInArrow(screen, tiles.CANDIDATE_SCHEMA))
@@ -123,6 +138,16 @@ class _Corpus:
         verify = partial(tiles.verify_tiles, self._similarity.ngram, self._similarity.threshold)
         return scratch_table(_in_tile_order(with_texts).mapInArrow(verify, tiles.LINK_SCHEMA))
 
+    def cliques(self, leaders: DataFrame) -> DataFrame:
+        """The links within a clique of each of these classes, in the form of `compare`."""
+        classed = leaders.select(F.explode(F.array("member", "leader")).alias("doc_id"), "leader").distinct()
+        classed = scratch_table(classed.join(self._texts.select("doc_id", "rows"), "doc_id"))
+        texts = possibly_among(self._bodies, classed, "doc_id").join(classed, "doc_id")
+        hashed = measure_text(partial(tiles.hashed_ngrams, self._similarity.ngram), tiles.NGRAM_SCHEMA)
+        ngrams = F.array_distinct(hashed["ngrams"]).alias("ngrams")
+        members = scratch_table(texts.select(F.col("doc_id").alias("member"), "leader", "rows", ngrams))
+        return scratch_table(find_cliques(members, self._similarity.threshold))
+
     def per_row(self, facts: DataFrame, *columns: Column) -> DataFrame:
         """Every row's `doc_id`, `class_id` and `columns`, given `facts` such as the `leader` about some texts."""
         class_id = F.coalesce("leader", "doc_id").alias("class_id")
@@ -152,6 +177,12 @@ def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "bucket"), blocks)
 
 
+def _within_blocks(places: DataFrame) -> DataFrame:
+    """Seat each place opposite its own block only."""
+    block = _block(F.col("blocks"))
+    return places.withColumns({"own": block, "other": block})
+
+
 def _pair_blocks(places: DataFrame, own: Column, faced: Column) -> DataFrame:
     """Seat each place, whose block is `own`, opposite each of the first `faced` blocks of its bucket."""
     return places.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), faced - 1)))
@@ -159,8 +190,7 @@ def _pair_blocks(places: DataFrame, own: Column, faced: Column) -> DataFrame:
 
 def _across_classes(places: DataFrame, leaders: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats for all pairs of each bucket but those within its largest class, which gets the last blocks."""
-    classed = places.join(leaders.withColumnRenamed("member", "doc_id"), "doc_id", "left")
-    classed = scratch_table(classed.withColumn("leader", F.coalesce("leader", "doc_id")))
+    classed = scratch_table(_with_leaders(places, leaders))
     classes = classed.groupBy("bucket", "leader").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
     largest = F.max(F.struct("texts", "bytes", "leader"))
     buckets = classes.groupBy("bucket").agg(
@@ -174,6 +204,12 @@ def _across_classes(places: DataFrame, leaders: DataFrame, similarity: Similarit
     return _pair_blocks(lookup(classed, scratch_table(buckets.where(outside > 0)), ["bucket"], "inner"), own, faced)
 
 
+def _with_leaders(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Add the `leader` of each `doc_id`. One that is no `member` among the `leaders` leads itself."""
+    led = rows.join(leaders.select(F.col("member").alias("doc_id"), "leader"), "doc_id", "left")
+    return led.withColumn("leader", F.coalesce("leader", "doc_id"))
+
+
 def _in_tile_order(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "doc_id")
 

@@ -1,7 +1,7 @@
 """What the tasks of the Jaccard join do: take fingerprints, prune the pairs of a tile, and verify those that remain.
 
 A tile is a bounded set of texts to be compared. Its rows arrive sorted by `tile` and `doc_id`. Those of `side` 0 are
-paired with each other, and those of side 1 with those of side 2.
+paired with each other, and those of side 1 with those of side 2. Pairs within one `settled` group are left out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,6 +19,7 @@ from tillflow.llm.segments import bounds_of, owners, portions, ranges, sums
 from tillflow.llm.words import Words, distinct_per_text, split, utf8, window_codes, window_hashes
 
 FINGERPRINT_SCHEMA = "digest binary, bytes bigint, signature binary"
+NGRAM_SCHEMA = "ngrams array<bigint>"
 CANDIDATE_SCHEMA = "tile bigint, doc_id bigint, rows bigint, partners array<int>, seat int"
 LINK_SCHEMA = "member bigint, leader bigint, links bigint"
 
@@ -39,18 +40,26 @@ def fingerprints(ngram: int, signature_length: int, texts: pa.Array) -> Columns:
     }
 
 
+def hashed_ngrams(ngram: int, texts: pa.Array) -> Columns:
+    """Each text's `ngrams` as 64-bit hashes, repeats included."""
+    words = _words(texts, ngram)
+    starts, bounds = words.windows(ngram)
+    hashes = window_hashes(words.hashes(), ngram)[starts]
+    return {"ngrams": pa.LargeListArray.from_arrays(bounds, hashes.view(np.int64))}
+
+
 def screen_tiles(screen: Screen, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the plausible pairs: each with its `seat` in the tile, and the seats of its later `partners`."""
     for batch in whole_groups(batches, "tile"):
         values = utf8(batch["signature"])[0].view(SIGNATURE_TYPE).reshape(len(batch), -1)
         sides, bands, bounds = batch["side"].to_numpy(), batch["band"].to_numpy(), group_bounds(batch["tile"])
-        rows, tiles = np.arange(len(batch)), owners(bounds)
+        rows, tiles, settled = np.arange(len(batch)), owners(bounds), batch["settled"].to_numpy()
         later = bounds[tiles + 1] - rows - 1
 
         pairs = []
         for part in portions(later, _PAIRS_PER_PORTION):
             left, right = np.repeat(rows[part], later[part]), ranges(rows[part] + 1, later[part])
-            facing = (sides[left] == 0) | (sides[left] != sides[right])
+            facing = ((sides[left] == 0) | (sides[left] != sides[right])) & (settled[left] != settled[right])
             left, right = screen.survivors(values, left[facing], right[facing])
             pairs.append(np.stack([left, right])[:, screen.first_band(values, left, right) == bands[left]])
         left, right = np.concatenate(pairs, axis=1)
