@@ -6,14 +6,14 @@ this customer deals with, the customer's own interest in it, and its share of al
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import is_sale, ratio
+from tillflow.functions.measures import is_sale, ratio, total
 from tillflow.functions.times import midnight
 from tillflow.functions.validation import present
 from tillflow.operators.joins import lookup
-from tillflow.operators.ordered import number_rows
+from tillflow.operators.ordered import accumulate, number_rows, sum_before
 from tillflow.operators.ranking import top_per_group
 from tillflow.operators.unions import stack
 from tillflow.plans.graphs.paths import product_links, product_steps, views_and_sales
@@ -30,6 +30,14 @@ _RANKS_PER_ROW = 1_000
 # A product's rules are spread over tasks in shards of about this many.
 _RULES_PER_SHARD = 100
 
+# A customer's candidates are spread over tasks, in one part for about this many interests.
+_INTERESTS_PER_PART = 1_000
+
+# So many of each product's rules are followed at first, and so many times more in each further pass.
+# They decide how long it takes, not what is recommended.
+_FIRST_DEPTH = 32
+_DEPTH_GROWTH = 8
+
 
 def learn_rules(steps: DataFrame, min_support: int) -> DataFrame:
     """Rules from `source` to `target` product, with the share of the source's links as `confidence`."""
@@ -48,15 +56,12 @@ def follow_rules(interests: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(copies.drop("shards"), scratch_table(sharded.drop("shards")), ["source", "shard"], "inner")
 
 
-def personal_evidence(steps: DataFrame, rules: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The personal terms of the `buyers`' scores, as rows of customer, product and `evidence` to be added up."""
+def buyer_interests(steps: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The `buyers`' `interest` in each `source` product: its share of their views and purchases."""
     contacts = scratch_table(steps.groupBy("customer_id", F.col("target").alias("source")).count())
     totals = contacts.groupBy("customer_id").agg(F.sum("count").alias("all_count")).join(buyers, "customer_id", "semi")
     interests = lookup(contacts, scratch_table(totals), ["customer_id"], "inner")
-    interest = ratio("count", "all_count")
-    own = interests.select("customer_id", "source", interest * OWN_INTEREST_WEIGHT)
-    implied = follow_rules(interests, rules).select("customer_id", "target", interest * F.col("confidence"))
-    return own.union(implied).toDF(*_PAIR, "evidence")
+    return interests.select("customer_id", "source", ratio("count", "all_count").alias("interest"))
 
 
 def best_sellers(owned: DataFrame) -> DataFrame:
@@ -72,26 +77,120 @@ def popular_choices(owned: DataFrame, ranking: DataFrame, count: int) -> DataFra
     starts = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("start", F.least(F.col("start") + (_RANKS_PER_ROW - 1), "depth"))
     offered = lookup(starts.select("customer_id", F.explode(ranks).alias("rank")), ranking, ["rank"], "inner")
-    return top_per_group(offered.join(owned, _PAIR, "anti"), ["customer_id"], ["rank"], count).select(*_PAIR, "place")
+    choices = top_per_group(offered.join(owned, _PAIR, "anti"), ["customer_id"], ["rank"], count)
+    return choices.select(*_PAIR, "place", "popularity")
 
 
-def recommend(evidence: DataFrame, popular: DataFrame, owned: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
+def recommend(
+    interests: DataFrame, rules: DataFrame, popular: DataFrame, owned: DataFrame, ranking: DataFrame, count: int
+) -> DataFrame:
     """Each buyer's `count` highest scoring products among all that have sold and that they do not own.
 
-    A product without personal evidence scores by popularity alone, so it cannot beat the buyer's `popular`
-    choices. Scoring these and the products with evidence therefore finds the exact best.
+    Most customers deal with a best seller, and it has a rule for most products, so following every rule would pair
+    all customers with all products. As in the threshold algorithm (Fagin, Lotem and Naor, 2003), each product's rules
+    are followed from the strongest down to some depth, and the next one bounds what any of the rest can add. The
+    most promising products are then scored in full, by all rules. A list is final once no other product can reach
+    it; the remaining customers go deeper.
+    """
+    sold = ranking.select(F.col("product_id").alias("target"), "popularity")
+    eligible = lookup(rules, sold, ["target"], "inner")
+    by_strength = [F.desc("confidence"), "target"]
+    rules = scratch_table(accumulate(eligible, ["source"], by_strength, stronger=sum_before(F.lit(1))))
+    own_interest = (F.col("interest") * OWN_INTEREST_WEIGHT).alias("evidence")
+    own = interests.select("customer_id", F.col("source").alias("product_id"), own_interest)
+    own = lookup(own, ranking.drop("rank"), ["product_id"], "inner")
+    known = stack(own, popular.drop("place"), owned.withColumn("is_owned", F.lit(True)))
+    parts = interests.groupBy("customer_id").agg(F.ceil(F.count("*") / _INTERESTS_PER_PART).alias("parts"))
+    parts = scratch_table(parts.where(F.col("parts") > 1))
+
+    lists, depth = [], _FIRST_DEPTH
+    while True:
+        length = count + depth // 4
+        next_rules = rules.where(F.col("stronger") == depth).select("source", "target", "confidence")
+        next_rules = scratch_table(next_rules.toDF("source", "next_target", "next_confidence"))
+        strong = lookup(rules.where(F.col("stronger") < depth), next_rules, ["source"]).drop("stronger", "next_target")
+        shortlist = scratch_table(_shortlist(follow_rules(interests, strong), known, parts, length))
+        unfinished = scratch_table(lookup(interests, next_rules, ["source"], "inner"))
+        scored = _score_in_full(shortlist, unfinished, scratch_table(rules.where(F.col("stronger") >= depth)))
+        best = scratch_table(top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count))
+        in_doubt = scratch_table(_in_doubt(_at(best, count), _at(shortlist, length), _at(popular, count), unfinished))
+        lists.append(best.join(in_doubt, "customer_id", "anti"))
+        if in_doubt.isEmpty():
+            return stack(*lists).select("customer_id", "place", "product_id", "score")
+        interests = scratch_table(lookup(interests, in_doubt, ["customer_id"], "semi"))
+        known = scratch_table(lookup(known, in_doubt, ["customer_id"], "semi"))
+        depth *= _DEPTH_GROWTH
+
+
+def _score(evidence: Column) -> Column:
+    return evidence + POPULARITY_WEIGHT * F.col("popularity")
+
+
+def _at(lists: DataFrame, place: int) -> DataFrame:
+    return lists.where(F.col("place") == place)
+
+
+def _shortlist(followed: DataFrame, known: DataFrame, parts: DataFrame, length: int) -> DataFrame:
+    """Each customer's `length` unowned products of the highest `promise`, with their `evidence` so far.
+
+    A product scores at most its promise plus what all of the customer's next rules would add. A source has only one
+    rule for it, so where that has been followed, the promise leaves out the next rule's part.
     """
+    implied = followed.select(
+        "customer_id",
+        F.col("target").alias("product_id"),
+        "popularity",
+        (F.col("interest") * F.col("confidence")).alias("evidence"),
+        (F.col("interest") * F.col("next_confidence")).alias("spent"),
+    )
+    part = F.pmod(F.xxhash64("product_id"), F.col("parts"))
+    # A customer's products meet in few tasks, so that the best are picked before the next shuffle.
+    terms = lookup(stack(implied, known), parts, ["customer_id"]).withColumn("part", part)
     candidates = (
-        stack(evidence, popular)
+        terms.repartition("customer_id", "part")
+        .groupBy(*_PAIR, "part")
+        .agg(
+            *(total(name).alias(name) for name in ("evidence", "spent")),
+            *(F.max(name).alias(name) for name in ("popularity", "is_owned")),
+        )
+        .where(F.col("is_owned").isNull())
+        .select(*_PAIR, "evidence", "popularity", _score(F.col("evidence") - F.col("spent")).alias("promise"))
+    )
+    return top_per_group(candidates, ["customer_id"], [F.desc("promise"), "product_id"], length)
+
+
+def _score_in_full(shortlist: DataFrame, unfinished: DataFrame, weak_rules: DataFrame) -> DataFrame:
+    """The `score` of each shortlisted product, with the `weak_rules` that lead to it from `unfinished` interests."""
+    targets = shortlist.select("customer_id", F.col("product_id").alias("target"))
+    asked = lookup(unfinished.select("customer_id", "source", "interest"), targets, ["customer_id"], "inner")
+    found = lookup(asked, weak_rules.select("source", "target", "confidence"), ["source", "target"], "inner")
+    further = found.select("customer_id", "target", F.col("interest") * F.col("confidence")).toDF(*_PAIR, "evidence")
+    return (
+        stack(shortlist, further)
         .groupBy(*_PAIR)
-        .agg(F.zeroifnull(F.sum("evidence")).alias("evidence"))
-        .join(owned, _PAIR, "anti")
+        .agg(F.sum("evidence").alias("evidence"), F.max("popularity").alias("popularity"))
+        .select(*_PAIR, _score(F.col("evidence")).alias("score"))
     )
-    scored = lookup(candidates, ranking, ["product_id"], "inner").withColumn(
-        "score", F.col("evidence") + POPULARITY_WEIGHT * F.col("popularity")
+
+
+def _in_doubt(
+    last_listed: DataFrame, last_shortlisted: DataFrame, last_popular: DataFrame, unfinished: DataFrame
+) -> DataFrame:
+    """The customers for whom a product that was not scored in full might come before the last one on their list.
+
+    Such a product either missed the shortlist, or has no evidence so far and comes after the popular choices. In
+    that case it reaches its bound only by tying with every next rule, so its id is not below any of their targets.
+    """
+    rests = unfinished.groupBy("customer_id").agg(
+        F.sum(F.col("interest") * F.col("next_confidence")).alias("rest"), F.max("next_target").alias("next_target")
     )
-    best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
-    return best.select("customer_id", "place", "product_id", "score")
+    unseen = last_popular.withColumns({"promise": _score(F.lit(0.0)), "is_unseen": F.lit(True)})
+    to_beat = last_listed.select("customer_id", "score", F.col("product_id").alias("listed_id"))
+    rivals = stack(last_shortlisted, unseen).join(rests, "customer_id").join(to_beat, "customer_id")
+    bound = F.col("promise") + F.col("rest")
+    lowest_id = F.greatest("product_id", F.when(F.col("is_unseen"), F.col("next_target")))
+    may_win = (bound > F.col("score")) | ((bound == F.col("score")) & (lowest_id < F.col("listed_id")))
+    return rivals.where(may_win).select("customer_id").distinct()
 
 
 def new_purchases(later_sales: DataFrame, owned: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -137,8 +236,9 @@ def recommend_products(
 
     with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as version:
         rules = write_table(learn_rules(steps, min_support), f"{version}/rules")
-        evidence = personal_evidence(steps, rules, owned.select("customer_id").distinct())
-        recommendations = write_table(recommend(evidence, popular, owned, ranking, count), f"{version}/recommendations")
+        interests = scratch_table(buyer_interests(steps, owned.select("customer_id").distinct()))
+        best = recommend(interests, rules, popular, owned, ranking, count)
+        recommendations = write_table(best, f"{version}/recommendations")
 
         bought_next = new_purchases(sales.where(F.col("date_time") >= midnight(cutoff)), owned, ranking)
         write_table(hit_rates({"model": recommendations, "best_sellers": popular}, bought_next), f"{version}/quality")
