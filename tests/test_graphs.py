@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_rows, frame, make_shop, sql_rows
 from tillflow import reports
+from tillflow.operators import graphs
 from tillflow.operators.graphs import both_ways, connected_components, modularity_communities, page_rank
 
 
@@ -92,3 +93,24 @@ def test_communities_end_only_when_no_move_raises_modularity(spark):
     assert max(map(modularity, moves)) == pytest.approx(modularity(found))
     with pytest.raises(RuntimeError, match="not settled"):
         modularity_communities(links, 2)
+
+
+def test_late_iterations_weigh_few_nodes_and_find_the_same_communities(spark, monkeypatch):
+    draw, size = random.Random(8), 900
+    pairs = {(node, node // 30 * 30 + draw.randrange(30)) for node in range(size) for _ in range(8)}
+    pairs |= {(node, draw.randrange(size)) for node in range(size)} | {(0, node) for node in range(0, size, 3)}
+    edges = [(source, target, draw.randint(1, 3)) for source, target in sorted(pairs) if source < target]
+    links = both_ways(frame(spark, edges, "source bigint, target bigint, weight bigint"))
+    expected = modularity_communities(links, 200).collect()
+
+    weighed, weigh = [], graphs._best_communities
+
+    def counting(*arguments):
+        choices = weigh(*arguments)
+        weighed.append(choices.count())
+        return choices
+
+    monkeypatch.setattr(graphs, "_best_communities", counting)
+    monkeypatch.setattr(graphs, "_FEW_LINKS", 0)
+    assert_rows(modularity_communities(links, 200, edges_per_shard=10), expected)
+    assert weighed[0] == len(expected) and max(weighed[-2:]) < size / 5
